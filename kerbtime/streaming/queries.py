@@ -12,7 +12,7 @@ from kerbtime.jobs.timetable_load import store_schedule
 from kerbtime.plans.staging.positions import FLAT_NAMES, flatten_positions
 from kerbtime.plans.views import Views
 from kerbtime.sources.warehouse import Warehouse
-from kerbtime.streaming import alerts, ingest, monitors, vehicles
+from kerbtime.streaming import alerts, forecasts, ingest, monitors, vehicles
 from kerbtime.streaming.replay import replay
 
 
@@ -83,3 +83,11 @@ def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Views(spark, data_dir)
     warehouse = _replayed_log(data, alerts.raise_late_alerts, alerts.timing_points(data.visits()))
     return alerts.late_alerts_table(warehouse).read()
+
+
+def stream_arrival_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival forecasts issued for the upcoming stops of running buses."""
+    data = Views(spark, data_dir)
+    points = alerts.timing_points(data.visits())
+    warehouse = _replayed_log(data, forecasts.publish_forecasts, points)
+    return forecasts.forecasts_table(warehouse).read().drop("batch")
