@@ -37,3 +37,7 @@ class Folder:
         """Give an entry a name that is not in use."""
         if not self._store.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry with all that it holds. Only for what this process has made."""
+        self._store.delete(self._entry(name), True)

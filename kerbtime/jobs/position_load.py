@@ -1,5 +1,6 @@
 """From landed files to the raw log."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from kerbtime.plans.quality.pings import judge_pings
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.session import cached, concurrently
 from kerbtime.sources import landing
+from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 
 RUN_HOUR_UTC = 20
@@ -53,11 +55,14 @@ def _due_run_times(files: DataFrame) -> list[datetime]:
     return sorted(first_run + timedelta(days=day) for (day,) in due)
 
 
-def _ledger_entry(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> DataFrame:
-    def rows_loaded(table) -> Column:
-        return table.read([load_id(run_time)]).agg(F.count("*")).scalar()
+def record_run(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> None:
+    """Enter a finished daily run in the ledger, with what it loaded."""
+    load = load_id(run_time)
 
-    return files.where(landing.in_load_window(run_time)).agg(
+    def rows_loaded(table: Table) -> Column:
+        return table.read([load]).agg(F.count("*")).scalar()
+
+    entry = landing.poll_files(files.where(landing.in_load_window(run_time))).agg(
         F.lit(run_time).alias("run_time"),
         F.count("*").alias("files"),
         F.count_if(landing.in_load_window(run_time - timedelta(days=1))).alias("overlap_files"),
@@ -65,21 +70,28 @@ def _ledger_entry(warehouse: Warehouse, files: DataFrame, run_time: datetime) ->
         rows_loaded(warehouse.log).alias("pings"),
         rows_loaded(warehouse.bad_lines).alias("bad_lines"),
     )
+    warehouse.load_ledger.write_partition(entry, load)
 
 
-def backfill(warehouse: Warehouse, files: DataFrame, until: datetime | None = None) -> DataFrame:
+def backfill(
+    warehouse: Warehouse,
+    files: DataFrame,
+    until: datetime | None = None,
+    after_load: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Perform every daily load up to `until` that the ledger lacks, and return the ledger.
 
-    A run enters the ledger only after its pings are in the log. One that was cut short is
-    therefore done again, and replaces what it had written.
+    A run enters the ledger only once its pings are in the log and `after_load` has seen them. One
+    that was cut short is therefore done again, and replaces what it had written.
     """
-    files = landing.poll_files(files)
     finished = warehouse.load_ledger.partitions_of(warehouse.load_ledger.read())
-    for run_time in _due_run_times(files):
-        load = load_id(run_time)
-        if load not in finished and (until is None or run_time <= until):
-            load_window(warehouse, files, run_time)
-            warehouse.load_ledger.write_partition(_ledger_entry(warehouse, files, run_time), load)
+    for run_time in _due_run_times(landing.poll_files(files)):
+        if load_id(run_time) in finished or (until is not None and run_time > until):
+            continue
+        appended = load_window(warehouse, files, run_time)
+        if after_load:
+            after_load(appended)
+        record_run(warehouse, files, run_time)
     return warehouse.load_ledger.read().drop("load_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import LOCAL_ZONE, local_date, valid_epoch
-from kerbtime.jobs.position_load import load_window
+from kerbtime.jobs.position_load import load_window, record_run
 from kerbtime.jobs.timetable_load import reload_schedule, store_schedule
 from kerbtime.plans.punctuality.mart import MART_KEY, punctuality
 from kerbtime.plans.staging import positions
@@ -90,3 +90,4 @@ def daily_refresh(
     else:
         reload_schedule(warehouse, published)
         refresh_touched_dates(warehouse, load_window(warehouse, files, run_time))
+    record_run(warehouse, files, run_time)

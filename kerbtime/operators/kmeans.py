@@ -62,7 +62,7 @@ def fit_centres(
     for step in range(k):
         uniform = (F.pmod(F.xxhash64("point", "restart", F.lit(step)), 2**52) + 0.5) / 2**52
         draw = F.try_divide(-F.log(uniform), F.coalesce("cost", F.lit(1.0)))
-        picks = assigned(models).groupBy("restart").agg(F.min_by("point", draw))
+        picks = assigned(models).groupBy("restart").agg(F.min_by("point", draw).alias("point"))
         for restart, point in picks.dropna().collect():
             models[restart].append(point)
 

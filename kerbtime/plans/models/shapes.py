@@ -80,7 +80,7 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
         (F.col("start_m") + approach.share * F.col("length_m")).alias("along_m"),
     )
 
-    anchor = F.when(F.col("along_m").isNotNull(), F.struct("along_m", "epoch", "fix_no"))
+    anchor = F.when(F.col("along_m").isNotNull(), F.struct("along_m", "epoch", "fix_no", *BUS))
     duty = Window.partitionBy(*DUTY)
     anchored = (
         first_row(options, ["epoch", "vehicle_id"], ["offset_m", "along_m"])
@@ -92,16 +92,21 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
     def between_anchors(name: str) -> Column:
         return F.col(f"back.{name}") - F.col(f"left.{name}")
 
+    def since_leaving(name: str) -> Column:
+        return F.col(name) - F.col(f"left.{name}")
+
     is_detour = (between_anchors("fix_no") > 2) & (between_anchors("along_m") > 0)
-    progress = F.try_divide(F.col("epoch") - F.col("left.epoch"), between_anchors("epoch"))
+    progress = F.try_divide(since_leaving("epoch"), between_anchors("epoch"))
     on_detour = F.when(is_detour, F.col("left.along_m") + progress * between_anchors("along_m"))
     ends = (_point_at(F.col(f"{end}.along_m")).alias(end) for end in ("left", "back"))
+    (north, east), (fix_north, fix_east) = map(between_anchors, BUS), map(since_leaving, BUS)
     return anchored.select(
         *_LINE,
         *DUTY,
         *BUS,
         _point_at(F.coalesce("along_m", on_detour)).alias("point"),
         F.when(is_detour, F.struct(*ends)).alias("detour"),
+        (north * fix_east - east * fix_north).alias("rightward"),
     ).dropna(subset="point")
 
 
@@ -110,19 +115,24 @@ def _is_regular() -> Column:
 
 
 def _regular_detours(placed: DataFrame, line_runs: DataFrame) -> DataFrame:
-    """The detours whose middle lies in a `section`: a part of the spine that buses often avoid."""
-    detours = placed.dropna(subset="detour").select(*_LINE, *DUTY, "detour").distinct()
-    along_line = Window.partitionBy(*_LINE).orderBy("point")
+    """The detours around a `section`: a part of the spine that buses often pass on one side."""
+    detours = (
+        placed.dropna(subset="detour")
+        .groupBy(*_LINE, *DUTY, "detour")
+        .agg((F.sum("rightward") > 0).alias("on_right"))
+    )
+    side = [*_LINE, "on_right"]
+    island = F.col("point") - F.row_number().over(Window.partitionBy(*side).orderBy("point"))
     sections = (
         detours.withColumn("point", F.explode(F.sequence("detour.left", "detour.back")))
-        .groupBy(*_LINE, "point")
+        .groupBy(*side, "point")
         .agg(F.count("*").alias("runs"))
         .join(line_runs, list(_LINE))
         .where(_is_regular())
-        .select(*_LINE, "point", (F.col("point") - F.row_number().over(along_line)).alias("section"))
+        .select(*side, "point", F.struct("on_right", island.alias("island")).alias("section"))
     )
     middle = F.floor((F.col("detour.left") + F.col("detour.back")) / 2)
-    return detours.withColumn("point", middle).join(sections, [*_LINE, "point"]).drop("point")
+    return detours.withColumn("point", middle).join(sections, [*side, "point"]).drop("point")
 
 
 def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from kerbtime.filesystem import Folder
+
+_OWN_FOLDER = f"kerbtime-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
@@ -23,9 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, below this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/kerbtime-{application}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for `new_folder`, once its results are not needed."""
+    Folder(spark, shared_folder(spark)).remove(_OWN_FOLDER)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -65,6 +65,10 @@ class Table:
         wanted = column.isin([value for value in partitions if value is not None])
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
+    def stream(self) -> DataFrame:
+        """The rows of all files, present and to come, as a stream."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the first partition column in `rows`: no more than there are folders."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]

@@ -8,21 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbtime.filesystem import Folder
 from kerbtime.scratch import new_folder
+from kerbtime.streaming.sinks import await_all
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, stop the others and raise its error."""
-    queries = started if isinstance(started, Sequence) else [started]
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = 3) -> None:
     """Feed all `rows` to a draining job, in the order of their timestamp column `arrival`.
 

@@ -16,6 +16,17 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until the queries end. If one fails, stop the others and raise its error."""
+    queries = started if isinstance(started, Sequence) else [started]
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def append_to(
     table: Table, stream: DataFrame, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -63,7 +63,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """The same columns, types and rows. Doubles may differ in their last digits."""
     actual = as_table(actual)
     if isinstance(expected, list):
-        assert all(list(row) == actual.column_names for row in expected)
+        assert all(set(row) == set(actual.column_names) for row in expected)
         expected = pa.Table.from_pylist(expected, actual.schema)
     expected = as_table(expected)
     assert actual.schema == expected.schema

@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from kerbtime.catalog import named_queries
 from kerbtime.session import LOCAL_DISK_SETTINGS, build_session
 from kerbtime.sources.warehouse import Warehouse
 from tests.roughen import write_rough_copy
@@ -52,6 +55,38 @@ def rough_data(medium_data, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, rough_data) -> dict[str, Future]:
+    """The named queries that the selected tests ask for, run side by side to save time."""
+
+    def run(name: str) -> pa.Table:
+        return named_queries()[name](spark, rough_data).toArrow()
+
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("query")}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names, reverse=True)}
+
+
+@pytest.fixture
+def result(request, query_runs) -> pa.Table:
+    """What the query named in the test's `query` mark returns for the rough data."""
+    return query_runs[request.node.get_closest_marker("query").args[0]].result()
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes a session setting for the length of one test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

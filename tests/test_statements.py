@@ -6,11 +6,15 @@ from kerbtime.catalog import named_queries
 from kerbtime.statements import has_statement
 from tests.compare import assert_same_rows, stated
 
-STATED = [name for name in named_queries() if has_statement(name)]
+STATED = [
+    pytest.param(name, marks=pytest.mark.query(name))
+    for name in named_queries()
+    if has_statement(name)
+]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, rough_data, name):
+def test_query_matches_its_statement(result, rough_data, name):
     expected = stated(name, rough_data)
     assert expected.num_rows > 0
-    assert_same_rows(named_queries()[name](spark, rough_data), expected)
+    assert_same_rows(result, expected)
