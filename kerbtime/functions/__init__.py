@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def collect_sorted(element: Column, *order: str) -> Column:
+    """Aggregate: the elements of a group that is known to be small, as an array in that order."""
+    return F.sort_array(F.collect_list(F.struct(*order, element.alias("element"))))["element"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions.pings import MARKER_ID
 from kerbtime.plans.quality.polling import vehicles_per_snapshot
 from kerbtime.scratch import materialize
-from kerbtime.sources.landing import ping_json, write_polls
+from kerbtime.sources.landing import POLL_FOLDERS, ping_json, with_poll_folders, write_polls
 from kerbtime.sources.snapshots import decode_snapshots
 from kerbtime.sources.warehouse import Warehouse
 
@@ -33,23 +33,20 @@ def poll_lines(snapshots: DataFrame) -> DataFrame:
     If any feed's snapshot is missing or corrupt, the poll has just one line, the marker. A poll
     without pings has a blank line, so that it still gets a file.
     """
-    poll = Window.partitionBy("city_id", "polled_at")
-    first_failure = F.min(F.when(F.col("status") != "ok", F.col("snapshot_id"))).over(poll)
-    lines = F.when(F.col("failure").isNull(), F.col("lines")).otherwise(F.array(ping_json(_marker())))
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    *parent_folder, _ = POLL_FOLDERS
+    failed_snapshot = F.when(F.col("status") != "ok", F.col("snapshot_id"))
+    succeeded = F.col("first_failure").isNull()
+    lines = F.when(succeeded, F.col("lines")).otherwise(F.array(ping_json(_marker())))
+    # The work lies in the number of files and not in their bytes, so tasks must not be coalesced.
+    tasks = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        decode_snapshots(snapshots)
+        with_poll_folders(decode_snapshots(snapshots))
         .withColumn("lines", F.transform("pings", ping_json))
         .drop("pings")
-        .repartition(tasks, "city_id", "polled_at")
-        .withColumn("failure", first_failure)
-        .where(F.col("failure").isNull() | (F.col("failure") == F.col("snapshot_id")))
-        .select(
-            "city_id",
-            F.unix_micros("polled_at").alias("polled_us"),
-            F.explode_outer(lines).alias("line"),
-        )
+        .repartition(tasks, *parent_folder)
+        .withColumn("first_failure", F.min(failed_snapshot).over(Window.partitionBy(*POLL_FOLDERS)))
+        .where(succeeded | (F.col("first_failure") == F.col("snapshot_id")))
+        .select(*POLL_FOLDERS, F.explode_outer(lines).alias("line"))
     )
 
 

@@ -18,11 +18,9 @@ from kerbtime.plans.staging import positions
 from kerbtime.plans.views import Views
 from kerbtime.scratch import new_folder
 from kerbtime.sources.landing import read_polls
+from kerbtime.sources.schemas import LATER_PING_FIELDS
 from kerbtime.sources.warehouse import Warehouse
 
-# The fields that the feeds began to send after the log was set up.
-LATER_PING_FIELDS = {"occupancyStatus": "string", "position": {"odometer": "double"}}
-
 
 def poll_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all snapshots, land one file per poll, and read the pings back."""
@@ -87,6 +85,13 @@ def timetable_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetables.loaded_tables(warehouse)
 
 
+def read_timetable(spark: SparkSession, data_dir: str, member: str = "trips") -> DataFrame:
+    """Load all timetable archives and read the main feed's trips back with detected types."""
+    warehouse = Warehouse.scratch(spark)
+    timetables.load_timetables(warehouse, Views(spark, data_dir).timetable_archives())
+    return timetables.read_timetable(warehouse, member)
+
+
 def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the feeds' timetables and store the located schedule."""
     data, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.functions.clock import wall_date
 from kerbtime.plans.staging import schedule
 from kerbtime.plans.timetables import members
 from kerbtime.scratch import materialize
@@ -35,11 +36,11 @@ def _quarantine(warehouse: Warehouse, unpacked: DataFrame) -> None:
 
 def _write_copies(warehouse: Warehouse, unpacked: DataFrame) -> None:
     """One CSV file per member and download. A member is unpacked by one task, so none is split."""
-    folders = ("agency_id", "feed", "fetched", "member")
-    utc = F.to_json(F.array("fetched_at"), {"timeZone": "UTC"})
+    folders = ("agency_id", "feed", "download", "member")
+    utc_date = wall_date(F.unix_seconds("fetched_at"))
     (
         unpacked.where(F.col("problem").isNull())
-        .withColumn("fetched", F.regexp_replace(utc, r"[^0-9TZ.]", ""))
+        .withColumn("download", F.concat_ws("_", utc_date, "archive_id"))
         .withColumn("line", zips.csv_line(F.coalesce("fields", "header")))
         .sortWithinPartitions(*folders, "record_no")
         .select("line", *folders)
@@ -54,7 +55,8 @@ def _replace_tables(warehouse: Warehouse, unpacked: DataFrame) -> None:
     downloads = warehouse.timetable_downloads
     downloads.merge(zips.listings(unpacked), _MEMBER_KEY)
     current = members.only_listed(unpacked, members.latest_downloads(downloads.read()))
-    warehouse.timetable.replace_partitions(current.withColumn("table_name", _table_name()))
+    named = current.withColumn("table_name", _table_name())
+    warehouse.timetable.replace_groups(named, ["table_name", "agency_id"])
 
 
 def load_timetables(warehouse: Warehouse, archives: DataFrame) -> None:

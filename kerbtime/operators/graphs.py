@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.scratch import materialize, materialize_measured
+from kerbtime.session import cached
 
 
 def _roots_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("root") != F.col("component"))
             .select(F.col("root").alias("source"), F.col("component").alias("target"))
             .distinct(),
-            "contracted",
+            "edges",
             F.count("*"),
         )
         if not remaining:
@@ -100,12 +101,13 @@ def page_rank(
         return rows.join(inflows, "node", "left").withColumn("score", score).drop("inflow")
 
     inflows, total_inflow = nodes.select("node", F.lit(0.0).alias("inflow")), 0.0
-    for _ in range(iterations):
-        inflows, total_inflow = materialize_measured(
-            scored(shares, inflows, total_inflow)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow")),
-            "inflows",
-            F.sum("inflow"),
-        )
+    with cached(shares.repartition("node")) as by_node:
+        for _ in range(iterations):
+            inflows, total_inflow = materialize_measured(
+                scored(by_node, inflows, total_inflow)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow")),
+                "inflows",
+                F.sum("inflow"),
+            )
     return scored(nodes, inflows, total_inflow)

@@ -91,8 +91,7 @@ def _cube_links(places: DataFrame, point: tuple[str, str], metres: float) -> Dat
     # A place linked into a cube lies within two links of every member of that cube.
     member, side = (f"member.{point[0]}", f"member.{point[1]}"), 4.0 * metres
     outside_box = [
-        F.greatest(F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high"), F.lit(0))
-        for axis in _AXES
+        F.expr(f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0)") for axis in _AXES
     ]
     candidates = (
         located.withColumn("_reached", _home_cube(point, side))

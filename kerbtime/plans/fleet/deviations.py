@@ -44,7 +44,8 @@ def off_route_episodes(
         .withColumns({"fix_no": F.row_number().over(in_duty), "cos": geo.cos_latitude(BUS)})
     )
     offset = geo.closest_approach(BUS, STOP, NEXT_STOP, "cos").metres
-    near = geo.near_segment_box(BUS, STOP, NEXT_STOP, "cos", max_offset_m) & (offset <= max_offset_m)
+    in_box = geo.near_segment_box(BUS, STOP, NEXT_STOP, "cos", max_offset_m)
+    near = in_box & (offset <= max_offset_m)
     astray = materialize(join_trip(numbered, segments, near, "left_anti"), "astray")
     return (
         join_trip(astray, segments)

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.plans.fleet import deviations, halts, traffic, usage
+from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.plans.views import Views
 from kerbtime.scratch import materialize
+from kerbtime.sources.landing import landed_pings
+from kerbtime.sources.schemas import LATER_PING_FIELDS
 
 
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,12 @@ def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.peak_vehicles(Views(spark, data_dir).fixes())
 
 
+def crowding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often buses have no free seat, per route and hour."""
+    pings = landed_pings(Views(spark, data_dir).landed_files(), LATER_PING_FIELDS)
+    return usage.crowding_by_route(dated_pings(pings))
+
+
 def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct buses and trips per day, week and overall, from stored sketches."""
     sketches = usage.daily_fleet_sketches(Views(spark, data_dir).pings())

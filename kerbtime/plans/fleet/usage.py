@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.functions.clock import LOCAL_ZONE, MINUTE, local_date
+from kerbtime.functions.clock import LOCAL_ZONE, MINUTE, hour_of_day, local_date, local_seconds
 from kerbtime.functions.pings import is_marker
 from kerbtime.plans.staging.tracks import MAX_SPEED, with_steps
 
+# The occupancy statuses of GTFS-Realtime under which a passenger has to stand or stay behind.
+NO_FREE_SEAT = ("STANDING_ROOM_ONLY", "CRUSHED_STANDING_ROOM_ONLY", "FULL")
 # 16,384 registers: at most 16 KB per sketch, and a standard error below 1%.
 _SKETCH_BITS = 14
 _SKETCHED = {"vehicles": "vehicle_id", "trips": "trip_id"}
@@ -58,7 +60,8 @@ def peak_vehicles(fixes: DataFrame) -> DataFrame:
 
     # Only the part of a duty after the bus's earlier ones counts, so no bus counts twice.
     def event(second: str, change: int) -> Column:
-        return F.struct(F.greatest(second, "busy_until").alias("second"), F.lit(change).alias("step"))
+        free_at = F.greatest(second, "busy_until")
+        return F.struct(free_at.alias("second"), F.lit(change).alias("step"))
 
     starts = F.col("step") > 0
     sweep = Window.partitionBy(*route_day).orderBy("second")
@@ -83,6 +86,26 @@ def peak_vehicles(fixes: DataFrame) -> DataFrame:
     )
 
 
+def crowding_by_route(pings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """How often each route's buses report no free seat, by local hour of the day.
+
+    Takes dated pings with an `occupancyStatus`. A report that several polls repeat counts once.
+    """
+    crowded = F.count_if("is_crowded")
+    return (
+        pings.where(~is_marker())
+        .dropna(subset=["epoch", "vehicle_id", "route_id", "occupancyStatus"])
+        .groupBy("epoch", "vehicle_id", "route_id")
+        .agg(F.bool_or(F.col("occupancyStatus").isin(*NO_FREE_SEAT)).alias("is_crowded"))
+        .groupBy("route_id", hour_of_day(local_seconds("epoch", zone)).alias("local_hour"))
+        .agg(
+            F.count("*").alias("reports"),
+            crowded.alias("crowded"),
+            (crowded / F.count("*")).alias("crowded_share"),
+        )
+    )
+
+
 def daily_fleet_sketches(pings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """A summary of bounded size per day: its pings, and HyperLogLog sketches of buses and trips."""
     # Sketches skip empty text, which is an id like any other here; hence the prefix.
@@ -102,7 +125,8 @@ def active_fleet(sketches: DataFrame) -> DataFrame:
     day = F.col("day")
     starts = {"day": day, "week": F.date_sub(day, F.weekday(day)), "all": F.lit(None).cast("date")}
     periods = (
-        F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in starts.items()
+        F.struct(F.lit(name).alias("period"), start.alias("start"))
+        for name, start in starts.items()
     )
     return (
         sketches.select("*", F.inline(F.array(*periods)))

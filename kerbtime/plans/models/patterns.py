@@ -88,10 +88,10 @@ def delay_factor_effects(arrivals: DataFrame, penalty: float = 10) -> DataFrame:
         by_level.groupBy("route_id", "level")
         .agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
         .groupBy("route_id")
-        .agg(counts.alias("counts"), *(F.sum(value).alias(name) for name, value in of_hours.items()))
+        .agg(counts.alias("counts"), *(F.sum(part).alias(name) for name, part in of_hours.items()))
         .withColumn(
             "counts",
-            F.transform(all_levels, lambda at: F.coalesce(F.try_element_at("counts", at), F.lit(0))),
+            F.transform(all_levels, lambda i: F.coalesce(F.try_element_at("counts", i), F.lit(0))),
         )
     )
 
@@ -109,12 +109,13 @@ def delay_factor_effects(arrivals: DataFrame, penalty: float = 10) -> DataFrame:
         ((F.col("excess") - explained) / (F.col("n") + penalty)).alias("effect_seconds"),
     )
     level = F.col("level")
+    hour_or_weekday = F.when(level < _HOURS, level).otherwise(level - _HOURS + 1)
     time_rows = (
         by_level.groupBy("level")
         .agg(F.sum("n").alias("arrivals"))
         .select(
             F.when(level < _HOURS, "hour").otherwise("weekday").alias("factor"),
-            F.when(level < _HOURS, level).otherwise(level - _HOURS + 1).cast("string").alias("level"),
+            hour_or_weekday.cast("string").alias("level"),
             "arrivals",
             baseline.alias("baseline"),
             time_effects[level].alias("effect_seconds"),

@@ -56,7 +56,7 @@ def _with_histories(examples: DataFrame, known: Column, histories: Histories) ->
         )
         history = examples.groupBy(*keys, "position_date").agg(mean.alias(name))
         described = join_null_safe(described, history, [*keys, "position_date"], "left")
-    return described
+    return materialize(described, "features")
 
 
 def _fit_linear(
@@ -108,7 +108,7 @@ def predict_downstream_delay(
     )
     prediction = delay.cast("double")
     if training_rows:
-        examples = materialize(_with_histories(examples, F.col("label"), _GAIN_HISTORIES), "features")
+        examples = _with_histories(examples, F.col("label"), _GAIN_HISTORIES)
         features = [*_GAIN_HISTORIES, "step", "trend"]
         prediction = F.col("anchor") + _fit_linear(LinearRegression(regParam=1), examples, features)
     return examples.where(F.col("label").isNull()).select(
@@ -152,7 +152,7 @@ def predict_late_runs(
     if training_rows:
         usual = runs.agg(F.avg("lateness")).first()[0]
         unusual = F.col("lateness") - usual
-        runs = materialize(_with_histories(runs, unusual, _END_DELAY_HISTORIES), "features")
+        runs = _with_histories(runs, unusual, _END_DELAY_HISTORIES)
         estimator = LogisticRegression(regParam=0.005, tol=1e-4)
         risk = 1 / (1 + F.exp(-_fit_linear(estimator, runs, list(_END_DELAY_HISTORIES))))
     return runs.where(~is_training).select(*RUN, "route_id", "ended_late", risk.alias("risk"))

@@ -114,8 +114,11 @@ def _is_regular() -> Column:
     return (F.col("runs") >= MIN_RUNS) & (F.col("runs") >= MIN_SHARE * F.col("line_runs"))
 
 
-def _regular_detours(placed: DataFrame, line_runs: DataFrame) -> DataFrame:
-    """The detours around a `section`: a part of the spine that buses often pass on one side."""
+def _detours(placed: DataFrame, line_runs: DataFrame) -> DataFrame:
+    """Each detour with the `section` that it avoids; null for a one-off.
+
+    A section is a part of the spine that buses regularly pass on one side.
+    """
     detours = (
         placed.dropna(subset="detour")
         .groupBy(*_LINE, *DUTY, "detour")
@@ -132,14 +135,14 @@ def _regular_detours(placed: DataFrame, line_runs: DataFrame) -> DataFrame:
         .select(*side, "point", F.struct("on_right", island.alias("island")).alias("section"))
     )
     middle = F.floor((F.col("detour.left") + F.col("detour.back")) / 2)
-    return detours.withColumn("point", middle).join(sections, [*side, "point"]).drop("point")
+    return detours.withColumn("point", middle).join(sections, [*side, "point"], "left")
 
 
 def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:
     """The points, about 50 m apart, of every regular variant of each route and direction.
 
-    Runs that avoid the same sections form a variant. Variants are numbered from 1 by their number
-    of `runs`; `fixes` is the evidence for a point. One-off detours and GPS faults shape nothing.
+    Runs that avoid the same sections form a variant, and a run with a one-off detour belongs to
+    none. Variants are numbered from 1 by their number of `runs`; `fixes` is a point's evidence.
     """
     directions, spines = _spines(visits)
     in_service = fixes.dropna(subset=["trip_id", "route_id"]).drop("speed")
@@ -149,11 +152,15 @@ def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:
     run = [*_LINE, *DUTY]
     runs = placed.select(*run).distinct()
     line_runs = runs.groupBy(*_LINE).agg(F.count("*").alias("line_runs"))
-    detours = materialize(_regular_detours(placed, line_runs), "detours")
-    avoided = (
-        runs.join(detours, run, "left")
+    avoided = materialize(
+        runs.join(_detours(placed, line_runs), run, "left")
         .groupBy(*run)
-        .agg(F.sort_array(F.collect_set("section")).alias("sections"))
+        .agg(
+            F.sort_array(F.collect_set("section")).alias("sections"),
+            (F.count("section") == F.count("detour")).alias("is_usual"),
+        )
+        .where("is_usual"),
+        "run_variants",
     )
     by_size = Window.partitionBy(*_LINE).orderBy(F.desc("runs"), "sections")
     variants = (
@@ -164,13 +171,10 @@ def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:
         .withColumn("variant", F.row_number().over(by_size))
     )
 
-    evidence = placed.where(F.col("detour").isNull()).unionByName(
-        placed.join(detours, [*run, "detour"], "left_semi")
-    )
     medians = (F.percentile_approx(name, 0.5, 100).alias(name) for name in BUS)
     along_variant = Window.partitionBy(*_LINE, "variant").orderBy("point")
     return (
-        evidence.join(avoided, run)
+        placed.join(avoided, run)
         .groupBy(*_LINE, "sections", "point")
         .agg(*medians, F.count("*").alias("fixes"))
         .where(F.col("fixes") > 1)

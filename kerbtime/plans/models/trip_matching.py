@@ -123,7 +123,6 @@ def infer_missing_trips(
     unless the bus passed several of its stops in their order, over much of the stretch.
     """
     fixes = materialize(fixes.select("vehicle_id", "epoch", "trip_id", *BUS), "fixes")
-    visits = materialize(visits, "visits")
     long_enough = F.col("reports") >= min_fixes
     spans = fixes.select("vehicle_id", "trip_id", *instant_span("epoch"))
     stretches = materialize(

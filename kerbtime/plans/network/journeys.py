@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kerbtime.operators.graphs import page_rank
 from kerbtime.scratch import materialize, materialize_measured
 
+_PLACE = ("on_foot", "place")
+
 
 def route_stops(visits: DataFrame, trips: DataFrame, route_id: str) -> DataFrame:
     """The `stop_id` of every stop that a trip of the route visits."""
@@ -39,15 +41,18 @@ def fewest_rides(visits: DataFrame, clusters: DataFrame, origins: DataFrame) ->
     reached = materialize(start.distinct(), "reached")
 
     for rides in itertools.count(1):
-        boarded_at = F.min(F.when(F.col("rides").isNotNull(), F.col("stop_sequence")))
+        boarded = (
+            calls.join(reached.where(F.col("rides") == rides - 1), "interchange", "left_semi")
+            .groupBy("trip_id")
+            .agg(F.min("stop_sequence").alias("boarded_at"))
+        )
         alightings = (
-            calls.join(reached.where(F.col("rides") == rides - 1), "interchange", "left")
-            .withColumn("boarded_at", boarded_at.over(Window.partitionBy("trip_id")))
+            calls.join(boarded, "trip_id")
             .where(F.col("stop_sequence") > F.col("boarded_at"))
             .select("interchange", F.lit(rides).alias("rides"))
         )
         reached, newly_reached = materialize_measured(
-            reached.unionByName(alightings).groupBy("interchange").agg(F.min("rides").alias("rides")),
+            reached.union(alightings).groupBy("interchange").agg(F.min("rides").alias("rides")),
             "reached",
             F.count_if(F.col("rides") == rides),
         )
@@ -57,6 +62,21 @@ def fewest_rides(visits: DataFrame, clusters: DataFrame, origins: DataFrame) ->
     return clusters.join(by_cluster, "cluster_id", "left").select("stop_id", "rides")
 
 
+def _by_place(rows: DataFrame) -> DataFrame:
+    """Each row twice: for its stop, and `on_foot` for all the stops of its interchange."""
+    places = F.stack(F.lit(2), F.lit(False), "stop_id", F.lit(True), "interchange")
+    return rows.select("*", places.alias(*_PLACE))
+
+
+def _best_labels(labels: DataFrame) -> tuple[DataFrame, float]:
+    """The earliest `second` at each place, and the number of places at which that is `new`."""
+    best, known = F.min("second"), F.min(F.when(~F.col("new"), F.col("second")))
+    settled = labels.groupBy(*_PLACE).agg(
+        best.alias("second"), (~best.eqNullSafe(known)).alias("new")
+    )
+    return materialize_measured(settled, "labels", F.count_if("new"))
+
+
 def earliest_arrivals(
     visits: DataFrame,
     clusters: DataFrame,
@@ -75,52 +95,35 @@ def earliest_arrivals(
     )
     calls = materialize(_with_interchange(still_to_come, clusters), "calls")
 
-    # A label says how early a place is reached: one stop, or on foot all stops of an interchange.
     def labels_of(arrivals: DataFrame) -> DataFrame:
-        second = F.col("arrival_s")
-        both = F.stack(
-            F.lit(2),
-            *(F.lit(False), F.col("stop_id"), second),
-            *(F.lit(True), F.col("interchange"), second + walk_seconds),
-        )
-        return arrivals.select(both.alias("on_foot", "place", "second"), F.lit(True).alias("new"))
-
-    def settle(labels: DataFrame) -> tuple[DataFrame, float]:
-        best, known = F.min("second"), F.min(F.when(~F.col("new"), F.col("second")))
-        settled = labels.groupBy("on_foot", "place").agg(
-            best.alias("second"), (~best.eqNullSafe(known)).alias("new")
-        )
-        return materialize_measured(settled, "labels", F.count_if("new"))
-
-    def by_bus(labels: DataFrame) -> DataFrame:
-        return labels.where("not on_foot").select("place", "second").toDF("stop_id", "by_bus")
-
-    def on_foot(labels: DataFrame) -> DataFrame:
-        return labels.where("on_foot").select("place", "second").toDF("interchange", "on_foot")
+        second = F.col("arrival_s") + F.when(F.col("on_foot"), walk_seconds).otherwise(0)
+        return _by_place(arrivals).select(*_PLACE, second.alias("second"), F.lit(True).alias("new"))
 
     at_start = origins.withColumn("arrival_s", F.lit(start_s).cast("bigint"))
-    labels, improved = settle(labels_of(_with_interchange(at_start, clusters)))
-    earlier_calls = (
-        Window.partitionBy("trip_id")
-        .orderBy("stop_sequence")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    boarding = F.when(F.least("by_bus", "on_foot") <= F.col("departure_s"), F.col("departure_s"))
+    labels, improved = _best_labels(labels_of(_with_interchange(at_start, clusters)))
+    can_alight = [
+        F.col("trip_id") == F.col("boarded_trip"),
+        F.col("stop_sequence") > F.col("boarded_at"),
+        F.col("arrival_s") >= F.col("boarded_s"),
+    ]
     while improved:
-        alightings = (
-            calls.join(by_bus(labels.where("new")), "stop_id", "left")
-            .join(on_foot(labels.where("new")), "interchange", "left")
-            .withColumn("boarded", F.min(boarding).over(earlier_calls))
-            .where(F.col("arrival_s") >= F.col("boarded"))
+        boardings = (
+            _by_place(calls)
+            .join(labels.where("new"), list(_PLACE))
+            .where(F.col("second") <= F.col("departure_s"))
+            .select("trip_id", "stop_sequence", "departure_s")
+            .toDF("boarded_trip", "boarded_at", "boarded_s")
         )
-        known = labels.withColumn("new", F.lit(False))
-        labels, improved = settle(known.unionByName(labels_of(alightings)))
+        alightings = labels_of(calls.join(boardings, can_alight, "left_semi"))
+        labels, improved = _best_labels(labels.withColumn("new", F.lit(False)).union(alightings))
 
-    walks = clusters.toDF("stop_id", "interchange").join(on_foot(labels), "interchange")
+    walks = clusters.toDF("stop_id", "place").join(labels.where("on_foot"), "place")
     return (
-        by_bus(labels)
-        .join(walks, "stop_id", "full")
-        .select("stop_id", F.least("by_bus", "on_foot").alias("earliest_s"))
+        labels.where("not on_foot")
+        .withColumn("stop_id", F.col("place"))
+        .unionByName(walks)
+        .groupBy("stop_id")
+        .agg(F.min("second").alias("earliest_s"))
         .withColumn("travel_seconds", F.col("earliest_s") - start_s)
     )
 

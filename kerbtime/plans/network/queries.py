@@ -34,8 +34,9 @@ def rides_from_trunk(
 ) -> DataFrame:
     """The fewest bus rides from the trunk route to each stop."""
     data = Views(spark, data_dir)
-    origins = journeys.route_stops(data.visits(), data.trips(), trunk)
-    return journeys.fewest_rides(data.visits(), places.stop_clusters(data.directory()), origins)
+    visits = data.visits()
+    origins = journeys.route_stops(visits, data.trips(), trunk)
+    return journeys.fewest_rides(visits, places.stop_clusters(data.directory()), origins)
 
 
 def earliest_arrivals(
@@ -47,11 +48,11 @@ def earliest_arrivals(
 ) -> DataFrame:
     """How soon each stop can be reached from the trunk route on a weekday morning."""
     data = Views(spark, data_dir)
-    due = due_trips(data.trips(), data.service_calendar(), day, day)
+    visits, due = data.visits(), due_trips(data.trips(), data.service_calendar(), day, day)
     return journeys.earliest_arrivals(
-        data.visits().join(due, "trip_id", "left_semi"),
+        visits.join(due, "trip_id", "left_semi"),
         places.stop_clusters(data.directory()),
-        journeys.route_stops(data.visits(), data.trips(), trunk),
+        journeys.route_stops(visits, data.trips(), trunk),
         start_s,
     )
 

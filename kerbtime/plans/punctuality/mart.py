@@ -1,8 +1,6 @@
 """The punctuality mart: a trip's ping nearest to each of its stops counts as the arrival there.
 
-Realtime feeds report positions, not arrivals. Pairing each ping with each stop of its trip
-multiplies the rows by the length of a trip, so the pairs exist only inside a task: they are
-reduced to minima or filtered as they are made, and are never sorted or shuffled.
+Realtime feeds report positions and not arrivals, so this is the best evidence there is.
 """
 
 from collections.abc import Sequence
@@ -10,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.functions import clock, geo
+from kerbtime.functions import clock, collect_sorted, geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.functions.pings import as_measure
 from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.matching import match_nearest
 from kerbtime.sources.schemas import MART_FIELDS
 
 # A run is a trip on one local date. Having one position a second at most, it fits in any task.
@@ -53,28 +52,28 @@ def scored_stops(
     )
 
 
-def _scorable(positions: DataFrame) -> DataFrame:
-    as_doubles = positions.withColumns({name: F.col(name).cast("double") for name in BUS})
-    return as_doubles.where("trip_id IS NOT NULL AND position_timestamp IS NOT NULL").where(
-        geo.in_range(BUS)
-    )
-
-
-def _pairs(pings: DataFrame, stops: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each ping with each stop of its trip, and the `haversine` of the distance between them."""
-    pings = pings.withColumn("_bus_cos", geo.cos_latitude(BUS))
-    stops = stops.withColumn("_stop_cos", geo.cos_latitude(STOP))
-    haversine = geo.haversine(BUS, STOP, F.col("_bus_cos") * F.col("_stop_cos"))
-    return pings.join(stops, list(on)).withColumn("haversine", haversine)
-
+def nearest_pings(
+    positions: DataFrame, stops: DataFrame, carry: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """For each run and each of its `stops`, the nearest pings with their `min_distance`.
 
-def _least_haversines(pings: DataFrame, stops: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each row of `stops` per date and reported route, with the `least` haversine of any ping."""
-    return (
-        _pairs(pings.repartition(*RUN), stops, [*scope, "trip_id"])
-        .groupBy("position_date", "route_id", *stops.columns)
-        .agg(F.min("haversine").alias("least"))
+    Ties stay and no distance is too far. A run reported under several routes has a least distance
+    for each, and keeps every ping at any of them. A ping that is equally near to two places of a
+    stop gets the western one. Pings bring their route, their place and the columns `carry`.
+    """
+    trip, place = [*scope, "trip_id"], [*STOP, "stop_id"]
+    runs = (
+        positions.withColumns({name: F.col(name).cast("double") for name in BUS})
+        .where("trip_id IS NOT NULL AND position_timestamp IS NOT NULL")
+        .where(geo.in_range(BUS))
+        .repartition(*RUN)
+        .groupBy(*scope, *RUN)
+        .agg(F.collect_list(F.struct(*BUS, "route_id", *carry)).alias("track"))
     )
+    listed = F.struct(*place, *stops.drop(*trip, *place).columns)
+    places = stops.groupBy(*trip).agg(collect_sorted(listed, "stop_lon", "stop_lat").alias("stops"))
+    matches = match_nearest(runs.join(places, trip).drop(*scope))
+    return matches.withColumn("min_distance", geo.distance_m(BUS, STOP))
 
 
 def punctuality(
@@ -85,65 +84,38 @@ def punctuality(
 ) -> DataFrame:
     """The mart: planned against actual times for every run and intermediate stop.
 
-    Every ping at the least distance is kept, so a waiting bus gives several rows, and no distance
-    is too far. A run reported under several routes has a least distance for each. `scope` names
-    columns of both inputs that say which of several schedules applies to a position's date.
+    A waiting bus gives a row for each of its equally near pings. `scope` names columns of both
+    inputs that say which of several schedules applies to a position's date.
     """
-    pings = _scorable(positions)
-    over_places = Window.partitionBy("stop_id", *RUN, "route_id")
-    targets = (
-        _least_haversines(pings, scored_stops(schedule, hours, scope), scope)
-        .withColumn("least", F.min("least").over(over_places))
-        .withColumn("min_distance", geo.haversine_metres("least"))
-        .drop("route_id", *scope)
-    )
-    nearest = _pairs(pings, targets.hint("merge"), RUN).where(
-        geo.within_latitude(BUS, STOP, F.col("min_distance") + 1)
-        & (F.col("haversine") == F.col("least"))
-    )
-    return (
-        first_row(nearest, [*MART_KEY, "position_date"], ["stop_lon", "stop_lat"])
-        .withColumns(
-            {
-                "planned_arrival_time": clock.planned_datetime("position_date", "arrival_s"),
-                "planned_departure_time": clock.planned_datetime("position_date", "departure_s"),
-                **{name: as_measure(name) for name in BUS},
-            }
-        )
-        .select(*MART_FIELDS)
-    )
+    stops = scored_stops(schedule, hours, scope)
+    matches = nearest_pings(positions, stops, ["position_timestamp", "actual_arrival_time"], scope)
+    return matches.withColumns(
+        {
+            "planned_arrival_time": clock.planned_datetime("position_date", "arrival_s"),
+            "planned_departure_time": clock.planned_datetime("position_date", "departure_s"),
+            **{name: as_measure(name) for name in BUS},
+        }
+    ).select(*MART_FIELDS)
 
 
 def min_stop_distance(positions: DataFrame, schedule: DataFrame) -> DataFrame:
     """How near, in metres, each run came to every one of its stops under each of its routes."""
     stops = schedule.where(geo.in_range(STOP)).select("trip_id", "stop_id", *STOP).distinct()
     return (
-        _least_haversines(_scorable(positions), stops)
+        nearest_pings(positions, stops, carry=())
         .groupBy(*RUN, "stop_id", "route_id")
-        .agg(geo.haversine_metres(F.min("least")).alias("min_distance"))
+        .agg(F.min("min_distance").alias("min_distance"))
     )
 
 
 def stop_arrivals(positions: DataFrame, schedule: DataFrame, near_m: float = NEAR_M) -> DataFrame:
-    """One trustworthy arrival per run and visit: the earliest mart row within `near_m` of the stop.
-
-    Dropping distant pairs first changes no near minimum. It leaves so few that windows can pick
-    the nearest, which saves the mart's second pass over the pings.
-    """
-    pairs = _pairs(_scorable(positions), scored_stops(schedule), ["trip_id"])
-    is_near = F.col("haversine") <= geo.haversine_of(near_m)
-    least = F.min("haversine").over(Window.partitionBy("stop_id", *RUN, "route_id"))
-    equally_near = Window.partitionBy("haversine", "stop_id", *RUN)
-    nearest = (
-        pairs.where(geo.within_latitude(BUS, STOP, near_m) & is_near)
-        .repartition(*RUN)
-        .withColumn("is_least", F.col("haversine") == least)
-        .withColumn("is_kept", F.max("is_least").over(equally_near))
-        .where("is_kept")
-    )
+    """One trustworthy arrival per run and visit: the earliest mart row within `near_m` of it."""
+    carry = ["position_timestamp", "actual_arrival_time", "vehicle_id"]
+    matches = nearest_pings(positions, scored_stops(schedule), carry)
+    near = matches.where(F.col("min_distance") <= near_m)
     earliest = ["position_timestamp", "stop_id", "stop_lon", "stop_lat"]
     planned = clock.planned_datetime("position_date", "arrival_s")
-    return first_row(nearest, ["stop_sequence", *RUN], earliest).select(
+    return first_row(near, ["stop_sequence", *RUN], earliest).select(
         *RUN,
         "stop_sequence",
         "stop_id",

@@ -29,6 +29,14 @@ def overnight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_days.overnight_arrivals(data.positions(), data.visits())
 
 
+def curtailed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that left out the beginning or the end of their trip."""
+    data = Views(spark, data_dir)
+    visits = data.visits()
+    arrivals = service_days.overnight_arrivals(data.positions(), visits)
+    return service_days.curtailed_runs(arrivals, visits)
+
+
 def terminus_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay on leaving the first stop and on reaching the last."""
     data = Views(spark, data_dir)

@@ -1,15 +1,12 @@
-"""Arrivals per service day, which keeps trips whole across midnight and round their loops."""
+"""Arrivals per service day, which keeps trips whole across midnight and along their loops."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.functions import clock, geo
+from kerbtime.functions import clock, collect_sorted, geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.matching import match_in_order
 from kerbtime.plans.punctuality.mart import NEAR_M
 from kerbtime.plans.staging.positions import located_positions
 from kerbtime.plans.staging.timetable import is_intermediate, is_placed, with_trip_start
@@ -24,7 +21,9 @@ def _with_service_date(positions: DataFrame, trips: DataFrame) -> DataFrame:
     return joined.withColumn("service_date", clock.service_date("wall_s", "trip_start_s"))
 
 
-def overnight_arrivals(positions: DataFrame, visits: DataFrame, near_m: float = NEAR_M) -> DataFrame:
+def overnight_arrivals(
+    positions: DataFrame, visits: DataFrame, near_m: float = NEAR_M
+) -> DataFrame:
     """The nearest ping to each intermediate visit per service day, at any hour, if it is near."""
     targets = with_trip_start(visits).where(is_placed() & is_intermediate())
     near = (
@@ -44,6 +43,30 @@ def overnight_arrivals(positions: DataFrame, visits: DataFrame, near_m: float =
     )
 
 
+def curtailed_runs(arrivals: DataFrame, visits: DataFrame, min_missed: int = 3) -> DataFrame:
+    """The runs that joined their trip late or left it early, from the `overnight_arrivals`.
+
+    Such a run is neither missed nor late, yet leaves `min_missed` or more successive stops at one
+    end of the trip without a bus, or at least without any sign of one.
+    """
+    stops = visits.where(is_placed() & is_intermediate()).select("trip_id", "stop_sequence")
+    extents = arrivals.groupBy(*SERVICE_RUN).agg(
+        F.count("*").alias("served"),
+        F.min("stop_sequence").alias("first_served"),
+        F.max("stop_sequence").alias("last_served"),
+    )
+    return (
+        extents.join(stops, "trip_id")
+        .groupBy(*extents.columns)
+        .agg(
+            F.count("*").alias("planned"),
+            F.count_if(F.col("stop_sequence") < F.col("first_served")).alias("missed_at_start"),
+            F.count_if(F.col("stop_sequence") > F.col("last_served")).alias("missed_at_end"),
+        )
+        .where(F.greatest("missed_at_start", "missed_at_end") >= min_missed)
+    )
+
+
 def terminus_punctuality(
     positions: DataFrame, visits: DataFrame, at_stop_m: float = AT_STOP_M
 ) -> DataFrame:
@@ -59,7 +82,7 @@ def terminus_punctuality(
         .withColumn("trip_start_s", F.col("first.arrival_s"))
     )
 
-    def at(end: str):
+    def at(end: str) -> Column:
         near = geo.within(BUS, (f"{end}.stop_lat", f"{end}.stop_lon"), at_stop_m)
         return F.coalesce(near, F.lit(False)).alias(f"at_{end}")
 
@@ -75,7 +98,8 @@ def terminus_punctuality(
     run = Window.partitionBy(*SERVICE_RUN)
     leaves = F.col("at_first") & ~F.lead("at_first").over(run.orderBy("epoch"))
     elapsed = F.col("wall_s") - F.col("departed")
-    ends_trip = F.col("at_last") & (elapsed > 0) & (2 * elapsed >= F.col("end_s") - F.col("start_s"))
+    half_planned = (F.col("end_s") - F.col("start_s")) / 2
+    ends_trip = F.col("at_last") & (elapsed > 0) & (elapsed >= half_planned)
     midnight = clock.midnight("service_date")
     return (
         pings.withColumn("leaving", F.when(leaves, F.col("wall_s")))
@@ -94,66 +118,26 @@ def terminus_punctuality(
     )
 
 
-def _align(track: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The index in `track` for each stop, never falling, with the least sum of distances.
-
-    Both hold unit vectors. Dynamic programming keeps one row of costs, and a bit per pair to find
-    the way back.
-    """
-    cheapest, record_lows = np.zeros(len(track)), []
-    for stop in stops:
-        half_chords = np.sqrt(((track - stop) ** 2).sum(axis=1)) / 2
-        costs = cheapest + np.arcsin(np.minimum(half_chords, 1.0))
-        cheapest = np.minimum.accumulate(costs)
-        record_lows.append(np.packbits(costs[1:] < cheapest[:-1]))
-
-    chosen, latest = np.empty(len(stops), dtype=np.int32), len(track) - 1
-    for visit in reversed(range(len(stops))):
-        lows = np.unpackbits(record_lows[visit], count=latest).nonzero()[0]
-        chosen[visit] = latest = lows[-1] + 1 if len(lows) else 0
-    return chosen
-
-
-def _unit_vectors(lists: pa.ListArray, point: tuple[str, str]) -> list[np.ndarray]:
-    lat, lon = (np.radians(lists.flatten().field(name).to_numpy()) for name in point)
-    vectors = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    return np.split(vectors, np.cumsum(lists.value_lengths().to_numpy())[:-1])
-
-
-def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each run's `pings` down to the one assigned to each of its `visits`."""
-    for batch in batches:
-        pings, visits = batch["pings"], batch["visits"]
-        runs = zip(pings.offsets.to_numpy(), _unit_vectors(pings, BUS), _unit_vectors(visits, STOP))
-        chosen = np.concatenate([offset + _align(track, stops) for offset, track, stops in runs])
-        offsets = visits.offsets.to_numpy()
-        assigned = pa.ListArray.from_arrays(offsets - offsets[0], pings.values.take(chosen))
-        yield batch.set_column(batch.schema.get_field_index("pings"), "pings", assigned)
-
-
 def ordered_arrivals(positions: DataFrame, visits: DataFrame) -> DataFrame:
     """A ping for every placed visit, in timetable order, with the least total distance.
 
     Unlike the nearest ping, this gives a stop that is passed twice its two different passes.
-    Spark gathers each run, at most a day of one ping a second, and NumPy aligns it.
     """
-    planned = visits.groupBy("trip_id").agg(
-        F.min_by("arrival_s", "visit_no").alias("trip_start_s"),
-        F.sort_array(
-            F.collect_list(F.when(is_placed(), F.struct("stop_sequence", "stop_id", *STOP)))
-        ).alias("visits"),
-    )
-    runs = (
-        _with_service_date(positions, planned.drop("visits"))
+    starts = visits.where(F.col("visit_no") == 1).selectExpr("trip_id", "arrival_s AS trip_start_s")
+    tracks = (
+        _with_service_date(positions, starts)
         .repartition(*SERVICE_RUN)
         .groupBy(*SERVICE_RUN)
-        .agg(F.sort_array(F.collect_list(F.struct("epoch", *BUS))).alias("pings"))
-        .join(planned.where(F.size("visits") > 0).drop("trip_start_s"), "trip_id")
+        .agg(collect_sorted(F.struct(*BUS, "epoch"), "epoch").alias("track"))
+    )
+    visit = F.struct(*STOP, "stop_sequence", "stop_id")
+    stops = (
+        visits.where(is_placed())
+        .groupBy("trip_id")
+        .agg(collect_sorted(visit, "stop_sequence").alias("stops"))
     )
     return (
-        runs.mapInArrow(_align_batches, runs.schema.toNullable())
-        .select(*SERVICE_RUN, F.inline(F.arrays_zip("visits", "pings")))
-        .select(*SERVICE_RUN, "visits.*", "pings.*")
+        match_in_order(tracks.join(stops, "trip_id"))
         .select(
             *SERVICE_RUN,
             "stop_sequence",

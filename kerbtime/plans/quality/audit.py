@@ -62,7 +62,7 @@ def broken_rules(stops: DataFrame, stop_times: DataFrame, trips: DataFrame) -> D
 
 
 def audit_summary(stop_times: DataFrame, offenders: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """The rows `checked` and the `violations` for every feed and rule, also where there are none."""
+    """The rows `checked` and the `violations`, if only 0, for every feed and rule."""
     feed_rules = (
         stop_times.sparkSession.range(1)
         .select(F.explode(F.lit(list(feeds))).alias("feed"))

@@ -9,7 +9,7 @@ from kerbtime.operators.ranks import MEDIAN, quantile, ranked_histogram, rows_wh
 from kerbtime.operators.sequences import join_spans, with_neighbours
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.scratch import materialize
-from kerbtime.sources.landing import good_lines, parse_lines, poll_files, split_lines
+from kerbtime.sources.landing import landed_pings, parse_lines, poll_files, split_lines
 
 POLL_SECONDS = 30
 
@@ -73,7 +73,7 @@ def poll_outages(files: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFram
     )
     failures = (
         join_spans(polls.where(F.col("failed") > 0), spans, "city_id", "second", HOUR)
-        .where((F.col("polled_at") > F.col("last_good")) & (F.col("polled_at") < F.col("next_good")))
+        .where("polled_at > last_good AND polled_at < next_good")
         .groupBy("city_id", "last_good")
         .agg(F.sum("failed").alias("failed_polls"))
     )
@@ -84,7 +84,7 @@ def stale_reports_by_vehicle(files: DataFrame, stale_seconds: int = 90) -> DataF
     """How old each bus's reports were when polled, which shows trackers that lag or freeze."""
     vehicle, age = ("city_id", "vehicle_id"), F.col("age")
     reports = materialize(
-        dated_pings(good_lines(parse_lines(split_lines(poll_files(files)))))
+        dated_pings(landed_pings(files))
         .where(~is_marker())
         .select(*vehicle, "epoch", (F.unix_seconds("polled_at") - F.col("epoch")).alias("age"))
         .dropna(),

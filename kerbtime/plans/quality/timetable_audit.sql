@@ -14,7 +14,8 @@ judged AS (
                OR (departure_time IS NOT NULL AND departure_s IS NULL) AS bad_time,
            departure_s < arrival_s AS leaves_early,
            EXISTS (SELECT 1 FROM timed o WHERE o.feed = t.feed AND o.trip_id = t.trip_id
-               AND o.stop_sequence < t.stop_sequence AND o.arrival_s > t.arrival_s) AS runs_backward,
+               AND o.stop_sequence < t.stop_sequence AND o.arrival_s > t.arrival_s)
+               AS runs_backward,
            stop_id IS NOT NULL AND places IS NULL AS unknown_stop,
            places = 0 AS unplaced_stop,
            trip_id IS NOT NULL

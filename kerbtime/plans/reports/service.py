@@ -73,17 +73,18 @@ def segment_run_times(arrivals: DataFrame) -> DataFrame:
 
 
 def headway_regularity(arrivals: DataFrame, max_headway: int = 30 * MINUTE) -> DataFrame:
-    """Bunching, gaps and the mean wait of a passenger who turns up at random, per route and stop."""
+    """Bunching, gaps and the mean wait of someone who turns up at random, per route and stop."""
 
     def mean_wait(headway: Column) -> Column:
         return F.try_divide(F.sum(F.pow(headway, 2)), 2 * F.sum(headway))
 
     stop_day = ("stop_id", "route_id", "position_date")
     order = ("planned", "trip_id", "stop_sequence")
-    calls = (
+    calls = materialize(
         _in_seconds(arrivals.where(F.col("route_id").isNotNull()))
         .select(*stop_day, *order, "actual")
-        .withColumn("hour", period("planned", HOUR))
+        .withColumn("hour", period("planned", HOUR)),
+        "calls",
     )
     planned = F.col("planned") - F.col("previous.planned")
     actual = F.abs(F.col("actual") - F.col("previous.actual"))

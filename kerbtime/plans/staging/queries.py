@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.plans.staging import positions, schedule, tracks
+from kerbtime.plans.staging import positions, schedule, timetable, tracks
 from kerbtime.plans.views import Views
 from kerbtime.sources import snapshots
 
@@ -41,7 +41,8 @@ def stop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One located visit per trip and sequence number."""
-    return Views(spark, data_dir).visits()
+    data = Views(spark, data_dir)
+    return timetable.trip_visits(data.stops(), data.stop_times())
 
 
 def vehicle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

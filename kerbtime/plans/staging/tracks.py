@@ -38,7 +38,7 @@ def trustworthy_pings(pings: DataFrame) -> DataFrame:
 
 
 def vehicle_fixes(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The fixes of a raw log, timed by `epoch`. A vehicle has at most 86,400 per `position_date`."""
+    """The fixes of a raw log, timed by `epoch`: at most 86,400 per bus and `position_date`."""
     fixes = first_row(trustworthy_pings(dated_pings(log)), ["epoch", "vehicle_id"], FIX_VALUES)
     return fixes.withColumn("position_date", local_date("epoch", zone))
 

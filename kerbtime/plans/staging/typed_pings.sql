@@ -2,7 +2,8 @@
 -- uses: dated_pings
 SELECT *, rank() OVER (ORDER BY vehicle_id, route_id, latitude, longitude, bearing, speed,
                                 vehicle_license_plate) AS preference
-FROM (SELECT position_timestamp, position_date, local_time AS actual_arrival_time, trip_id, route_id,
+FROM (SELECT position_timestamp, position_date, local_time AS actual_arrival_time,
+             trip_id, route_id,
              try_cast(latitude AS DECIMAL(38, 9)) AS latitude,
              try_cast(longitude AS DECIMAL(38, 9)) AS longitude,
              try_cast(bearing AS DECIMAL(38, 9)) AS bearing,

@@ -1,14 +1,15 @@
-"""The derived tables that most analyses start from, as lazy plans over a dataset."""
+"""The derived tables that most analyses start from."""
 
 from pyspark.sql import DataFrame
 
 from kerbtime.plans.punctuality import mart
 from kerbtime.plans.staging import positions, schedule, timetable, tracks
+from kerbtime.scratch import materialize
 from kerbtime.sources.dataset import Dataset
 
 
 class Views(Dataset):
-    """A dataset with its staged tables. Nothing is stored: each query plans what it needs."""
+    """A dataset with its staged tables. Each call derives its table from the inputs anew."""
 
     def pings(self) -> DataFrame:
         """The raw log, flat, with invalid epochs set to null."""
@@ -16,11 +17,11 @@ class Views(Dataset):
 
     def positions(self) -> DataFrame:
         """One ping per trip and second."""
-        return positions.dedupe_positions(self.position_log())
+        return positions.dedupe_positions(self.position_log(), self.zone)
 
     def fixes(self) -> DataFrame:
         """One trustworthy ping per vehicle and second."""
-        return tracks.vehicle_fixes(self.position_log())
+        return tracks.vehicle_fixes(self.position_log(), self.zone)
 
     def schedule(self) -> DataFrame:
         """The stop times as published, with the places of their stops."""
@@ -31,8 +32,11 @@ class Views(Dataset):
         return timetable.stop_directory(self.stops())
 
     def visits(self) -> DataFrame:
-        """One clean record per trip and sequence number."""
-        return timetable.trip_visits(self.stops(), self.stop_times())
+        """One clean record per trip and sequence number.
+
+        It is stored, because an estimate of its size would put pings on the small side of joins.
+        """
+        return materialize(timetable.trip_visits(self.stops(), self.stop_times()), "visits")
 
     def mart(self) -> DataFrame:
         """The punctuality mart."""

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for `new_folder`, once its results are not needed."""
+    """Remove the folder that this process made for `new_folder`, with all results in it."""
     Folder(spark, shared_folder(spark)).remove(_OWN_FOLDER)
 
 

@@ -1,11 +1,13 @@
 """The input tables of a network, kept as `<name>.parquet` in one folder."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbtime.functions.clock import LOCAL_ZONE
 from kerbtime.sources import schemas
 
 MAIN_FEED = "main"
@@ -29,13 +31,14 @@ def spread(payloads: DataFrame) -> DataFrame:
     return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores / 2 else payloads
 
 
+@dataclass(frozen=True)
 class Dataset:
     """Lazy scans of the input tables. Stops and stop times are pooled over the feeds."""
 
-    def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS):
-        self.spark = spark
-        self.folder = folder
-        self.feeds = feeds
+    spark: SparkSession
+    folder: str
+    feeds: Sequence[str] = FEEDS
+    zone: str = LOCAL_ZONE
 
     def _scan(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

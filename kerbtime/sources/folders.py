@@ -1,6 +1,6 @@
 """Folders of raw files, read in the shape of the input tables.
 
-    landing/realtime_poll_json/city_id=<n>/polled_us=<microseconds>/<any name>
+    landing/realtime_poll_json/city_id=<n>/day=<date>/hour=<n>/minute=<n>/polled_us=<n>/<any name>
     snapshots/city_id=<n>/feed=<name>/<epoch>.pb
     archives/agency_id=<n>/feed=<name>/<epoch>.zip
 
@@ -11,7 +11,8 @@ modification time to the file listing, so files outside a load window are never
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.sources.landing import POLL_PREFIX
+from kerbtime.sources.landing import POLL_FOLDERS, POLL_PREFIX
+from kerbtime.sources.schemas import ddl
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,7 +28,7 @@ def _time_in_name() -> Column:
 
 def read_landing_folder(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
     """The poll files, with the columns of `landed_files`."""
-    files = _files(spark, f"{landing}/{POLL_PREFIX}", "city_id bigint, polled_us bigint", streaming)
+    files = _files(spark, f"{landing}/{POLL_PREFIX}", ddl(POLL_FOLDERS), streaming)
     name = F.concat(F.lit(POLL_PREFIX), F.substring_index("path", POLL_PREFIX, -1))
     return files.select(
         name.alias("object_name"),

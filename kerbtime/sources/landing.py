@@ -5,10 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbtime.functions.clock import HOUR, MINUTE, hour_of_day, period, wall_date
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
-from kerbtime.sources.schemas import PING_FIELDS, Fields, ddl
+from kerbtime.sources.schemas import PING_FIELDS, Fields, ddl, with_fields
 
 POLL_PREFIX = "realtime_poll_json/"
+# The levels below the prefix. The UTC day, hour and ten minutes keep every folder quick to list.
+POLL_FOLDERS = {
+    "city_id": "bigint",
+    "day": "date",
+    "hour": "int",
+    "minute": "int",
+    "polled_us": "bigint",
+}
 
 
 def ping_json(ping: Column) -> Column:
@@ -17,23 +26,36 @@ def ping_json(ping: Column) -> Column:
     return F.to_json(quoted, {"ignoreNullFields": "true"})
 
 
+def with_poll_folders(polls: DataFrame) -> DataFrame:
+    """Add the `POLL_FOLDERS` that follow from `polled_at`."""
+    second = F.unix_seconds("polled_at")
+    return polls.withColumns(
+        {
+            "day": wall_date(second),
+            "hour": hour_of_day(second),
+            "minute": period(F.pmod(second, HOUR), 10 * MINUTE) * 10,
+            "polled_us": F.unix_micros("polled_at"),
+        }
+    )
+
+
 def write_polls(lines: DataFrame, landing: str) -> None:
-    """Write each poll's `line`s under its `city_id` and `polled_us`, replacing its earlier file.
+    """Write each poll's `line`s to its folder, replacing what was there.
 
     A poll makes one file if its rows are in one partition.
     """
     (
-        lines.select("line", "city_id", "polled_us")
+        lines.select("line", *POLL_FOLDERS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("city_id", "polled_us")
+        .partitionBy(*POLL_FOLDERS)
         .text(f"{landing}/{POLL_PREFIX}")
     )
 
 
 def read_polls(spark: SparkSession, landing: str) -> DataFrame:
     """The nested pings that `write_polls` has landed, with `city_id` and `polled_at`."""
-    schema = ddl({**PING_FIELDS, "timestamp": "string", "city_id": "bigint", "polled_us": "bigint"})
+    schema = ddl({**PING_FIELDS, "timestamp": "string", **POLL_FOLDERS})
     pings = spark.read.schema(schema).json(f"{landing}/{POLL_PREFIX}", mode="FAILFAST")
     return pings.withColumn("timestamp", F.col("timestamp").cast("bigint")).select(
         "city_id", F.timestamp_micros("polled_us").alias("polled_at"), *PING_FIELDS
@@ -131,3 +153,9 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are not pings, with the file and line they came from."""
     return parsed.where(F.col("bad_line").isNotNull()).select("object_name", "line_no", "bad_line")
+
+
+def landed_pings(files: DataFrame, more_fields: Fields | None = None) -> DataFrame:
+    """The nested pings of all poll files, with the columns of their file."""
+    fields = with_fields(PING_FIELDS, more_fields or {})
+    return good_lines(parse_lines(split_lines(poll_files(files)), fields))

@@ -4,7 +4,7 @@ A table allows one writer at a time. Any Parquet reader can read it.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from kerbtime.filesystem import Folder
 from kerbtime.functions import ColumnOrName
 from kerbtime.operators.dedupe import first_row
+from kerbtime.session import cached
 
 # The name of the marker file in a complete journal, before and after it has reached the table.
 PENDING = "_PENDING"
@@ -75,7 +76,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
-        self._finish_merge()
+        self._apply_journal()
         self._write(rows, "static")
 
     def write_partition(self, rows: DataFrame, value: str | date) -> None:
@@ -94,7 +95,7 @@ class Table:
         def files(day: date) -> set[str]:
             return self._folder.names(f"{self.partition_by[0]}={day}")
 
-        self._finish_merge()
+        self._apply_journal()
         before = {day: files(day) for day in days if day}
         self._write(rows, "dynamic")
         for day, old_files in before.items():
@@ -113,37 +114,62 @@ class Table:
         `updates` has one row per key. It wins, unless the stored row comes before it in the order
         `prefer`. The key must fix a row's partition. `partitions`, which must cover all updates,
         saves reading and rewriting the others.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            pooled = stored.withColumn("_stored", F.lit(True)).unionByName(
+                updates.withColumn("_stored", F.lit(False))
+            )
+            return first_row(pooled, keys, [*prefer, "_stored"]).drop("_stored")
+
+        self._update(updates, merged, partitions)
+
+    def replace_groups(self, updates: DataFrame, keys: Sequence[str]) -> None:
+        """Replace all rows that share their `keys` with some update by the updates."""
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            groups = updates.select(*keys).distinct()
+            return stored.join(groups, list(keys), "left_anti").unionByName(updates)
+
+        self._update(updates, replaced, partitions=None)
 
-        The merged rows go to a journal before any partition is touched. If the job dies while it
-        swaps partitions, the next write completes the swap from there, so no stored row is lost.
+    def _update(
+        self,
+        updates: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partitions: Collection | None,
+    ) -> None:
+        """Rewrite partitions from their own rows, by way of a journal.
+
+        If the job dies while it swaps partitions, the next write completes the swap from the
+        journal, so no stored row is lost.
         """
-        self._finish_merge()
+        self._apply_journal()
         if not self.exists():
             self._write(updates, "dynamic")
         elif partitions is None or partitions:
-            stored = self.read(partitions).withColumn("_stored", F.lit(True))
-            pooled = stored.unionByName(updates.withColumn("_stored", F.lit(False)))
-            merged = first_row(pooled, keys, [*prefer, "_stored"]).drop("_stored")
-            merged.write.mode("overwrite").parquet(self._journal.path)
+            combine(self.read(partitions)).write.mode("overwrite").parquet(self._journal.path)
             self._journal.touch(PENDING)
-            self._finish_merge()
+            self._apply_journal()
 
-    def _finish_merge(self) -> None:
+    def _apply_journal(self) -> None:
         journal = self._journal
         if journal.exists(PENDING):
             self._write(self.spark.read.schema(self.schema).parquet(journal.path), "dynamic")
             journal.rename(PENDING, APPLIED)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        def save(arranged: DataFrame) -> None:
+            writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
+            writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+
         # Both kinds of shuffle cut a large partition into several tasks and files.
         if self.cluster_by:
             order = [*self.partition_by, *self.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # Ranges are found by sampling, which would otherwise compute the rows a second time.
+            with cached(rows):
+                save(rows.repartitionByRange(*order).sortWithinPartitions(*order))
         elif self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+            save(rows.hint("rebalance", *self.partition_by))
+        else:
+            save(rows)

@@ -52,7 +52,7 @@ class Warehouse:
             "raw/timetable",
             f"{_DOWNLOAD}, problem string, header array<string>, record_no bigint,"
             " fields array<string>, table_name string",
-            partition_by=["table_name", "agency_id"],
+            partition_by=["table_name"],
         )
 
         self.bad_lines = self.table(

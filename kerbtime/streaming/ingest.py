@@ -48,7 +48,7 @@ def untimely_pings_table(warehouse: Warehouse) -> Table:
 def dedupe_pings(
     log: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the first timely ping of each instant and trip. Keys are forgotten with the watermark."""
+    """Keep one timely ping per instant and trip. Keys are forgotten as the watermark passes."""
     unique = (
         positions.rounded_pings(timely_pings(log))
         .withWatermark("position_timestamp", LATENESS)
@@ -71,7 +71,7 @@ def dedupe_pings(
 def refresh_mart(
     log: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep positions and mart equal to a full run over all pings so far, against the stored timetable.
+    """Keep positions and mart equal to a full run of all pings so far on the stored timetable.
 
     The tables are the state, so there is no watermark and no ping is too late.
     """

@@ -51,7 +51,10 @@ def feed_health_table(warehouse: Warehouse) -> Table:
 
 
 def watch_feed_health(
-    snapshots: DataFrame, warehouse: Warehouse, interval: str | None = None, lateness: str = "1 hour"
+    snapshots: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    lateness: str = "1 hour",
 ) -> StreamingQuery:
     """Count each feed's snapshots, failures, entities and vehicles per five minutes.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbtime.functions import ColumnOrName
@@ -10,10 +10,25 @@ from kerbtime.session import cached
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Start a query. Unless the session says otherwise, its state has one partition per core.
+
+    State is never coalesced or split, so Spark's default of 200 suits hardly any cluster.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        return writer.start()
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -32,7 +47,7 @@ def append_to(
 ) -> StreamingQuery:
     """Append a stream to a table through Spark's file sink, which commits each batch once."""
     writer = stream.writeStream.format("parquet").option("path", table.path)
-    return _start(writer.partitionBy(*table.partition_by), checkpoint, interval)
+    return _start(table.spark, writer.partitionBy(*table.partition_by), checkpoint, interval)
 
 
 def for_each_batch(
@@ -42,7 +57,8 @@ def for_each_batch(
     interval: str | None,
 ) -> StreamingQuery:
     """Hand every batch of new or changed rows to `handle`, which must be safe to repeat."""
-    return _start(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def upsert(

@@ -12,7 +12,8 @@ linked AS (
     WINDOW track AS (PARTITION BY vehicle_id ORDER BY epoch))
 SELECT vehicle_id, min(position_timestamp) AS started_at, max(position_timestamp) AS ended_at,
        trip_id, latitude, longitude, count(*) AS fixes
-FROM (SELECT *, max(if(continues, NULL, epoch)) OVER (PARTITION BY vehicle_id ORDER BY epoch) AS began
+FROM (SELECT *,
+             max(if(continues, NULL, epoch)) OVER (PARTITION BY vehicle_id ORDER BY epoch) AS began
       FROM linked)
 GROUP BY vehicle_id, began, trip_id, latitude, longitude
 HAVING max(epoch) - began >= 300

@@ -20,7 +20,8 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(result, rough_data):
     assert result.num_rows == len(groups)
     for row in result.to_pylist():
         rows = groups[row["scope"], row["route_id"]]
-        delays = [(r["actual_arrival_time"] - r["planned_arrival_time"]).total_seconds() for r in rows]
+        gaps = (each["actual_arrival_time"] - each["planned_arrival_time"] for each in rows)
+        delays = [gap.total_seconds() for gap in gaps]
         assert row["arrivals"] == len(delays)
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             assert row[name] in delays
@@ -34,7 +35,8 @@ def test_active_fleet_is_within_five_percent(result, rough_data):
         """
         SELECT period, start, count(*), count(DISTINCT vehicle_id), count(DISTINCT trip_id)
         FROM (SELECT *, unnest(['day', 'week', 'all']) AS period,
-                     unnest([position_date, date_trunc('week', position_date)::DATE, first]) AS start
+                     unnest([position_date, date_trunc('week', position_date)::DATE, first])
+                         AS start
               FROM (SELECT *, min(position_date) OVER () AS first
                     FROM pings WHERE epoch IS NOT NULL AND NOT is_marker))
         GROUP BY ALL
@@ -100,7 +102,7 @@ def test_samples_are_real_runs_and_do_not_depend_on_row_order(spark, result, rou
     assert samples.keys() == routes.keys()
     for route, drawn in samples.items():
         runs = grouped(routes[route], "trip_id", "position_date")
-        means = {run: statistics.mean(r["delay_seconds"] for r in rows) for run, rows in runs.items()}
+        means = {run: np.mean([r["delay_seconds"] for r in rows]) for run, rows in runs.items()}
         sampled = {(row["trip_id"], row["position_date"]): row["run_delay"] for row in drawn}
         assert len(drawn) == len(sampled) == min(20, len(runs))
         assert sampled == pytest.approx({run: means[run] for run in sampled})
@@ -109,5 +111,5 @@ def test_samples_are_real_runs_and_do_not_depend_on_row_order(spark, result, rou
         error = abs(drawn[0]["estimate"] - statistics.mean(means.values()))
         assert error <= statistics.pstdev(means.values()) + 1e-9
 
-    reordered = spark.createDataFrame(arrivals.select(["route_id", *estimates.RUN, "delay_seconds"]))
+    reordered = spark.createDataFrame(arrivals)
     assert_same_rows(estimates.sampled_route_delay(reordered.repartition(5)), result)

@@ -52,7 +52,8 @@ def test_a_poll_has_one_file_however_often_it_is_landed(spark, tmp_path):
 
 def test_failed_snapshots_are_quarantined_with_their_payload(spark, warehouse):
     polling.check_snapshots(warehouse, poll(spark, b"", b"<html>"))
-    assert as_tuples(warehouse.bad_snapshots.read(), "status", "payload") == [("corrupt", b"<html>")]
+    quarantined = as_tuples(warehouse.bad_snapshots.read(), "status", "payload")
+    assert quarantined == [("corrupt", b"<html>")]
 
 
 def test_a_daily_load_takes_its_window_once(spark, warehouse):
@@ -115,7 +116,8 @@ def test_the_log_is_split_into_a_clean_and_a_quarantine_table(spark, warehouse):
 def test_each_table_holds_the_latest_readable_download(spark, warehouse):
     trips = 'trip_id,seats,name\n007,40,"b,\n""x"""\n006,,a\n'
     first = (1, "main", zipped(stops=STOPS, trips=trips, notes="text\nold"))
-    later = [(2, "main", zipped(notes="text")), (3, "main", None), (2, "feeder", zipped(stops=STOPS))]
+    feeder = (2, "feeder", zipped(stops=STOPS))
+    later = [(2, "main", zipped(notes="text")), (3, "main", None), feeder]
     for archives in ([first], later, [first]):
         timetable_load.load_timetables(warehouse, downloads(spark, *archives))
 
@@ -130,7 +132,7 @@ def test_each_table_holds_the_latest_readable_download(spark, warehouse):
         ('b,\n"x"', 40, "007"),
     ]
     assert as_tuples(warehouse.bad_archives.read(), "archive_id") == [(30,)]
-    (copy,) = files_below(warehouse.timetable_copies, "fetched=20260501T20*/member=trips.txt/part-*")
+    (copy,) = files_below(warehouse.timetable_copies, "download=2026-05-01_10/*trips.txt/part-*")
     assert copy.read_text() == trips
     assert len(files_below(warehouse.timetable_copies)) == 5
 
@@ -152,7 +154,8 @@ def test_a_night_with_a_new_timetable_and_a_nearer_late_ping(
         spark,
         schemas.LANDED_FILES,
         [
-            landed_file("2026-05-13 01:00", [passing("12 08:07", 3.01), passing("13 08:05", 3.009)]),
+            landed_file("2026-05-13 00:00", [passing("12 08:07", 3.01)]),
+            landed_file("2026-05-13 01:00", [passing("13 08:05", 3.009)]),
             landed_file("2026-05-14 01:00", [passing("13 08:06", 3.01)]),
         ],
     )

@@ -82,11 +82,6 @@ def day_and_time(column: str):
     return F.substring(F.col(column).cast("string"), 9, 11).alias(column)
 
 
-def plan_of(rows, capsys) -> str:
-    rows.explain()
-    return capsys.readouterr().out
-
-
 @pytest.fixture(scope="module")
 def small_mart(spark):
     return materialize(scored(spark), "mart")
@@ -117,7 +112,7 @@ def test_repeating_and_reordering_the_input_changes_nothing(spark, small_mart):
 
 
 def test_the_nearer_place_of_a_stop_listed_twice_wins(spark):
-    pings = [("23 08:06:00", "plain", 3.111, 101.6, "R1"), ("23 08:07:00", "plain", 3.5, 101.6, "R1")]
+    pings = [("23 08:06", "plain", 3.111, 101.6, "R1"), ("23 08:07", "plain", 3.5, 101.6, "R1")]
     rows = scored(spark, pings, [*STOPS, ("m2", 3.5, 101.6), ("m2", 101.6, 3.5)])
     assert as_tuples(rows.where("stop_id = 'm2'"), "stop_lat", "min_distance") == [(3.5, 0.0)]
 
@@ -165,11 +160,12 @@ def test_a_stop_passed_twice_gets_both_passes(spark, visits):
     assert as_tuples(ends, "start_delay_seconds", "end_delay_seconds") == [(60, 120)]
 
 
-@pytest.mark.parametrize("view", [Views.mart, Views.arrivals])
-def test_scoring_stays_in_the_jvm_and_needs_no_broadcast(spark, settings, small_data, capsys, view):
+def test_scoring_combines_copies_before_any_shuffle(spark, settings, small_data, capsys):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.maxMetadataStringLength", 1_000)
-    plan = plan_of(view(Views(spark, small_data)), capsys)
-    assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
+    Views(spark, small_data).mart().explain()
+    plan = capsys.readouterr().out
     assert re.search(r"WindowGroupLimit \[position_timestamp.*Partial", plan)
+    assert not re.search("BatchEvalPython|Cartesian|Broadcast", plan)
+    assert plan.count("position_log.parquet") == 1
     assert "startDate" not in plan

@@ -74,7 +74,8 @@ def test_late_run_risk_beats_the_base_rate(result, arrivals):
     earlier = sql("FROM ends WHERE position_date < '2026-05-10'", ends=ends)
     late, risk = np.array(result["ended_late"]), np.array(result["risk"])
     assert ((risk >= 0) & (risk <= 1)).all()
-    assert np.mean((risk - late) ** 2) <= 0.85 * np.mean((np.mean(earlier["ended_late"]) - late) ** 2)
+    base_rate = np.mean(earlier["ended_late"])
+    assert np.mean((risk - late) ** 2) <= 0.85 * np.mean((base_rate - late) ** 2)
 
 
 def test_predictions_know_nothing_of_what_comes_later(spark, visits):
@@ -108,7 +109,8 @@ def test_predictions_from_a_single_punctual_run(spark, visits):
 def test_route_clusters_are_near_the_best_of_many_searches(result, arrivals):
     bands = {"morning": (5, 9), "midday": (10, 15), "evening": (16, 19), "night": (20, 22)}
     means = ", ".join(
-        f"coalesce(avg(delay_seconds) FILTER (hour(planned_arrival_time) BETWEEN {first} AND {last}),"
+        "coalesce(avg(delay_seconds)"
+        f" FILTER (hour(planned_arrival_time) BETWEEN {first} AND {last}),"
         f" avg(delay_seconds)) AS {band}"
         for band, (first, last) in bands.items()
     )

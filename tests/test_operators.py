@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbtime.operators import dedupe, graphs, joins, kmeans, proximity, ranks, sequences
+from kerbtime.operators import dedupe, graphs, joins, kmeans, matching, proximity, ranks, sequences
 from tests import plain
 from tests.build import frame
 from tests.compare import as_tuples, assert_same_rows
@@ -36,7 +36,8 @@ def scattered_points(count: int, seed: int) -> list[tuple[float, float]]:
 
 def test_first_row_sorts_nulls_last_and_keeps_null_keys(spark):
     rows = [("a", None, 1), ("a", "b", 2), ("a", "B", 3), (None, "z", 4), (None, "é", 5)]
-    first = dedupe.first_row(frame(spark, "key string, text string, n int", rows), ["key"], ["text"])
+    table = frame(spark, "key string, text string, n int", rows)
+    first = dedupe.first_row(table, ["key"], ["text"])
     assert as_tuples(first) == [("a", "B", 3), (None, "z", 4)]
 
 
@@ -44,7 +45,8 @@ def test_first_row_sorts_nulls_last_and_keeps_null_keys(spark):
 def test_salted_join_equals_the_plain_join(spark, how):
     keys = ["hot"] * 60 + [None] * 30 + ["cold", "unknown"]
     rows = frame(spark, "n int, key string", enumerate(keys))
-    lookup = frame(spark, "key string, least int", [("hot", 10), ("hot", 50), ("cold", 0), (None, 0)])
+    bounds = [("hot", 10), ("hot", 50), ("cold", 0), (None, 0)]
+    lookup = frame(spark, "key string, least int", bounds)
     condition = F.col("n") >= F.col("least")
     salted = joins.join_salted(rows, lookup, "key", F.col("n"), condition, how, rows_per_task=7)
     expected = rows.join(lookup, (rows.key == lookup.key) & condition, how).drop(lookup.key)
@@ -74,7 +76,7 @@ def test_neighbours_reach_over_empty_blocks(spark):
         frame(spark, "key string, block int, t int", rows), ["key"], "block", ["t"]
     ).select("key", "t", F.col("previous.t").alias("before"), F.col("following.t").alias("after"))
     assert as_tuples(linked) == [
-        (key, *three) for key, ts in times.items() for three in zip(ts, [None, *ts], [*ts[1:], None])
+        (key, *row) for key, ts in times.items() for row in zip(ts, [None, *ts], [*ts[1:], None])
     ]
 
 
@@ -83,7 +85,7 @@ def test_streaks_run_through_whole_blocks(spark):
     flags = [True] * 9 + [draw.choice([True] * 6 + [False, None]) for _ in range(150)]
     rows = [("a", t // 4, t, flag) for t, flag in enumerate(flags)]
     result = sequences.with_streak(
-        frame(spark, "key string, block int, t int, on boolean", rows), ["key"], "block", ["t"], "on"
+        frame(spark, "id string, block int, t int, on boolean", rows), ["id"], "block", ["t"], "on"
     )
     lengths = itertools.accumulate(flags, lambda length, on: length + 1 if on else 0)
     assert as_tuples(result, "t", "streak") == list(enumerate(lengths))
@@ -92,7 +94,7 @@ def test_streaks_run_through_whole_blocks(spark):
 @pytest.mark.parametrize("min_reports", [1, 3])
 def test_spans_merge_across_days(spark, min_reports):
     draw, max_gap = random.Random(3), 40_000
-    seconds = itertools.accumulate(draw.choice([1, 9_000, max_gap, max_gap + 1]) for _ in range(300))
+    seconds = itertools.accumulate(draw.choices([1, 9_000, max_gap, max_gap + 1], k=300))
     reports = [(second, draw.choice(["x", "x", "x", None])) for second in seconds]
     series = []
     for second, state in reports:
@@ -104,9 +106,12 @@ def test_spans_merge_across_days(spark, min_reports):
     spans = frame(spark, "t bigint, state string", reports).select(
         F.lit("bus").alias("key"), "state", *sequences.instant_span("t")
     )
-    merged = sequences.merge_spans(spans, "key", max_gap, ["state"], F.col("reports") >= min_reports)
+    wanted = F.col("reports") >= min_reports
+    merged = sequences.merge_spans(spans, "key", max_gap, ["state"], wanted)
     assert set(as_tuples(merged.drop("key"))) == {
-        (*each, each is series[-1]) for each in series if each[3] >= min_reports or each is series[-1]
+        (*each, each is series[-1])
+        for each in series
+        if each[3] >= min_reports or each is series[-1]
     }
 
 
@@ -116,7 +121,8 @@ def test_components_of_chains_longer_than_a_batch(spark, settings):
     chain, star, pair = nodes[:400], nodes[400:698], nodes[698:]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star[1:]), pair, pair]
     labelled = graphs.connected_components(frame(spark, "source bigint, target bigint", edges))
-    assert partition(as_tuples(labelled)) == {frozenset(zip(group)) for group in (chain, star, pair)}
+    expected = {frozenset(zip(group)) for group in (chain, star, pair)}
+    assert partition(as_tuples(labelled)) == expected
 
 
 def test_nearby_pairs_anywhere_on_the_globe(spark):
@@ -149,6 +155,62 @@ def test_a_crowd_clusters_without_listing_its_pairs(spark):
     assert as_tuples(clusters.groupBy("cluster").count(), "count") == [(250_000,)]
 
 
+def runs_of(spark, runs: list[tuple[list, list]]):
+    schema = (
+        "run int, track array<struct<lat: double, lon: double, part: string, point: int>>,"
+        " stops array<struct<stop_lat: double, stop_lon: double, stop: string, place: int>>"
+    )
+    return frame(spark, schema, [(number, *run) for number, run in enumerate(runs)])
+
+
+def test_nearest_matches_with_ties_groups_and_several_places(spark):
+    draw = random.Random(10)
+    spots = [(3 + draw.random(), 101 + draw.random()) for _ in range(500)]
+
+    def elements(count: int, labels: list, among: int) -> list[tuple]:
+        return [(*draw.choice(spots[:among]), draw.choice(labels), n) for n in range(count)]
+
+    runs = [
+        (elements(1, [None], 9), elements(1, ["a"], 9)),
+        (elements(30, ["x"], 9), [(*spots[-n], str(n), n) for n in range(1, 6)]),
+        (elements(30, ["x", "y", None], 9), elements(12, list("abcd"), 20)),
+        (elements(700, ["x", "y"], 500), elements(120, list(map(str, range(90))), 500)),
+    ]
+    expected = set()
+    for number, (track, places) in enumerate(runs):
+        for stop in {place[2] for place in places}:
+            pairs = [
+                (plain.distance(point[:2], place[:2]), point[2], point[3], place[3])
+                for point in track
+                for place in places
+                if place[2] == stop
+            ]
+            least = {min(p[0] for p in pairs if p[1] == part) for part in {p[1] for p in pairs}}
+            first = {point: place for metres, _, point, place in pairs[::-1] if metres in least}
+            expected |= {(number, *match) for match in first.items()}
+    matches = matching.match_nearest(runs_of(spark, runs))
+    assert as_tuples(matches, "run", "point", "place") == sorted(expected)
+
+
+def test_ordered_matches_beat_every_other_assignment(spark):
+    draw = random.Random(11)
+
+    def elements(count: int) -> list[tuple]:
+        return [(3 + draw.random(), 101 + draw.random(), None, n) for n in range(count)]
+
+    def best(track: list, stops: list) -> tuple:
+        return min(
+            itertools.combinations_with_replacement(range(len(track)), len(stops)),
+            key=lambda at: sum(plain.distance(track[i][:2], s[:2]) for i, s in zip(at, stops)),
+        )
+
+    runs = [(elements(points), elements(stops)) for points in (1, 2, 10) for stops in (1, 4)]
+    matches = matching.match_in_order(runs_of(spark, runs))
+    assert as_tuples(matches, "run", "place", "point") == [
+        (number, *pick) for number, run in enumerate(runs) for pick in enumerate(best(*run))
+    ]
+
+
 def test_kmeans_finds_the_best_division_despite_outliers(spark):
     points = np.random.default_rng(8).standard_cauchy((8, 2))
 

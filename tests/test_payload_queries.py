@@ -9,6 +9,7 @@ from datetime import timedelta
 
 import pytest
 
+from kerbtime.functions.geo import STOP
 from tests import plain
 from tests.compare import assert_same_rows
 from tests.plain import grouped
@@ -70,7 +71,8 @@ def test_vehicles_per_snapshot(result, snapshots):
         figures = len(row["pings"]), distinct_vehicles(row["pings"]), row["header_epoch"]
         return figures if row["status"] == "ok" else (None, None, None)
 
-    assert_rows(result, [(*map(row.get, SNAPSHOT), row["status"], *counts(row)) for row in snapshots])
+    expected = [(*map(row.get, SNAPSHOT), row["status"], *counts(row)) for row in snapshots]
+    assert_rows(result, expected)
 
 
 @pytest.mark.query("stream_feed_health")
@@ -98,7 +100,7 @@ def test_unpacked_records_read_back_as_csv(result, members):
     }
     assert len(unpacked) == result.num_rows
     assert unpacked == {
-        (row["archive_id"], row["member"], number): {key: text or "" for key, text in record.items()}
+        (row["archive_id"], row["member"], number): {key: record[key] or "" for key in record}
         for row in members
         for number, record in enumerate(row["records"], 1)
     }
@@ -116,6 +118,17 @@ def test_loaded_tables(result, members):
     assert_rows(result, expected)
 
 
+@pytest.mark.query("read_timetable")
+def test_trips_read_back_with_their_ids_as_text(result, members):
+    expected = [
+        record
+        for (_, feed), downloads in downloads_of(members, "trips.txt")
+        if feed == "main"
+        for record in downloads[-1]["records"]
+    ]
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.query("infer_member_types")
 def test_member_types(result, members):
     def data_type(column: str, texts: list[str]) -> str:
@@ -164,7 +177,7 @@ def test_timetable_changes(result, members):
 def test_stop_history(result, members):
     def state(download, stop: str) -> tuple | None:
         states = [
-            (row["stop_name"], *(row[axis] and float(row[axis]) for axis in ("stop_lat", "stop_lon")))
+            (row["stop_name"], *(row[axis] and float(row[axis]) for axis in STOP))
             for row in download["records"]
             if row["stop_id"] == stop
         ]
@@ -176,6 +189,6 @@ def test_stop_history(result, members):
             series = itertools.groupby(downloads, lambda download, stop=stop: state(download, stop))
             starts = [(values, next(same)["fetched_at"]) for values, same in series]
             ends = [start for _, start in starts[1:]] + [None]
-            periods = [(*values, start, end) for (values, start), end in zip(starts, ends) if values]
+            periods = [(*known, start, end) for (known, start), end in zip(starts, ends) if known]
             expected += [(*publisher, stop, n, *period) for n, period in enumerate(periods, 1)]
     assert_rows(result, expected)

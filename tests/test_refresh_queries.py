@@ -29,7 +29,8 @@ def appended(rough_data) -> pa.Table:
         SELECT epoch AS timestamp,
                {tripId: trip_id, startTime: start_time, startDate: start_date, routeId: route_id}
                    AS trip,
-               {latitude: latitude, longitude: longitude, bearing: bearing, speed: speed} AS position,
+               {latitude: latitude, longitude: longitude, bearing: bearing, speed: speed}
+                   AS position,
                {id: vehicle_id, licensePlate: license_plate} AS vehicle, loaded_at
         FROM flat
     """
@@ -86,7 +87,8 @@ def test_punctuality_as_published(result, rough_data, members):
     parts = []
     for start, end in itertools.pairwise([*sorted(set(map(local_day, members))), date.max]):
         in_force = [row for row in members if local_day(row) <= start]
-        mart = stated("punctuality_mart", rough_data, **plain.loaded_timetable(rough_data, in_force))
+        timetable = plain.loaded_timetable(rough_data, in_force)
+        mart = stated("punctuality_mart", rough_data, **timetable)
         its_days = f"FROM mart WHERE position_date >= '{start}' AND position_date < '{end}'"
         parts.append(sql(its_days, mart=mart))
     assert_same_rows(result, pa.concat_tables(parts))

@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -33,14 +33,13 @@ def test_earliest_arrivals(result, rough_data, trips, cluster_of):
         if day == date(2026, 5, 6)
         for board, alight in itertools.combinations(trips.get(trip, []), 2)
     ]
-    walks = [(a, b) for a, b in itertools.permutations(cluster_of, 2) if cluster_of[a] == cluster_of[b]]
+    walks = [(a, b) for a in cluster_of for b in cluster_of if cluster_of[a] == cluster_of[b]]
 
     best, before = {visit["stop_id"]: 25_200 for visit in trunk}, None
     while best != before:
-        before = defaultdict(lambda: math.inf, best)
-        options = [(b, before[a] + 120) for a, b in walks]
-        options += [(b, arrives) for a, leaves, b, arrives in rides if before[a] <= leaves <= arrives]
         before = dict(best)
+        options = [(b, best[a] + 120) for a, b in walks if a in best]
+        options += [(b, end) for a, start, b, end in rides if best.get(a, math.inf) <= start <= end]
         for stop, second in options:
             if second < best.get(stop, math.inf):
                 best[stop] = second
@@ -85,7 +84,7 @@ def test_ordered_arrivals_are_in_order_and_as_near_as_possible(result, rough_dat
             least = list(itertools.accumulate(totals, min))
 
         times = [row["position_timestamp"] for row in rows]
-        metres = [plain.distance(track[time], stop) for time, stop in zip(times, stops, strict=True)]
+        metres = [plain.distance(track[at], stop) for at, stop in zip(times, stops, strict=True)]
         assert times == sorted(times)
         assert [row["distance_m"] for row in rows] == pytest.approx(metres, abs=1e-6)
         assert [row["total_m"] for row in rows] == pytest.approx([least[-1]] * len(rows))

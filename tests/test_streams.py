@@ -52,7 +52,8 @@ def since_eight(table, *columns: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def points(spark):
-    return alerts.timing_points(trip_visits(build.stops(spark, STOPS), build.stop_times(spark, TRIPS)))
+    visits = trip_visits(build.stops(spark, STOPS), build.stop_times(spark, TRIPS))
+    return alerts.timing_points(visits)
 
 
 def test_markers_and_fast_clocks_cost_no_timely_ping(warehouse):
