@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,12 +20,12 @@ class Folder:
         """Whether the folder, or the entry `name` in it, exists."""
         return self._store.exists(self._entry(name))
 
-    def names(self, subfolder: str = "") -> set[str]:
-        """The entries of the folder or of a subfolder; none if it does not exist."""
-        if not self.exists(subfolder):
-            return set()
-        entries = self._store.listStatus(self._entry(subfolder))
-        return {entry.getPath().getName() for entry in entries}
+    def names(self, subfolder: str = "") -> Iterator[str]:
+        """The entries of the folder or of a subfolder, listed as needed; none if it is missing."""
+        if self.exists(subfolder):
+            entries = self._store.listStatusIterator(self._entry(subfolder))
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def create(self, subfolder: str = "") -> None:
         """Make the folder or a subfolder."""

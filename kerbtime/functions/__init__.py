@@ -1,5 +1,7 @@
 """Column expressions made of Spark's built-in functions: time, geometry and ping predicates."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array, which may be long, nested or empty, as a single expression."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def collect_sorted(element: Column, *order: str) -> Column:
     """Aggregate: the elements of a group that is known to be small, as an array in that order."""
     return F.sort_array(F.collect_list(F.struct(*order, element.alias("element"))))["element"]

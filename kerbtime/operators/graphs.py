@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.operators.joins import ROWS_PER_TASK
 from kerbtime.scratch import materialize, materialize_measured
 from kerbtime.session import cached
 
@@ -85,13 +86,14 @@ def page_rank(
         "nodes",
         F.count("*"),
     )
-    shares = materialize(
+    shares, edge_count = materialize_measured(
         edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
             F.col("source").alias("node"),
             "target",
             (damping * F.col("weight") / F.col("outgoing")).alias("share"),
         ),
         "shares",
+        F.count("*"),
     )
 
     # A score is the damped inflow along edges plus an even part of all that took no edge.
@@ -101,7 +103,8 @@ def page_rank(
         return rows.join(inflows, "node", "left").withColumn("score", score).drop("inflow")
 
     inflows, total_inflow = nodes.select("node", F.lit(0.0).alias("inflow")), 0.0
-    with cached(shares.repartition("node")) as by_node:
+    # The edges are shuffled once. Each iteration moves only the scores.
+    with cached(shares.repartition(edge_count // ROWS_PER_TASK + 1, "node")) as by_node:
         for _ in range(iterations):
             inflows, total_inflow = materialize_measured(
                 scored(by_node, inflows, total_inflow)

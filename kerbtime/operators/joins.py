@@ -22,34 +22,42 @@ def join_null_safe(
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
-    salt: Column,
-    condition: Column | None = None,
+    keys: Sequence[str],
     how: str = "inner",
+    condition: Column | None = None,
+    *,
+    salt: Column | None = None,
+    counted_in: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join `rows` to `lookup` on `key`, dealing the rows of hot keys out over several tasks.
+    """Join `rows` to `lookup` on `keys`, dealing the rows of hot keys out over several tasks.
 
-    A counting pass finds the keys with more than `rows_per_task` rows. Their rows are split by
-    the integer `salt`, and only their lookup rows are copied to each part. The result is that of
-    the plain inner, left, semi or anti join under the further `condition`.
+    The result is that of the plain inner, left, semi or anti join under the further `condition`.
+    Adaptive execution cannot split such a join when the lookup is already grouped by the keys.
+
+    A counting pass over `rows`, or over a cheaper table `counted_in` with the same keys, finds
+    those with more than `rows_per_task` rows. Only their lookup rows are copied. Their rows are
+    split by the integer `salt`, or else by their input partition, which also parts exact copies.
     """
     hot_keys = F.broadcast(
-        rows.groupBy(key)
+        (rows if counted_in is None else counted_in)
+        .groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), key)
+        .where("_parts > 1")
+        .orderBy(F.desc("_parts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = join_null_safe(rows, hot_keys, [key], "left").withColumn("_part", F.pmod(salt, parts))
+    part = F.pmod(F.spark_partition_id() if salt is None else salt, parts)
+    dealt = join_null_safe(rows, hot_keys, keys, "left").select(*rows.columns, part.alias("_part"))
+
+    renamed = {key: f"_lookup_{key}" for key in (*keys, "_part")}
     copied = (
-        join_null_safe(lookup, hot_keys, [key], "left")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumnRenamed(key, "_key")
+        join_null_safe(lookup, hot_keys, keys, "left")
+        .select(*lookup.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+        .withColumnsRenamed(renamed)
     )
-    matches = [F.col(key) == F.col("_key"), F.col("_part") == F.col("_copy")]
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    joined = dealt.drop("_parts").join(copied.drop("_parts"), matches, how)
-    return joined.drop("_key", "_part", "_copy")
+    return dealt.join(copied, matches, how).drop("_part", *renamed.values())

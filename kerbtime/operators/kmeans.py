@@ -1,16 +1,13 @@
 """k-means with many restarts that share their passes over the data."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centres = list[list[float]]
-
+from kerbtime.functions import array_literal
 
-def _literal(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+Centres = list[list[float]]
 
 
 def _nearest(point: Column, centres: Column) -> Column:
@@ -28,7 +25,7 @@ def _nearest(point: Column, centres: Column) -> Column:
 
 def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
     """The index of the centre nearest to a row's features."""
-    return _nearest(F.array(*features), _literal(centres, "array<array<double>>"))["index"]
+    return _nearest(F.array(*features), array_literal(centres, "array<double>"))["index"]
 
 
 def fit_centres(
@@ -50,7 +47,7 @@ def fit_centres(
 
     def assigned(models: dict[int, Centres]) -> DataFrame:
         entries = [{"restart": restart, "centres": centres} for restart, centres in models.items()]
-        literal = _literal(entries, "array<struct<restart: int, centres: array<array<double>>>>")
+        literal = array_literal(entries, "struct<restart: int, centres: array<array<double>>>")
         return (
             points.select("point", F.inline(literal))
             .withColumn("nearest", _nearest(F.col("point"), F.col("centres")))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.functions import array_literal
 from kerbtime.operators.kmeans import fit_centres, nearest_centre
 from kerbtime.scratch import materialize
 
@@ -32,7 +33,7 @@ def route_delay_profiles(arrivals: DataFrame, clusters: int = 4) -> DataFrame:
     centres = fit_centres(profiles, list(BANDS), clusters)
     assigned = profiles.withColumn("centre", nearest_centre(list(BANDS), centres))
     in_order = assigned.groupBy("centre").agg(F.min("route_id").alias("least")).orderBy("least")
-    numbering = F.lit([row.centre for row in in_order.take(clusters)]).cast("array<int>")
+    numbering = array_literal([row.centre for row in in_order.take(clusters)], "int")
     cluster = F.array_position(numbering, F.col("centre")).cast("int")
     return assigned.select(*profiles.columns, cluster.alias("cluster"))
 
@@ -95,7 +96,7 @@ def delay_factor_effects(arrivals: DataFrame, penalty: float = 10) -> DataFrame:
         )
     )
 
-    time_effects = F.lit(_time_effects(cells, routes, penalty).tolist())
+    time_effects = array_literal(_time_effects(cells, routes, penalty).tolist(), "double")
     explained = F.aggregate(
         F.zip_with("counts", time_effects, lambda count, effect: count * effect),
         F.lit(0.0),

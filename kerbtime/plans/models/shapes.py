@@ -71,7 +71,7 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
         & F.coalesce(geo.turn_degrees("bearing", "heading") <= 100, F.lit(True))
     )
     fixes, salt = fixes.withColumn("cos", geo.cos_latitude(BUS)), F.xxhash64("vehicle_id", "epoch")
-    options = join_salted(fixes, spines, "spine_id", salt, beside, "left").select(
+    options = join_salted(fixes, spines, ["spine_id"], "left", beside, salt=salt).select(
         *_LINE,
         *DUTY,
         "epoch",

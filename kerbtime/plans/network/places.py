@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import BUS, STOP, distance_m
 from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.joins import join_salted
 from kerbtime.operators.proximity import chain_clusters, join_nearby
 from kerbtime.plans.reports.dashboard import mean_delay, pooled_totals
 from kerbtime.plans.staging.timetable import is_placed
@@ -27,7 +28,7 @@ def stop_clusters(directory: DataFrame, walk_m: float = 100) -> DataFrame:
     """Each stop's interchange: the stops joined to it by chains of walks of at most `walk_m`."""
     directory = materialize(directory, "directory")
     placed = directory.where(is_placed())
-    members = placed.join(chain_clusters(placed, STOP, walk_m), list(STOP))
+    members = materialize(placed.join(chain_clusters(placed, STOP, walk_m), list(STOP)), "members")
     interchanges = members.groupBy("cluster").agg(
         F.min("stop_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -39,7 +40,8 @@ def stop_clusters(directory: DataFrame, walk_m: float = 100) -> DataFrame:
         F.lit(1).cast("bigint").alias("cluster_size"),
         (F.col("in_main") & F.col("in_feeder")).alias("both_feeds"),
     )
-    return members.join(interchanges, "cluster").select(*unplaced.columns).unionByName(unplaced)
+    described = join_salted(members, interchanges, ["cluster"], salt=F.xxhash64("stop_id"))
+    return described.select(*unplaced.columns).unionByName(unplaced)
 
 
 def delay_hot_spots(

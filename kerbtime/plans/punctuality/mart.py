@@ -21,6 +21,8 @@ MART_KEY = ("position_timestamp", "trip_id", "stop_id")
 # Runs are cut at midnight, so planned arrivals from 23:00 to 05:00 cannot be scored reliably.
 SERVICE_HOURS = range(5, 23)
 NEAR_M = 150
+# A trip with more stops than this is matched in parts of about this size.
+STOPS_PER_ROW = 256
 
 _VISIT = ("stop_sequence", "arrival_s", "departure_s")
 
@@ -71,8 +73,13 @@ def nearest_pings(
         .agg(F.collect_list(F.struct(*BUS, "route_id", *carry)).alias("track"))
     )
     listed = F.struct(*place, *stops.drop(*trip, *place).columns)
-    places = stops.groupBy(*trip).agg(collect_sorted(listed, "stop_lon", "stop_lat").alias("stops"))
-    matches = match_nearest(runs.join(places, trip).drop(*scope))
+    parts = F.ceil(F.count("*").over(Window.partitionBy(*trip)) / STOPS_PER_ROW)
+    places = (
+        stops.withColumn("part", F.pmod(F.xxhash64("stop_id"), parts))
+        .groupBy(*trip, "part")
+        .agg(collect_sorted(listed, "stop_lon", "stop_lat").alias("stops"))
+    )
+    matches = match_nearest(runs.join(places, trip).drop(*scope, "part"))
     return matches.withColumn("min_distance", geo.distance_m(BUS, STOP))
 
 

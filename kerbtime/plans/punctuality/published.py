@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbtime.functions import array_literal
 from kerbtime.functions.clock import LOCAL_ZONE, local_date
 from kerbtime.plans.punctuality.mart import punctuality
 from kerbtime.plans.staging.schedule import locate_stop_times
@@ -26,7 +27,8 @@ def _edition_on(day: Column, editions: list[date]) -> Column:
     first, last = editions[0], editions[-1]
     days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
     by_day = [bisect.bisect_right(editions, each) - 1 for each in days]
-    return F.get(F.lit(by_day), F.datediff(F.least(day, F.lit(last)), F.lit(first)))
+    offset = F.datediff(F.least(day, F.lit(last)), F.lit(first))
+    return F.get(array_literal(by_day, "int"), offset)
 
 
 def punctuality_as_published(

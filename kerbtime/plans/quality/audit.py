@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import schedule_seconds
 from kerbtime.functions.geo import STOP, usable
+from kerbtime.operators.joins import join_salted
 
 
 def _rules() -> dict[str, Column]:
@@ -51,14 +52,10 @@ def broken_rules(stops: DataFrame, stop_times: DataFrame, trips: DataFrame) -> D
     )
     places = stops.groupBy("stop_id").agg(F.bool_or(usable(STOP)).alias("placed"))
     listed = trips.select("trip_id").distinct().withColumn("listed", F.lit(True))
-    broken = F.array(*(F.when(breaks, rule) for rule, breaks in _rules().items()))
-    return (
-        timed.join(suspect_keys, key, "left")
-        .join(places, "stop_id", "left")
-        .join(listed, "trip_id", "left")
-        .select(*stop_times.columns, F.array_compact(broken).alias("rules"))
-        .where(F.size("rules") > 0)
-    )
+    for lookup, keys in [(suspect_keys, key), (places, ["stop_id"]), (listed, ["trip_id"])]:
+        timed = join_salted(timed, lookup, keys, "left", counted_in=stop_times)
+    broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in _rules().items())))
+    return timed.select(*stop_times.columns, broken.alias("rules")).where(F.size("rules") > 0)
 
 
 def audit_summary(stop_times: DataFrame, offenders: DataFrame, feeds: Sequence[str]) -> DataFrame:

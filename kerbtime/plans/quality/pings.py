@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import HOUR, LOCAL_ZONE, local_date
@@ -21,7 +21,7 @@ def source_freshness(
     Markers and clocks that run ahead never make the log look fresh.
     """
 
-    def check(instant: datetime):
+    def check(instant: datetime) -> Column:
         past = F.col("epoch") <= F.unix_seconds(F.lit(instant))
         newest = F.timestamp_seconds(F.max(F.when(past, F.col("epoch"))))
         return F.struct(F.lit(instant).alias("as_of"), newest.alias("newest_ping"))
@@ -49,8 +49,7 @@ def judge_pings(pings: DataFrame, stop_times: DataFrame) -> DataFrame:
         .when(F.col("known").isNull(), "unknown_trip")
         .otherwise("ok")
     )
-    # Copies of one ping differ in nothing but the input split that they come from.
-    joined = join_salted(pings, known, "trip_id", F.spark_partition_id(), how="left")
+    joined = join_salted(pings, known, ["trip_id"], "left")
     return joined.withColumn("verdict", verdict).drop("known")
 
 
@@ -65,15 +64,16 @@ def shared_trip_conflicts(pings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     """The runs reported by several buses or under several routes, which scoring would mix up."""
     reports = pings.where(~is_marker()).dropna(subset=["trip_id", "epoch"])
     reports = reports.withColumn("position_date", local_date("epoch", zone))
+    vehicle = F.when(F.col("kind") == "vehicle_id", F.col("id"))
     conflicts = (
-        reports.select(*RUN, "vehicle_id", "route_id")
+        reports.unpivot(list(RUN), ["vehicle_id", "route_id"], "kind", "id")
         .distinct()
         .groupBy(*RUN)
         .agg(
-            F.count_distinct("vehicle_id").alias("vehicles"),
-            F.count_distinct("route_id").alias("routes"),
-            F.min("vehicle_id").alias("first_vehicle"),
-            F.max("vehicle_id").alias("last_vehicle"),
+            F.count(vehicle).alias("vehicles"),
+            (F.count("id") - F.count(vehicle)).alias("routes"),
+            F.min(vehicle).alias("first_vehicle"),
+            F.max(vehicle).alias("last_vehicle"),
         )
         .where((F.col("vehicles") > 1) | (F.col("routes") > 1))
     )

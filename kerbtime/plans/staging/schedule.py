@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.operators.joins import join_salted
 from kerbtime.sources.schemas import SCHEDULE_FIELDS
 
 STOP_COLUMNS = ("stop_id", "stop_name", "stop_lat", "stop_lon")
@@ -26,8 +27,8 @@ def stage_stop_times(stop_times: DataFrame) -> DataFrame:
 def last_stop_sequence(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Each trip's `max_stop_sequence` among its visits to stops that are listed."""
     return (
-        stop_times.where(F.col("trip_id").isNotNull())
-        .join(stops.select("stop_id").distinct(), "stop_id", "left_semi")
+        join_salted(stop_times, stops.select("stop_id").distinct(), ["stop_id"], "left_semi")
+        .where(F.col("trip_id").isNotNull())
         .groupBy("trip_id")
         .agg(F.max("stop_sequence").alias("max_stop_sequence"))
     )
@@ -38,12 +39,10 @@ def build_schedule(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     Visits to unknown stops vanish, and a stop listed twice doubles its visits.
     """
-    return (
-        stop_times.select(*VISIT_COLUMNS)
-        .join(last_stop_sequence(stops, stop_times), "trip_id", "left")
-        .join(stage_stops(stops), "stop_id")
-        .select(*SCHEDULE_FIELDS)
-    )
+    last_stops = last_stop_sequence(stops, stop_times)
+    visits = join_salted(stop_times.select(*VISIT_COLUMNS), last_stops, ["trip_id"], "left")
+    located = join_salted(visits, stage_stops(stops), ["stop_id"], counted_in=stop_times)
+    return located.select(*SCHEDULE_FIELDS)
 
 
 def locate_stop_times(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions.clock import schedule_seconds
 from kerbtime.functions.geo import STOP, usable
 from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.joins import join_salted
 from kerbtime.sources.dataset import MAIN_FEED
 from kerbtime.sources.schemas import WEEKDAYS
 
@@ -58,16 +59,16 @@ def trip_visits(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
         arrival.alias("arrival_s"),
         F.greatest(arrival, schedule_seconds("departure_time")).alias("departure_s"),
     ).dropna()
+    located = join_salted(timed, best_listings(stops), ["stop_id"], "left", counted_in=stop_times)
     along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence")
     return (
-        first_row(timed, ["trip_id", "stop_sequence"], ["arrival_s", "departure_s", "stop_id"])
+        first_row(located, ["trip_id", "stop_sequence"], ["arrival_s", "departure_s", "stop_id"])
         .withColumns(
             {
                 "visit_no": F.row_number().over(along_trip),
                 "is_last": F.lead("stop_sequence").over(along_trip).isNull(),
             }
         )
-        .join(best_listings(stops), "stop_id", "left")
         .select(
             "trip_id",
             "stop_sequence",

@@ -73,4 +73,4 @@ def join_trip(
 ) -> DataFrame:
     """Join fixes to the timetable rows of their trip. Any number of buses may claim one trip id."""
     salt = F.xxhash64("vehicle_id", "epoch")
-    return join_salted(fixes, timetable, "trip_id", salt, condition, how)
+    return join_salted(fixes, timetable, ["trip_id"], how, condition, salt=salt)

@@ -6,6 +6,8 @@ optimiser sees their true size when it chooses between a broadcast and a shuffle
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -36,12 +38,25 @@ def discard_scratch(spark: SparkSession) -> None:
     Folder(spark, shared_folder(spark)).remove(_OWN_FOLDER)
 
 
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return a scan of the result, which cuts the lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_scan(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporarily_materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize `rows` for a `with` block only, so that endless streams leave nothing behind."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _write_and_scan(rows, folder)
+    finally:
+        parent, name = folder.rsplit("/", 1)
+        Folder(rows.sparkSession, parent).remove(name)
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, float]:

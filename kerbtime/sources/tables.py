@@ -5,6 +5,7 @@ A table allows one writer at a time. Any Parquet reader can read it.
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,11 +16,14 @@ from pyspark.sql.types import StructType
 from kerbtime.filesystem import Folder
 from kerbtime.functions import ColumnOrName
 from kerbtime.operators.dedupe import first_row
-from kerbtime.session import cached
+from kerbtime.scratch import temporarily_materialized
 
 # The name of the marker file in a complete journal, before and after it has reached the table.
 PENDING = "_PENDING"
 APPLIED = "_APPLIED"
+# How Spark spells null, and the characters that it escapes, in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     cluster_by: Sequence[str] = ()
 
     @property
@@ -53,26 +57,31 @@ class Table:
         """Whether anything has been written."""
         return any(not name.startswith(("_", ".")) for name in self._folder.names())
 
+    def _partition_name(self, value: str | date | None) -> str:
+        """The folder in which Spark puts the rows with this value in the partition column."""
+        text = _NULL_PARTITION if value is None else str(value)
+        return f"{self.partition_by}=" + _ESCAPED.sub(lambda sign: f"%{ord(sign[0]):02X}", text)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those with the given values, null allowed, in the first partition column."""
-        schema = StructType.fromDDL(self.schema)
-        if self.exists():
-            rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        else:
-            rows = self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+        """All rows, or those of some partitions, in which case no other is even listed."""
+        schema, folder = StructType.fromDDL(self.schema), self._folder
         if partitions is None:
-            return rows
-        column = F.col(self.partition_by[0])
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+            paths = [self.path] if self.exists() else []
+        else:
+            names = map(self._partition_name, partitions)
+            paths = [f"{self.path}/{name}" for name in names if folder.exists(name)]
+        if not paths:
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*schema.names)
 
     def stream(self) -> DataFrame:
         """The rows of all files, present and to come, as a stream."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the first partition column in `rows`: no more than there are folders."""
-        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+        """The values of the partition column in `rows`: no more than there are folders."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
@@ -81,10 +90,8 @@ class Table:
 
     def write_partition(self, rows: DataFrame, value: str | date) -> None:
         """Make `rows` the whole content of one partition, without a shuffle."""
-        if not re.fullmatch(r"[\w-]+", str(value)):
-            raise ValueError(f"{value!r} cannot name a partition.")
-        (column,) = self.partition_by
-        rows.drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+        folder = f"{self.path}/{self._partition_name(value)}"
+        rows.drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
     def replace_partitions(self, rows: DataFrame, days: Collection[date | None] = ()) -> None:
         """Replace the partitions that occur in `rows`, and leave the others alone.
@@ -93,7 +100,7 @@ class Table:
         """
 
         def files(day: date) -> set[str]:
-            return self._folder.names(f"{self.partition_by[0]}={day}")
+            return set(self._folder.names(self._partition_name(day)))
 
         self._apply_journal()
         before = {day: files(day) for day in days if day}
@@ -155,21 +162,21 @@ class Table:
     def _apply_journal(self) -> None:
         journal = self._journal
         if journal.exists(PENDING):
-            self._write(self.spark.read.schema(self.schema).parquet(journal.path), "dynamic")
+            self._publish(self.spark.read.schema(self.schema).parquet(journal.path), "dynamic")
             journal.rename(PENDING, APPLIED)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        def save(arranged: DataFrame) -> None:
-            writer = arranged.write.option("partitionOverwriteMode", overwrite_mode)
-            writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        # Ranges are found by sampling, which would otherwise compute the rows a second time.
+        source = temporarily_materialized(rows, "rows") if self.cluster_by else nullcontext(rows)
+        with source as computed:
+            self._publish(computed, overwrite_mode)
 
+    def _publish(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Both kinds of shuffle cut a large partition into several tasks and files.
         if self.cluster_by:
-            order = [*self.partition_by, *self.cluster_by]
-            # Ranges are found by sampling, which would otherwise compute the rows a second time.
-            with cached(rows):
-                save(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+            order = [self.partition_by, *self.cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.partition_by:
-            save(rows.hint("rebalance", *self.partition_by))
-        else:
-            save(rows)
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)

@@ -36,13 +36,13 @@ class Warehouse:
             "raw/position_log",
             f"{ddl(ping_fields)}, loaded_at timestamp, object_name string, line_no bigint,"
             " load_id string",
-            partition_by=["load_id"],
+            partition_by="load_id",
         )
         self.load_ledger = self.table(
             "raw/load_ledger",
             "run_time timestamp, files bigint, overlap_files bigint, late_files bigint,"
             " pings bigint, bad_lines bigint, load_id string",
-            partition_by=["load_id"],
+            partition_by="load_id",
         )
         self.timetable_copies = f"{root}/raw/timetable_copies"
         self.timetable_downloads = self.table(
@@ -52,13 +52,13 @@ class Warehouse:
             "raw/timetable",
             f"{_DOWNLOAD}, problem string, header array<string>, record_no bigint,"
             " fields array<string>, table_name string",
-            partition_by=["table_name"],
+            partition_by="table_name",
         )
 
         self.bad_lines = self.table(
             "quarantine/lines",
             "object_name string, line_no bigint, bad_line string, load_id string",
-            partition_by=["load_id"],
+            partition_by="load_id",
         )
         self.bad_snapshots = self.table(
             "quarantine/snapshots", f"{schemas.FEED_SNAPSHOTS}, status string"
@@ -78,13 +78,13 @@ class Warehouse:
             "staging/last_stops", "trip_id string, max_stop_sequence bigint"
         )
         self.positions = self.table(
-            "staging/positions", ddl(schemas.POSITION_FIELDS), partition_by=["position_date"]
+            "staging/positions", ddl(schemas.POSITION_FIELDS), partition_by="position_date"
         )
         # Viewers filter by day and route. The trip lets a large route spread over several files.
         self.mart = self.table(
             "marts/punctuality",
             ddl(schemas.MART_FIELDS),
-            partition_by=["position_date"],
+            partition_by="position_date",
             cluster_by=["route_id", "trip_id"],
         )
 
@@ -102,7 +102,7 @@ class Warehouse:
         self,
         name: str,
         schema: str,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
     ) -> Table:
         """A table of this warehouse."""

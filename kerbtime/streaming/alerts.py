@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbtime.functions import clock, geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.joins import join_salted
 from kerbtime.plans.punctuality.service_days import AT_STOP_M, SERVICE_RUN
 from kerbtime.plans.staging.timetable import is_placed, with_trip_start
-from kerbtime.plans.staging.tracks import join_trip
 from kerbtime.scratch import materialize
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def pings_at_stops(log: DataFrame, points: DataFrame, zone: str) -> DataFrame:
     pings = timely_pings(log).dropna(subset="trip_id").where(geo.usable(BUS))
     second = clock.local_seconds("epoch", zone)
     at_visits = (
-        join_trip(pings, points, geo.within(BUS, STOP, AT_STOP_M))
+        join_salted(pings, points, ["trip_id"], condition=geo.within(BUS, STOP, AT_STOP_M))
         .withColumn("service_date", clock.service_date(second, "trip_start_s"))
         .withColumn("delay_seconds", second - clock.midnight("service_date") - F.col("arrival_s"))
         .select(*SERVICE_RUN, "epoch", *BUS, "stop_sequence", "stop_id", "delay_seconds")
@@ -45,7 +45,7 @@ def late_alerts_table(warehouse: Warehouse) -> Table:
         "live/late_alerts",
         "trip_id string, service_date date, alert_at timestamp, stop_sequence bigint,"
         " stop_id string, delay_seconds bigint",
-        partition_by=["service_date"],
+        partition_by="service_date",
     )
 
 

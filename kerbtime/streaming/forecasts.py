@@ -13,7 +13,8 @@ from kerbtime.functions.clock import MINUTE, period, planned_datetime
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
 from kerbtime.operators.dedupe import first_row
 from kerbtime.plans.punctuality.service_days import SERVICE_RUN
-from kerbtime.session import cached, concurrently
+from kerbtime.scratch import temporarily_materialized
+from kerbtime.session import concurrently
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.alerts import pings_at_stops
@@ -44,7 +45,7 @@ def forecasts_table(warehouse: Warehouse) -> Table:
         " stop_sequence bigint, stop_id string, planned_arrival_time timestamp_ntz,"
         " predicted_arrival_time timestamp_ntz, current_delay bigint, predicted_delay bigint,"
         " batch bigint",
-        partition_by=["batch"],
+        partition_by="batch",
     )
 
 
@@ -118,7 +119,8 @@ def publish_forecasts(
         model = models.before(batch_id)
         seen = pings_at_stops(batch, points, warehouse.zone).withColumn("new", F.lit(True))
         seen = last_passings.before(batch_id).withColumn("new", F.lit(False)).unionByName(seen)
-        with cached(first_row(seen, ["stop_sequence", *SERVICE_RUN], ["epoch", "new"])) as passings:
+        first_seen = first_row(seen, ["stop_sequence", *SERVICE_RUN], ["epoch", "new"])
+        with temporarily_materialized(first_seen, "passings") as passings:
             horizon = (passings.agg(F.max("epoch")).first()[0] or 0) - LOAD_WINDOW_SECONDS
             newest = [F.desc("epoch"), F.desc("stop_sequence")]
             fresh = passings.where("new").withColumn("issue", period("epoch", ISSUE_SECONDS))

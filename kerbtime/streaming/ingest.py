@@ -37,7 +37,7 @@ def load_landed_files(
 def unique_pings_table(warehouse: Warehouse) -> Table:
     """Where `dedupe_pings` appends each ping once."""
     schema = schemas.ddl(schemas.POSITION_FIELDS)
-    return warehouse.table("live/unique_pings", schema, partition_by=["position_date"])
+    return warehouse.table("live/unique_pings", schema, partition_by="position_date")
 
 
 def untimely_pings_table(warehouse: Warehouse) -> Table:

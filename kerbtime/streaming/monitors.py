@@ -46,7 +46,7 @@ def feed_health_table(warehouse: Warehouse) -> Table:
         "live/feed_health",
         "city_id bigint, feed string, window_start timestamp, snapshots bigint, failed bigint,"
         " empty bigint, entities bigint, vehicles bigint, window_date date",
-        partition_by=["window_date"],
+        partition_by="window_date",
     )
 
 
@@ -96,7 +96,7 @@ def route_activity_table(warehouse: Warehouse) -> Table:
         "live/route_activity",
         "route_id string, window_start timestamp, reports bigint, vehicles bigint, trips bigint,"
         " window_date date",
-        partition_by=["window_date"],
+        partition_by="window_date",
     )
 
 

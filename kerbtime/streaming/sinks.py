@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbtime.functions import ColumnOrName
-from kerbtime.session import cached
+from kerbtime.scratch import temporarily_materialized
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 
@@ -47,7 +47,9 @@ def append_to(
 ) -> StreamingQuery:
     """Append a stream to a table through Spark's file sink, which commits each batch once."""
     writer = stream.writeStream.format("parquet").option("path", table.path)
-    return _start(table.spark, writer.partitionBy(*table.partition_by), checkpoint, interval)
+    if table.partition_by:
+        writer = writer.partitionBy(table.partition_by)
+    return _start(table.spark, writer, checkpoint, interval)
 
 
 def for_each_batch(
@@ -65,8 +67,8 @@ def upsert(
     table: Table, updates: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrName] = ()
 ) -> None:
     """Merge one batch's results into the partitions of a table that they touch."""
-    with cached(updates):
-        table.merge(updates, keys, prefer, table.partitions_of(updates))
+    with temporarily_materialized(updates, "updates") as stored:
+        table.merge(stored, keys, prefer, table.partitions_of(stored))
 
 
 class CarriedRows:

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbtime.functions import ColumnOrName
 from kerbtime.functions.clock import MINUTE, period
 from kerbtime.functions.geo import BUS
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
@@ -60,11 +61,11 @@ def track_latest_positions(
 class SeriesTracker:
     """Cuts each bus's timely pings into series, from a log that arrives in load order.
 
-    A later load can still join or split series, but only after the *horizon*, one load window
-    before the newest load. Spans of time up to there are merged for good. A series that nothing
-    can extend is written once and forgotten; the others are carried to the next batch, and are
-    published as they stand. Unlike Spark's session windows, this reports open series too, and a
-    bus with very many pings is shared among tasks.
+    A later load can still join or split series, but only after the *horizon*, a watermark one load
+    window before the newest load. Spans of time up to there are merged for good. A series that
+    nothing can extend is written once and forgotten; the others are carried to the next batch, and
+    are published as they stand. Unlike Spark's session windows, this reports open series too, and
+    a bus with very many pings is shared among tasks.
     """
 
     name: str
@@ -78,11 +79,12 @@ class SeriesTracker:
     def table(self, warehouse: Warehouse) -> Table:
         """The series: one `part` for those closed by each batch, and one for the open ones."""
         schema = f"{self.result_schema}, part string"
-        return warehouse.table(f"live/{self.name}", schema, partition_by=["part"])
+        return warehouse.table(f"live/{self.name}", schema, partition_by="part")
 
     def carried(self, warehouse: Warehouse) -> CarriedRows:
         """The spans that a batch closed or leaves open."""
-        return CarriedRows(warehouse, self.name, f"{self.span_schema}, closed boolean")
+        schema = f"{self.span_schema}, closed boolean, horizon bigint"
+        return CarriedRows(warehouse, self.name, schema)
 
     def start(
         self, log: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -91,20 +93,22 @@ class SeriesTracker:
         table, carried = self.table(warehouse), self.carried(warehouse)
 
         def advance(batch: DataFrame, batch_id: int) -> None:
+            before = carried.before(batch_id)
+            passed = before.agg(F.max("horizon")).first()[0] or -1
             newest_load = batch.agg(F.max(F.unix_seconds("loaded_at"))).first()[0] or 0
-            horizon = newest_load - LOAD_WINDOW_SECONDS
-            still_open = carried.before(batch_id).where("not closed")
-            arrived = self.to_spans(timely_pings(batch)).withColumn("closed", F.lit(False))
-            spans = still_open.unionByName(arrived)
+            horizon = max(passed, newest_load - LOAD_WINDOW_SECONDS)
+            arrived = self.to_spans(timely_pings(batch).where(F.col("epoch") > passed))
+            spans = before.where("not closed").drop("closed", "horizon").unionByName(arrived)
 
             is_final = ~F.col("is_latest") | (F.col("last_s") + self.max_gap <= horizon)
             settled = self.merge(spans.where(F.col("last_s") <= horizon))
+            recent = spans.where(F.col("last_s") > horizon).distinct()
             state = carried.save(
                 batch_id,
-                spans.where(F.col("last_s") > horizon)
-                .distinct()
-                .unionByName(settled.withColumn("closed", is_final), allowMissingColumns=True)
-                .drop("is_latest"),
+                settled.withColumn("closed", is_final)
+                .drop("is_latest")
+                .unionByName(recent.withColumn("closed", F.lit(False)), allowMissingColumns=True)
+                .withColumn("horizon", F.lit(horizon).cast("bigint")),
             )
             closed = self.describe(state.where("closed"))
             provisional = self.describe(self.merge(state.where("not closed")))
@@ -117,7 +121,7 @@ class SeriesTracker:
         return for_each_batch(log, advance, warehouse.checkpoint(self.name), interval)
 
 
-def _bounds() -> list:
+def _bounds() -> list[ColumnOrName]:
     started, ended = F.timestamp_seconds("first_s"), F.timestamp_seconds("last_s")
     return ["vehicle_id", started.alias("started_at"), ended.alias("ended_at")]
 
@@ -147,7 +151,7 @@ def _fix_spans(pings: DataFrame) -> DataFrame:
     return fixes.select("vehicle_id", *instant_span("epoch"), "trip_id", "route_id", *BUS)
 
 
-def _is_standstill():
+def _is_standstill() -> Column:
     lasting = F.col("last_s") - F.col("first_s") >= STANDSTILL_SECONDS
     return lasting & F.col("trip_id").isNotNull()
 

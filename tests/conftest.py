@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from kerbtime.catalog import named_queries
+from kerbtime.scratch import discard_scratch
 from kerbtime.session import LOCAL_DISK_SETTINGS, build_session
 from kerbtime.sources.warehouse import Warehouse
 from tests.roughen import write_rough_copy
@@ -30,6 +31,7 @@ def spark(tmp_path_factory):
         },
     )
     yield session
+    discard_scratch(session)
     session.stop()
 
 

@@ -117,6 +117,18 @@ def test_the_nearer_place_of_a_stop_listed_twice_wins(spark):
     assert as_tuples(rows.where("stop_id = 'm2'"), "stop_lat", "min_distance") == [(3.5, 0.0)]
 
 
+def test_a_very_long_trip_is_matched_in_parts_and_loses_no_stop(spark):
+    numbers = range(1, 3 * mart.STOPS_PER_ROW)
+    stops = build.stops(spark, [(str(n), 3 + n / 1_000, 101.0) for n in numbers])
+    stop_times = build.stop_times(spark, {"T": ";".join(f"{n} {n} 8:00:00" for n in numbers)})
+    start = build.local_epoch("2026-03-23 08:00")
+    log = build.log(spark, [build.ping(start + n, lat=3 + n / 1_000) for n in numbers])
+    arrivals = mart.stop_arrivals(
+        positions.dedupe_positions(log), schedule.locate_stop_times(stops, stop_times)
+    )
+    assert as_tuples(arrivals, "stop_sequence", "delay_seconds") == [(n, n) for n in numbers[1:-1]]
+
+
 def test_reports_of_the_small_network(small_mart):
     assert as_tuples(dashboard.average_delay(small_mart)) == [(14, 22, 22 / 14)]
     assert as_tuples(dashboard.worst_routes(small_mart, k=3)) == [

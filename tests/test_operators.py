@@ -48,9 +48,11 @@ def test_salted_join_equals_the_plain_join(spark, how):
     bounds = [("hot", 10), ("hot", 50), ("cold", 0), (None, 0)]
     lookup = frame(spark, "key string, least int", bounds)
     condition = F.col("n") >= F.col("least")
-    salted = joins.join_salted(rows, lookup, "key", F.col("n"), condition, how, rows_per_task=7)
     expected = rows.join(lookup, (rows.key == lookup.key) & condition, how).drop(lookup.key)
-    assert_same_rows(salted, expected)
+    for salt in (F.col("n"), None):
+        options = {"salt": salt, "rows_per_task": 7}
+        salted = joins.join_salted(rows, lookup, ["key"], how, condition, **options)
+        assert_same_rows(salted, expected)
 
 
 @pytest.mark.parametrize("bucketed", [False, True])

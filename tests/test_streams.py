@@ -102,6 +102,10 @@ def test_sessions_join_late_close_once_and_are_forgotten(warehouse):
     assert sessions() == [(0, 1200, 3, 2, "closed-1"), (3 * DAY, 3 * DAY, 1, 0, "open")]
     assert vehicles.SESSIONS.carried(warehouse).before(2).where("not closed").count() == 1
 
+    unchanged = sessions()
+    feed.deliver(ping(EIGHT, loaded=EIGHT))
+    assert sessions() == unchanged
+
 
 def test_a_late_fix_elsewhere_takes_a_standstill_back(warehouse):
     feed, now = Feed(warehouse, vehicles.STANDSTILLS.start), EIGHT + 400

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -16,7 +17,7 @@ STORED = [("a", 1, MONDAY), ("b", 1, MONDAY), ("c", 1, TUESDAY), (None, 1, None)
 
 @pytest.fixture
 def table(spark, warehouse):
-    stored = warehouse.table("t", SCHEMA, partition_by=["day"])
+    stored = warehouse.table("t", SCHEMA, partition_by="day")
     stored.overwrite(frame(spark, SCHEMA, STORED))
     return stored
 
@@ -48,7 +49,7 @@ def test_a_merge_that_dies_while_swapping_loses_nothing(spark, table, monkeypatc
 
     updates = frame(spark, SCHEMA, [("a", 2, MONDAY)])
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Table, "_write", lose_the_partition)
+        patched.setattr(Table, "_publish", lose_the_partition)
         table.merge(updates, ["key"])
     assert table.read([MONDAY]).isEmpty()
 
@@ -61,9 +62,19 @@ def test_a_replaced_day_without_rows_is_cleared(spark, table):
     assert as_tuples(table.read()) == [("e", 5, MONDAY), (None, 1, None)]
 
 
-def test_a_partition_name_cannot_leave_the_table(table):
-    with pytest.raises(ValueError):
-        table.write_partition(table.read(), "x/../..")
+def test_a_partition_name_cannot_leave_the_table(spark, warehouse):
+    table, key = warehouse.table("t", SCHEMA, partition_by="key"), "x/../.. 100%*"
+    table.overwrite(frame(spark, SCHEMA, [(key, 1), ("other", 1)]))
+    table.write_partition(frame(spark, SCHEMA, [(key, 2)]), key)
+    assert as_tuples(table.read([key])) == [(key, 2, None)]
+    assert table.read().count() == 2
+
+
+def test_a_temporary_result_is_gone_after_its_block(spark):
+    with scratch.temporarily_materialized(spark.range(3), "numbers") as stored:
+        folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+        assert stored.count() == 3
+    assert folder.parent.exists() and not folder.exists()
 
 
 def session_like(master: str, settings: dict) -> SimpleNamespace:
