@@ -12,12 +12,12 @@ from kerbtime.sources.schemas import LATER_PING_FIELDS
 
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's trips, reporting time and distance per day."""
-    return usage.vehicle_day_summary(Views(spark, data_dir).fixes())
+    return usage.vehicle_day_summary(Views(spark, data_dir).fixes(motion=False))
 
 
 def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most buses in service at once per route and day."""
-    return usage.peak_vehicles(Views(spark, data_dir).fixes())
+    return usage.peak_vehicles(Views(spark, data_dir).fixes(motion=False))
 
 
 def crowding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def bunched_bus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes that leap away and back at impossible speed."""
-    return deviations.gps_spikes(Views(spark, data_dir).fixes())
+    return deviations.gps_spikes(Views(spark, data_dir).fixes(motion=False))
 
 
 def off_route_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detours that buses drove."""
     data = Views(spark, data_dir)
-    return deviations.off_route_episodes(data.fixes(), data.visits())
+    return deviations.off_route_episodes(data.fixes(motion=False), data.visits())
 
 
 def misplaced_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def misplaced_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long buses stand at each stop."""
     data = Views(spark, data_dir)
-    return halts.stop_dwell_times(data.fixes(), data.visits())
+    return halts.stop_dwell_times(data.fixes(motion=False), data.visits())

@@ -39,7 +39,7 @@ def infer_missing_trips(
 ) -> DataFrame:
     """The trip that each bus was running, whatever it reported."""
     data = Views(spark, data_dir)
-    return trip_matching.infer_missing_trips(data.fixes(), data.visits(), first_unseen)
+    return trip_matching.infer_missing_trips(data.fixes(motion=False), data.visits(), first_unseen)
 
 
 def learn_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from kerbtime.scratch import materialize
 
 ON_SPINE_M = 80
 POINT_SPACING_M = 50
+# A longer segment gets its points further apart. Most often one of its stops is badly misplaced.
+LONG_SEGMENT_M = 2_000
 # A detour or a variant is regular if this many runs drive it, and this share of its line's runs.
 MIN_RUNS = 3
 MIN_SHARE = 0.1
@@ -41,7 +43,7 @@ def _spines(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     length, along_trip = F.col("length_m"), Window.partitionBy("trip_id").orderBy("stop_sequence")
     spines = (
         segments.join(directions.where(F.col("trip_id") == F.col("spine_id")), "trip_id")
-        .withColumn("length_m", geo.distance_m(STOP, NEXT_STOP))
+        .withColumn("length_m", F.least(geo.distance_m(STOP, NEXT_STOP), F.lit(LONG_SEGMENT_M)))
         .select(
             "spine_id",
             *STOP,

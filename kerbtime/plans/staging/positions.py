@@ -54,32 +54,36 @@ def rounded_pings(pings: DataFrame) -> DataFrame:
 
 def localise(pings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the local date and wall-clock time to rounded pings."""
-    epoch = F.unix_seconds("position_timestamp")
-    local = {
-        "position_date": clock.local_date(epoch, zone),
-        "actual_arrival_time": clock.local_datetime(epoch, zone),
-    }
-    return pings.withColumns(local).select(*POSITION_FIELDS)
+    second = clock.local_seconds(F.unix_seconds("position_timestamp"), zone)
+    return pings.withColumns(
+        {"position_date": clock.wall_date(second), "actual_arrival_time": clock.wall_clock(second)}
+    )
 
 
-def cast_measures(positions: DataFrame) -> DataFrame:
-    """Give the four measures the decimal type that they are stored in."""
-    return positions.withColumns({name: as_measure(name) for name in MEASURES})
+def as_stored(positions: DataFrame) -> DataFrame:
+    """Localised pings with the columns of the positions table, whose measures are decimals."""
+    measures = {name: as_measure(name) for name in MEASURES}
+    return positions.withColumns(measures).select(*POSITION_FIELDS)
 
 
-def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The positions of a raw log, with the measures as doubles for further computation.
+def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The positions of a raw log, as they are stored.
 
     Polls repeat stale fixes and loads overlap, so one row is kept per instant and trip. Null
     counts as a value of either, and markers stay.
     """
     pings = rounded_pings(dated_pings(log))
-    return localise(first_row(pings, POSITION_KEY, POSITION_PREFERENCE), zone)
+    return as_stored(localise(first_row(pings, POSITION_KEY, POSITION_PREFERENCE), zone))
 
 
-def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The positions of a raw log, as they are stored."""
-    return cast_measures(dedupe_positions(log, zone))
+def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The same positions with only what matching them to stops needs, and coordinates as doubles.
+
+    Bearing, speed and plate come last in the preference, so they need not even be read.
+    """
+    needed = POSITION_PREFERENCE[: POSITION_PREFERENCE.index("bearing")]
+    pings = rounded_pings(dated_pings(log)).select(*POSITION_KEY, *needed)
+    return localise(first_row(pings, POSITION_KEY, needed), zone)
 
 
 def located_positions(positions: DataFrame) -> DataFrame:

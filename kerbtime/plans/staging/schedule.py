@@ -14,14 +14,12 @@ VISIT_COLUMNS = ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departu
 
 def stage_stops(stops: DataFrame) -> DataFrame:
     """The columns of the pooled stops that are used, with values and repeats untouched."""
-    return stops.select(*STOP_COLUMNS)
+    return stops.select(*STOP_COLUMNS, "feed")
 
 
 def stage_stop_times(stop_times: DataFrame) -> DataFrame:
     """The columns of the pooled stop times that are used, with values and repeats untouched."""
-    return stop_times.select(
-        "trip_id", "stop_id", "stop_sequence", "stop_headsign", "arrival_time", "departure_time"
-    )
+    return stop_times.select(*VISIT_COLUMNS, "stop_headsign", "feed")
 
 
 def last_stop_sequence(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def build_schedule(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     last_stops = last_stop_sequence(stops, stop_times)
     visits = join_salted(stop_times.select(*VISIT_COLUMNS), last_stops, ["trip_id"], "left")
-    located = join_salted(visits, stage_stops(stops), ["stop_id"], counted_in=stop_times)
+    located = join_salted(visits, stops.select(*STOP_COLUMNS), ["stop_id"], counted_in=stop_times)
     return located.select(*SCHEDULE_FIELDS)
 
 

@@ -37,9 +37,14 @@ def trustworthy_pings(pings: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_fixes(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The fixes of a raw log, timed by `epoch`: at most 86,400 per bus and `position_date`."""
-    fixes = first_row(trustworthy_pings(dated_pings(log)), ["epoch", "vehicle_id"], FIX_VALUES)
+def vehicle_fixes(log: DataFrame, zone: str = LOCAL_ZONE, motion: bool = True) -> DataFrame:
+    """The fixes of a raw log, timed by `epoch`: at most 86,400 per bus and `position_date`.
+
+    Without `motion`, bearing and speed are not read, which changes no other column.
+    """
+    values = FIX_VALUES if motion else FIX_VALUES[: FIX_VALUES.index("bearing")]
+    pings = trustworthy_pings(dated_pings(log)).select("vehicle_id", "epoch", *values)
+    fixes = first_row(pings, ["epoch", "vehicle_id"], values)
     return fixes.withColumn("position_date", local_date("epoch", zone))
 
 

@@ -1,3 +1,3 @@
 -- The stop times of both feeds, repeats included.
-SELECT trip_id, stop_id, stop_sequence, stop_headsign, arrival_time, departure_time
-FROM (SELECT * FROM stop_times UNION ALL SELECT * FROM stop_times_feeder)
+SELECT trip_id, stop_id, stop_sequence, arrival_time, departure_time, stop_headsign, feed
+FROM (SELECT *, 'main' AS feed FROM stop_times UNION ALL SELECT *, 'feeder' FROM stop_times_feeder)

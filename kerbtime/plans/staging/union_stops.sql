@@ -1,3 +1,3 @@
 -- The stops of both feeds, repeats included.
-SELECT stop_id, stop_name, stop_lat, stop_lon
-FROM (SELECT * FROM stops UNION ALL SELECT * FROM stops_feeder)
+SELECT stop_id, stop_name, stop_lat, stop_lon, feed
+FROM (SELECT *, 'main' AS feed FROM stops UNION ALL SELECT *, 'feeder' FROM stops_feeder)

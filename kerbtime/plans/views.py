@@ -19,9 +19,9 @@ class Views(Dataset):
         """One ping per trip and second."""
         return positions.dedupe_positions(self.position_log(), self.zone)
 
-    def fixes(self) -> DataFrame:
-        """One trustworthy ping per vehicle and second."""
-        return tracks.vehicle_fixes(self.position_log(), self.zone)
+    def fixes(self, motion: bool = True) -> DataFrame:
+        """One trustworthy ping per vehicle and second, with or without bearing and speed."""
+        return tracks.vehicle_fixes(self.position_log(), self.zone, motion)
 
     def schedule(self) -> DataFrame:
         """The stop times as published, with the places of their stops."""

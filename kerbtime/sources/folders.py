@@ -5,7 +5,8 @@
     archives/agency_id=<n>/feed=<name>/<epoch>.zip
 
 Times are numbers because Hadoop paths cannot hold colons. Spark applies filters on the
-modification time to the file listing, so files outside a load window are never opened.
+modification time to the file listing, so files outside a load window are never opened. It also
+skips files of zero bytes, so an empty response saved as such counts as one that never came.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -66,12 +66,13 @@ class Warehouse:
         self.bad_archives = self.table("quarantine/archives", f"{_DOWNLOAD}, problem string")
 
         self.stops = self.table(
-            "staging/stops", "stop_id string, stop_name string, stop_lat double, stop_lon double"
+            "staging/stops",
+            "stop_id string, stop_name string, stop_lat double, stop_lon double, feed string",
         )
         self.stop_times = self.table(
             "staging/stop_times",
-            "trip_id string, stop_id string, stop_sequence bigint, stop_headsign string,"
-            " arrival_time string, departure_time string",
+            "trip_id string, stop_id string, stop_sequence bigint, arrival_time string,"
+            " departure_time string, stop_headsign string, feed string",
         )
         self.schedule = self.table("staging/schedule", ddl(schemas.SCHEDULE_FIELDS))
         self.last_stops = self.table(

@@ -54,7 +54,7 @@ def dedupe_pings(
         .withWatermark("position_timestamp", LATENESS)
         .dropDuplicates(list(positions.POSITION_KEY))
     )
-    staged = positions.cast_measures(positions.localise(unique, warehouse.zone))
+    staged = positions.as_stored(positions.localise(unique, warehouse.zone))
     untimely = (
         positions.dated_pings(log.withColumn("row", F.struct("*")))
         .select("row.*", untimely_reason().alias("reason"))

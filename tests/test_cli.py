@@ -4,6 +4,7 @@ import os
 
 from kerbtime import cli
 from kerbtime.sources.warehouse import Warehouse
+from kerbtime.streaming.monitors import feed_health_table
 from tests.build import entity, local_epoch, message, zipped
 from tests.compare import as_tuples
 
@@ -11,7 +12,7 @@ STOPS = "stop_id,stop_lat,stop_lon\na,3.0,101\nb,3.01,101\nc,3.02,101\n"
 STOP_TIMES = "trip_id,stop_id,stop_sequence,arrival_time\nT,a,1,\nT,b,2,8:05:00\nT,c,3,\n"
 
 
-def test_from_raw_files_to_the_dashboard(spark, tmp_path):
+def test_from_raw_files_to_the_dashboard_and_the_live_tables(spark, tmp_path):
     def run(command: str, *folders: str, more: tuple = ()) -> None:
         paths = [f"--{folder}={tmp_path / folder}" for folder in folders]
         args = cli.parse_arguments([*command.split(), *paths, *more])
@@ -38,12 +39,21 @@ def test_from_raw_files_to_the_dashboard(spark, tmp_path):
     ]
 
     run("follow-landing", "landing", "warehouse")
-    run("follow-log latest_positions", "warehouse")
+    for table in (*cli.LOG_STREAMS, *cli.TIMETABLE_STREAMS):
+        run(f"follow-log {table}", "warehouse")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert as_tuples(warehouse.log.read(), "load_id") == [("20260513T200000Z",), ("stream-0",)]
     latest = spark.read.parquet(f"{warehouse.root}/live/latest_positions")
     assert as_tuples(latest, "vehicle_id", "latitude") == [("bus", 3.01)]
 
+    run("timetables", "archives", "warehouse")
+    assert as_tuples(warehouse.timetable_downloads.read(), "member") == [
+        ("stop_times.txt",),
+        ("stops.txt",),
+    ]
+    run("follow-snapshots", "snapshots", "warehouse")
+    assert as_tuples(feed_health_table(warehouse).read(), "feed", "vehicles") == [("main", 1)]
+
 
 def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["list"])

@@ -180,4 +180,4 @@ def test_scoring_combines_copies_before_any_shuffle(spark, settings, small_data,
     assert re.search(r"WindowGroupLimit \[position_timestamp.*Partial", plan)
     assert not re.search("BatchEvalPython|Cartesian|Broadcast", plan)
     assert plan.count("position_log.parquet") == 1
-    assert "startDate" not in plan
+    assert not re.search("startDate|licensePlate|bearing", plan)

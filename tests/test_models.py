@@ -217,6 +217,19 @@ def test_shapes_recover_a_regular_detour_and_ignore_a_rare_one(spark, visits):
         assert points.latitude.max() - points.latitude.min() > 0.019
 
 
+def test_a_shape_follows_the_buses_past_a_stop_published_on_another_continent(spark):
+    stops = build.stops(spark, [("c", 40.0, -70.0) if s[0] == "c" else s for s in STOPS])
+    start = build.local_epoch("2026-03-01 08:00")
+    pings = [
+        build.ping(start + 86_400 * day + 30 * n, "north", 3 + n / 1_000)
+        for day in range(3)
+        for n in range(21)
+    ]
+    visits = trip_visits(stops, build.stop_times(spark, TRIPS))
+    learnt = shapes.learn_route_shapes(vehicle_fixes(build.log(spark, pings)), visits)
+    assert as_tuples(learnt, "point_no", "latitude") == [(n + 1, 3 + n / 1_000) for n in range(21)]
+
+
 @pytest.mark.query("learn_route_shapes")
 def test_learnt_shapes_run_where_the_buses_do(result, rough_data):
     covered = """
