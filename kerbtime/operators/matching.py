@@ -8,13 +8,16 @@ Elements of both arrays are structs that begin with a latitude and a longitude.
 """
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The days of a trip are dealt out over this many lanes, each of which gets a copy of its stops.
+LANES = 8
 # A long track is compared with a few stops at a time, which keeps memory to some megabytes.
 PAIRS_AT_ONCE = 2**16
 
@@ -22,6 +25,26 @@ PAIRS_AT_ONCE = 2**16
 Matcher = Callable[[pa.ListArray, pa.ListArray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
+def gather_runs(
+    points: DataFrame, track: Column, stops: DataFrame, trip: Sequence[str], day: str
+) -> DataFrame:
+    """One row per `trip` and `day` of the points and per row that `stops` has for the trip.
+
+    `track` is the aggregate that makes the points' array. The day salts the join, so a busy trip
+    is shared among tasks, and one shuffle of the points serves both the grouping and the join.
+    """
+    keys = [*trip, "_lane"]
+    tracks = (
+        points.withColumn("_lane", F.pmod(F.unix_date(day), LANES))
+        .repartition(*keys)
+        .groupBy(*keys, day)
+        .agg(track.alias("track"))
+    )
+    copies = stops.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    # Spark sizes an array as one element, and might take the tracks for small enough to broadcast.
+    return tracks.join(copies.hint("merge"), keys).drop("_lane")
+
+
 def _matched_rows(runs: DataFrame, matcher: Matcher) -> DataFrame:
     """One row per match, with the run's other columns and the fields of its point and its stop."""
     arrays = ("track", "stops")

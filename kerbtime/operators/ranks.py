@@ -44,7 +44,7 @@ def ranked_histogram(
     )
     in_bucket = F.sum("n").over(Window.partitionBy(*keys, "_bucket").orderBy(value))
     return (
-        join_null_safe(histogram, offsets, [*keys, "_bucket"])
+        join_null_safe(histogram, offsets, [*keys, "_bucket"], "left")
         .withColumn("n_upto", F.col("_below") + in_bucket)
         .drop("_bucket", "_below")
     )

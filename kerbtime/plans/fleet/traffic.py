@@ -90,7 +90,7 @@ def bunched_bus_pairs(
     ]
     other_bus = ("other_latitude", "other_longitude")
     return (
-        join_nearby(moving, BUS, others, other_bus, max_metres, in_contact)
+        join_nearby(moving, BUS, others.hint("merge"), other_bus, max_metres, in_contact)
         .groupBy(
             "route_id",
             "position_date",

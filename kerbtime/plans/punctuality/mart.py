@@ -12,7 +12,7 @@ from kerbtime.functions import clock, collect_sorted, geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.functions.pings import as_measure
 from kerbtime.operators.dedupe import first_row
-from kerbtime.operators.matching import match_nearest
+from kerbtime.operators.matching import gather_runs, match_nearest
 from kerbtime.sources.schemas import MART_FIELDS
 
 # A run is a trip on one local date. Having one position a second at most, it fits in any task.
@@ -64,13 +64,10 @@ def nearest_pings(
     stop gets the western one. Pings bring their route, their place and the columns `carry`.
     """
     trip, place = [*scope, "trip_id"], [*STOP, "stop_id"]
-    runs = (
+    pings = (
         positions.withColumns({name: F.col(name).cast("double") for name in BUS})
         .where("trip_id IS NOT NULL AND position_timestamp IS NOT NULL")
         .where(geo.in_range(BUS))
-        .repartition(*RUN)
-        .groupBy(*scope, *RUN)
-        .agg(F.collect_list(F.struct(*BUS, "route_id", *carry)).alias("track"))
     )
     listed = F.struct(*place, *stops.drop(*trip, *place).columns)
     parts = F.ceil(F.count("*").over(Window.partitionBy(*trip)) / STOPS_PER_ROW)
@@ -79,8 +76,9 @@ def nearest_pings(
         .groupBy(*trip, "part")
         .agg(collect_sorted(listed, "stop_lon", "stop_lat").alias("stops"))
     )
-    matches = match_nearest(runs.join(places, trip).drop(*scope, "part"))
-    return matches.withColumn("min_distance", geo.distance_m(BUS, STOP))
+    track = F.collect_list(F.struct(*BUS, "route_id", *carry))
+    runs = gather_runs(pings, track, places, trip, "position_date").drop(*scope, "part")
+    return match_nearest(runs).withColumn("min_distance", geo.distance_m(BUS, STOP))
 
 
 def punctuality(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions import clock, collect_sorted, geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.operators.dedupe import first_row
-from kerbtime.operators.matching import match_in_order
+from kerbtime.operators.matching import gather_runs, match_in_order
 from kerbtime.plans.punctuality.mart import NEAR_M
 from kerbtime.plans.staging.positions import located_positions
 from kerbtime.plans.staging.timetable import is_intermediate, is_placed, with_trip_start
@@ -124,12 +124,8 @@ def ordered_arrivals(positions: DataFrame, visits: DataFrame) -> DataFrame:
     Unlike the nearest ping, this gives a stop that is passed twice its two different passes.
     """
     starts = visits.where(F.col("visit_no") == 1).selectExpr("trip_id", "arrival_s AS trip_start_s")
-    tracks = (
-        _with_service_date(positions, starts)
-        .repartition(*SERVICE_RUN)
-        .groupBy(*SERVICE_RUN)
-        .agg(collect_sorted(F.struct(*BUS, "epoch"), "epoch").alias("track"))
-    )
+    pings = _with_service_date(positions, starts)
+    track = collect_sorted(F.struct(*BUS, "epoch"), "epoch")
     visit = F.struct(*STOP, "stop_sequence", "stop_id")
     stops = (
         visits.where(is_placed())
@@ -137,7 +133,7 @@ def ordered_arrivals(positions: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(collect_sorted(visit, "stop_sequence").alias("stops"))
     )
     return (
-        match_in_order(tracks.join(stops, "trip_id"))
+        match_in_order(gather_runs(pings, track, stops, ["trip_id"], "service_date"))
         .select(
             *SERVICE_RUN,
             "stop_sequence",

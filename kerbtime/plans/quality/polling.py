@@ -9,7 +9,7 @@ from kerbtime.operators.ranks import MEDIAN, quantile, ranked_histogram, rows_wh
 from kerbtime.operators.sequences import join_spans, with_neighbours
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.scratch import materialize
-from kerbtime.sources.landing import landed_pings, parse_lines, poll_files, split_lines
+from kerbtime.sources.landing import good_lines, landed_pings, parse_lines, poll_files, split_lines
 
 POLL_SECONDS = 30
 
@@ -40,7 +40,7 @@ def _poll_outcomes(files: DataFrame) -> DataFrame:
     suspect = rf"{MARKER_ID}|\\u"
     suspect_lines = split_lines(files.where(F.col("content").rlike(suspect)))
     failed = (
-        parse_lines(suspect_lines.where(F.col("line").rlike(suspect)))
+        good_lines(parse_lines(suspect_lines.where(F.col("line").rlike(suspect))))
         .where(is_marker("trip.tripId"))
         .groupBy("city_id", "polled_at")
         .agg(F.count_distinct("object_name").alias("failed"))

@@ -122,7 +122,7 @@ def feeder_connections(
     )
     earliest, latest = F.col("planned") + min_change, F.col("planned") + max_wait
     slots = F.sequence(period(earliest, max_wait), period(latest, max_wait))
-    feeders = calls.where("is_feeder").withColumn("slot", F.explode(slots))
+    feeders = calls.where("is_feeder").withColumn("slot", F.explode(slots)).hint("merge")
     # Of the main buses planned at one place and second, only the first can be anyone's connection.
     mains = first_row(
         calls.where(F.col("is_feeder").isNull()),

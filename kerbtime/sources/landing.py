@@ -82,10 +82,10 @@ def in_load_window(run_time: datetime) -> Column:
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace `content` by a row for each `line` that is not blank. `line_no` counts from 1."""
-    numbered = F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line")
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     return (
-        files.select(*files.drop("content").columns, numbered)
-        .where(F.col("line").rlike(r"(?U)\S"))
+        files.select(*files.drop("content").columns, F.posexplode(lines).alias("line_no", "line"))
+        .where(F.col("line").startswith("{") | F.col("line").rlike(r"(?U)\S"))
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
     )
 
@@ -118,8 +118,13 @@ def _as_declared(value: Column, kind: "str | Fields") -> tuple[Column, Column]:
     return F.when(value.isNotNull(), F.struct(*members)), all_fit
 
 
+def _computed_once(costly: Column) -> Column:
+    """The same value from a generator. The optimiser would copy a plain one into later filters."""
+    return F.explode(F.array(costly))
+
+
 def parse_lines(lines: DataFrame, fields: Fields = PING_FIELDS) -> DataFrame:
-    """Replace each `line` by the fields of its ping, or keep it as `bad_line`.
+    """Replace each `line` by the fields of its ping, and keep it as `bad_line` unless it is good.
 
     A line is good, and `bad_line` null, if it is one whole JSON object whose known fields have the
     declared types. Integers may be quoted. Unknown fields are ignored. Works on streams too.
@@ -132,16 +137,19 @@ def parse_lines(lines: DataFrame, fields: Fields = PING_FIELDS) -> DataFrame:
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
     }
-    # As a generator, the parser runs once per line rather than once per filter on its result.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(enveloped, schema, options))))
-
-    value = F.get("values", 0)
-    ping, fits = _as_declared(value, fields)
-    one_object = F.col("error").isNull() & F.col("whole") & (F.size("values") == 1)
-    return parsed.withColumn("ping", F.when(one_object & fits, ping)).select(
-        *lines.drop("line").columns,
-        *(F.col("ping")[name].alias(name) for name in fields),
-        F.when(F.col("ping").isNull(), F.col("line")).alias("bad_line"),
+    parsed = lines.withColumn("json", _computed_once(F.from_json(enveloped, schema, options)))
+
+    is_good = F.expr("json.error IS NULL AND json.whole AND size(json.values) = 1")
+    is_good &= F.col("ping").isNotNull()
+    values = []
+    for name, kind in fields.items():
+        value, fits = _as_declared(F.col("ping")[name], kind)
+        values.append(value.alias(name))
+        is_good &= fits
+    return (
+        parsed.withColumn("ping", F.get("json.values", 0))
+        .withColumn("bad_line", _computed_once(F.when(is_good, None).otherwise(F.col("line"))))
+        .select(*lines.drop("line").columns, *values, "bad_line")
     )
 
 

@@ -172,12 +172,12 @@ def test_a_stop_passed_twice_gets_both_passes(spark, visits):
     assert as_tuples(ends, "start_delay_seconds", "end_delay_seconds") == [(60, 120)]
 
 
-def test_scoring_combines_copies_before_any_shuffle(spark, settings, small_data, capsys):
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_pings_are_combined_early_and_never_broadcast(spark, settings, small_data, capsys):
     settings("spark.sql.maxMetadataStringLength", 1_000)
     Views(spark, small_data).mart().explain()
     plan = capsys.readouterr().out
-    assert re.search(r"WindowGroupLimit \[position_timestamp.*Partial", plan)
-    assert not re.search("BatchEvalPython|Cartesian|Broadcast", plan)
-    assert plan.count("position_log.parquet") == 1
-    assert not re.search("startDate|licensePlate|bearing", plan)
+    above_scan, scan = plan.split("position_log.parquet")
+    assert re.search(r"WindowGroupLimit \[position_timestamp.*Partial", above_scan)
+    assert above_scan.count("Exchange") == 2 and "Broadcast" not in above_scan
+    assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plan)
+    assert not re.search("startDate|licensePlate|bearing", scan)

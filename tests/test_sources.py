@@ -80,8 +80,9 @@ def test_fields_can_be_added_but_not_changed():
 
 
 def test_member_columns_are_bound_by_name(spark):
-    stops = '﻿stop_lat,stop_name,stop_id\r\n3.5,"a, ""b""\r\nc",007\r\n\r\nNaN, x ,\r\n1d\r\n'
-    unpacked = archives.unpack_archives(payloads(spark, zipped(stops=stops, other="a\n1")))
+    stops = 'stop_lat,stop_name,stop_id\r\n3.5,"a, ""b""\r\nc",007\r\n\r\nNaN, x ,\r\n1d\r\n'
+    payload = zipped(stops=stops.encode("utf-8-sig"), other="a\n1")
+    unpacked = archives.unpack_archives(payloads(spark, payload))
     columns = ("record_no", "stop_id", "stop_name", "stop_lat", "stop_lon")
     assert as_tuples(typed_member(unpacked, "stops"), *columns) == [
         (1, "007", 'a, "b"\r\nc', 3.5, None),
