@@ -99,6 +99,7 @@ class SmallWorld:
         offers[row[slot < degree], slot[slot < degree]] = sources[slot < degree]
 
         width = layer.shape[1]
+        offers[(offers[:, :, None] == layer[targets][:, None, :]).any(axis=2)] = NO_NODE
         candidates = -np.sort(-np.hstack([layer[targets], offers]), axis=1)
         layer[targets] = candidates[:, :width]
         crowded = np.flatnonzero(candidates[:, width] != NO_NODE)
