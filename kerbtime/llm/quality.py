@@ -1,6 +1,6 @@
 """A quality classifier: regularised quadratic discriminant analysis of document statistics.
 
-Each class is a Gaussian over a dozen transformed statistics. Its count, sum and sum of squares are
+Each class is a Gaussian over eleven transformed statistics. Its count, sum and sum of squares are
 added up over all labelled documents, and only those reach the application. The score compares the
 two log densities, whose Mahalanobis terms use Cholesky factors that are computed once.
 """
@@ -21,37 +21,47 @@ from kerbtime.operators.joins import join_salted
 # Kinds of words whose share of a text is a statistic.
 WORD_KINDS = {
     "shouted": r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$",
-    "without_letters": r"^\PL+$",
-    "with_symbols": r"[^\pL\pM\pN.,;:!?'\"()-]|[!?]{2}",
+    "only_signs": r"^[^\pL\pN]+$",
+    "with_signs": r"[^\pL\pM\pN]{3}|[!?]{2}",
+    "with_digits": r"\pN",
     "ending_sentence": r"\pL[.!?]$",
     "short": r"^\pL{1,3}$",
 }
-STATISTICS = ("words", "word_length", "line_length", "distinct", "stuttered", *WORD_KINDS)
+STATISTICS = ("words", "lines", "distinct", "stuttered", *WORD_KINDS, "words_per_character")
 # Added to a text's words in every share, so that a few words are never strong evidence.
 PRIOR_WORDS = 10
+# Words count as distinct within passages of this length, which makes long and short texts alike.
+PASSAGE_WORDS = 64
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of `STATISTICS` per text: logarithms of sizes, and arcsine roots of shares."""
+    """A row of `STATISTICS` per text. Each is a share under the arcsine-root transform.
+
+    That evens out their variances, and keeps a text of any length within the range of the others.
+    """
     distinct, index, owner = split_words(texts)
 
     def per_text(weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owner, weights, len(texts))
 
+    def changes(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owner[run_starts(values)], minlength=len(texts))
+
     words = per_text()
-    letters = per_text(pc.utf8_length(distinct).to_numpy()[index])
-    lines = pc.count_substring(texts, "\n").to_numpy() + 1
-    placed = owner * len(distinct) + index
+    place = np.arange(len(owner)) - (np.cumsum(words) - words)[owner]
     counts = [
-        np.bincount(owner[run_starts(np.sort(placed))], minlength=len(texts)),
-        words - np.bincount(owner[run_starts(placed)], minlength=len(texts)),
+        words,
+        pc.count_substring(texts, "\n").to_numpy().clip(0, words),
+        changes(np.sort(np.cumsum(place % PASSAGE_WORDS == 0) * len(distinct) + index)),
+        words - changes(owner * len(distinct) + index),
         *(
             per_text(np.asarray(pc.match_substring_regex(distinct, pattern))[index])
             for pattern in WORD_KINDS.values()
         ),
     ]
-    sizes = np.log1p([words, letters / np.maximum(words, 1), words / lines])
-    return np.vstack([sizes, np.arcsin(np.sqrt(counts / (words + PRIOR_WORDS)))]).T
+    characters = per_text(pc.utf8_length(distinct).to_numpy()[index])
+    shares = np.vstack([counts / (words + PRIOR_WORDS), words / np.maximum(characters, 1)])
+    return np.arcsin(np.sqrt(shares)).T
 
 
 @dataclass(frozen=True)
