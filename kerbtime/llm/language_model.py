@@ -220,7 +220,7 @@ class LanguageModel:
         )
 
     def _score_by_shuffle(self, rows: DataFrame, schema: str) -> DataFrame:
-        """Send the distinct n-grams of each chunk of texts to their shards, and the answers back."""
+        """Send each chunk of texts' distinct n-grams to their shards, and the answers back."""
         scorer = self.scorer
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

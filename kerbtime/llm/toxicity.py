@@ -1,12 +1,13 @@
 """A toxicity classifier: a string-kernel support vector machine over sentences.
 
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words. A few
-hundred landmark words approximate it (Nyström), which makes the machine linear: a sentence's margin
-is a sum over its words, and each distinct word is evaluated once per task. Characters other than
-letters are dropped from words and spaced-out letters are joined; the kernel absorbs inserted
+hundred landmark words approximate it (Nyström), which makes the machine linear: a sentence's
+margin is a sum over its words, and each distinct word is evaluated once per task. Characters other
+than letters are dropped from words and spaced-out letters are joined; the kernel absorbs inserted
 letters. A text is as toxic as its worst sentence.
 """
 
+import itertools
 import random
 from collections import Counter
 from collections.abc import Sequence
@@ -24,13 +25,14 @@ from kerbtime.llm.arrays import as_lists, run_starts
 from kerbtime.llm.frames import bounded_sample
 from kerbtime.llm.string_kernel import LandmarkKernel
 from kerbtime.llm.texts import map_texts, split_words
-from kerbtime.operators.joins import join_salted
 from kerbtime.scratch import materialize, materialize_measured
 
 # Longer sentences go on as a new one.
 SENTENCE_WORDS = 16
 CACHED_WORDS = 600_000
 STEM_LENGTHS = (4, 5, 6, 7, 9)
+# The share of a telling stem's documents that are toxic, were both classes equally frequent.
+STEM_PRECISION = 0.82
 SENTENCES_AT_ONCE = 500
 
 
@@ -44,7 +46,7 @@ class Training:
 
     documents: int = 3000
     sentences: int = 6000
-    landmarks: int = 384
+    landmarks: int = 512
     penalty: float = 1.0
 
 
@@ -158,21 +160,16 @@ def _squared_hinge(points: np.ndarray, signs: np.ndarray, penalty: float) -> np.
     return weights
 
 
-def _platt(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and shift of the logistic curve that best predicts the labels from the margins."""
-    points, toxic = np.column_stack([margins, np.ones(len(margins))]), labels.sum()
-    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
-    curve = np.zeros(2)
-    for _ in range(50):
-        chance = np.exp(-np.logaddexp(0, -points @ curve))
-        curvature = points.T * (chance * (1 - chance)) @ points + 0.1 * np.eye(2)
-        curve += np.linalg.solve(curvature, points.T @ (targets - chance) - 0.1 * curve)
-    return tuple(curve.tolist())
+def _likeliest_slope(margins: np.ndarray, labels: np.ndarray) -> float:
+    """The log odds per unit of margin that best predict the labels. Margin 0 stays the border."""
+    slopes = np.geomspace(0.25, 4, 33)
+    losses = np.logaddexp(0, np.outer(slopes, np.where(labels, -margins, margins))).sum(axis=1)
+    return float(slopes[losses.argmin()])
 
 
 def _telling_words(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
     """The words of the toxic sentences, most typical of them first."""
-    in_toxic, in_clean = (Counter(word for words in rows for word in words) for rows in (toxic, clean))
+    in_toxic, in_clean = (Counter(itertools.chain(*sentences)) for sentences in (toxic, clean))
     return sorted(in_toxic, key=lambda word: (-in_toxic[word] / (in_clean[word] + 2), word))
 
 
@@ -184,10 +181,19 @@ def _with_insertion(words: list[str], rank: dict[str, int], draw: random.Random)
     return [disguised if other == word else other for other in words]
 
 
-def _train(toxic: list[list[str]], clean: list[list[str]], training: Training) -> ToxicityModel:
+def _lookalikes(model: ToxicityModel, clean: list[list[str]], count: int) -> list[str]:
+    """The words of clean sentences that mislead a model most."""
+    uses = Counter(itertools.chain(*clean))
+    harm = model.word_margins(list(uses)).clip(0) ** 3 * list(uses.values())
+    return [word for _, word in sorted(zip(-harm, uses))[:count]]
+
+
+def _train(
+    toxic: list[list[str]], clean: list[list[str]], training: Training, lookalikes: Sequence = ()
+) -> ToxicityModel:
     """Fit the machine. Each toxic sentence is also shown with an inserted letter."""
     telling = _telling_words(toxic, clean)
-    kernel = LandmarkKernel(telling[: training.landmarks])
+    kernel = LandmarkKernel(list(dict.fromkeys([*lookalikes, *telling]))[: training.landmarks])
     values, vectors = np.linalg.eigh(kernel.matrix(kernel.landmarks))
     projection = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
@@ -225,15 +231,14 @@ def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> T
         for rows, size in zip((clean, toxic), sizes)
     )
     first = _train(some_toxic, some_clean, training)
-    if sizes[0] <= training.sentences:
-        return first
-    hardest = (
+    hardest = listed(
         clean.withColumn("margin", first.margin(F.array_join("words", " ")))
         .where("margin > -0.9")
         .orderBy(F.desc("margin"), "words")
         .limit(training.sentences)
     )
-    return _train(some_toxic, some_clean + listed(hardest), training)
+    lookalikes = _lookalikes(first, hardest, training.landmarks // 2)
+    return _train(some_toxic, some_clean + hardest, training, lookalikes)
 
 
 def label_sentences(examples: DataFrame) -> DataFrame:
@@ -259,13 +264,13 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     stems = with_stems(split, F.array_distinct(F.flatten("sentences")))
     stems = stems.select("label", "document", "stem").distinct()
     toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
-    precision = toxic / (toxic + clean * toxic_share / max(1 - toxic_share, 1e-9) + 1)
+    precision = toxic / (toxic + clean * toxic_share / max(1 - toxic_share, 1e-9) + 0.5)
     strengths = stems.groupBy("stem").agg(
         (toxic * F.pow(precision, 8)).alias("strength"), precision.alias("precision")
     )
     nominated = (
         stems.where("label = 1")
-        .join(strengths.where("precision >= 0.5"), "stem")
+        .join(strengths.where(F.col("precision") >= STEM_PRECISION), "stem")
         .groupBy("document")
         .agg(F.max(F.struct("strength", "stem"))["stem"].alias("stem"))
         .select("stem")
@@ -274,7 +279,7 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     cued = with_stems(sentences.where("label = 1"), F.col("words")).join(
         F.broadcast(materialize(nominated.distinct(), "stems")), "stem", "left_semi"
     )
-    return cued.select("words", "label").union(sentences.where("label = 0").select("words", "label"))
+    return cued.select(*sentences.columns).union(sentences.where("label = 0")).drop("document")
 
 
 def fit_toxicity(
@@ -306,6 +311,4 @@ def fit_toxicity(
     )
     model = fit_on_sentences(label_sentences(examples), training)
     margins, seen = map(np.asarray, examples.select(model.margin(), "label").toArrow().columns)
-    slope, shift = _platt(margins, seen)
-    oversampling = (seen.sum() + 1) / (len(seen) - seen.sum() + 1) * (sizes[0] + 1) / (sizes[1] + 1)
-    return replace(model, slope=slope, shift=shift - float(np.log(oversampling)))
+    return replace(model, slope=_likeliest_slope(margins, seen))
