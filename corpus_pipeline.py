@@ -15,7 +15,7 @@ from kerbtime.scratch import materialize
 
 
 def _with_columns_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and each whole row as `original`, safe from its output."""
+    """The columns that an operator needs, and the row as `original`, safe from its output."""
     return docs.select(*needed, F.struct("*").withField("text", F.lit("")).alias("original"))
 
 
