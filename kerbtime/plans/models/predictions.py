@@ -34,12 +34,11 @@ _END_DELAY_HISTORIES: Histories = {
     "route_delay": (["route_id"], 10),
     "hour_delay": (["hour", "weekend"], 10),
 }
-# A bus that seems to lose more between two stops has been matched to another pass of a loop.
-_MISMATCH_SECONDS = 10 * MINUTE
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _damped(value: Column, scale: float) -> Column:
+    """About the value up to `scale`, and its logarithm beyond, so no outlier can rule a fit."""
+    return scale * F.asinh(value / scale)
 
 
 def _with_histories(examples: DataFrame, known: Column, histories: Histories) -> DataFrame:
@@ -70,17 +69,25 @@ def _fit_linear(
 
 
 def predict_downstream_delay(
-    arrivals: DataFrame, first_unseen: date, stops_ahead: int = 5
+    arrivals: DataFrame,
+    first_unseen: date,
+    stops_ahead: int = 5,
+    usual_gain: int = MINUTE,
+    mismatch: int = 10 * MINUTE,
 ) -> DataFrame:
     """How late a bus will be `stops_ahead` arrivals on, for every arrival from `first_unseen` on.
 
     The model predicts the delay gained on the way, from what is usually gained there and from how
     the run has gone so far. Without earlier days it predicts that the delay stays as it is.
+
+    Gains of any size are learnt, on a scale that is logarithmic beyond `usual_gain` seconds. A bus
+    that seems to lose over `mismatch` seconds between two stops was probably matched to another
+    pass of a loop, so its gain is reckoned from the delay before.
     """
     run = Window.partitionBy(*RUN).orderBy("stop_sequence")
     delay, change = F.col("current_delay"), F.col("change")
-    step = F.when(F.abs(change) <= _MISMATCH_SECONDS / 2, change).otherwise(0)
-    gain = _clip(F.col("actual_delay") - F.col("anchor"), -4 * MINUTE, 4 * MINUTE)
+    step = F.coalesce(change / (1 + (2 * change / mismatch) ** 4), F.lit(0.0))
+    gain = _damped(F.col("actual_delay") - F.col("anchor"), usual_gain)
     examples, training_rows = materialize_measured(
         arrivals.select(
             *RUN,
@@ -96,7 +103,7 @@ def predict_downstream_delay(
         )
         .withColumns(
             {
-                "anchor": F.when(change > _MISMATCH_SECONDS, delay - change).otherwise(delay),
+                "anchor": F.when(change > mismatch, delay - change).otherwise(delay),
                 "step": step,
                 "trend": F.sum(step).over(run) / (F.row_number().over(run) + 4),
             }
@@ -110,7 +117,8 @@ def predict_downstream_delay(
     if training_rows:
         examples = _with_histories(examples, F.col("label"), _GAIN_HISTORIES)
         features = [*_GAIN_HISTORIES, "step", "trend"]
-        prediction = F.col("anchor") + _fit_linear(LinearRegression(regParam=1), examples, features)
+        damped_gain = _fit_linear(LinearRegression(regParam=1), examples, features)
+        prediction = F.col("anchor") + usual_gain * F.sinh(damped_gain / usual_gain)
     return examples.where(F.col("label").isNull()).select(
         *RUN,
         "stop_sequence",
@@ -143,7 +151,7 @@ def predict_late_runs(
             (delay > late).alias("ended_late"),
             F.when(is_training, delay > late).cast("double").alias("label"),
             # How late a run ended says more about its trip than whether it was late.
-            F.when(is_training, _clip(delay / late, -0.5, 2.0)).alias("lateness"),
+            F.when(is_training, _damped(delay / late, 0.5)).alias("lateness"),
         ),
         "runs",
         F.count("label"),

@@ -1,8 +1,9 @@
 """Learning the paths that routes really drive, from many noisy and sparse GPS tracks.
 
-A *direction* is a pair of first and last stop. Its *spine*, the straight lines through its stops,
-only serves as a ruler: it gives every fix a distance along the way, which lines the runs up with
-each other. The shape itself is the median of where the buses were at each distance.
+A *direction* is the trips of a route that share their ends and mostly their order of stops. Its
+*spine*, the straight lines through the stops of its fullest trip, only serves as a ruler: it gives
+every fix a distance along the way, which lines the runs up with each other. The shape itself is the
+median of where the buses were at each distance.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,48 +13,69 @@ from kerbtime.functions import geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.operators.dedupe import first_row
 from kerbtime.operators.joins import join_salted
-from kerbtime.plans.staging.timetable import NEXT_STOP, trip_segments
-from kerbtime.plans.staging.tracks import DUTY, join_trip
+from kerbtime.plans.staging.timetable import NEXT_STOP, is_placed, trip_segments
+from kerbtime.plans.staging.tracks import DUTY
 from kerbtime.scratch import materialize
 
 ON_SPINE_M = 80
 POINT_SPACING_M = 50
-# A longer segment gets its points further apart. Most often one of its stops is badly misplaced.
-LONG_SEGMENT_M = 2_000
+# A stop that no bus of a direction comes this near to is misplaced, and is left out of its spine.
+SERVED_M = 300
 # A detour or a variant is regular if this many runs drive it, and this share of its line's runs.
 MIN_RUNS = 3
 MIN_SHARE = 0.1
 
-_DIRECTION = ("origin_stop_id", "destination_stop_id")
-_LINE = ("route_id", *_DIRECTION)
+_ENDS = ("route_id", "origin_stop_id", "destination_stop_id")
+_LINE = (*_ENDS, "like_trip_id")
+_SPINE = ["route_id", "like_trip_id"]
 
 
-def _spines(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each trip's direction and `spine_id`, and the segments of each spine with their `start_m`."""
-    segments = materialize(trip_segments(visits), "segments")
-    trips = segments.groupBy("trip_id").agg(
+def _directions(route_trips: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ends of each route's trips, and the trip whose stops they follow as `like_trip_id`.
+
+    Every hop from stop to stop votes for the fullest trip that makes it. A trip joins the one that
+    most of its hops vote for, so the two ways round a loop, and different loops, stay apart.
+    """
+    hops = materialize(trip_segments(visits).join(route_trips, "trip_id"), "hops")
+    trip, hop = ["route_id", "trip_id"], [*_ENDS, "stop_id", "next_stop_id"]
+    trips = hops.groupBy(*trip).agg(
         F.min_by("stop_id", "stop_sequence").alias("origin_stop_id"),
         F.max_by("next_stop_id", "stop_sequence").alias("destination_stop_id"),
-        F.count("*").alias("segments"),
+        F.count("*").alias("hops"),
     )
-    fullest = first_row(trips, _DIRECTION, [F.desc("segments"), "trip_id"]).select(
-        *_DIRECTION, F.col("trip_id").alias("spine_id")
+    hops = hops.join(trips, trip)
+    fullest = F.min(F.struct(-F.col("hops"), "trip_id"))["trip_id"].alias("fullest")
+    votes = (
+        hops.join(hops.groupBy(*hop).agg(fullest), hop)
+        .groupBy(*_ENDS, "trip_id", "hops", "fullest")
+        .count()
     )
-    directions = materialize(trips.drop("segments").join(fullest, list(_DIRECTION)), "directions")
-    length, along_trip = F.col("length_m"), Window.partitionBy("trip_id").orderBy("stop_sequence")
-    spines = (
-        segments.join(directions.where(F.col("trip_id") == F.col("spine_id")), "trip_id")
-        .withColumn("length_m", F.least(geo.distance_m(STOP, NEXT_STOP), F.lit(LONG_SEGMENT_M)))
+    elected = F.max(F.when(2 * F.col("count") > F.col("hops"), F.col("fullest")))
+    like = F.coalesce(elected, "trip_id").alias("like_trip_id")
+    return votes.groupBy(*_ENDS, "trip_id").agg(like)
+
+
+def _spines(fixes: DataFrame, visits: DataFrame) -> DataFrame:
+    """The segments between the served stops of each spine, with their `start_m` along it."""
+    stops = visits.where(is_placed()).selectExpr("trip_id AS like_trip_id", "stop_sequence", *STOP)
+    is_near, salt = geo.within(BUS, STOP, SERVED_M), F.xxhash64("vehicle_id", "epoch")
+    length, along = F.col("length_m"), Window.partitionBy(*_SPINE).orderBy("stop_sequence")
+    return (
+        join_salted(fixes, stops, ["like_trip_id"], "inner", is_near, salt=salt)
+        .select(*_SPINE, "stop_sequence", *STOP)
+        .distinct()
+        .withColumns({after: F.lead(name).over(along) for after, name in zip(NEXT_STOP, STOP)})
+        .dropna()
+        .withColumn("length_m", geo.distance_m(STOP, NEXT_STOP))
         .select(
-            "spine_id",
+            *_SPINE,
             *STOP,
             *NEXT_STOP,
             length,
-            (F.sum(length).over(along_trip) - length).alias("start_m"),
+            (F.sum(length).over(along) - length).alias("start_m"),
             geo.heading(STOP, NEXT_STOP).alias("heading"),
         )
     )
-    return directions, spines
 
 
 def _point_at(metres: Column) -> Column:
@@ -65,6 +87,8 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
 
     A detour is two or more fixes off the spine. They are spread between the points where the bus
     left and rejoined it, in proportion to the time driven. Lone fixes off the spine are GPS faults.
+    Fixes before the bus first joins the spine, or after it last leaves, are an `overhang`. They are
+    placed by their distance from there.
     """
     approach = geo.closest_approach(BUS, STOP, NEXT_STOP, "cos")
     beside = (
@@ -73,7 +97,7 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
         & F.coalesce(geo.turn_degrees("bearing", "heading") <= 100, F.lit(True))
     )
     fixes, salt = fixes.withColumn("cos", geo.cos_latitude(BUS)), F.xxhash64("vehicle_id", "epoch")
-    options = join_salted(fixes, spines, ["spine_id"], "left", beside, salt=salt).select(
+    options = join_salted(fixes, spines, _SPINE, "left", beside, salt=salt).select(
         *_LINE,
         *DUTY,
         "epoch",
@@ -100,13 +124,20 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
     is_detour = (between_anchors("fix_no") > 2) & (between_anchors("along_m") > 0)
     progress = F.try_divide(since_leaving("epoch"), between_anchors("epoch"))
     on_detour = F.when(is_detour, F.col("left.along_m") + progress * between_anchors("along_m"))
+    lead_in, lead_out = (
+        F.col(f"{end}.along_m") + sign * geo.distance_m(BUS, [f"{end}.{name}" for name in BUS])
+        for end, sign in (("back", -1), ("left", 1))
+    )
+    is_overhang = F.col("left").isNull() | F.col("back").isNull()
+    beyond = F.when(is_overhang, F.coalesce(lead_in, lead_out))
     ends = (_point_at(F.col(f"{end}.along_m")).alias(end) for end in ("left", "back"))
     (north, east), (fix_north, fix_east) = map(between_anchors, BUS), map(since_leaving, BUS)
     return anchored.select(
         *_LINE,
         *DUTY,
         *BUS,
-        _point_at(F.coalesce("along_m", on_detour)).alias("point"),
+        _point_at(F.coalesce("along_m", on_detour, beyond)).alias("point"),
+        is_overhang.alias("overhang"),
         F.when(is_detour, F.struct(*ends)).alias("detour"),
         (north * fix_east - east * fix_north).alias("rightward"),
     ).dropna(subset="point")
@@ -145,10 +176,13 @@ def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:
 
     Runs that avoid the same sections form a variant, and a run with a one-off detour belongs to
     none. Variants are numbered from 1 by their number of `runs`; `fixes` is a point's evidence.
+    Where buses regularly drive on beyond their stops, the shape does too.
     """
-    directions, spines = _spines(visits)
-    in_service = fixes.dropna(subset=["trip_id", "route_id"]).drop("speed")
-    on_lines = materialize(join_trip(in_service, directions), "line_fixes")
+    trip, salt = ["route_id", "trip_id"], F.xxhash64("vehicle_id", "epoch")
+    in_service = materialize(fixes.dropna(subset=trip).drop("speed"), "fixes")
+    directions = materialize(_directions(in_service.select(*trip).distinct(), visits), "directions")
+    on_lines = join_salted(in_service, directions, trip, salt=salt)
+    spines = materialize(_spines(on_lines, visits), "spines")
     placed = materialize(_place_along_spines(on_lines, spines), "placed_fixes")
 
     run = [*_LINE, *DUTY]
@@ -175,19 +209,20 @@ def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:
 
     medians = (F.percentile_approx(name, 0.5, 100).alias(name) for name in BUS)
     along_variant = Window.partitionBy(*_LINE, "variant").orderBy("point")
-    return (
+    often = F.col("fixes") >= F.greatest(F.lit(MIN_RUNS), MIN_SHARE * F.col("runs"))
+    points = (
         placed.join(avoided, run)
-        .groupBy(*_LINE, "sections", "point")
+        .groupBy(*_LINE, "sections", "point", "overhang")
         .agg(*medians, F.count("*").alias("fixes"))
-        .where(F.col("fixes") > 1)
         .join(variants, [*_LINE, "sections"])
-        .select(
-            *_LINE,
-            "variant",
-            "runs",
-            (F.col("runs") / F.col("line_runs")).alias("share"),
-            F.row_number().over(along_variant).alias("point_no"),
-            *BUS,
-            "fixes",
-        )
+        .where(~F.col("overhang") | often)
+    )
+    return first_row(points, [*_LINE, "variant", "point"], ["overhang"]).select(
+        *_LINE,
+        "variant",
+        "runs",
+        (F.col("runs") / F.col("line_runs")).alias("share"),
+        F.row_number().over(along_variant).alias("point_no"),
+        *BUS,
+        "fixes",
     )

@@ -16,8 +16,7 @@ from kerbtime.plans.staging.timetable import is_placed
 from kerbtime.scratch import materialize
 
 _STRETCH = ("vehicle_id", "first_s")
-# A pass of a stop can be a visit if it is at most this early or this late for it.
-_MAX_EARLY, _MAX_LATE = 10 * MINUTE, 45 * MINUTE
+_ANY_DELAY = (-DAY // 2, DAY // 2)
 _SLOT = 30 * MINUTE
 
 
@@ -53,26 +52,26 @@ def _trip_habits(visits: DataFrame, earlier: DataFrame) -> DataFrame:
     return trips.join(habits, "trip_id", "left").fillna(0)
 
 
-def _candidate_trips(fixes: DataFrame, visits: DataFrame, zone: str) -> DataFrame:
-    """For each stretch, the trips whose stops it passed at about their times, and how well.
-
-    Fixes find stops on a grid, and passes find visits by stop and time of day. A stretch is never
-    compared with a trip from another place or hour.
-    """
-    placed = visits.where(is_placed())
-    near = join_nearby(fixes, BUS, placed.select("stop_id", *STOP).distinct(), STOP, NEAR_M)
+def _passes(fixes: DataFrame, visits: DataFrame, zone: str) -> DataFrame:
+    """When each stretch `passed` each stop that it came near. Fixes find their stops on a grid."""
+    stops = visits.where(is_placed()).select("stop_id", *STOP).distinct()
     nearest = F.min(F.struct(geo.haversine(BUS, STOP), "epoch"))["epoch"]
-    passes = near.groupBy(*_STRETCH, "stop_id").agg(
-        clock.local_seconds(nearest, zone).alias("passed")
+    return (
+        join_nearby(fixes, BUS, stops, STOP, NEAR_M)
+        .groupBy(*_STRETCH, "stop_id")
+        .agg(clock.local_seconds(nearest, zone).alias("passed"))
     )
 
+
+def _candidate_trips(passes: DataFrame, visits: DataFrame, delays: tuple[int, int]) -> DataFrame:
+    """For each stretch, the trips whose stops it passed within a range of `delays`, and how well.
+
+    Passes find visits by stop and time of day, so a stretch never meets a trip from elsewhere.
+    """
     planned, slots_per_day = F.col("arrival_s"), DAY // _SLOT
-    slots = F.sequence(
-        clock.period(planned - _MAX_EARLY, _SLOT), clock.period(planned + _MAX_LATE, _SLOT)
-    )
-    calls = placed.withColumn("slot", F.explode(slots)).withColumn(
-        "slot", F.pmod("slot", slots_per_day)
-    )
+    slots = F.sequence(*(clock.period(planned + delay, _SLOT) for delay in delays))
+    daily_slots = F.array_distinct(F.transform(slots, lambda slot: F.pmod(slot, slots_per_day)))
+    calls = visits.where(is_placed()).withColumn("slot", F.explode(daily_slots))
     delay = _off_timetable(F.col("passed"), planned)
     correlation = F.try_divide(
         F.covar_pop("passed", planned), F.stddev_pop("passed") * F.stddev_pop(planned)
@@ -80,7 +79,7 @@ def _candidate_trips(fixes: DataFrame, visits: DataFrame, zone: str) -> DataFram
     return (
         passes.withColumn("slot", F.pmod(clock.period("passed", _SLOT), slots_per_day))
         .join(calls, ["stop_id", "slot"])
-        .where(delay.between(-_MAX_EARLY, _MAX_LATE))
+        .where(delay.between(*delays))
         .groupBy(*_STRETCH, "trip_id")
         .agg(
             F.count("*").alias("matched"),
@@ -115,12 +114,16 @@ def infer_missing_trips(
     max_gap: int = 10 * MINUTE,
     min_fixes: int = 20,
     zone: str = LOCAL_ZONE,
+    usual_delays: tuple[int, int] = (-10 * MINUTE, 45 * MINUTE),
 ) -> DataFrame:
     """The timetable's best explanation of each stretch that starts from `first_unseen` on.
 
     A stretch is a bus's unbroken series of fixes with one reported trip, or with none. What it
     reported is returned for comparison, and plays no part in the match. The inferred trip is null
     unless the bus passed several of its stops in their order, over much of the stretch.
+
+    Trips within the `usual_delays` are tried first. A stretch that none of them explains is tried
+    against those of all hours, where being off the timetable is only a growing penalty.
     """
     fixes = materialize(fixes.select("vehicle_id", "epoch", "trip_id", *BUS), "fixes")
     long_enough = F.col("reports") >= min_fixes
@@ -142,15 +145,24 @@ def infer_missing_trips(
         "epoch",
     )
 
-    plausible = (
-        _candidate_trips(unseen_fixes, visits, zone)
-        .where(F.col("in_order") > 0)
-        .join(unseen.drop("reported_trip_id"), list(_STRETCH))
-        .join(_trip_habits(visits, stretches.where(F.col("ended") < cut)), "trip_id")
-        .withColumn("explained", F.try_divide("matched_seconds", F.col("ended") - F.col("began")))
-        .where((F.col("matched") >= F.least("placed", F.lit(3))) & (F.col("explained") >= 1 / 3))
-    )
-    best = first_row(plausible, _STRETCH, [_fit().desc(), "trip_id"]).select(*_STRETCH, "trip_id")
+    passes = materialize(_passes(unseen_fixes, visits, zone), "passes")
+    habits = materialize(_trip_habits(visits, stretches.where(F.col("ended") < cut)), "habits")
+    explained = F.try_divide("matched_seconds", F.col("ended") - F.col("began"))
+
+    def best_trips(passes: DataFrame, delays: tuple[int, int]) -> DataFrame:
+        plausible = (
+            _candidate_trips(passes, visits, delays)
+            .where(F.col("in_order") > 0)
+            .join(unseen.drop("reported_trip_id"), list(_STRETCH))
+            .join(habits, "trip_id")
+            .withColumn("explained", explained)
+            .where("matched >= least(placed, 3) AND explained >= 1 / 3")
+        )
+        best = first_row(plausible, _STRETCH, [_fit().desc(), "trip_id"])
+        return best.select(*_STRETCH, "trip_id")
+
+    usual = materialize(best_trips(passes, usual_delays), "trips")
+    best = usual.union(best_trips(passes.join(usual, list(_STRETCH), "left_anti"), _ANY_DELAY))
     return unseen.join(best, list(_STRETCH), "left").select(
         "vehicle_id",
         F.timestamp_seconds("first_s").alias("started_at"),

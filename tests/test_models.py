@@ -90,6 +90,12 @@ def test_predictions_know_nothing_of_what_comes_later(spark, visits):
     assert predicted(outcome=0) == pytest.approx(predicted(outcome=500))
 
 
+def test_a_steady_loss_of_any_size_is_predicted(spark):
+    observed = runs(spark, {day: [80 * stop for stop in range(6)] for day in range(3, 11)})
+    delays = predictions.predict_downstream_delay(observed, FIRST_UNSEEN)
+    assert as_tuples(delays, "predicted_delay") == [(pytest.approx(400),)]
+
+
 def test_predictions_without_earlier_days(spark, visits):
     observed = runs(spark, {10: [7, 8, 9, 10, 11, 400]})
     delays = predictions.predict_downstream_delay(observed, FIRST_UNSEEN)
@@ -185,6 +191,7 @@ def test_trips_are_told_by_direction_and_time_and_not_by_what_is_reported(spark,
         *drive("mistaken", "08:01", "south", 3.0, 3.02),
         *drive("parked", "08:00", None, 3.0, 3.0),
         *drive("unsigned", "08:22", None, 3.0, 3.02),
+        *drive("very late", "10:00", None, 3.02, 3.0),
     ]
     fixes = vehicle_fixes(build.log(spark, pings))
     inferred = trip_matching.infer_missing_trips(fixes, visits, FIRST_UNSEEN)
@@ -192,6 +199,7 @@ def test_trips_are_told_by_direction_and_time_and_not_by_what_is_reported(spark,
         ("mistaken", "north"),
         ("parked", None),
         ("unsigned", "north later"),
+        ("very late", "south"),
     ]
 
 
@@ -230,6 +238,37 @@ def test_a_shape_follows_the_buses_past_a_stop_published_on_another_continent(sp
     assert as_tuples(learnt, "point_no", "latitude") == [(n + 1, 3 + n / 1_000) for n in range(21)]
 
 
+def test_loops_directions_long_legs_and_overhangs_each_get_their_whole_shape(spark):
+    places = {
+        **{"hub": (3.0, 101.0), "n": (3.01, 101.0), "e": (3.0, 101.01), "far": (3.09, 101.0)},
+        **{"s": (2.99, 101.0), "w": (3.0, 100.99), "depot": (3.0, 100.995)},
+    }
+    # Route, stops called at, and places driven through.
+    trips = {
+        "clockwise": ("A", "hub n e hub", "hub n e hub"),
+        "anticlockwise": ("A", "hub e n hub", "hub e n hub"),
+        "other loop": ("B", "hub s w hub", "hub s w hub"),
+        "express": ("C", "hub far", "depot hub far"),
+    }
+    timetable, pings, metres = {}, [], {}
+    for trip, (route, stops, way) in trips.items():
+        timetable[trip] = ";".join(f"{n} {stop} 8:00:00" for n, stop in enumerate(stops.split()))
+        corners = np.array([places[name] for name in way.split()])
+        along = np.append(0, np.cumsum(np.hypot(*np.diff(corners, axis=0).T))) * 111_195
+        metres[trip], steps = along[-1], np.arange(0, along[-1], 20)
+        track = zip(*(np.interp(steps, along, axis) for axis in corners.T))
+        for n, place in enumerate(track):
+            pings += [build.ping(86_400 * day + n, trip, *place, route, trip) for day in range(3)]
+
+    visits = trip_visits(
+        build.stops(spark, [(name, *place) for name, place in places.items()]),
+        build.stop_times(spark, timetable),
+    )
+    learnt = shapes.learn_route_shapes(vehicle_fixes(build.log(spark, pings)), visits)
+    sizes = as_tuples(learnt.groupBy("like_trip_id", "runs").count())
+    assert sizes == [(trip, 3, pytest.approx(metres[trip] / 50, abs=3)) for trip in sorted(trips)]
+
+
 @pytest.mark.query("learn_route_shapes")
 def test_learnt_shapes_run_where_the_buses_do(result, rough_data):
     covered = """
@@ -238,18 +277,26 @@ def test_learnt_shapes_run_where_the_buses_do(result, rough_data):
                              AND abs(s.longitude - f.longitude) < 0.00045)::INT) AS share
         FROM fixes f
         WHERE route_id IS NOT NULL
+        GROUP BY ROLLUP (route_id)
+        HAVING count(*) >= 200
+        ORDER BY route_id NULLS FIRST
     """
-    ((share,),) = as_tuples(sql(covered, shapes=result, fixes=stated("vehicle_fixes", rough_data)))
-    assert share >= 0.95
+    shares = sql(covered, shapes=result, fixes=stated("vehicle_fixes", rough_data))
+    pooled, *per_route = shares["share"].to_pylist()
+    assert pooled >= 0.95
+    assert len(per_route) > 5 and min(per_route) >= 0.85
 
 
 @pytest.mark.query("stream_arrival_forecasts")
 def test_forecasts_come_to_beat_the_present_delay(result, rough_data):
     errors = """
-        SELECT avg(abs(predicted_delay - delay_seconds)) / avg(abs(current_delay - delay_seconds))
+        SELECT abs(predicted_delay - delay_seconds) AS ours,
+               abs(current_delay - delay_seconds) AS unchanged
         FROM forecasts JOIN observed USING (trip_id, service_date, stop_sequence)
-        WHERE service_date >= '2026-05-10' AND abs(current_delay - delay_seconds) < 900
+        WHERE service_date >= '2026-05-10'
     """
     observed = stated("overnight_arrivals", rough_data)
-    ((ratio,),) = as_tuples(sql(errors, forecasts=as_table(result), observed=observed))
-    assert ratio <= 0.9
+    rows = sql(errors, forecasts=as_table(result), observed=observed).to_pandas()
+    foreseeable = rows[rows.unchanged < 900]
+    assert foreseeable.ours.mean() <= 0.9 * foreseeable.unchanged.mean()
+    assert rows.ours.mean() <= 0.95 * rows.unchanged.mean()
