@@ -6,21 +6,22 @@ most the wanted number of rows per key, however often a key repeats.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions import ColumnOrName
 
 
+def sort_order(order: Sequence[ColumnOrName]) -> list[Column]:
+    """The terms of an ordering. Columns given by name sort ascending with nulls last."""
+    return [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
-    """The first `limit` rows per key, numbered from 1 in the column `rank`.
-
-    Null is a key like any other. Columns given by name sort ascending with nulls last.
-    """
-    ordering = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering))
+    """The first `limit` rows per key, null included, numbered from 1 in the column `rank`."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_order(order)))
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
 

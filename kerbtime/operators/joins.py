@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+# The session setting that replaces it in salted joins.
+ROWS_PER_TASK_SETTING = "spark.kerbtime.rowsPerTask"
 # Bounds what is broadcast. A key outside the most frequent 10,000 holds under 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000
 
@@ -28,7 +30,7 @@ def join_salted(
     *,
     salt: Column | None = None,
     counted_in: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join `rows` to `lookup` on `keys`, dealing the rows of hot keys out over several tasks.
 
@@ -39,6 +41,8 @@ def join_salted(
     those with more than `rows_per_task` rows. Only their lookup rows are copied. Their rows are
     split by the integer `salt`, or else by their input partition, which also parts exact copies.
     """
+    if rows_per_task is None:
+        rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
     hot_keys = F.broadcast(
         (rows if counted_in is None else counted_in)
         .groupBy(*keys)

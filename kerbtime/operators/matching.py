@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # The days of a trip are dealt out over this many lanes, each of which gets a copy of its stops.
 LANES = 8
@@ -26,43 +26,54 @@ Matcher = Callable[[pa.ListArray, pa.ListArray], Iterator[tuple[np.ndarray, np.n
 
 
 def gather_runs(
-    points: DataFrame, track: Column, stops: DataFrame, trip: Sequence[str], day: str
+    points: DataFrame,
+    track: Column,
+    stops: DataFrame,
+    trip: Sequence[str],
+    day: str,
+    days: int | None = None,
 ) -> DataFrame:
     """One row per `trip` and `day` of the points and per row that `stops` has for the trip.
 
     `track` is the aggregate that makes the points' array. The day salts the join, so a busy trip
-    is shared among tasks, and one shuffle of the points serves both the grouping and the join.
+    is shared among tasks, and one shuffle of the points serves both the grouping and the join. If
+    a trip is known to have few `days`, its stops are copied no more often than that.
     """
-    keys = [*trip, "_lane"]
+    keys, lanes = [*trip, "_lane"], min(days or LANES, LANES)
     tracks = (
-        points.withColumn("_lane", F.pmod(F.unix_date(day), LANES))
+        points.withColumn("_lane", F.pmod(F.unix_date(day), lanes))
         .repartition(*keys)
         .groupBy(*keys, day)
         .agg(track.alias("track"))
     )
-    copies = stops.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    copies = stops.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     # Spark sizes an array as one element, and might take the tracks for small enough to broadcast.
     return tracks.join(copies.hint("merge"), keys).drop("_lane")
 
 
 def _matched_rows(runs: DataFrame, matcher: Matcher) -> DataFrame:
-    """One row per match, with the run's other columns and the fields of its point and its stop."""
-    arrays = ("track", "stops")
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points, stops = zip(*matcher(batch["track"], batch["stops"]))
-            rows = np.repeat(np.arange(len(batch)), [len(each) for each in points])
-            matches = batch.drop_columns(arrays).take(rows)
-            for name, indexes in zip(arrays, (points, stops)):
-                elements = batch[name].offsets.to_numpy()[rows] + np.concatenate(indexes)
-                matches = matches.append_column(name, batch[name].values.take(elements))
-            yield matches
-
-    schema = StructType(list(runs.drop(*arrays).schema))
+    """One row per match, with the run's other columns and the fields of its point and its stop.
+
+    The matching is a column expression, so filters on the other columns pass it on their way down.
+    """
+    arrays = ["track", "stops"]
+
+    def matches(track: pa.Array, stops: pa.Array) -> pa.Array:
+        indexes = list(zip(*matcher(track, stops)))
+        sizes = [len(each) for each in indexes[0]]
+        elements = [
+            lists.values.take(np.repeat(lists.offsets.to_numpy()[:-1], sizes) + np.concatenate(own))
+            for lists, own in zip((track, stops), indexes)
+        ]
+        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(elements, arrays))
+
+    match = StructType()
     for name in arrays:
-        schema.add(name, runs.schema[name].dataType.elementType)
-    return runs.mapInArrow(expand, schema).select("*", "track.*", "stops.*").drop(*arrays)
+        match.add(name, runs.schema[name].dataType.elementType.toNullable())
+    matched = F.inline(F.arrow_udf(matches, ArrayType(match))(*arrays))
+    others = runs.drop(*arrays).columns
+    return runs.select(*others, matched).select(*others, "track.*", "stops.*")
 
 
 def _per_row(arrays: pa.ListArray, values: np.ndarray) -> Iterator[np.ndarray]:

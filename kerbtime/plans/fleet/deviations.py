@@ -29,7 +29,11 @@ def gps_spikes(fixes: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
 
 
 def off_route_episodes(
-    fixes: DataFrame, visits: DataFrame, max_offset_m: float = 200, min_fixes: int = 3
+    fixes: DataFrame,
+    visits: DataFrame,
+    max_offset_m: float = 200,
+    min_fixes: int = 3,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """The series of fixes in which a bus stays far from the line through its trip's stops.
 
@@ -46,7 +50,7 @@ def off_route_episodes(
     offset = geo.closest_approach(BUS, STOP, NEXT_STOP, "cos").metres
     in_box = geo.near_segment_box(BUS, STOP, NEXT_STOP, "cos", max_offset_m)
     near = in_box & (offset <= max_offset_m)
-    astray = materialize(join_trip(numbered, segments, near, "left_anti"), "astray")
+    astray = materialize(join_trip(numbered, segments, near, "left_anti", claims), "astray")
     return (
         join_trip(astray, segments)
         .groupBy(*DUTY, "epoch", "fix_no")

@@ -23,10 +23,11 @@ def misplaced_stops(
     near_m: float = 150,
     min_halts: int = 5,
     tolerance_m: float = 40,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """The median place at which buses halt for each stop, and how far off the published one is."""
     halts = fixes.where((F.col("speed") == 0) & F.col("trip_id").isNotNull())
-    near = join_trip(halts, _trip_stops(visits), geo.within(BUS, STOP, near_m))
+    near = join_trip(halts, _trip_stops(visits), geo.within(BUS, STOP, near_m), claims=claims)
     nearest = first_row(near, ["epoch", "vehicle_id"], [geo.haversine(BUS, STOP), "stop_id"])
 
     stop = ["stop_id", *STOP]
@@ -59,6 +60,7 @@ def stop_dwell_times(
     at_stop_m: float = 40,
     max_gap: int = 120,
     long_seconds: int = 60,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """How long buses stay at each intermediate stop: from their first to their last fix there."""
     in_duty = Window.partitionBy(*DUTY).orderBy("epoch")
@@ -74,7 +76,7 @@ def stop_dwell_times(
     stops = _trip_stops(visits.where(is_intermediate()))
     at_stop = Window.partitionBy("stop_id", *DUTY).orderBy("epoch")
     return (
-        join_trip(numbered, stops, geo.within(BUS, STOP, at_stop_m))
+        join_trip(numbered, stops, geo.within(BUS, STOP, at_stop_m), claims=claims)
         .withColumn("stay", F.col("fix_no") - F.row_number().over(at_stop))
         .groupBy("stop_id", *DUTY, "stay")
         .agg((F.max("epoch") - F.min("epoch")).alias("dwell"))

@@ -55,7 +55,11 @@ def scored_stops(
 
 
 def nearest_pings(
-    positions: DataFrame, stops: DataFrame, carry: Sequence[str], scope: Sequence[str] = ()
+    positions: DataFrame,
+    stops: DataFrame,
+    carry: Sequence[str],
+    scope: Sequence[str] = (),
+    days: int | None = None,
 ) -> DataFrame:
     """For each run and each of its `stops`, the nearest pings with their `min_distance`.
 
@@ -77,7 +81,7 @@ def nearest_pings(
         .agg(collect_sorted(listed, "stop_lon", "stop_lat").alias("stops"))
     )
     track = F.collect_list(F.struct(*BUS, "route_id", *carry))
-    runs = gather_runs(pings, track, places, trip, "position_date").drop(*scope, "part")
+    runs = gather_runs(pings, track, places, trip, "position_date", days).drop(*scope, "part")
     return match_nearest(runs).withColumn("min_distance", geo.distance_m(BUS, STOP))
 
 
@@ -86,14 +90,16 @@ def punctuality(
     schedule: DataFrame,
     hours: range = SERVICE_HOURS,
     scope: Sequence[str] = (),
+    days: int | None = None,
 ) -> DataFrame:
     """The mart: planned against actual times for every run and intermediate stop.
 
     A waiting bus gives a row for each of its equally near pings. `scope` names columns of both
-    inputs that say which of several schedules applies to a position's date.
+    inputs that say which of several schedules applies to a position's date. The usual number of
+    `days` per schedule, if known, only saves work.
     """
-    stops = scored_stops(schedule, hours, scope)
-    matches = nearest_pings(positions, stops, ["position_timestamp", "actual_arrival_time"], scope)
+    times = ["position_timestamp", "actual_arrival_time"]
+    matches = nearest_pings(positions, scored_stops(schedule, hours, scope), times, scope, days)
     return matches.withColumns(
         {
             "planned_arrival_time": clock.planned_datetime("position_date", "arrival_s"),

@@ -55,4 +55,5 @@ def punctuality_as_published(
     stops, stop_times = typed_member(records, "stops"), typed_member(records, "stop_times")
     schedules = locate_stop_times(stops, stop_times, ["edition"])
     dated = positions.withColumn("edition", _edition_on(F.col("position_date"), editions))
-    return punctuality(dated, schedules, scope=["edition"])
+    days = (editions[-1] - editions[0]).days // (len(editions) - 1) if editions[1:] else None
+    return punctuality(dated, schedules, scope=["edition"], days=days)

@@ -26,21 +26,19 @@ def punctuality_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
 def overnight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals at all hours, also of trips that cross midnight."""
     data = Views(spark, data_dir)
-    return service_days.overnight_arrivals(data.positions(), data.visits())
+    return service_days.overnight_arrivals(data.positions(), data.visits(), claims=data.claims())
 
 
 def curtailed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that left out the beginning or the end of their trip."""
     data = Views(spark, data_dir)
-    visits = data.visits()
-    arrivals = service_days.overnight_arrivals(data.positions(), visits)
-    return service_days.curtailed_runs(arrivals, visits)
+    return service_days.curtailed_runs(data.positions(), data.visits(), claims=data.claims())
 
 
 def terminus_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay on leaving the first stop and on reaching the last."""
     data = Views(spark, data_dir)
-    return service_days.terminus_punctuality(data.positions(), data.visits())
+    return service_days.terminus_punctuality(data.positions(), data.visits(), claims=data.claims())
 
 
 def interpolated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +50,4 @@ def interpolated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings matched to stops in timetable order."""
     data = Views(spark, data_dir)
-    return service_days.ordered_arrivals(data.positions(), data.visits())
+    return service_days.ordered_arrivals(data.positions(), data.visits(), data.claims())

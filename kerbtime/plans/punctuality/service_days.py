@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions import clock, collect_sorted, geo
 from kerbtime.functions.geo import BUS, STOP
 from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.joins import join_salted
 from kerbtime.operators.matching import gather_runs, match_in_order
 from kerbtime.plans.punctuality.mart import NEAR_M
 from kerbtime.plans.staging.positions import located_positions
@@ -15,22 +16,33 @@ SERVICE_RUN = ("trip_id", "service_date")
 AT_STOP_M = 100
 
 
-def _with_service_date(positions: DataFrame, trips: DataFrame) -> DataFrame:
-    """Located positions joined to rows of their trip that hold its `trip_start_s`."""
-    joined = located_positions(positions).join(trips, "trip_id")
+def _with_service_date(
+    positions: DataFrame, trips: DataFrame, claims: DataFrame | None
+) -> DataFrame:
+    """Located positions joined to rows of their trip that hold its `trip_start_s`.
+
+    The days of a trip that is frequent in the raw log's `claims` are dealt out over several tasks.
+    """
+    located, day = located_positions(positions), F.unix_date("position_date")
+    joined = join_salted(located, trips, ["trip_id"], salt=day, counted_in=claims)
     return joined.withColumn("service_date", clock.service_date("wall_s", "trip_start_s"))
 
 
-def overnight_arrivals(
-    positions: DataFrame, visits: DataFrame, near_m: float = NEAR_M
+def _near_visits(
+    positions: DataFrame, visits: DataFrame, near_m: float, claims: DataFrame | None
 ) -> DataFrame:
-    """The nearest ping to each intermediate visit per service day, at any hour, if it is near."""
-    targets = with_trip_start(visits).where(is_placed() & is_intermediate())
-    near = (
-        _with_service_date(positions, targets)
+    return (
+        _with_service_date(positions, with_trip_start(visits).where(is_placed()), claims)
         .where(geo.within(BUS, STOP, near_m))
         .withColumn("distance_m", geo.distance_m(BUS, STOP))
     )
+
+
+def overnight_arrivals(
+    positions: DataFrame, visits: DataFrame, near_m: float = NEAR_M, claims: DataFrame | None = None
+) -> DataFrame:
+    """The nearest ping to each intermediate visit per service day, at any hour, if it is near."""
+    near = _near_visits(positions, visits, near_m, claims).where(is_intermediate())
     planned = clock.midnight("service_date") + F.col("arrival_s")
     return first_row(near, ["stop_sequence", *SERVICE_RUN], ["distance_m", "epoch"]).select(
         *SERVICE_RUN,
@@ -43,20 +55,43 @@ def overnight_arrivals(
     )
 
 
-def curtailed_runs(arrivals: DataFrame, visits: DataFrame, min_missed: int = 3) -> DataFrame:
-    """The runs that joined their trip late or left it early, from the `overnight_arrivals`.
+def curtailed_runs(
+    positions: DataFrame,
+    visits: DataFrame,
+    min_missed: int = 3,
+    near_m: float = NEAR_M,
+    claims: DataFrame | None = None,
+) -> DataFrame:
+    """The runs that joined their trip late or left it early.
 
     Such a run is neither missed nor late, yet leaves `min_missed` or more successive stops at one
-    end of the trip without a bus, or at least without any sign of one.
+    end of the trip, the terminus included, without any sign of a bus. The ends of a loop are one
+    place, so a terminus is served only before or after all the run's `overnight_arrivals`.
     """
-    stops = visits.where(is_placed() & is_intermediate()).select("trip_id", "stop_sequence")
-    extents = arrivals.groupBy(*SERVICE_RUN).agg(
-        F.count("*").alias("served"),
-        F.min("stop_sequence").alias("first_served"),
-        F.max("stop_sequence").alias("last_served"),
+    sightings = (
+        _near_visits(positions, visits, near_m, claims)
+        .groupBy(*SERVICE_RUN, "stop_sequence", "visit_no", "is_last")
+        .agg(
+            F.min("wall_s").alias("first_seen"),
+            F.max("wall_s").alias("last_seen"),
+            F.min(F.struct("distance_m", "wall_s"))["wall_s"].alias("arrived"),
+        )
+    )
+    run, arrived = Window.partitionBy(*SERVICE_RUN), F.when(is_intermediate(), F.col("arrived"))
+    starts = (F.col("visit_no") == 1) & (F.col("first_seen") <= F.min(arrived).over(run))
+    ends = F.col("is_last") & (F.col("last_seen") >= F.max(arrived).over(run))
+    extents = (
+        sightings.withColumn("is_served", is_intermediate() | starts | ends)
+        .where("is_served")
+        .groupBy(*SERVICE_RUN)
+        .agg(
+            F.count("*").alias("served"),
+            F.min("stop_sequence").alias("first_served"),
+            F.max("stop_sequence").alias("last_served"),
+        )
     )
     return (
-        extents.join(stops, "trip_id")
+        extents.join(visits.where(is_placed()).select("trip_id", "stop_sequence"), "trip_id")
         .groupBy(*extents.columns)
         .agg(
             F.count("*").alias("planned"),
@@ -68,7 +103,10 @@ def curtailed_runs(arrivals: DataFrame, visits: DataFrame, min_missed: int = 3)
 
 
 def terminus_punctuality(
-    positions: DataFrame, visits: DataFrame, at_stop_m: float = AT_STOP_M
+    positions: DataFrame,
+    visits: DataFrame,
+    at_stop_m: float = AT_STOP_M,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """When each trip left its first stop and reached its last, per service day.
 
@@ -86,7 +124,7 @@ def terminus_punctuality(
         near = geo.within(BUS, (f"{end}.stop_lat", f"{end}.stop_lon"), at_stop_m)
         return F.coalesce(near, F.lit(False)).alias(f"at_{end}")
 
-    pings = _with_service_date(positions, ends).select(
+    pings = _with_service_date(positions, ends, claims).select(
         *SERVICE_RUN,
         "epoch",
         "wall_s",
@@ -118,13 +156,15 @@ def terminus_punctuality(
     )
 
 
-def ordered_arrivals(positions: DataFrame, visits: DataFrame) -> DataFrame:
+def ordered_arrivals(
+    positions: DataFrame, visits: DataFrame, claims: DataFrame | None = None
+) -> DataFrame:
     """A ping for every placed visit, in timetable order, with the least total distance.
 
     Unlike the nearest ping, this gives a stop that is passed twice its two different passes.
     """
     starts = visits.where(F.col("visit_no") == 1).selectExpr("trip_id", "arrival_s AS trip_start_s")
-    pings = _with_service_date(positions, starts)
+    pings = _with_service_date(positions, starts, claims)
     track = collect_sorted(F.struct(*BUS, "epoch"), "epoch")
     visit = F.struct(*STOP, "stop_sequence", "stop_id")
     stops = (

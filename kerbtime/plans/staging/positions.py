@@ -79,11 +79,12 @@ def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The same positions with only what matching them to stops needs, and coordinates as doubles.
 
-    Bearing, speed and plate come last in the preference, so they need not even be read.
+    Bearing, speed and plate come last in the preference, so they need not even be read. The date,
+    which follows from the instant, is in the key so that filters on it come before the shuffle.
     """
     needed = POSITION_PREFERENCE[: POSITION_PREFERENCE.index("bearing")]
     pings = rounded_pings(dated_pings(log)).select(*POSITION_KEY, *needed)
-    return localise(first_row(pings, POSITION_KEY, needed), zone)
+    return first_row(localise(pings, zone), [*POSITION_KEY, "position_date"], needed)
 
 
 def located_positions(positions: DataFrame) -> DataFrame:

@@ -32,12 +32,16 @@ def last_stop_sequence(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
-def build_schedule(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
+def build_schedule(
+    stops: DataFrame, stop_times: DataFrame, last_stops: DataFrame | None = None
+) -> DataFrame:
     """One row per pair of a stop time and a stop row with the same id, and the trip's last stop.
 
-    Visits to unknown stops vanish, and a stop listed twice doubles its visits.
+    Visits to unknown stops vanish, and a stop listed twice doubles its visits. `last_stops` is the
+    `last_stop_sequence`, if that is at hand.
     """
-    last_stops = last_stop_sequence(stops, stop_times)
+    if last_stops is None:
+        last_stops = last_stop_sequence(stops, stop_times)
     visits = join_salted(stop_times.select(*VISIT_COLUMNS), last_stops, ["trip_id"], "left")
     located = join_salted(visits, stops.select(*STOP_COLUMNS), ["stop_id"], counted_in=stop_times)
     return located.select(*SCHEDULE_FIELDS)

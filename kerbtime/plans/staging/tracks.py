@@ -74,8 +74,15 @@ def vehicle_tracks(fixes: DataFrame) -> DataFrame:
 
 
 def join_trip(
-    fixes: DataFrame, timetable: DataFrame, condition: Column | None = None, how: str = "inner"
+    fixes: DataFrame,
+    timetable: DataFrame,
+    condition: Column | None = None,
+    how: str = "inner",
+    claims: DataFrame | None = None,
 ) -> DataFrame:
-    """Join fixes to the timetable rows of their trip. Any number of buses may claim one trip id."""
+    """Join fixes to the timetable rows of their trip. Any number of buses may claim one trip id.
+
+    Hot trips are found in `claims`, the raw log's `trip_id`s, or else by deriving the fixes twice.
+    """
     salt = F.xxhash64("vehicle_id", "epoch")
-    return join_salted(fixes, timetable, ["trip_id"], how, condition, salt=salt)
+    return join_salted(fixes, timetable, ["trip_id"], how, condition, salt=salt, counted_in=claims)

@@ -15,6 +15,10 @@ class Views(Dataset):
         """The raw log, flat, with invalid epochs set to null."""
         return positions.dated_pings(self.position_log())
 
+    def claims(self) -> DataFrame:
+        """The `trip_id` of every raw ping, which is the cheapest way to find the hot trips."""
+        return self.pings().select("trip_id")
+
     def positions(self) -> DataFrame:
         """One ping per trip and second."""
         return positions.dedupe_positions(self.position_log(), self.zone)

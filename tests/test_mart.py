@@ -181,3 +181,9 @@ def test_pings_are_combined_early_and_never_broadcast(spark, settings, small_dat
     assert above_scan.count("Exchange") == 2 and "Broadcast" not in above_scan
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plan)
     assert not re.search("startDate|licensePlate|bearing", scan)
+
+
+def test_a_date_filter_on_the_mart_is_applied_before_pings_are_shuffled(spark, small_data, capsys):
+    dashboard.filter_mart(Views(spark, small_data).mart(), start=date(2026, 5, 9)).explain()
+    above_scan = capsys.readouterr().out.split("FileScan")[0]
+    assert "2026-05-09" in above_scan.rsplit("WindowGroupLimit", 1)[1]

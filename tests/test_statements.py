@@ -1,8 +1,11 @@
 """Every query that SQL can state gives what its statement gives, on tables made hard on purpose."""
 
+import re
+
 import pytest
 
 from kerbtime.catalog import named_queries
+from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.statements import has_statement
 from tests.compare import assert_same_rows, stated
 
@@ -18,3 +21,13 @@ def test_query_matches_its_statement(result, rough_data, name):
     expected = stated(name, rough_data)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", ["overnight_arrivals", "terminus_punctuality", "curtailed_runs"])
+def test_salting_every_trip_changes_no_row(spark, settings, small_data, capsys, name):
+    settings(ROWS_PER_TASK_SETTING, 50)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = named_queries()[name](spark, small_data)
+    rows.explain()
+    assert re.search(r"SortMergeJoin \[trip_id#\d+, _part#", capsys.readouterr().out)
+    assert_same_rows(rows, stated(name, small_data))
