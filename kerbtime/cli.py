@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.catalog import named_queries
 from kerbtime.functions.clock import LOCAL_ZONE
-from kerbtime.jobs import polling, position_load, refresh, timetable_load
+from kerbtime.jobs import compaction, polling, position_load, refresh, timetable_load
 from kerbtime.plans.reports import dashboard as reports
 from kerbtime.plans.staging.timetable import trip_visits
 from kerbtime.scratch import discard_scratch
 from kerbtime.session import build_session
-from kerbtime.sources import folders
+from kerbtime.sources import folders, schemas
+from kerbtime.sources.landing import in_load_window
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming import alerts, forecasts, ingest, monitors, vehicles
 from kerbtime.streaming.sinks import await_all
@@ -39,16 +40,24 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _field(text: str) -> schemas.Fields:
+    path, kind = text.split("=")
+    return schemas.nested_field(path.split("."), kind)
+
+
 OPTIONS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the command 'list'"},
     "table": {"choices": [*LOG_STREAMS, *TIMETABLE_STREAMS], "help": "the live table to keep"},
+    "fields": {"nargs": "+", "type": _field, "help": "such as position.odometer=double"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--snapshots": {"required": True, "help": "folder of saved feed responses"},
     "--archives": {"required": True, "help": "folder of downloaded timetable ZIPs"},
     "--landing": {"required": True, "help": "folder of landed polls"},
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
+    "--store-in": {"help": "warehouse for the table of a query that stores one"},
     "--zone": {"default": LOCAL_ZONE, "help": "the network's time zone (%(default)s)"},
     "--run-time": {"required": True, "type": _instant, "help": "ISO time, UTC unless stated"},
+    "--as-of": {"type": _instant, "help": "ISO time, UTC unless stated; now by default"},
     "--touched-only": {"action": "store_true", "help": "rescore only dates that got new pings"},
     "--interval": {"help": "keep running, such as '30 seconds'; else drain and stop"},
     "--start": {"type": date.fromisoformat, "help": "first date"},
@@ -71,22 +80,23 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    where = {"warehouse": args.store_in} if args.store_in else {}
+    _deliver(named_queries()[args.name](spark, args.data, **where), args)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Decode saved feed responses and land one file per poll."""
-    polling.land_polls(folders.read_snapshot_folder(spark, args.snapshots), args.landing)
+    """Decode the saved feed responses that are new, and land one file per poll."""
+    polling.land_new_polls(folders.read_snapshot_folder(spark, args.snapshots), args.landing)
 
 
 def timetables(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load every member of the timetable archives and keep dated copies."""
+    """Load every member of the new timetable archives, and rebuild the schedule."""
     archives = folders.read_archive_folder(spark, args.archives)
-    timetable_load.load_timetables(_warehouse(spark, args), archives)
+    timetable_load.sync_timetables(_warehouse(spark, args), archives)
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reload the schedule, load the day's polls and update the mart."""
+    """Load the new timetables and the day's polls, and update the mart."""
     refresh.daily_refresh(
         _warehouse(spark, args),
         folders.read_landing_folder(spark, args.landing),
@@ -108,6 +118,23 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(ledger.orderBy("run_time", ascending=False), args)
 
 
+def freshness(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Grade the age of the newest ping in the stored log."""
+    _deliver(position_load.log_freshness(_warehouse(spark, args), args.as_of), args)
+
+
+def add_fields(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have all later loads keep more fields of the pings."""
+    for field in args.fields:
+        _warehouse(spark, args).with_ping_fields(field)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack the poll files of a night's load window into daily bundles."""
+    files = folders.read_landing_folder(spark, args.landing).where(in_load_window(args.run_time))
+    compaction.pack_files(_warehouse(spark, args), files)
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report delay from the stored mart."""
     mart = _warehouse(spark, args).mart.read()
@@ -121,6 +148,13 @@ def follow_landing(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(ingest.load_landed_files(files, _warehouse(spark, args), args.interval))
 
 
+def follow_polls(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream feed responses into landed polls and on into the raw log."""
+    snapshots = folders.read_snapshot_folder(spark, args.snapshots, streaming=True)
+    warehouse = _warehouse(spark, args)
+    await_all(ingest.land_and_load_polls(snapshots, warehouse, args.landing, args.interval))
+
+
 def follow_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream feed responses into five-minute health figures."""
     snapshots = folders.read_snapshot_folder(spark, args.snapshots, streaming=True)
@@ -141,13 +175,17 @@ def follow_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _STORED = ("--warehouse", "--zone")
 COMMANDS = {
-    query: ("name", "--data", "--out"),
+    query: ("name", "--data", "--store-in", "--out"),
     land: ("--snapshots", "--landing"),
     timetables: ("--archives", *_STORED),
     nightly: ("--landing", "--archives", *_STORED, "--run-time", "--touched-only"),
     backfill: ("--landing", *_STORED, "--run-time", "--out"),
+    freshness: (*_STORED, "--as-of", "--out"),
+    add_fields: ("fields", *_STORED),
+    compact: ("--landing", *_STORED, "--run-time"),
     dashboard: (*_STORED, "--start", "--end", "--route", "--out"),
     follow_landing: ("--landing", *_STORED, "--interval"),
+    follow_polls: ("--snapshots", "--landing", *_STORED, "--interval"),
     follow_snapshots: ("--snapshots", *_STORED, "--interval"),
     follow_log: ("table", *_STORED, "--interval"),
 }

@@ -6,6 +6,8 @@ TRUNK_ROUTE = "X1"
 
 # The nightly run to perform, and the run from which the log has the later ping fields.
 RUN_TIME = datetime(2026, 5, 13, 20, tzinfo=UTC)
+# Successive nights of the stored log. The second is told of the later ping fields.
+UPKEEP_RUN_TIMES = tuple(datetime(2026, 5, day, 20, tzinfo=UTC) for day in range(13, 19))
 # The load times at which the log is cut into batches, and into an earlier and a later mart run.
 POSITION_BATCH_CUTS = (datetime(2026, 5, 8, tzinfo=UTC), datetime(2026, 5, 11, tzinfo=UTC))
 FIRST_MART_RUN = datetime(2026, 5, 9, tzinfo=UTC)

@@ -16,16 +16,27 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._store.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry `name` in it, exists."""
         return self._store.exists(self._entry(name))
 
-    def names(self, subfolder: str = "") -> Iterator[str]:
-        """The entries of the folder or of a subfolder, listed as needed; none if it is missing."""
+    def _statuses(self, subfolder: str) -> Iterator:
         if self.exists(subfolder):
             entries = self._store.listStatusIterator(self._entry(subfolder))
             while entries.hasNext():
-                yield entries.next().getPath().getName()
+                yield entries.next()
+
+    def names(self, subfolder: str = "") -> Iterator[str]:
+        """The entries of the folder or of a subfolder, listed as needed; none if it is missing."""
+        return (status.getPath().getName() for status in self._statuses(subfolder))
+
+    def sizes(self, subfolder: str = "") -> Iterator[int]:
+        """The bytes of each of those entries."""
+        return (status.getLen() for status in self._statuses(subfolder))
 
     def create(self, subfolder: str = "") -> None:
         """Make the folder or a subfolder."""

@@ -1,12 +1,15 @@
 """From the feeds' binary snapshots to one landed file per city and poll."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.functions import collect_sorted
 from kerbtime.functions.pings import MARKER_ID
 from kerbtime.plans.quality.polling import vehicles_per_snapshot
 from kerbtime.scratch import materialize
-from kerbtime.sources.landing import POLL_FOLDERS, ping_json, with_poll_folders, write_polls
+from kerbtime.sources.files import file_tasks
+from kerbtime.sources.folders import read_landing_folder
+from kerbtime.sources.landing import POLL, ping_json, write_polls
 from kerbtime.sources.snapshots import decode_snapshots
 from kerbtime.sources.warehouse import Warehouse
 
@@ -27,32 +30,44 @@ def _marker() -> Column:
     )
 
 
-def poll_lines(snapshots: DataFrame) -> DataFrame:
-    """The JSON lines of each poll, pooled over its feeds and kept in one partition.
+def poll_contents(snapshots: DataFrame) -> DataFrame:
+    """Each poll with its number of `snapshots`, whether it `failed`, and its file's `content`.
 
-    If any feed's snapshot is missing or corrupt, the poll has just one line, the marker. A poll
-    without pings has a blank line, so that it still gets a file.
+    That is the JSON lines of all its feeds, or just the marker if any snapshot is missing or
+    corrupt. A snapshot that is given twice counts once.
     """
-    *parent_folder, _ = POLL_FOLDERS
-    failed_snapshot = F.when(F.col("status") != "ok", F.col("snapshot_id"))
-    succeeded = F.col("first_failure").isNull()
-    lines = F.when(succeeded, F.col("lines")).otherwise(F.array(ping_json(_marker())))
-    # The work lies in the number of files and not in their bytes, so tasks must not be coalesced.
-    tasks = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    feed = F.struct("snapshot_id", F.transform("pings", ping_json).alias("lines"))
+    feeds = F.array_distinct(collect_sorted(F.col("feed"), "snapshot_id"))
+    failed = F.bool_or(F.col("status") != "ok")
+    lines = F.when(failed, F.array(ping_json(_marker()))).otherwise(F.flatten(feeds["lines"]))
     return (
-        with_poll_folders(decode_snapshots(snapshots))
-        .withColumn("lines", F.transform("pings", ping_json))
-        .drop("pings")
-        .repartition(tasks, *parent_folder)
-        .withColumn("first_failure", F.min(failed_snapshot).over(Window.partitionBy(*POLL_FOLDERS)))
-        .where(succeeded | (F.col("first_failure") == F.col("snapshot_id")))
-        .select(*POLL_FOLDERS, F.explode_outer(lines).alias("line"))
+        decode_snapshots(snapshots)
+        .select(*POLL, "snapshot_id", "status", feed.alias("feed"))
+        .repartition(file_tasks(snapshots.sparkSession), *POLL)
+        .groupBy(*POLL)
+        .agg(
+            F.size(feeds).cast("bigint").alias("snapshots"),
+            failed.alias("failed"),
+            F.concat_ws("\n", lines, F.lit("")).alias("content"),
+        )
     )
 
 
-def land_polls(snapshots: DataFrame, landing: str) -> None:
-    """Write one file per poll. Landing a poll again replaces its file."""
-    write_polls(poll_lines(snapshots), landing)
+def land_polls(snapshots: DataFrame, landing: str) -> int:
+    """Write one file per poll, and count them. Landing a poll again replaces its file."""
+    return write_polls(poll_contents(snapshots), landing).count()
+
+
+def land_new_polls(snapshots: DataFrame, landing: str) -> int:
+    """Land only the polls that have no file yet, or a snapshot whose `saved_at` is after it."""
+    landed = read_landing_folder(snapshots.sparkSession, landing).select(*POLL, "modified_at")
+    due = (
+        snapshots.select(*POLL, "saved_at")
+        .join(landed, list(POLL), "left")
+        .where("modified_at IS NULL OR modified_at < saved_at")
+    )
+    wanted = materialize(due.select(*POLL), "polls")
+    return land_polls(snapshots.join(wanted, list(POLL), "left_semi"), landing)
 
 
 def check_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:

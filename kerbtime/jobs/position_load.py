@@ -6,9 +6,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.clock import DAY, HOUR, period
+from kerbtime.functions.clock import DAY, HOUR, MICROS
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
-from kerbtime.plans.quality.pings import judge_pings
+from kerbtime.plans.quality.pings import judge_pings, source_freshness
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.session import cached, concurrently
 from kerbtime.sources import landing
@@ -23,20 +23,36 @@ def load_id(run_time: datetime) -> str:
     return f"{run_time.astimezone(UTC):%Y%m%dT%H%M%SZ}"
 
 
-def append_files(warehouse: Warehouse, files: DataFrame, load: str, loaded_at: Column) -> DataFrame:
-    """Append the poll files' pings to the log as one `load`, and return them as stored.
+def append_files(
+    warehouse: Warehouse, files: DataFrame, load: str, loaded_at: Column, non_finite: bool = False
+) -> DataFrame:
+    """Append the poll files' pings to the log as one `load`, and return all that this holds.
 
-    Bad lines go to the quarantine. Other loads stay as they are.
+    Bad lines, as `parse_lines` judges them, go to the quarantine. Repeating a load replaces only
+    the rows of the files that it reads again, and without files nothing is written.
     """
-    lines = landing.split_lines(landing.poll_files(files)).select(
-        "object_name", "line_no", "line", loaded_at.alias("loaded_at")
-    )
-    with cached(landing.parse_lines(lines, warehouse.ping_fields)) as parsed:
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.log.write_partition(landing.good_lines(parsed), load),
-            lambda: warehouse.bad_lines.write_partition(landing.bad_lines(parsed), load),
+    files = landing.poll_files(files)
+    names = files.select("object_name")
+
+    def store(table: Table, rows: DataFrame) -> None:
+        table.recover()
+        if table.read([load]).inputFiles():
+            loaded = rows.withColumn("load_id", F.lit(load))
+            table.replace_rows(loaded, names, ["object_name"], [load])
+        else:
+            table.write_partition(rows, load)
+
+    warehouse.log.recover()
+    if not names.isEmpty():
+        lines = landing.split_lines(files).select(
+            "object_name", "line_no", "line", loaded_at.alias("loaded_at")
         )
+        with cached(landing.parse_lines(lines, warehouse.ping_fields, non_finite)) as parsed:
+            concurrently(
+                warehouse.spark,
+                lambda: store(warehouse.log, landing.good_lines(parsed)),
+                lambda: store(warehouse.bad_lines, landing.bad_lines(parsed)),
+            )
     return warehouse.log.read([load])
 
 
@@ -46,13 +62,18 @@ def load_window(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> D
     return append_files(warehouse, in_window, load_id(run_time), F.lit(run_time))
 
 
-def _due_run_times(files: DataFrame) -> list[datetime]:
-    """The daily run times whose windows hold a file, oldest first; one per calendar day at most."""
-    second = F.unix_seconds("modified_at") - RUN_HOUR_UTC * HOUR
-    days = F.array(period(second, DAY) + 1, period(second + LOAD_WINDOW_SECONDS, DAY))
+def next_run_times(rows: DataFrame, *instants: Column) -> list[datetime]:
+    """The first daily run times at or after the rows' instants, oldest first; one a day at most."""
+    seconds = (F.unix_micros(instant) / MICROS - RUN_HOUR_UTC * HOUR for instant in instants)
+    days = rows.select(F.explode(F.array(*(F.ceil(second / DAY) for second in seconds))))
     first_run = datetime(1970, 1, 1, RUN_HOUR_UTC, tzinfo=UTC)
-    due = files.select(F.explode(days)).distinct().collect()
-    return sorted(first_run + timedelta(days=day) for (day,) in due)
+    return sorted(first_run + timedelta(days=day) for (day,) in days.distinct().collect())
+
+
+def _due_run_times(files: DataFrame) -> list[datetime]:
+    """The daily run times whose windows hold a file."""
+    after = F.col("modified_at") + timedelta(microseconds=1)
+    return next_run_times(files, after, after + timedelta(seconds=LOAD_WINDOW_SECONDS - DAY))
 
 
 def record_run(warehouse: Warehouse, files: DataFrame, run_time: datetime) -> None:
@@ -95,6 +116,27 @@ def backfill(
     return warehouse.load_ledger.read().drop("load_id")
 
 
+def log_freshness(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
+    """The `source_freshness` of the stored log at an instant, by default now."""
+    return source_freshness(dated_pings(warehouse.log.read()), [as_of or datetime.now(UTC)])
+
+
+def log_report(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """One row on the stored log after a run: its rows, those with the later fields, and its age."""
+    fields = warehouse.ping_fields
+    occupancy = F.col("occupancyStatus") if "occupancyStatus" in fields else F.lit(None)
+    odometer = F.col("position.odometer") if "odometer" in fields["position"] else F.lit(None)
+    sizes = warehouse.log.read().agg(
+        F.lit(run_time).alias("run_time"),
+        F.count_if(F.col("load_id") == load_id(run_time)).alias("appended"),
+        F.count("*").alias("log_rows"),
+        F.count(occupancy).alias("with_occupancy"),
+        F.count(odometer).alias("with_odometer"),
+    )
+    freshness = log_freshness(warehouse, run_time).drop("as_of").select(F.struct("*")).scalar()
+    return sizes.withColumn("freshness", freshness).select(*sizes.columns, "freshness.*")
+
+
 def split_log(warehouse: Warehouse, log: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Split a raw log by verdict, and return all its rows as stored.
 

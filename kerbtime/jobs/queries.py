@@ -4,19 +4,22 @@ Each query works in a new warehouse in the shared scratch folder and returns wha
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime import defaults
-from kerbtime.jobs import polling, position_load, refresh
+from kerbtime.jobs import compaction, polling, position_load, refresh
 from kerbtime.jobs import timetable_load as timetables
 from kerbtime.plans.punctuality.mart import MART_KEY, punctuality
 from kerbtime.plans.quality.pings import verdict_counts
 from kerbtime.plans.staging import positions
+from kerbtime.plans.timetables import routes
 from kerbtime.plans.views import Views
-from kerbtime.scratch import new_folder
+from kerbtime.scratch import materialize, new_folder
+from kerbtime.sources.folders import read_landing_folder
 from kerbtime.sources.landing import read_polls
 from kerbtime.sources.schemas import LATER_PING_FIELDS
 from kerbtime.sources.warehouse import Warehouse
@@ -26,7 +29,7 @@ def poll_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all snapshots, land one file per poll, and read the pings back."""
     landing = new_folder(spark, "landing")
     polling.land_polls(Views(spark, data_dir).feed_snapshots(), landing)
-    return positions.flatten_positions(read_polls(spark, landing))
+    return positions.flatten_positions(read_polls(read_landing_folder(spark, landing)))
 
 
 def vehicles_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +74,44 @@ def append_new_fields(
     )
 
 
+def nightly_log_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = defaults.UPKEEP_RUN_TIMES,
+    widened_at: datetime = defaults.UPKEEP_RUN_TIMES[1],
+) -> DataFrame:
+    """The size and freshness of the stored log after each of several nights, one adding fields."""
+    data, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.log.write_partition(data.position_log(), refresh.INITIAL_LOAD)
+    files, reports = data.landed_files(), []
+    for run_time in run_times:
+        warehouse = Warehouse(spark, warehouse.root)
+        if run_time == widened_at:
+            warehouse = warehouse.with_ping_fields(LATER_PING_FIELDS)
+        position_load.load_window(warehouse, files, run_time)
+        reports.append(materialize(position_load.log_report(warehouse, run_time), "report"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def compact_landed_files(
+    spark: SparkSession, data_dir: str, first_run: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Pack the poll files into daily bundles in two runs, and digest each file as restored."""
+    files, warehouse = Views(spark, data_dir).landed_files(), Warehouse.scratch(spark)
+    is_early = F.col("modified_at") < F.lit(first_run)
+    for taken in (is_early, ~is_early):
+        compaction.pack_files(warehouse, files.where(taken))
+    return compaction.restore_files(warehouse).select(
+        "object_name",
+        "city_id",
+        "poll_date",
+        "polled_at",
+        "modified_at",
+        F.octet_length("content").cast("bigint").alias("bytes"),
+        F.sha2("content", 256).alias("digest"),
+    )
+
+
 def quarantine_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw log into clean and quarantined pings, and count each verdict per load."""
     data, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
@@ -92,6 +133,29 @@ def read_timetable(spark: SparkSession, data_dir: str, member: str = "trips") ->
     return timetables.read_timetable(warehouse, member)
 
 
+def nightly_timetable_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the timetable archives night by night, and describe the tables after each night."""
+    archives, warehouse = Views(spark, data_dir).timetable_archives(), Warehouse.scratch(spark)
+    reports = []
+    for night in position_load.next_run_times(archives, F.col("fetched_at")) or [defaults.RUN_TIME]:
+        timetables.sync_timetables(warehouse, archives, night)
+        report = timetables.sync_report(warehouse, since=night - timedelta(days=1))
+        reports.append(materialize(report.select(F.lit(night).alias("run_time"), "*"), "report"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def route_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all timetable archives and describe each published route from the stored tables."""
+    warehouse = Warehouse.scratch(spark)
+    timetables.load_timetables(warehouse, Views(spark, data_dir).timetable_archives())
+    return routes.route_directory(
+        timetables.read_member(warehouse, "routes"),
+        timetables.read_member(warehouse, "agency", "agency_name"),
+        timetables.read_member(warehouse, "trips", "route_id", "trip_id"),
+        timetables.read_member(warehouse, "stop_times", "trip_id", "stop_id", "arrival_time"),
+    )
+
+
 def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the feeds' timetables and store the located schedule."""
     data, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
@@ -102,7 +166,7 @@ def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the located schedule of the latest readable archives."""
     warehouse = Warehouse.scratch(spark)
-    timetables.reload_schedule(warehouse, Views(spark, data_dir).timetable_archives())
+    timetables.sync_timetables(warehouse, Views(spark, data_dir).timetable_archives())
     return warehouse.schedule.read()
 
 
@@ -123,7 +187,7 @@ def upsert_positions(
     for number in range(1, len(cuts) + 2):
         batch = log.where(batch_of_row == number)
         staged = positions.stage_positions(batch).withColumn("batch_no", F.lit(number))
-        table.merge(staged, positions.POSITION_KEY, partitions=refresh.touched_dates(batch))
+        table.merge(staged, positions.POSITION_KEY)
     return table.read()
 
 

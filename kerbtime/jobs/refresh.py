@@ -4,14 +4,14 @@ from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import LOCAL_ZONE, local_date, valid_epoch
 from kerbtime.jobs.position_load import load_window, record_run
-from kerbtime.jobs.timetable_load import reload_schedule, store_schedule
-from kerbtime.plans.punctuality.mart import MART_KEY, punctuality
+from kerbtime.jobs.timetable_load import store_schedule, sync_timetables
+from kerbtime.plans.punctuality.mart import MART_KEY, RUN, punctuality
 from kerbtime.plans.staging import positions
 from kerbtime.plans.staging.schedule import locate_stop_times
+from kerbtime.scratch import temporarily_materialized
 from kerbtime.session import concurrently
 from kerbtime.sources.dataset import Dataset
 from kerbtime.sources.warehouse import Warehouse
@@ -25,22 +25,26 @@ def touched_dates(log: DataFrame, zone: str = LOCAL_ZONE) -> list[date | None]:
     return [day for (day,) in days.collect()]
 
 
-def merge_positions(warehouse: Warehouse, log: DataFrame) -> list[date | None]:
-    """Merge raw pings into the stored positions, and return the local dates that they touch.
+def merge_positions(warehouse: Warehouse, log: DataFrame) -> None:
+    """Merge raw pings into the stored positions.
 
     A stored position only gives way to a ping that staging prefers, so the table is the same in
     whatever order and batches the pings arrive. Other dates are neither read nor written.
     """
-    days = touched_dates(log, warehouse.zone)
     staged = positions.stage_positions(log, warehouse.zone)
-    warehouse.positions.merge(staged, positions.POSITION_KEY, positions.POSITION_PREFERENCE, days)
-    return days
+    warehouse.positions.merge(staged, positions.POSITION_KEY, positions.POSITION_PREFERENCE)
 
 
-def score(warehouse: Warehouse, days: Collection[date | None] | None = None) -> DataFrame:
-    """The mart that the stored timetable and the stored positions of some or all days give."""
+def score(
+    warehouse: Warehouse, days: Collection[date | None] | None = None, runs: DataFrame | None = None
+) -> DataFrame:
+    """The mart that the stored timetable and positions give, for all or some days and runs."""
     schedule = locate_stop_times(warehouse.stops.read(), warehouse.stop_times.read())
-    return punctuality(warehouse.positions.read(days), schedule)
+    pings = warehouse.positions.read(days)
+    if runs is not None:
+        pings = pings.join(runs, list(RUN), "left_semi")
+        schedule = schedule.join(runs.select("trip_id"), "trip_id", "left_semi")
+    return punctuality(pings, schedule, days=len(days) if days else None)
 
 
 def refresh_touched_dates(warehouse: Warehouse, log: DataFrame) -> list[date | None]:
@@ -48,12 +52,23 @@ def refresh_touched_dates(warehouse: Warehouse, log: DataFrame) -> list[date | N
 
     A date is scored from all its positions, so arrivals that a nearer ping has beaten vanish.
     """
-    days = merge_positions(warehouse, log)
+    merge_positions(warehouse, log)
+    days = touched_dates(log, warehouse.zone)
     if any(days):
         warehouse.mart.replace_partitions(score(warehouse, days), days)
     return days
 
 
+def refresh_touched_runs(warehouse: Warehouse, log: DataFrame) -> None:
+    """Merge new pings, however late, and rescore just the runs that they belong to."""
+    merge_positions(warehouse, log)
+    day = local_date("epoch", warehouse.zone).alias("position_date")
+    touched = positions.dated_pings(log).select("trip_id", day).dropna().distinct()
+    with temporarily_materialized(touched, "runs") as runs:
+        days = warehouse.mart.partitions_of(runs)
+        warehouse.mart.replace_rows(score(warehouse, days, runs), runs, list(RUN), days)
+
+
 def initialise(warehouse: Warehouse, data: Dataset) -> None:
     """Fill a warehouse from an existing raw log and timetable."""
     log = data.position_log()
@@ -73,21 +88,20 @@ def daily_refresh(
     run_time: datetime,
     rescore_history: bool = True,
 ) -> None:
-    """The nightly run: reload the timetable, load the day's files, and update the mart.
+    """The nightly run: load new timetables and the day's files, and update the mart.
 
     With `rescore_history`, all dates are scored against the new timetable and merged into the
-    mart, which deletes nothing. Without it, only the dates that received pings are rebuilt, and
-    the cost of a night does not grow with the history.
+    mart, which deletes nothing. Without it, only the dates that received pings are rebuilt. No
+    earlier night's files or archives are opened.
     """
-    published = archives.where(F.col("fetched_at") <= F.lit(run_time))
     if rescore_history:
         concurrently(
             warehouse.spark,
-            lambda: reload_schedule(warehouse, published),
+            lambda: sync_timetables(warehouse, archives, run_time),
             lambda: merge_positions(warehouse, load_window(warehouse, files, run_time)),
         )
         warehouse.mart.merge(score(warehouse), MART_KEY)
     else:
-        reload_schedule(warehouse, published)
+        sync_timetables(warehouse, archives, run_time)
         refresh_touched_dates(warehouse, load_window(warehouse, files, run_time))
     record_run(warehouse, files, run_time)

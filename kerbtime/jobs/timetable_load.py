@@ -1,23 +1,27 @@
 """From downloaded archives to the stored timetable and schedule."""
 
 import logging
+from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.functions.clock import wall_date
 from kerbtime.plans.staging import schedule
 from kerbtime.plans.timetables import members
-from kerbtime.scratch import materialize
-from kerbtime.session import cached, concurrently
-from kerbtime.sources import archives as zips
+from kerbtime.scratch import materialize_measured
+from kerbtime.session import concurrently
 from kerbtime.sources.dataset import MAIN_FEED
-from kerbtime.sources.schemas import MEMBER_FIELDS
+from kerbtime.sources.files import FileStore, file_tasks, safe_name
+from kerbtime.sources.member_files import ORIGIN_FIELDS, column_types, copy_members, store_members
+from kerbtime.sources.schemas import MEMBER_FIELDS, ddl
+from kerbtime.sources.tables import no_rows
 from kerbtime.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _MEMBER_KEY = ("archive_id", "member")
+_PUBLISHED_MEMBER = (*members.PUBLISHER, "member")
 
 
 def _table_name() -> Column:
@@ -25,105 +29,149 @@ def _table_name() -> Column:
     return F.concat_ws("_", F.regexp_replace("member", r"\.txt\z", ""), suffix)
 
 
-def _quarantine(warehouse: Warehouse, unpacked: DataFrame) -> None:
-    """Record the archives and members that cannot be read, and warn if there are any."""
-    failures = zips.problems(unpacked)
-    count = failures.count()
-    if count:
-        warehouse.bad_archives.merge(failures, _MEMBER_KEY)
-        logger.warning("%d archives or members failed; see %s", count, warehouse.bad_archives.path)
-
-
-def _write_copies(warehouse: Warehouse, unpacked: DataFrame) -> None:
-    """One CSV file per member and download. A member is unpacked by one task, so none is split."""
-    folders = ("agency_id", "feed", "download", "member")
-    utc_date = wall_date(F.unix_seconds("fetched_at"))
-    (
-        unpacked.where(F.col("problem").isNull())
-        .withColumn("download", F.concat_ws("_", utc_date, "archive_id"))
-        .withColumn("line", zips.csv_line(F.coalesce("fields", "header")))
-        .sortWithinPartitions(*folders, "record_no")
-        .select("line", *folders)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*folders)
-        .text(warehouse.timetable_copies)
-    )
+def _is_latest() -> Column:
+    newest_first = (F.desc(name) for name in members.DOWNLOAD_ORDER)
+    return F.row_number().over(Window.partitionBy(*_PUBLISHED_MEMBER).orderBy(*newest_first)) == 1
 
 
-def _replace_tables(warehouse: Warehouse, unpacked: DataFrame) -> None:
-    downloads = warehouse.timetable_downloads
-    downloads.merge(zips.listings(unpacked), _MEMBER_KEY)
-    current = members.only_listed(unpacked, members.latest_downloads(downloads.read()))
-    named = current.withColumn("table_name", _table_name())
-    warehouse.timetable.replace_groups(named, ["table_name", "agency_id"])
+def _not_taken(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+    """The archives that are neither in the ledger of downloads nor quarantined as a whole."""
+    unreadable = warehouse.bad_archives.read().where(F.col("member").isNull()).select("archive_id")
+    taken = warehouse.timetable_downloads.read().select("archive_id").union(unreadable)
+    return archives.join(taken, "archive_id", "left_anti")
 
 
 def load_timetables(warehouse: Warehouse, archives: DataFrame) -> None:
-    """Keep a dated copy of every member, and replace each agency's tables by its latest ones.
+    """Keep a dated copy of every member, and replace each publisher's tables by its latest ones.
 
     There is a table for each member and feed. An unreadable archive is quarantined and leaves the
     download before it in force, as does an archive that lacks a member or is older than the one
-    loaded. So `archives` may be one day's downloads or all of them.
+    loaded. Only archives that no finished run has taken are opened, so `archives` may be one day's
+    downloads or all of them. The members of one archive are parsed by different tasks.
     """
-    with cached(zips.unpack_archives(archives)) as unpacked:
-        _quarantine(warehouse, unpacked)
-        concurrently(
-            warehouse.spark,
-            lambda: _write_copies(warehouse, unpacked),
-            lambda: _replace_tables(warehouse, unpacked),
-        )
+    spark, ledger = warehouse.spark, warehouse.timetable_downloads
+    copies = FileStore(spark, warehouse.timetable_copies)
+    copied, failed = materialize_measured(
+        copy_members(_not_taken(warehouse, archives), copies), "members", F.count("problem")
+    )
+    listed = (
+        copied.where(F.col("problem").isNull())
+        .withColumns({"table_name": _table_name(), "is_new": F.lit(True)})
+        .unionByName(ledger.read().drop("empty_fields"), allowMissingColumns=True)
+        .withColumn("is_latest", _is_latest())
+        .where("is_new")
+        .repartition(file_tasks(spark), *_MEMBER_KEY)
+    )
+    if failed:
+        failures = copied.dropna(subset="problem").drop("header", "copy")
+        warehouse.bad_archives.merge(failures, _MEMBER_KEY)
+        logger.warning("%d archives or members failed; see %s", failed, warehouse.bad_archives.path)
+    stored = store_members(listed, copies, FileStore(spark, warehouse.timetable))
+    # An archive enters the ledger last, and with all its members in one file.
+    ledger.append(stored.select(*ledger.columns).repartition("archive_id"))
+
+
+def _scan_tables(warehouse: Warehouse, wanted: Column, types: Mapping[str, str]) -> DataFrame:
+    """The stored tables whose ledger rows are `wanted`: one per member and feed at most."""
+    names = warehouse.timetable_downloads.read().where(wanted).select("table_name").distinct()
+    paths = [f"{warehouse.timetable}/{safe_name(name)}" for (name,) in names.collect()]
+    spark, schema = warehouse.spark, ddl({**types, **ORIGIN_FIELDS})
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def read_member(warehouse: Warehouse, member: str, *columns: str) -> DataFrame:
+    """Some or the declared columns of a member, with the `agency_id` and `feed` of each record."""
+    declared = MEMBER_FIELDS.get(member, {})
+    types = {name: declared.get(name, "string") for name in columns or declared}
+    records = _scan_tables(warehouse, F.col("member") == f"{member}.txt", types)
+    publisher = (F.col(f"_{name}").alias(name) for name in members.PUBLISHER)
+    return records.select(*publisher, *types)
 
 
 def read_timetable(warehouse: Warehouse, member: str, feed: str = MAIN_FEED) -> DataFrame:
-    """A loaded table, such as 'trips', with declared column types or else inferred ones."""
-    rows = warehouse.timetable.read([member if feed == MAIN_FEED else f"{member}_{feed}"])
-    types = MEMBER_FIELDS.get(member)
-    if types is None:
-        inferred = members.infer_member_types(rows).select("column_name", "data_type").collect()
-        types = dict(sorted(inferred))
-    return zips.records(rows).select(*(zips.field(name, kind) for name, kind in types.items()))
+    """All columns of a loaded table, such as 'trips', with declared types or else inferred ones."""
+    wanted = (F.col("member") == f"{member}.txt") & (F.col("feed") == feed)
+    current = members.latest_downloads(warehouse.timetable_downloads.read().where(wanted))
+    header = sorted(name for (name,) in current.select(F.explode("header")).distinct().collect())
+    stored = column_types(member, header)
+    records = _scan_tables(warehouse, wanted, stored).select(F.struct("*").alias("record"))
+    values = {name: F.col("record")[name] for name in stored}
+    unpacked = records.select(
+        F.lit(member).alias("member"),
+        F.lit(list(stored)).cast("array<string>").alias("header"),
+        F.array(*(value.cast("string") for value in values.values())).alias("fields"),
+    )
+    inferred = members.infer_member_types(unpacked).select("column_name", "data_type").collect()
+    types = stored | dict(inferred) | MEMBER_FIELDS.get(member, {})
+    return records.select(*(values[name].cast(kind).alias(name) for name, kind in types.items()))
+
+
+def _loaded(warehouse: Warehouse) -> DataFrame:
+    """The ledger rows now in force, with their stored `record_count` and their `copies_kept`."""
+    stored = _scan_tables(warehouse, F.lit(True), {}).groupBy(
+        *(F.col(f"_{name}").alias(name) for name in _MEMBER_KEY)
+    )
+    copies = F.count("*").over(Window.partitionBy(*_PUBLISHED_MEMBER))
+    return (
+        warehouse.timetable_downloads.read()
+        .withColumns({"is_latest": _is_latest(), "copies_kept": copies})
+        .where("is_latest")
+        .join(stored.agg(F.count("*").alias("record_count")), list(_MEMBER_KEY), "left")
+        .fillna({"record_count": 0})
+    )
 
 
 def loaded_tables(warehouse: Warehouse) -> DataFrame:
     """What each agency's tables hold: source archive, columns, records and empty fields."""
-    under_header = F.slice("fields", 1, F.size("header"))
-    empty_fields = F.size("header") - F.array_size(F.array_remove(under_header, ""))
-    source = (*members.PUBLISHER, "member")
-    copies = warehouse.timetable_downloads.read().groupBy(*source).count()
-    return (
-        warehouse.timetable.read()
-        .groupBy(*source, "table_name", "archive_id", "header")
-        .agg(F.count("fields").alias("record_count"), F.sum(empty_fields).alias("empty_fields"))
-        .join(copies, list(source))
-        .select(
-            "agency_id",
-            "table_name",
-            "archive_id",
-            F.array_join(F.sort_array("header"), ",").alias("header"),
-            "record_count",
-            F.coalesce("empty_fields", F.lit(0)).alias("empty_fields"),
-            F.col("count").alias("copies_kept"),
-        )
+    return _loaded(warehouse).select(
+        "agency_id",
+        "table_name",
+        "archive_id",
+        F.array_join(F.sort_array("header"), ",").alias("header"),
+        "record_count",
+        "empty_fields",
+        "copies_kept",
     )
 
 
 def store_schedule(warehouse: Warehouse, stops: DataFrame, stop_times: DataFrame) -> None:
     """Rebuild the pooled stops and stop times, the schedule and each trip's last stop."""
+
+    def store_located() -> None:
+        warehouse.last_stops.overwrite(schedule.last_stop_sequence(stops, stop_times))
+        located = schedule.build_schedule(stops, stop_times, warehouse.last_stops.read())
+        warehouse.schedule.overwrite(located)
+
     concurrently(
         warehouse.spark,
+        store_located,
         lambda: warehouse.stops.overwrite(schedule.stage_stops(stops)),
         lambda: warehouse.stop_times.overwrite(schedule.stage_stop_times(stop_times)),
-        lambda: warehouse.last_stops.overwrite(schedule.last_stop_sequence(stops, stop_times)),
-        lambda: warehouse.schedule.overwrite(schedule.build_schedule(stops, stop_times)),
     )
 
 
-def reload_schedule(warehouse: Warehouse, archives: DataFrame) -> None:
-    """Rebuild the schedule from each publisher's latest readable stops and stop times."""
-    contents = zips.unpack_archives(archives, members.SCHEDULE_MEMBERS, records=False)
-    contents = materialize(contents, "contents")
-    _quarantine(warehouse, contents)
-    current = materialize(members.current_schedule_members(archives, contents), "members")
-    stops, stop_times = (members.typed_member(current, name) for name in ("stops", "stop_times"))
-    store_schedule(warehouse, stops, stop_times)
+def sync_timetables(
+    warehouse: Warehouse, archives: DataFrame, run_time: datetime | None = None
+) -> None:
+    """Load the new archives fetched by `run_time`, and rebuild the schedule from the tables."""
+    due = archives.where(F.col("fetched_at") <= F.lit(run_time)) if run_time else archives
+    load_timetables(warehouse, due)
+    store_schedule(warehouse, read_member(warehouse, "stops"), read_member(warehouse, "stop_times"))
+
+
+def sync_report(warehouse: Warehouse, since: datetime) -> DataFrame:
+    """The state of each table, and what archives fetched after `since` have done to it."""
+    is_recent = F.col("fetched_at") > F.lit(since)
+    unreadable = warehouse.bad_archives.read().where(is_recent & F.col("member").isNull())
+    return (
+        _loaded(warehouse)
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("agencies"),
+            F.count_if(is_recent).alias("replaced"),
+            F.sum("record_count").alias("records"),
+            F.sum("copies_kept").alias("copies"),
+        )
+        .withColumn("unreadable", unreadable.agg(F.count("*")).scalar())
+        .withColumn("schedule_rows", warehouse.schedule.read().agg(F.count("*")).scalar())
+    )

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbtime.plans.fleet import deviations, halts, traffic, usage
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.plans.views import Views
-from kerbtime.scratch import materialize
 from kerbtime.sources.landing import landed_pings
 from kerbtime.sources.schemas import LATER_PING_FIELDS
+from kerbtime.sources.warehouse import Warehouse
 
 
 def vehicle_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,13 @@ def crowding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.crowding_by_route(dated_pings(pings))
 
 
-def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct buses and trips per day, week and overall, from stored sketches."""
+def approx_active_fleet(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Approximate distinct buses and trips per day, week and overall, from `fleet_sketches`."""
     sketches = usage.daily_fleet_sketches(Views(spark, data_dir).pings())
-    return usage.active_fleet(materialize(sketches, "fleet_sketches"))
+    stored = Warehouse.at(spark, warehouse).store_report("fleet_sketches", sketches)
+    return usage.active_fleet(stored)
 
 
 def congestion_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +58,17 @@ def gps_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_route_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detours that buses drove."""
     data = Views(spark, data_dir)
-    return deviations.off_route_episodes(data.fixes(motion=False), data.visits())
+    fixes = data.fixes(motion=False)
+    return deviations.off_route_episodes(fixes, data.visits(), claims=data.claims())
 
 
 def misplaced_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where buses really halt for each stop."""
     data = Views(spark, data_dir)
-    return halts.misplaced_stops(data.fixes(), data.visits())
+    return halts.misplaced_stops(data.fixes(), data.visits(), claims=data.claims())
 
 
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long buses stand at each stop."""
     data = Views(spark, data_dir)
-    return halts.stop_dwell_times(data.fixes(motion=False), data.visits())
+    return halts.stop_dwell_times(data.fixes(motion=False), data.visits(), claims=data.claims())

@@ -128,17 +128,21 @@ def earliest_arrivals(
     )
 
 
+def interchange_hops(visits: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each trip's hops from one interchange `source` to another `target`, past unknown stops."""
+    following = F.lead("cluster_id").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
+    return (
+        visits.join(clusters.select("stop_id", "cluster_id"), "stop_id")
+        .select("trip_id", F.col("cluster_id").alias("source"), following.alias("target"))
+        .where(F.col("source") != F.col("target"))
+    )
+
+
 def stop_importance(visits: DataFrame, clusters: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of each interchange, with every planned hop between two as a unit of weight."""
     clusters = materialize(clusters.select("stop_id", "cluster_id"), "clusters")
-    along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence")
     hops = (
-        visits.join(clusters, "stop_id")
-        .select(
-            F.col("cluster_id").alias("source"),
-            F.lead("cluster_id").over(along_trip).alias("target"),
-        )
-        .where(F.col("source") != F.col("target"))
+        interchange_hops(visits, clusters)
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

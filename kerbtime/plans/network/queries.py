@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime import defaults
-from kerbtime.plans.network import journeys, places
+from kerbtime.plans.network import journeys, overlap, places
 from kerbtime.plans.reports.dashboard import delay_heatmap
 from kerbtime.plans.staging.timetable import best_listings, due_trips
 from kerbtime.plans.views import Views
@@ -57,6 +57,13 @@ def earliest_arrivals(
     )
 
 
+def route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which routes duplicate each other's stretches, and how much each serves alone."""
+    data = Views(spark, data_dir)
+    clusters = places.stop_clusters(data.directory())
+    return overlap.route_overlap(data.visits(), clusters, data.trips())
+
+
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each interchange is in the scheduled network."""
     data = Views(spark, data_dir)

@@ -9,7 +9,7 @@ from kerbtime import defaults
 from kerbtime.plans.quality import audit, matches, pings, polling
 from kerbtime.plans.staging.timetable import due_trips
 from kerbtime.plans.views import Views
-from kerbtime.scratch import materialize
+from kerbtime.sources.warehouse import Warehouse
 
 
 def source_freshness(
@@ -43,11 +43,11 @@ def stale_reports_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.stale_reports_by_vehicle(Views(spark, data_dir).landed_files())
 
 
-def timetable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of faults of each kind in each feed's timetable; the faulty rows are stored."""
+def timetable_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The faults of each kind in each feed's timetable. The rows become `timetable_faults`."""
     data = Views(spark, data_dir)
     offenders = audit.broken_rules(data.stops(), data.stop_times(), data.trips())
-    stored = materialize(offenders, "timetable_faults")
+    stored = Warehouse.at(spark, warehouse).store_report("timetable_faults", offenders)
     return audit.audit_summary(data.stop_times(), stored, data.feeds)
 
 

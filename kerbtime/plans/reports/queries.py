@@ -11,7 +11,6 @@ from kerbtime import defaults
 from kerbtime.plans.reports import dashboard, estimates, routes, service
 from kerbtime.plans.staging.timetable import best_listings
 from kerbtime.plans.views import Views
-from kerbtime.scratch import materialize
 from kerbtime.sources.dataset import FEEDER_FEED
 from kerbtime.sources.warehouse import Warehouse
 
@@ -59,9 +58,10 @@ def filtered_dashboard(
     return reduce(DataFrame.unionByName, pages)
 
 
-def delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay totals for every mix of route, date and hour, stored as a summary table."""
-    return materialize(dashboard.delay_cube(Views(spark, data_dir).mart()), "delay_cube")
+def delay_cube(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Delay totals for every mix of route, date and hour, stored as the report `delay_cube`."""
+    cube = dashboard.delay_cube(Views(spark, data_dir).mart())
+    return Warehouse.at(spark, warehouse).store_report("delay_cube", cube)
 
 
 def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:

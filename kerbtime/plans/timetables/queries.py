@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.plans.timetables import history, members
-from kerbtime.scratch import materialize
 from kerbtime.sources import archives
 from kerbtime.sources.dataset import Dataset
+from kerbtime.sources.warehouse import Warehouse
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.timetable_changes(Dataset(spark, data_dir).timetable_archives())
 
 
-def stop_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stop's names and places with their periods of validity, stored as a table."""
+def stop_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each stop's names and places with their periods of validity, stored as `stop_history`."""
     versions = history.stop_history(Dataset(spark, data_dir).timetable_archives())
-    return materialize(versions, "stop_history")
+    return Warehouse.at(spark, warehouse).store_report("stop_history", versions)

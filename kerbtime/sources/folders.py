@@ -1,62 +1,65 @@
 """Folders of raw files, read in the shape of the input tables.
 
-    landing/realtime_poll_json/city_id=<n>/day=<date>/hour=<n>/minute=<n>/polled_us=<n>/<any name>
+    landing/realtime_poll_json/city_id=<n>/day=<date>/polled_us=<n>.json
     snapshots/city_id=<n>/feed=<name>/<epoch>.pb
     archives/agency_id=<n>/feed=<name>/<epoch>.zip
 
-Times are numbers because Hadoop paths cannot hold colons. Spark applies filters on the
-modification time to the file listing, so files outside a load window are never opened. It also
-skips files of zero bytes, so an empty response saved as such counts as one that never came.
+Times are numbers because Hadoop paths cannot hold colons. Tasks list the files, and open only those
+whose content a query needs. Streams use Spark's file source, which does not see empty files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.sources.landing import POLL_FOLDERS, POLL_PREFIX
-from kerbtime.sources.schemas import ddl
+from kerbtime.sources.files import FileStore, list_files
+from kerbtime.sources.landing import POLL_PREFIX, file_text
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _files(spark: SparkSession, folder: str, partitions: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
-    return reader.format("binaryFile").schema(f"{_FILE}, {partitions}").load(folder)
+def _files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
+    """Each file's `name` within the folder, `modified_at` and `content`."""
+    if streaming:
+        reader = spark.readStream.format("binaryFile").schema(_FILE)
+        return reader.load(folder, recursiveFileLookup=True).select(
+            F.regexp_extract("path", r".*/((city|agency)_id=.*)", 1).alias("name"),
+            F.col("modificationTime").alias("modified_at"),
+            "content",
+        )
+    store = FileStore(spark, folder)
+    return list_files(spark, store).withColumn("content", store.content("name"))
 
 
-def _time_in_name() -> Column:
-    return F.timestamp_seconds(F.regexp_extract("path", r"/([0-9]+)\.\w+$", 1).cast("bigint"))
+def _in_name(key: str, data_type: str = "bigint") -> Column:
+    value = "-?[0-9]+" if data_type == "bigint" else "[^/]+"
+    return F.regexp_extract("name", f"{key}=({value})", 1).cast(data_type).alias(key)
 
 
 def read_landing_folder(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
     """The poll files, with the columns of `landed_files`."""
-    files = _files(spark, f"{landing}/{POLL_PREFIX}", ddl(POLL_FOLDERS), streaming)
-    name = F.concat(F.lit(POLL_PREFIX), F.substring_index("path", POLL_PREFIX, -1))
-    return files.select(
-        name.alias("object_name"),
-        "city_id",
-        F.timestamp_micros("polled_us").alias("polled_at"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    return _files(spark, f"{landing}/{POLL_PREFIX}", streaming).select(
+        F.concat(F.lit(POLL_PREFIX), "name").alias("object_name"),
+        _in_name("city_id"),
+        F.timestamp_micros(_in_name("polled_us")).alias("polled_at"),
+        "modified_at",
+        file_text(F.col("content")).alias("content"),
     )
 
 
+def _payloads(files: DataFrame, key: str, owner: str, time: str) -> DataFrame:
+    epoch = F.regexp_extract("name", r"/([0-9]+)\.\w+$", 1).cast("bigint")
+    origin = _in_name(owner), _in_name("feed", "string"), F.timestamp_seconds(epoch).alias(time)
+    payload = F.col("content").alias("payload")
+    return files.select(F.xxhash64(*origin).alias(key), *origin, payload, "modified_at")
+
+
 def read_snapshot_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Saved responses of the realtime feeds, with the columns of `feed_snapshots`."""
-    return _files(spark, folder, "city_id bigint, feed string", streaming).select(
-        F.xxhash64("city_id", "feed", _time_in_name()).alias("snapshot_id"),
-        "city_id",
-        "feed",
-        _time_in_name().alias("polled_at"),
-        F.col("content").alias("payload"),
-    )
+    """Saved responses of the realtime feeds: the columns of `feed_snapshots`, and `saved_at`."""
+    snapshots = _payloads(_files(spark, folder, streaming), "snapshot_id", "city_id", "polled_at")
+    return snapshots.withColumnRenamed("modified_at", "saved_at")
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Downloaded timetables, with the columns of `timetable_archives`."""
-    return _files(spark, folder, "agency_id bigint, feed string", streaming=False).select(
-        F.xxhash64("agency_id", "feed", _time_in_name()).alias("archive_id"),
-        "agency_id",
-        "feed",
-        _time_in_name().alias("fetched_at"),
-        F.col("content").alias("payload"),
-    )
+    files = _files(spark, folder, streaming=False)
+    return _payloads(files, "archive_id", "agency_id", "fetched_at").drop("modified_at")

@@ -1,23 +1,22 @@
 """The landing folder: one file of JSON lines per city and poll."""
 
+import uuid
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.clock import HOUR, MINUTE, hour_of_day, period, wall_date
+from kerbtime.functions.clock import wall_date
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
+from kerbtime.sources.files import FileStore
 from kerbtime.sources.schemas import PING_FIELDS, Fields, ddl, with_fields
 
 POLL_PREFIX = "realtime_poll_json/"
-# The levels below the prefix. The UTC day, hour and ten minutes keep every folder quick to list.
-POLL_FOLDERS = {
-    "city_id": "bigint",
-    "day": "date",
-    "hour": "int",
-    "minute": "int",
-    "polled_us": "bigint",
-}
+POLL = ("city_id", "polled_at")
+# A field name that no line can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def ping_json(ping: Column) -> Column:
@@ -26,40 +25,42 @@ def ping_json(ping: Column) -> Column:
     return F.to_json(quoted, {"ignoreNullFields": "true"})
 
 
-def with_poll_folders(polls: DataFrame) -> DataFrame:
-    """Add the `POLL_FOLDERS` that follow from `polled_at`."""
-    second = F.unix_seconds("polled_at")
-    return polls.withColumns(
-        {
-            "day": wall_date(second),
-            "hour": hour_of_day(second),
-            "minute": period(F.pmod(second, HOUR), 10 * MINUTE) * 10,
-            "polled_us": F.unix_micros("polled_at"),
-        }
-    )
+def poll_file_name() -> Column:
+    """The `object_name` of a poll's file, in the folder of its city and UTC day."""
+    return F.format_string(
+        f"{POLL_PREFIX}city_id=%d/day=%s/polled_us=%d.json",
+        "city_id",
+        wall_date(F.unix_seconds("polled_at")).cast("string"),
+        F.unix_micros("polled_at"),
+    ).alias("object_name")
+
 
+def file_text(content: Column) -> Column:
+    """A file's bytes as text, with replacement characters where they are not UTF-8."""
+    return F.make_valid_utf8(content.cast("string"))
 
-def write_polls(lines: DataFrame, landing: str) -> None:
-    """Write each poll's `line`s to its folder, replacing what was there.
 
-    A poll makes one file if its rows are in one partition.
+def write_polls(polls: DataFrame, landing: str) -> DataFrame:
+    """The polls with an `object_name` for their `content`. Computing a row writes that file.
+
+    A file that already has the content is not touched, so no load takes it a second time.
     """
-    (
-        lines.select("line", *POLL_FOLDERS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*POLL_FOLDERS)
-        .text(f"{landing}/{POLL_PREFIX}")
-    )
+    store, files = FileStore(polls.sparkSession, landing), polls.select("*", poll_file_name())
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["object_name"], batch["content"]):
+                store.put(name.as_py(), content.as_buffer().to_pybytes())
+            yield batch.drop_columns("content")
 
-def read_polls(spark: SparkSession, landing: str) -> DataFrame:
-    """The nested pings that `write_polls` has landed, with `city_id` and `polled_at`."""
-    schema = ddl({**PING_FIELDS, "timestamp": "string", **POLL_FOLDERS})
-    pings = spark.read.schema(schema).json(f"{landing}/{POLL_PREFIX}", mode="FAILFAST")
-    return pings.withColumn("timestamp", F.col("timestamp").cast("bigint")).select(
-        "city_id", F.timestamp_micros("polled_us").alias("polled_at"), *PING_FIELDS
-    )
+    return files.mapInArrow(write, files.drop("content").schema)
+
+
+def read_polls(files: DataFrame) -> DataFrame:
+    """The nested pings of files that `write_polls` has landed, with `city_id` and `polled_at`."""
+    ping = F.from_json("line", ddl({**PING_FIELDS, "timestamp": "string"}), {"mode": "FAILFAST"})
+    pings = split_lines(files).select(*POLL, F.inline(F.array(ping)))
+    return pings.withColumn("timestamp", F.col("timestamp").cast("bigint"))
 
 
 def poll_files(files: DataFrame) -> DataFrame:
@@ -123,23 +124,28 @@ def _computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def parse_lines(lines: DataFrame, fields: Fields = PING_FIELDS) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, fields: Fields = PING_FIELDS, non_finite: bool = False
+) -> DataFrame:
     """Replace each `line` by the fields of its ping, and keep it as `bad_line` unless it is good.
 
     A line is good, and `bad_line` null, if it is one whole JSON object whose known fields have the
-    declared types. Integers may be quoted. Unknown fields are ignored. Works on streams too.
+    declared types. Integers may be quoted, and with `non_finite` doubles may be NaN or infinite.
+    Unknown fields are ignored. Works on streams too.
     """
-    # The parser stops after the first value. Inside an envelope, text after it is an error too.
-    enveloped = F.concat(F.lit('{"values":['), F.col("line"), F.lit('],"whole":true}'))
-    schema = f"values array<struct<{ddl(_as_read(fields))}>>, whole boolean, error string"
+    # The parser ignores text after the first value. So the line goes in a list with a seal behind
+    # it, which is the list's second item only if the line is exactly one value.
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), F.col("line"), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{ddl(_as_read(fields))}, {_SEAL} boolean>>, error string"
     options = {
         "columnNameOfCorruptRecord": "error",
         "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
+        "allowNonNumericNumbers": str(non_finite).lower(),
     }
     parsed = lines.withColumn("json", _computed_once(F.from_json(enveloped, schema, options)))
 
-    is_good = F.expr("json.error IS NULL AND json.whole AND size(json.values) = 1")
+    items = F.col("json")[_SEAL]
+    is_good = F.col("json.error").isNull() & F.get(items, 1)[_SEAL]
     is_good &= F.col("ping").isNotNull()
     values = []
     for name, kind in fields.items():
@@ -147,7 +153,7 @@ def parse_lines(lines: DataFrame, fields: Fields = PING_FIELDS) -> DataFrame:
         values.append(value.alias(name))
         is_good &= fits
     return (
-        parsed.withColumn("ping", F.get("json.values", 0))
+        parsed.withColumn("ping", F.get(items, 0))
         .withColumn("bad_line", _computed_once(F.when(is_good, None).otherwise(F.col("line"))))
         .select(*lines.drop("line").columns, *values, "bad_line")
     )

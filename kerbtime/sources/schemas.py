@@ -27,6 +27,11 @@ def ddl(fields: Fields) -> str:
     return ", ".join(parts)
 
 
+def nested_field(path: list[str], kind: str) -> Fields:
+    """One field of that type, within the structs that lead to it."""
+    return {path[0]: nested_field(path[1:], kind) if path[1:] else kind}
+
+
 def with_fields(fields: Fields, added: Fields) -> Fields:
     """`fields` plus new ones, at the top level or inside structs. No field may change its type."""
     widened = dict(fields)
@@ -39,8 +44,14 @@ def with_fields(fields: Fields, added: Fields) -> Fields:
     return widened
 
 
-# The two timetable members that the schedule is made of. Ids and times stay text.
+# The timetable members whose columns are declared. Ids, names and times stay text.
 MEMBER_FIELDS = {
+    "routes": {
+        "route_id": "string",
+        "route_short_name": "string",
+        "route_long_name": "string",
+        "route_type": "int",
+    },
     "stops": {
         "stop_id": "string",
         "stop_code": "string",

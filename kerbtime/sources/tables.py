@@ -4,28 +4,38 @@ A table allows one writer at a time. Any Parquet reader can read it.
 """
 
 import re
-from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbtime.filesystem import Folder
 from kerbtime.functions import ColumnOrName
-from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.dedupe import sort_order
+from kerbtime.operators.joins import join_null_safe
 from kerbtime.scratch import temporarily_materialized
 
 # The name of the marker file in a complete journal, before and after it has reached the table.
 PENDING = "_PENDING"
 APPLIED = "_APPLIED"
+# A partition that has gathered this many files below this size is rewritten by the next merge.
+SMALL_FILES = 64
+SMALL_FILE_BYTES = 4 << 20
 # How Spark spells null, and the characters that it escapes, in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimiser removes from joins and unions."""
+    nulls = F.lit(None).cast(StructType.fromDDL(schema))
+    return spark.range(0).select(F.inline(F.array(nulls))).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table, which reads as empty until it is written.
@@ -49,6 +59,11 @@ class Table:
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}.journal")
 
+    @property
+    def columns(self) -> list[str]:
+        """The declared column names."""
+        return StructType.fromDDL(self.schema).names
+
     def with_columns(self, columns: str) -> "Table":
         """The same table with more columns declared."""
         return replace(self, schema=f"{self.schema}, {columns}")
@@ -65,13 +80,13 @@ class Table:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other is even listed."""
         schema, folder = StructType.fromDDL(self.schema), self._folder
-        if partitions is None:
+        if partitions is None or not self.partition_by:
             paths = [self.path] if self.exists() else []
         else:
             names = map(self._partition_name, partitions)
             paths = [f"{self.path}/{name}" for name in names if folder.exists(name)]
         if not paths:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*schema.names)
 
@@ -83,100 +98,153 @@ class Table:
         """The values of the partition column in `rows`: no more than there are folders."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def days(self) -> list[date]:
+        """The dates that have a folder, in a table partitioned by date."""
+        found = (re.search(r"=(\d{4}-\d\d-\d\d)$", name) for name in self._folder.names())
+        return sorted(date.fromisoformat(match[1]) for match in found if match)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the whole table."""
-        self._apply_journal()
+        self.recover()
         self._write(rows, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Unlike the other writes, this adds them again if it is repeated."""
+        self.recover()
+        self._write(rows, "append")
+
     def write_partition(self, rows: DataFrame, value: str | date) -> None:
         """Make `rows` the whole content of one partition, without a shuffle."""
         folder = f"{self.path}/{self._partition_name(value)}"
         rows.drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
+    def clear(self, partition: str | date) -> None:
+        """Leave one partition without rows."""
+        self.write_partition(no_rows(self.spark, self.schema), partition)
+
     def replace_partitions(self, rows: DataFrame, days: Collection[date | None] = ()) -> None:
         """Replace the partitions that occur in `rows`, and leave the others alone.
 
         In a table partitioned by date, the given `days` are replaced even if they get no rows.
         """
-
-        def files(day: date) -> set[str]:
-            return set(self._folder.names(self._partition_name(day)))
-
-        self._apply_journal()
-        before = {day: files(day) for day in days if day}
-        self._write(rows, "dynamic")
-        for day, old_files in before.items():
-            if old_files and files(day) == old_files:
-                self.write_partition(rows.limit(0), day)
+        self.recover()
+        with self._replacing(days):
+            self._write(rows, "dynamic")
 
     def merge(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        prefer: Sequence[ColumnOrName] = (),
-        partitions: Collection | None = None,
+        self, updates: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrName] = ()
     ) -> None:
         """Replace the rows whose key matches, null matching null, insert the rest, delete none.
 
         `updates` has one row per key. It wins, unless the stored row comes before it in the order
-        `prefer`. The key must fix a row's partition. `partitions`, which must cover all updates,
-        saves reading and rewriting the others.
+        `prefer`. The key must fix a row's partition. Only the updates' partitions are read, and new
+        keys are appended to them. One is rewritten only if a stored row really changes.
         """
+        self.recover()
+        if not self.exists():
+            self._write(updates.select(*self.columns), "append")
+            return
+        with temporarily_materialized(updates.select(*self.columns), "updates") as batch:
+            stored = self.read(self.partitions_of(batch) if self.partition_by else None)
+            with temporarily_materialized(_changes(stored, batch, keys, prefer), "new") as changes:
+                self._apply_changes(changes, keys)
+
+    def replace_rows(
+        self, updates: DataFrame, outdated: DataFrame, on: list | Column, partitions: Collection
+    ) -> None:
+        """In some partitions, put `updates` in the place of the rows that join `outdated`."""
+        self.recover()
+        if partitions:
+            kept = self.read(partitions).join(outdated, on, "left_anti")
+            with self._replacing(partitions):
+                self._rewrite(kept.unionByName(updates.select(*self.columns)))
+
+    def recover(self) -> None:
+        """Complete a rewrite that a stopped job left half done. Writes begin with this."""
+        journal = self._journal
+        if journal.exists(PENDING):
+            self._publish(self.spark.read.schema(self.schema).parquet(journal.path), "dynamic")
+            journal.rename(PENDING, APPLIED)
 
-        def merged(stored: DataFrame) -> DataFrame:
-            pooled = stored.withColumn("_stored", F.lit(True)).unionByName(
-                updates.withColumn("_stored", F.lit(False))
-            )
-            return first_row(pooled, keys, [*prefer, "_stored"]).drop("_stored")
-
-        self._update(updates, merged, partitions)
+    def _is_crowded(self, partition: str | date | None) -> bool:
+        sizes = self._folder.sizes(self._partition_name(partition) if self.partition_by else "")
+        return sum(size < SMALL_FILE_BYTES for size in sizes) >= SMALL_FILES
 
-    def replace_groups(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all rows that share their `keys` with some update by the updates."""
+    def _apply_changes(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
 
-        def replaced(stored: DataFrame) -> DataFrame:
-            groups = updates.select(*keys).distinct()
-            return stored.join(groups, list(keys), "left_anti").unionByName(updates)
+        def changes_in(values: list) -> DataFrame:
+            chosen = partition.isin(values) | (partition.isNull() & (None in values))
+            return changes.where(chosen).select(*self.columns)
 
-        self._update(updates, replaced, partitions=None)
+        changed = dict(changes.groupBy(partition).agg(F.bool_or("_replaces")).collect())
+        rewritten = [one for one, replaces in changed.items() if replaces or self._is_crowded(one)]
+        if rewritten:
+            kept = join_null_safe(self.read(rewritten), changes.select(*keys), keys, "left_anti")
+            self._rewrite(kept.unionByName(changes_in(rewritten)))
+        if extended := list(changed.keys() - rewritten):
+            self._publish(changes_in(extended), "append")
 
-    def _update(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: Collection | None,
-    ) -> None:
-        """Rewrite partitions from their own rows, by way of a journal.
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace partitions by rows that are read from them, by way of a journal.
 
-        If the job dies while it swaps partitions, the next write completes the swap from the
-        journal, so no stored row is lost.
+        If the job dies while it swaps partitions, `recover` completes the swap from the journal,
+        so no stored row is lost.
         """
-        self._apply_journal()
-        if not self.exists():
-            self._write(updates, "dynamic")
-        elif partitions is None or partitions:
-            combine(self.read(partitions)).write.mode("overwrite").parquet(self._journal.path)
-            self._journal.touch(PENDING)
-            self._apply_journal()
+        rows.write.mode("overwrite").parquet(self._journal.path)
+        self._journal.touch(PENDING)
+        self.recover()
 
-    def _apply_journal(self) -> None:
-        journal = self._journal
-        if journal.exists(PENDING):
-            self._publish(self.spark.read.schema(self.schema).parquet(journal.path), "dynamic")
-            journal.rename(PENDING, APPLIED)
+    @contextmanager
+    def _replacing(self, partitions: Collection) -> Iterator[None]:
+        """Clear those of the partitions that the block's write has no rows for."""
+
+        def files(partition: str | date | None) -> set[str]:
+            return set(self._folder.names(self._partition_name(partition)))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        before = {partition: files(partition) for partition in partitions}
+        yield
+        for partition, old_files in before.items():
+            if old_files and files(partition) == old_files:
+                self.clear(partition)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # Ranges are found by sampling, which would otherwise compute the rows a second time.
         source = temporarily_materialized(rows, "rows") if self.cluster_by else nullcontext(rows)
         with source as computed:
-            self._publish(computed, overwrite_mode)
+            self._publish(computed, mode)
 
-    def _publish(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _publish(self, rows: DataFrame, mode: str) -> None:
+        """Write in the mode 'append', or overwrite in the mode 'static' or 'dynamic'."""
         # Both kinds of shuffle cut a large partition into several tasks and files.
         if self.cluster_by:
             order = [self.partition_by, *self.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+        writer = rows.write.mode("append")
+        if mode != "append":
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.parquet(self.path, partitionBy=self.partition_by)
+
+
+def _changes(
+    stored: DataFrame, updates: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The updates that alter the table, and whether each `_replaces` a stored row.
+
+    Only the stored rows with an update's key are ranked against the updates. If the first key is a
+    time, its lower bound lets the scan skip all files with earlier rows.
+    """
+    leading = F.col(keys[0])
+    recent = stored.where(leading.isNull() | (leading >= updates.agg(F.min(leading)).scalar()))
+    rivals = join_null_safe(recent, updates.select(*keys), keys, "left_semi")
+    ranked = Window.partitionBy(*keys).orderBy(*sort_order([*prefer, "_stored"]))
+    row = F.struct(*stored.columns)
+    return (
+        rivals.withColumn("_stored", F.lit(True))
+        .unionByName(updates.withColumn("_stored", F.lit(False)))
+        .withColumns({"_rank": F.row_number().over(ranked), "_beaten": F.lead(row).over(ranked)})
+        .where((F.col("_rank") == 1) & ~F.col("_stored") & ~row.eqNullSafe(F.col("_beaten")))
+        .select(*stored.columns, F.col("_beaten").isNotNull().alias("_replaces"))
+    )

@@ -1,40 +1,54 @@
 """The tables that the jobs maintain, all below one root folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kerbtime.filesystem import Folder
 from kerbtime.functions.clock import LOCAL_ZONE
 from kerbtime.scratch import new_folder
 from kerbtime.sources import schemas
+from kerbtime.sources.files import safe_name
 from kerbtime.sources.schemas import PING_FIELDS, Fields, ddl
 from kerbtime.sources.tables import Table
 
 _DOWNLOAD = "archive_id bigint, agency_id bigint, feed string, fetched_at timestamp, member string"
 
 
-class Warehouse:
-    """Names, schemas and layouts of the stored tables.
+def _declarations(fields: Fields, parents: tuple[str, ...] = ()) -> Iterator[str]:
+    """A file name for each field, such as 'position,odometer,double'."""
+    for name, kind in fields.items():
+        if isinstance(kind, dict):
+            yield from _declarations(kind, (*parents, name))
+        else:
+            yield ",".join(map(safe_name, (*parents, name, kind)))
 
-    `zone` is the network's time zone, and `ping_fields` are the fields that the raw log keeps.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        zone: str = LOCAL_ZONE,
-        ping_fields: Fields = PING_FIELDS,
-    ):
+def _declared(file_name: str) -> Fields:
+    *path, kind = map(unquote, file_name.split(","))
+    return schemas.nested_field(path, kind)
+
+
+class Warehouse:
+    """Names, schemas and layouts of the stored tables. `zone` is the network's time zone."""
+
+    def __init__(self, spark: SparkSession, root: str, zone: str = LOCAL_ZONE):
         self.spark = spark
         self.root = root
         self.zone = zone
-        self.ping_fields = ping_fields
 
-        # A load owns one partition of the log, so loading again replaces it and doubles nothing.
+        # Every field ever added to the raw log is declared by the name of an empty file.
+        self._added_fields = Folder(spark, f"{root}/raw/added_ping_fields")
+        added = map(_declared, sorted(self._added_fields.names()))
+        self.ping_fields = reduce(schemas.with_fields, added, PING_FIELDS)
+
+        # A load owns one partition of the log, so loading again doubles nothing.
         self.log = self.table(
             "raw/position_log",
-            f"{ddl(ping_fields)}, loaded_at timestamp, object_name string, line_no bigint,"
+            f"{ddl(self.ping_fields)}, loaded_at timestamp, object_name string, line_no bigint,"
             " load_id string",
             partition_by="load_id",
         )
@@ -45,14 +59,16 @@ class Warehouse:
             partition_by="load_id",
         )
         self.timetable_copies = f"{root}/raw/timetable_copies"
+        self.timetable = f"{root}/raw/timetable"
         self.timetable_downloads = self.table(
-            "raw/timetable_downloads", f"{_DOWNLOAD}, header array<string>"
+            "raw/timetable_downloads",
+            f"{_DOWNLOAD}, table_name string, header array<string>, copy string,"
+            " empty_fields bigint",
         )
-        self.timetable = self.table(
-            "raw/timetable",
-            f"{_DOWNLOAD}, problem string, header array<string>, record_no bigint,"
-            " fields array<string>, table_name string",
-            partition_by="table_name",
+        self.poll_bundles = self.table(
+            "raw/poll_bundles",
+            f"{schemas.LANDED_FILES}, poll_date date, bundle string",
+            partition_by="bundle",
         )
 
         self.bad_lines = self.table(
@@ -94,10 +110,27 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse below `root`, or without one a `scratch` warehouse."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def with_ping_fields(self, added: Fields) -> "Warehouse":
-        """The same warehouse, with more fields in the raw log from now on."""
-        widened = schemas.with_fields(self.ping_fields, added)
-        return Warehouse(self.spark, self.root, self.zone, widened)
+        """Add fields to the raw log for good, and return the warehouse opened anew."""
+        # A changed or unknown type fails here, before anything is declared.
+        StructType.fromDDL(ddl(schemas.with_fields(self.ping_fields, added)))
+        for declaration in _declarations(added):
+            self._added_fields.touch(declaration)
+        return Warehouse(self.spark, self.root, self.zone)
+
+    def store_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rebuild the table `reports/<name>`, and return it as stored."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/reports/{name}")
+        return self.report(name)
+
+    def report(self, name: str) -> DataFrame:
+        """A table that `store_report` has written."""
+        return self.spark.read.parquet(f"{self.root}/reports/{name}")
 
     def table(
         self,

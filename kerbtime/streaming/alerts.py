@@ -14,12 +14,12 @@ from kerbtime.scratch import materialize
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.ingest import timely_pings
-from kerbtime.streaming.sinks import for_each_batch, upsert
+from kerbtime.streaming.sinks import for_each_batch
 
 
 def timing_points(visits: DataFrame) -> DataFrame:
-    """The placed visits with their trip's start, stored once for all batches of a stream."""
-    return materialize(with_trip_start(visits).where(is_placed()), "timing_points")
+    """The visits with their trip's start, stored once for all batches of a stream."""
+    return materialize(with_trip_start(visits), "timing_points")
 
 
 def pings_at_stops(log: DataFrame, points: DataFrame, zone: str) -> DataFrame:
@@ -28,9 +28,9 @@ def pings_at_stops(log: DataFrame, points: DataFrame, zone: str) -> DataFrame:
     A ping near several visits, as on a loop, belongs to the one that fits its time best.
     """
     pings = timely_pings(log).dropna(subset="trip_id").where(geo.usable(BUS))
-    second = clock.local_seconds("epoch", zone)
+    second, placed = clock.local_seconds("epoch", zone), points.where(is_placed())
     at_visits = (
-        join_salted(pings, points, ["trip_id"], condition=geo.within(BUS, STOP, AT_STOP_M))
+        join_salted(pings, placed, ["trip_id"], condition=geo.within(BUS, STOP, AT_STOP_M))
         .withColumn("service_date", clock.service_date(second, "trip_start_s"))
         .withColumn("delay_seconds", second - clock.midnight("service_date") - F.col("arrival_s"))
         .select(*SERVICE_RUN, "epoch", *BUS, "stop_sequence", "stop_id", "delay_seconds")
@@ -66,6 +66,6 @@ def raise_late_alerts(
             .withColumn("alert_at", F.timestamp_seconds("epoch"))
             .drop("epoch")
         )
-        upsert(table, first_row(late, SERVICE_RUN, earliest), SERVICE_RUN, earliest)
+        table.merge(first_row(late, SERVICE_RUN, earliest), SERVICE_RUN, earliest)
 
     return for_each_batch(log, alert, warehouse.checkpoint("late_alerts"), interval)

@@ -5,35 +5,34 @@ stop is expected at every later one with its present delay plus the gains on the
 forecast with what earlier batches taught, and only then learnt from.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbtime.functions.clock import MINUTE, period, planned_datetime
-from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
+from kerbtime.functions.clock import DAY, planned_datetime
 from kerbtime.operators.dedupe import first_row
 from kerbtime.plans.punctuality.service_days import SERVICE_RUN
+from kerbtime.plans.staging.timetable import is_placed
 from kerbtime.scratch import temporarily_materialized
 from kerbtime.session import concurrently
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.alerts import pings_at_stops
-from kerbtime.streaming.sinks import CarriedRows, for_each_batch
+from kerbtime.streaming.sinks import CarriedRows, append_once, for_each_batch
 
-# A batch issues a run's forecasts at most once in this much event time.
-ISSUE_SECONDS = 5 * MINUTE
-# The past weighs as much as this many passes at most, so that the model follows changes.
-MEMORY_PASSES = 200
+# A pass loses half its weight in this much event time, so that the model follows changes.
+HALF_LIFE_SECONDS = 14 * DAY
 # A segment's gain is half believed after this many passes.
 PRIOR_PASSES = 3
-# Greater changes between two stops are breakdowns or mismatches, and teach nothing.
-MAX_GAIN_SECONDS = 5 * MINUTE
+# A gain further than this from what is expected weighs less in proportion, as in Huber's loss.
+USUAL_SURPRISE_SECONDS = 60
 
-_SEGMENT = ("previous_stop_id", "stop_id")
-_MODEL = "previous_stop_id string, stop_id string, gain double, passes double"
+_SEGMENT = ["previous_stop_id", "stop_id"]
+_PASSING = [*SERVICE_RUN, "stop_sequence"]
+_MODEL = "previous_stop_id string, stop_id string, gain double, passes double, epoch bigint"
 _PASSINGS = (
     "trip_id string, service_date date, epoch bigint, stop_sequence bigint, stop_id string,"
-    " delay_seconds bigint"
+    " delay_seconds bigint, batch bigint"
 )
 
 
@@ -45,17 +44,21 @@ def forecasts_table(warehouse: Warehouse) -> Table:
         " stop_sequence bigint, stop_id string, planned_arrival_time timestamp_ntz,"
         " predicted_arrival_time timestamp_ntz, current_delay bigint, predicted_delay bigint,"
         " batch bigint",
-        partition_by="batch",
+        partition_by="service_date",
     )
 
 
 def forecast(passings: DataFrame, points: DataFrame, model: DataFrame) -> DataFrame:
-    """The expected arrival at every stop that lies ahead of each passing."""
+    """The expected arrival at every visit, placed or not, that lies ahead of each passing."""
     along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    last_placed = F.last(F.when(is_placed(), F.col("stop_id")), ignorenulls=True).over(
+        along_trip.rowsBetween(Window.unboundedPreceding, -1)
+    )
     believed = F.col("gain") * F.col("passes") / (F.col("passes") + PRIOR_PASSES)
     expected = (
-        points.withColumn("previous_stop_id", F.lag("stop_id").over(along_trip))
-        .join(model, list(_SEGMENT), "left")
+        points.join(passings.select("trip_id"), "trip_id", "left_semi")
+        .withColumn("previous_stop_id", last_placed)
+        .join(model, _SEGMENT, "left")
         .withColumn("gained", F.sum(F.coalesce(believed, F.lit(0.0))).over(along_trip))
         .select("trip_id", "stop_sequence", "stop_id", "arrival_s", "gained")
     )
@@ -87,21 +90,41 @@ def forecast(passings: DataFrame, points: DataFrame, model: DataFrame) -> DataFr
 
 
 def learn(model: DataFrame, passings: DataFrame) -> DataFrame:
-    """The model after the gains between successive passings have been averaged into it."""
-    in_time = Window.partitionBy(*SERVICE_RUN).orderBy("epoch", "stop_sequence")
+    """The model after the gains up to each passing marked `new` have been averaged into it.
+
+    No gain is left out. One far from both the model and the batch's median only counts for less.
+    """
+    in_order = Window.partitionBy(*SERVICE_RUN).orderBy("stop_sequence")
     observed = passings.select(
-        F.lag("stop_id").over(in_time).alias("previous_stop_id"),
+        F.lag("stop_id").over(in_order).alias("previous_stop_id"),
         "stop_id",
-        (F.col("delay_seconds") - F.lag("delay_seconds").over(in_time)).alias("gain"),
+        (F.col("delay_seconds") - F.lag("delay_seconds").over(in_order)).alias("gain"),
         F.lit(1.0).alias("passes"),
-    ).where(F.abs("gain") <= MAX_GAIN_SECONDS)
-    weight = F.least("passes", F.lit(MEMORY_PASSES))
+        "epoch",
+        "new",
+    ).where("new AND gain IS NOT NULL")
+    evidence = model.withColumn("new", F.lit(False)).unionByName(observed)
+
+    def of_model(value: Column) -> Column:
+        return F.sum(F.when(F.col("new"), 0).otherwise(value))
+
+    median = F.percentile_approx(F.when(F.col("new"), F.col("gain")), 0.5, 100)
+    expected = (of_model(F.col("gain") * F.col("passes")) + F.count_if("new") * median) / (
+        F.sum("passes") + 1
+    )
+    segments = evidence.groupBy(*_SEGMENT).agg(
+        expected.alias("expected"), F.max("epoch").alias("latest")
+    )
+    surprise = F.greatest(F.abs(F.col("gain") - F.col("expected")), F.lit(USUAL_SURPRISE_SECONDS))
+    weight = F.when(F.col("new"), USUAL_SURPRISE_SECONDS / surprise).otherwise(F.col("passes"))
+    weight *= F.pow(0.5, (F.col("latest") - F.col("epoch")) / HALF_LIFE_SECONDS)
     return (
-        model.unionByName(observed)
+        evidence.join(segments, _SEGMENT)
         .groupBy(*_SEGMENT)
         .agg(
             (F.sum(weight * F.col("gain")) / F.sum(weight)).alias("gain"),
             F.sum(weight).alias("passes"),
+            F.max("epoch").alias("epoch"),
         )
     )
 
@@ -109,28 +132,30 @@ def learn(model: DataFrame, passings: DataFrame) -> DataFrame:
 def publish_forecasts(
     log: DataFrame, warehouse: Warehouse, points: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Forecast the upcoming `timing_points` of each running bus whenever it passes a stop."""
-    table = forecasts_table(warehouse)
-    models = CarriedRows(warehouse, "segment_gains", _MODEL)
-    # A run's last passing is carried, because the next one may come in another batch.
-    last_passings = CarriedRows(warehouse, "last_passings", _PASSINGS)
+    """Forecast all upcoming `timing_points` of a run the first time it is seen at each stop."""
+    table, models = forecasts_table(warehouse), CarriedRows(warehouse, "segment_gains", _MODEL)
+    passed = warehouse.table("state/passings", _PASSINGS, partition_by="service_date")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        model = models.before(batch_id)
-        seen = pings_at_stops(batch, points, warehouse.zone).withColumn("new", F.lit(True))
-        seen = last_passings.before(batch_id).withColumn("new", F.lit(False)).unionByName(seen)
-        first_seen = first_row(seen, ["stop_sequence", *SERVICE_RUN], ["epoch", "new"])
-        with temporarily_materialized(first_seen, "passings") as passings:
-            horizon = (passings.agg(F.max("epoch")).first()[0] or 0) - LOAD_WINDOW_SECONDS
-            newest = [F.desc("epoch"), F.desc("stop_sequence")]
-            fresh = passings.where("new").withColumn("issue", period("epoch", ISSUE_SECONDS))
-            issuing = first_row(fresh, ["issue", *SERVICE_RUN], newest)
-            running = first_row(passings.where(F.col("epoch") > horizon), SERVICE_RUN, newest)
+        first_seen = first_row(pings_at_stops(batch, points, warehouse.zone), _PASSING, ["epoch"])
+        with temporarily_materialized(first_seen, "passings") as seen:
+            model, days = models.before(batch_id), passed.partitions_of(seen)
+            earlier = (
+                passed.read(days)
+                .where(F.col("batch") < batch_id)
+                .drop("batch")
+                .join(seen.select(*SERVICE_RUN), list(SERVICE_RUN), "left_semi")
+            )
+            new = seen.join(earlier.select(*_PASSING), _PASSING, "left_anti")
+            issued, issue_key = forecast(new, points, model), [*_PASSING, "from_sequence"]
+            passings = new.withColumn("new", F.lit(True)).unionByName(
+                earlier.withColumn("new", F.lit(False))
+            )
             concurrently(
                 warehouse.spark,
-                lambda: table.write_partition(forecast(issuing, points, model), str(batch_id)),
+                lambda: append_once(table, issued, issue_key, batch_id, days),
+                lambda: append_once(passed, new, _PASSING, batch_id, days),
                 lambda: models.save(batch_id, learn(model, passings)),
-                lambda: last_passings.save(batch_id, running.drop("new")),
             )
 
     return for_each_batch(log, advance, warehouse.checkpoint("arrival_forecasts"), interval)

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbtime.functions.clock import valid_epoch, wall_date
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS, untimely_reason
+from kerbtime.jobs.polling import poll_contents
 from kerbtime.jobs.position_load import append_files
-from kerbtime.jobs.refresh import refresh_touched_dates
+from kerbtime.jobs.refresh import refresh_touched_runs
 from kerbtime.plans.staging import positions
+from kerbtime.scratch import temporarily_materialized
 from kerbtime.sources import schemas
+from kerbtime.sources.files import FileStore
+from kerbtime.sources.folders import read_landing_folder
+from kerbtime.sources.landing import POLL, file_text, split_lines, write_polls
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.sinks import append_to, for_each_batch
@@ -34,6 +40,60 @@ def load_landed_files(
     return for_each_batch(files, load, warehouse.checkpoint("landed_files"), interval)
 
 
+def landed_polls_table(warehouse: Warehouse) -> Table:
+    """The ledger of the polls that `land_and_load_polls` has finished."""
+    return warehouse.table(
+        "raw/landed_polls",
+        "city_id bigint, polled_at timestamp, snapshots bigint, failed boolean, object_name string,"
+        " batch bigint, day date",
+        partition_by="day",
+    )
+
+
+def land_and_load_polls(
+    snapshots: DataFrame, warehouse: Warehouse, landing: str, interval: str | None = None
+) -> StreamingQuery:
+    """Land each new poll and append its file to the raw log once. Its snapshots come together.
+
+    A poll that is delivered again is not even decoded. A repeated batch finds its own files as they
+    should be, and replaces its own rows in the log.
+    """
+    ledger, store = landed_polls_table(warehouse), FileStore(warehouse.spark, landing)
+    day = wall_date(F.unix_seconds("polled_at")).alias("day")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        ledger.recover()
+        known = ledger.read(ledger.partitions_of(batch.select(day)))
+        new = batch.join(known.where(F.col("batch") < batch_id), list(POLL), "left_anti")
+        with temporarily_materialized(write_polls(poll_contents(new), landing), "polls") as landed:
+            files = landed.withColumn("content", file_text(store.content("object_name")))
+            load = f"polls-{batch_id}"
+            append_files(warehouse, files, load, F.current_timestamp(), non_finite=True)
+            number = F.lit(batch_id).cast("bigint").alias("batch")
+            ledger.merge(landed.select("*", number, day), POLL)
+
+    return for_each_batch(snapshots, land, warehouse.checkpoint("polls"), interval)
+
+
+def landing_report(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Each finished poll with the lines `landed` in its file and the rows `logged` from it."""
+    lines = split_lines(read_landing_folder(warehouse.spark, landing))
+    landed = lines.groupBy("object_name").agg(F.count("*").alias("landed"))
+    logged = (
+        warehouse.log.read()
+        .groupBy("object_name")
+        .agg(F.count("*").alias("logged"), F.max(valid_epoch("timestamp")).alias("newest_epoch"))
+    )
+    return (
+        landed_polls_table(warehouse)
+        .read()
+        .join(landed, "object_name", "left")
+        .join(logged, "object_name", "left")
+        .fillna({"landed": 0, "logged": 0})
+        .drop("object_name", "batch", "day")
+    )
+
+
 def unique_pings_table(warehouse: Warehouse) -> Table:
     """Where `dedupe_pings` appends each ping once."""
     schema = schemas.ddl(schemas.POSITION_FIELDS)
@@ -73,11 +133,12 @@ def refresh_mart(
 ) -> StreamingQuery:
     """Keep positions and mart equal to a full run of all pings so far on the stored timetable.
 
-    The tables are the state, so there is no watermark and no ping is too late.
+    The tables are the state, so there is no watermark and no ping is too late. A batch rescores
+    only the runs that it has pings of.
     """
     return for_each_batch(
         log,
-        lambda batch, _: refresh_touched_dates(warehouse, batch),
+        lambda batch, _: refresh_touched_runs(warehouse, batch),
         warehouse.checkpoint("mart"),
         interval,
     )

@@ -1,93 +1,74 @@
-"""Exact live counts in windows of event time.
-
-Streams cannot count distinct values directly. Whatever is to be counted is therefore first
-deduplicated, with itself in the key, and then summed. This also spreads the state of a busy route
-over all tasks. Changed windows are upserted at once, and the watermark forgets finished ones.
-"""
-
-from collections.abc import Sequence
+"""Exact live counts in windows of event time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbtime.functions.clock import local_date
+from kerbtime.functions.clock import HOUR, MINUTE, local_date, period
 from kerbtime.plans.quality.polling import snapshot_vehicle_ids
+from kerbtime.scratch import temporarily_materialized
 from kerbtime.sources.snapshots import decode_snapshots
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.ingest import LATENESS, timely_pings
-from kerbtime.streaming.sinks import for_each_batch, upsert
+from kerbtime.streaming.sinks import for_each_batch
 
+HEALTH_WINDOW = 5 * MINUTE
+# The windows of this much time share a partition, which is what a changed count rewrites.
+ACTIVITY_SLOT = 4 * HOUR
 
-def _upsert_windows(
-    counts: DataFrame,
-    keys: Sequence[str],
-    table: Table,
-    zone: str,
-    checkpoint: str,
-    interval: str | None,
-) -> StreamingQuery:
-    start = F.col("window.start")
-    dated = counts.withColumns(
-        {"window_start": start, "window_date": local_date(F.unix_seconds(start), zone)}
-    )
-    return for_each_batch(
-        dated.drop("window"),
-        lambda batch, _: upsert(table, batch, ["window_start", *keys]),
-        checkpoint,
-        interval,
-    )
+_FEED_WINDOW = "city_id bigint, feed string, window_start timestamp"
 
 
 def feed_health_table(warehouse: Warehouse) -> Table:
     """Where `watch_feed_health` keeps its figures."""
     return warehouse.table(
         "live/feed_health",
-        "city_id bigint, feed string, window_start timestamp, snapshots bigint, failed bigint,"
-        " empty bigint, entities bigint, vehicles bigint, window_date date",
+        f"{_FEED_WINDOW}, snapshots bigint, failed bigint, empty bigint, entities bigint,"
+        " vehicles bigint, window_date date",
         partition_by="window_date",
     )
 
 
 def watch_feed_health(
-    snapshots: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    lateness: str = "1 hour",
+    snapshots: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Count each feed's snapshots, failures, entities and vehicles per five minutes.
 
-    Snapshots may come out of order by up to `lateness`.
+    A summary of every snapshot is stored, and the windows that a batch touches are counted anew
+    from those. So there is no watermark, and a snapshot counts however late it comes.
     """
-    feed = ("city_id", "feed")
-    # A snapshot gives a row for each of its vehicles, and one without a vehicle for itself.
-    itself = F.col("vehicle_id").isNull()
-    vehicles_and_itself = F.array_append(snapshot_vehicle_ids(), F.lit(None).cast("string"))
-    counts = (
-        decode_snapshots(snapshots)
-        .withWatermark("polled_at", lateness)
-        .select(
-            *feed,
-            F.window("polled_at", "5 minutes"),
-            "snapshot_id",
-            "status",
-            F.array_size("pings").alias("entities"),
-            F.explode(F.coalesce(vehicles_and_itself, F.array(F.lit(None)))).alias("vehicle_id"),
-        )
-        .withColumn("snapshot_id", F.when(itself, F.col("snapshot_id")))
-        .dropDuplicates([*feed, "window", "snapshot_id", "vehicle_id"])
-        .groupBy(*feed, "window")
-        .agg(
-            F.count_if(itself).alias("snapshots"),
-            F.count_if(itself & (F.col("status") != "ok")).alias("failed"),
-            F.count_if(itself & (F.col("entities") == 0)).alias("empty"),
-            F.coalesce(F.sum(F.when(itself, F.col("entities"))), F.lit(0)).alias("entities"),
-            F.count("vehicle_id").alias("vehicles"),
-        )
+    table, window = feed_health_table(warehouse), ["window_start", "city_id", "feed"]
+    summaries = warehouse.table(
+        "state/snapshot_summaries",
+        f"{_FEED_WINDOW}, snapshot_id bigint, status string, entities int,"
+        " vehicle_ids array<string>, window_date date",
+        partition_by="window_date",
     )
-    table, checkpoint = feed_health_table(warehouse), warehouse.checkpoint("feed_health")
-    return _upsert_windows(counts, feed, table, warehouse.zone, checkpoint, interval)
+    start = period(F.unix_seconds("polled_at"), HEALTH_WINDOW) * HEALTH_WINDOW
+    summary = {
+        "window_start": F.timestamp_seconds(start),
+        "window_date": local_date(start, warehouse.zone),
+        "entities": F.array_size("pings"),
+        "vehicle_ids": snapshot_vehicle_ids(),
+    }
+    vehicles = F.size(F.array_distinct(F.flatten(F.collect_set("vehicle_ids"))))
+    figures = [
+        F.count("*").alias("snapshots"),
+        F.count_if(F.col("status") != "ok").alias("failed"),
+        F.count_if(F.col("entities") == 0).alias("empty"),
+        F.coalesce(F.sum("entities"), F.lit(0)).alias("entities"),
+        vehicles.cast("bigint").alias("vehicles"),
+    ]
+
+    def count(batch: DataFrame, _: int) -> None:
+        summarised = decode_snapshots(batch).withColumns(summary).select(*summaries.columns)
+        with temporarily_materialized(summarised.dropDuplicates(["snapshot_id"]), "polled") as new:
+            summaries.merge(new, ["snapshot_id"])
+            touched = summaries.read(table.partitions_of(new)).join(new, window, "left_semi")
+            table.merge(touched.groupBy(*window, "window_date").agg(*figures), window)
+
+    return for_each_batch(snapshots, count, warehouse.checkpoint("feed_health"), interval)
 
 
 def route_activity_table(warehouse: Warehouse) -> Table:
@@ -95,15 +76,20 @@ def route_activity_table(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "live/route_activity",
         "route_id string, window_start timestamp, reports bigint, vehicles bigint, trips bigint,"
-        " window_date date",
-        partition_by="window_date",
+        " slot bigint",
+        partition_by="slot",
     )
 
 
 def watch_route_activity(
     log: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Count each route's distinct reports, buses and trips over 15 minutes, every five minutes."""
+    """Count each route's distinct reports, buses and trips over 15 minutes, every five minutes.
+
+    Streams cannot count distinct values directly. Whatever is to be counted is therefore first
+    deduplicated, with itself in the key, and then summed. This also spreads the state of a busy
+    route over all tasks. Changed windows are merged at once; the watermark forgets finished ones.
+    """
     pings = (
         timely_pings(log)
         .dropna(subset=["route_id", "vehicle_id"])
@@ -135,5 +121,12 @@ def watch_route_activity(
             )
         )
     )
-    table, checkpoint = route_activity_table(warehouse), warehouse.checkpoint("route_activity")
-    return _upsert_windows(counts, ["route_id"], table, warehouse.zone, checkpoint, interval)
+    start, table = F.col("window.start"), route_activity_table(warehouse)
+    return for_each_batch(
+        counts.withColumns(
+            {"window_start": start, "slot": period(F.unix_seconds(start), ACTIVITY_SLOT)}
+        ),
+        lambda batch, _: table.merge(batch, ["window_start", "route_id"]),
+        warehouse.checkpoint("route_activity"),
+        interval,
+    )

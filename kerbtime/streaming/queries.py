@@ -5,12 +5,14 @@ and returns the table that the job has kept in a new warehouse in the shared scr
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.jobs.timetable_load import store_schedule
 from kerbtime.plans.staging.positions import FLAT_NAMES, flatten_positions
 from kerbtime.plans.views import Views
+from kerbtime.scratch import new_folder
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming import alerts, forecasts, ingest, monitors, vehicles
 from kerbtime.streaming.replay import replay
@@ -33,6 +35,13 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_positions(log).select("object_name", "line_no", *FLAT_NAMES.values())
 
 
+def stream_poll_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each poll's landed lines and logged rows after all have been landed and loaded once."""
+    snapshots, landing = Views(spark, data_dir).feed_snapshots(), new_folder(spark, "landing")
+    warehouse = _replayed(snapshots, "polled_at", ingest.land_and_load_polls, landing)
+    return ingest.landing_report(warehouse, landing)
+
+
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute health figures of each feed."""
     snapshots = Views(spark, data_dir).feed_snapshots()
@@ -63,19 +72,19 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buses reporting on each route, in sliding windows."""
     warehouse = _replayed_log(Views(spark, data_dir), monitors.watch_route_activity)
-    return monitors.route_activity_table(warehouse).read().drop("window_date")
+    return monitors.route_activity_table(warehouse).read().drop("slot")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bus's working spells."""
     warehouse = _replayed_log(Views(spark, data_dir), vehicles.SESSIONS.start)
-    return vehicles.SESSIONS.table(warehouse).read().drop("part")
+    return vehicles.SESSIONS.table(warehouse).read().drop("day")
 
 
 def stream_stalled_buses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buses that stood on one spot for five minutes during a trip."""
     warehouse = _replayed_log(Views(spark, data_dir), vehicles.STANDSTILLS.start)
-    return vehicles.STANDSTILLS.table(warehouse).read().drop("part")
+    return vehicles.STANDSTILLS.table(warehouse).read().drop("day")
 
 
 def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +95,9 @@ def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrival_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrival forecasts issued for the upcoming stops of running buses."""
-    data = Views(spark, data_dir)
+    """The arrival forecasts issued for the upcoming stops of running buses, load by load."""
+    data, warehouse = Views(spark, data_dir), Warehouse.scratch(spark)
     points = alerts.timing_points(data.visits())
-    warehouse = _replayed_log(data, forecasts.publish_forecasts, points)
+    job = partial(forecasts.publish_forecasts, warehouse=warehouse, points=points)
+    replay(data.position_log(), "loaded_at", job, deliveries=None)
     return forecasts.forecasts_table(warehouse).read().drop("batch")

@@ -2,28 +2,44 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbtime.filesystem import Folder
+from kerbtime.functions import array_literal
+from kerbtime.functions.clock import DAY, period
 from kerbtime.scratch import new_folder
 from kerbtime.streaming.sinks import await_all
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
 
-def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = 3) -> None:
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session like this one. Unless that says otherwise, state gets one partition per core."""
+    own, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    for name, value in spark.conf.getAll.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    own.conf.set(partitions, spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism)))
+    return own
+
+
+def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int | None = 3) -> None:
     """Feed all `rows` to a draining job, in the order of their timestamp column `arrival`.
 
-    They come in up to `deliveries` parts of similar size, and rows with the same arrival come
-    together. The job is started anew for each part and carries on from its checkpoint.
+    They come in up to `deliveries` parts of similar size, or with None in one part per UTC day.
+    Rows with the same arrival come together. The job is started anew for each part and carries on
+    from its checkpoint.
     """
-    spark = rows.sparkSession
-    shares = [part / deliveries for part in range(1, deliveries)]
-    second = F.unix_seconds(arrival)
-    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-    delivery = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
+    spark, second = _own_session(rows.sparkSession), F.unix_seconds(arrival)
+    if deliveries is None:
+        days = rows.select(period(second, DAY)).dropna().distinct().collect()
+        cuts = sorted(day * DAY - 1 for (day,) in days)[1:]
+    else:
+        shares = [part / deliveries for part in range(1, deliveries)]
+        cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    delivery = F.size(F.filter(array_literal(cuts, "double"), lambda cut: second > cut))
 
     folder = Folder(spark, new_folder(spark, "replay"))
     waiting = rows.withColumn("delivery", delivery)
@@ -32,7 +48,7 @@ def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int = 3) -> None
     stream = spark.readStream.schema(rows.schema).parquet(
         f"{folder.path}/arrived", recursiveFileLookup=True
     )
-    for part in range(deliveries):
+    for part in range(len(cuts) + 1):
         if folder.exists(f"waiting/delivery={part}"):
             folder.rename(f"waiting/delivery={part}", f"arrived/{part}")
             await_all(job(stream))

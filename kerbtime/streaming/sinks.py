@@ -1,34 +1,18 @@
 """Starting streams, and the ways in which they write tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbtime.functions import ColumnOrName
-from kerbtime.scratch import temporarily_materialized
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Start a query. Unless the session says otherwise, its state has one partition per core.
-
-    State is never coalesced or split, so Spark's default of 200 suits hardly any cluster.
-    """
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        return writer.start()
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_PARTITIONS)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -49,7 +33,7 @@ def append_to(
     writer = stream.writeStream.format("parquet").option("path", table.path)
     if table.partition_by:
         writer = writer.partitionBy(table.partition_by)
-    return _start(table.spark, writer, checkpoint, interval)
+    return _start(writer, checkpoint, interval)
 
 
 def for_each_batch(
@@ -60,15 +44,16 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand every batch of new or changed rows to `handle`, which must be safe to repeat."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(stream.sparkSession, writer, checkpoint, interval)
+    return _start(writer, checkpoint, interval)
 
 
-def upsert(
-    table: Table, updates: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrName] = ()
+def append_once(
+    table: Table, rows: DataFrame, keys: list[str], batch_id: int, partitions: Collection
 ) -> None:
-    """Merge one batch's results into the partitions of a table that they touch."""
-    with temporarily_materialized(updates, "updates") as stored:
-        table.merge(stored, keys, prefer, table.partitions_of(stored))
+    """Append rows to some partitions with their `batch`, but none that it has written before."""
+    written = table.read(partitions).where(F.col("batch") == batch_id).select(*keys)
+    missing = rows.join(written, keys, "left_anti")
+    table.append(missing.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
 
 class CarriedRows:

@@ -2,19 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbtime.functions import ColumnOrName
-from kerbtime.functions.clock import MINUTE, period
+from kerbtime.functions.clock import DAY, MINUTE, period, wall_date
 from kerbtime.functions.geo import BUS
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
 from kerbtime.operators.dedupe import first_row
 from kerbtime.operators.sequences import instant_span, join_spans, merge_spans
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.plans.staging.tracks import FIX_VALUES, trustworthy_pings
+from kerbtime.scratch import temporarily_materialized
 from kerbtime.session import concurrently
 from kerbtime.sources.tables import Table
 from kerbtime.sources.warehouse import Warehouse
@@ -57,19 +59,27 @@ def track_latest_positions(
     return for_each_batch(log, keep_newest, warehouse.checkpoint("latest_positions"), interval)
 
 
+def _days_between(table: Table, first_s: int, end_s: float = float("inf")) -> list[date]:
+    """The table's UTC days, from the one that holds `first_s`, that begin before `end_s`."""
+    starts = {day: (day - date(1970, 1, 1)) // timedelta(seconds=1) for day in table.days()}
+    return [day for day, start in starts.items() if first_s - DAY < start < end_s]
+
+
 @dataclass(frozen=True)
 class SeriesTracker:
     """Cuts each bus's timely pings into series, from a log that arrives in load order.
 
-    A later load can still join or split series, but only after the *horizon*, a watermark one load
-    window before the newest load. Spans of time up to there are merged for good. A series that
-    nothing can extend is written once and forgotten; the others are carried to the next batch, and
-    are published as they stand. Unlike Spark's session windows, this reports open series too, and
-    a bus with very many pings is shared among tasks.
+    New pings are appended to a table of pending spans of time. Only the buses that got some are
+    merged again, and only from the start of the first series that these could change. Unlike
+    Spark's session windows, this reports open series too, and a busy bus is shared among tasks.
+
+    Nothing can arrive before the *horizon*, the midnight that precedes the newest load's window.
+    Days before it are forgotten, except for one merged span per bus that could still grow.
     """
 
     name: str
     max_gap: int
+    min_seconds: int
     span_schema: str
     result_schema: str
     to_spans: Step
@@ -77,46 +87,78 @@ class SeriesTracker:
     describe: Step
 
     def table(self, warehouse: Warehouse) -> Table:
-        """The series: one `part` for those closed by each batch, and one for the open ones."""
-        schema = f"{self.result_schema}, part string"
-        return warehouse.table(f"live/{self.name}", schema, partition_by="part")
+        """The series that last `min_seconds`, by the UTC `day` on which they end so far."""
+        return warehouse.table(f"live/{self.name}", f"{self.result_schema}, day date", "day")
+
+    def pending(self, warehouse: Warehouse) -> Table:
+        """The spans that are not yet forgotten, by their UTC `day`."""
+        return warehouse.table(f"state/{self.name}/pending", f"{self.span_schema}, day date", "day")
+
+    def _reopened(self, table: Table, arrived: DataFrame, days: list[date]) -> DataFrame:
+        """For each bus with new spans, the second `from_s` before which its series stand."""
+        reach = self.max_gap + self.min_seconds
+        buses = arrived.groupBy("vehicle_id").agg((F.min("first_s") - reach).alias("from_s"))
+        in_reach = F.when(F.unix_seconds("ended_at") >= F.col("from_s"), F.col("started_at"))
+        return (
+            buses.join(table.read(days), "vehicle_id", "left")
+            .groupBy(F.col("vehicle_id").alias("bus"))
+            .agg(F.min(F.least("from_s", F.unix_seconds(in_reach))).alias("from_s"))
+        )
 
-    def carried(self, warehouse: Warehouse) -> CarriedRows:
-        """The spans that a batch closed or leaves open."""
-        schema = f"{self.span_schema}, closed boolean, horizon bigint"
-        return CarriedRows(warehouse, self.name, schema)
+    def _publish(self, table: Table, arrived: DataFrame, spans: Callable[[int], DataFrame]) -> None:
+        """Replace the series that the arrived spans can change. `spans` reads from a second on."""
+        (earliest,) = arrived.agg(F.min("first_s") - self.max_gap - self.min_seconds).first()
+        if earliest is None:
+            return
+        table.recover()
+        days, same_bus = _days_between(table, earliest), F.col("vehicle_id") == F.col("bus")
+        with temporarily_materialized(self._reopened(table, arrived, days), "buses") as buses:
+            since = spans(buses.agg(F.min("from_s")).first()[0])
+            open_spans = since.join(buses, same_bus & F.expr("last_s >= from_s"), "left_semi")
+            series = self.describe(self.merge(open_spans))
+            series = series.withColumn("day", wall_date(F.unix_seconds("ended_at")))
+            if days:
+                outdated = same_bus & (F.unix_seconds("started_at") >= F.col("from_s"))
+                table.replace_rows(series, buses, outdated, days)
+            else:
+                table.append(series)
 
     def start(
         self, log: DataFrame, warehouse: Warehouse, interval: str | None = None
     ) -> StreamingQuery:
         """Start keeping the table of series."""
-        table, carried = self.table(warehouse), self.carried(warehouse)
+        table, pending = self.table(warehouse), self.pending(warehouse)
+        # The merged spans before the horizon, and one row with the last two horizons.
+        schema = f"{self.span_schema}, horizons array<bigint>"
+        carried = CarriedRows(warehouse, self.name, schema)
 
         def advance(batch: DataFrame, batch_id: int) -> None:
             before = carried.before(batch_id)
-            passed = before.agg(F.max("horizon")).first()[0] or -1
+            forgotten, passed = before.agg(F.max("horizons")).first()[0] or (0, 0)
             newest_load = batch.agg(F.max(F.unix_seconds("loaded_at"))).first()[0] or 0
-            horizon = max(passed, newest_load - LOAD_WINDOW_SECONDS)
-            arrived = self.to_spans(timely_pings(batch).where(F.col("epoch") > passed))
-            spans = before.where("not closed").drop("closed", "horizon").unionByName(arrived)
-
-            is_final = ~F.col("is_latest") | (F.col("last_s") + self.max_gap <= horizon)
-            settled = self.merge(spans.where(F.col("last_s") <= horizon))
-            recent = spans.where(F.col("last_s") > horizon).distinct()
-            state = carried.save(
-                batch_id,
-                settled.withColumn("closed", is_final)
-                .drop("is_latest")
-                .unionByName(recent.withColumn("closed", F.lit(False)), allowMissingColumns=True)
-                .withColumn("horizon", F.lit(horizon).cast("bigint")),
-            )
-            closed = self.describe(state.where("closed"))
-            provisional = self.describe(self.merge(state.where("not closed")))
-            concurrently(
-                warehouse.spark,
-                lambda: table.write_partition(closed, f"closed-{batch_id}"),
-                lambda: table.write_partition(provisional, "open"),
-            )
+            horizon = max(passed, (newest_load - LOAD_WINDOW_SECONDS) // DAY * DAY)
+
+            def spans(first_s: int, end_s: float = float("inf")) -> DataFrame:
+                days = _days_between(pending, max(first_s, passed), end_s)
+                settled = before.where("horizons IS NULL").drop("horizons")
+                recent = pending.read(days).drop("day").where(F.col("last_s") >= first_s)
+                return settled.unionByName(recent)
+
+            def settle() -> None:
+                can_grow = F.col("is_latest") & (F.col("last_s") + self.max_gap >= horizon)
+                growing = self.merge(spans(0, horizon)).where(can_grow).drop("is_latest")
+                horizons = F.lit([passed, horizon]).cast("array<bigint>").alias("horizons")
+                marker = warehouse.spark.range(1, numPartitions=1).select(horizons)
+                carried.save(batch_id, growing.unionByName(marker, allowMissingColumns=True))
+                # The previous batch is committed, so it will not need its days again.
+                for day in _days_between(pending, forgotten, passed):
+                    pending.clear(day)
+
+            timely = self.to_spans(timely_pings(batch).where(F.col("epoch") >= passed))
+            with temporarily_materialized(timely.distinct(), "spans") as arrived:
+                key = ["first_s", *arrived.drop("first_s").columns]
+                pending.merge(arrived.withColumn("day", wall_date("first_s")), key)
+                concurrently(warehouse.spark, settle, lambda: self._publish(table, arrived, spans))
 
         return for_each_batch(log, advance, warehouse.checkpoint(self.name), interval)
 
@@ -170,6 +212,7 @@ def _describe_standstills(halts: DataFrame) -> DataFrame:
 SESSIONS = SeriesTracker(
     name="vehicle_sessions",
     max_gap=SESSION_GAP,
+    min_seconds=0,
     span_schema=_SPAN_SCHEMA,
     result_schema=f"{_RESULT_SCHEMA}, reports bigint, trips bigint",
     to_spans=_report_spans,
@@ -181,6 +224,7 @@ SESSIONS = SeriesTracker(
 STANDSTILLS = SeriesTracker(
     name="standstills",
     max_gap=STANDSTILL_GAP,
+    min_seconds=STANDSTILL_SECONDS,
     span_schema=f"{_SPAN_SCHEMA}, route_id string, latitude double, longitude double",
     result_schema=(
         f"{_RESULT_SCHEMA}, trip_id string, latitude double, longitude double, fixes bigint"

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from kerbtime import cli
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.monitors import feed_health_table
@@ -27,7 +29,7 @@ def test_from_raw_files_to_the_dashboard_and_the_live_tables(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
 
     run("land", "snapshots", "landing")
-    for file in (tmp_path / "landing").rglob("part-*"):
+    for file in (tmp_path / "landing").rglob("*.json"):
         os.utime(file, (polled, polled))
     run("nightly", "landing", "archives", "warehouse", more=("--run-time=2026-05-13T20:00",))
     run("dashboard", "warehouse", "out", more=("--start=2026-05-13", "--route=R"))
@@ -38,11 +40,20 @@ def test_from_raw_files_to_the_dashboard_and_the_live_tables(spark, tmp_path):
         ("route", "R", 3.0),
     ]
 
+    for number, as_of in enumerate([("--as-of=2026-05-14T00:08",), ()]):
+        run("freshness", "warehouse", more=(*as_of, f"--out={tmp_path}/freshness/run={number}"))
+    graded = spark.read.parquet(f"{tmp_path}/freshness")
+    assert as_tuples(graded, "run", "status") == [(0, "pass"), (1, "error")]
+
+    run("add-fields position.odometer=double", "warehouse")
+    run("compact", "landing", "warehouse", more=("--run-time=2026-05-13T20:00",))
     run("follow-landing", "landing", "warehouse")
     for table in (*cli.LOG_STREAMS, *cli.TIMETABLE_STREAMS):
         run(f"follow-log {table}", "warehouse")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert as_tuples(warehouse.log.read(), "load_id") == [("20260513T200000Z",), ("stream-0",)]
+    assert "odometer" in warehouse.ping_fields["position"]
+    assert warehouse.poll_bundles.read().count() == 1
     latest = spark.read.parquet(f"{warehouse.root}/live/latest_positions")
     assert as_tuples(latest, "vehicle_id", "latitude") == [("bus", 3.01)]
 
@@ -53,6 +64,23 @@ def test_from_raw_files_to_the_dashboard_and_the_live_tables(spark, tmp_path):
     ]
     run("follow-snapshots", "snapshots", "warehouse")
     assert as_tuples(feed_health_table(warehouse).read(), "feed", "vehicles") == [("main", 1)]
+    run("follow-polls", "snapshots", "landing", "warehouse")
+    assert warehouse.log.read(["polls-0"]).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        ("timetable_audit", "timetable_faults"),
+        ("delay_cube", "delay_cube"),
+        ("stop_history", "stop_history"),
+        ("approx_active_fleet", "fleet_sketches"),
+    ],
+)
+def test_a_stored_report_can_be_read_from_the_warehouse(spark, small_data, tmp_path, query, table):
+    args = cli.parse_arguments(["query", query, f"--data={small_data}", f"--store-in={tmp_path}"])
+    args.run(spark, args)
+    assert not Warehouse(spark, str(tmp_path)).report(table).isEmpty()
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

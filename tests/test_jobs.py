@@ -1,13 +1,16 @@
 """What the batch jobs store, and that they can be repeated. The faulty inputs are made up."""
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from kerbtime.jobs import polling, position_load, refresh, timetable_load
-from kerbtime.sources import schemas
+from kerbtime.jobs import compaction, polling, position_load, refresh, timetable_load
+from kerbtime.sources import folders, schemas
+from kerbtime.sources.warehouse import Warehouse
 from tests import build
 from tests.build import entity, frame, landed_file, local_epoch, message, ping, utc, zipped
 from tests.compare import as_tuples
@@ -22,6 +25,18 @@ def files_below(folder: str, pattern: str = "part-*") -> list[Path]:
     return sorted(Path(folder).rglob(pattern))
 
 
+def versions(folder: str | Path, pattern: str = "*.*") -> dict[Path, tuple]:
+    """What tells whether each file has been written again."""
+    stats = {file: file.stat() for file in files_below(folder, pattern)}
+    return {file: (stat.st_ino, stat.st_mtime_ns) for file, stat in stats.items()}
+
+
+def save(file: Path, content: bytes, time: str) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    os.utime(file, (utc(time).timestamp(),) * 2)
+
+
 def poll(spark, main: bytes | None, feeder: bytes | None):
     rows = [(1, 7, "main", RUN_TIME, main), (2, 7, "feeder", RUN_TIME, feeder)]
     return frame(spark, schemas.FEED_SNAPSHOTS, rows)
@@ -39,7 +54,7 @@ def downloads(spark, *archives: tuple[int, str, bytes | None]):
 def test_a_poll_has_one_file_however_often_it_is_landed(spark, tmp_path):
     def landed(main, feeder) -> list[dict]:
         polling.land_polls(poll(spark, main, feeder), str(tmp_path))
-        (file,) = files_below(tmp_path)
+        (file,) = files_below(tmp_path, "*.json")
         return [json.loads(line) for line in sorted(file.read_text().split())]
 
     main, feeder = message(entity(1, "a")), message(entity(2, "b"))
@@ -50,6 +65,65 @@ def test_a_poll_has_one_file_however_often_it_is_landed(spark, tmp_path):
     assert landed(b"", b"") == []
 
 
+def test_landing_and_loading_twice_log_each_ping_once(spark, warehouse, tmp_path):
+    saved, landing = tmp_path / "snapshots/city_id=7/feed=main", str(tmp_path / "landing")
+
+    def land_and_load(run_time: datetime) -> int:
+        snapshots = folders.read_snapshot_folder(spark, str(tmp_path / "snapshots"))
+        earlier, count = versions(landing), polling.land_new_polls(snapshots, landing)
+        polling.land_polls(snapshots, landing)
+        assert earlier.items() <= versions(landing).items()
+        for file in versions(landing).keys() - earlier:
+            os.utime(file, (run_time.timestamp() - 3_600,) * 2)
+        position_load.load_window(warehouse, folders.read_landing_folder(spark, landing), run_time)
+        return count
+
+    save(saved / "100.pb", message(entity(1, "a"), entity(2, "b")), "2026-05-13 10:00")
+    save(saved / "130.pb", b"", "2026-05-13 10:00")
+    assert land_and_load(RUN_TIME) == 2
+    save(saved / "160.pb", message(entity(3, "a")), "2026-05-14 10:00")
+    assert land_and_load(NEXT_RUN_TIME) == 1
+
+    assert as_tuples(warehouse.log.read(), "timestamp") == [(1,), (2,), (3,)]
+    files = folders.read_landing_folder(spark, landing)
+    assert as_tuples(files.where("content = ''").selectExpr("unix_seconds(polled_at)")) == [(130,)]
+
+
+def test_a_retry_with_fewer_files_keeps_the_rows_of_the_others(spark, warehouse):
+    first, second = "2026-05-13 10:00", "2026-05-13 11:00"
+    attempts = [
+        [landed_file(first, [ping(1), "bad"]), landed_file(second, [ping(2), "worse"])],
+        [],
+        [landed_file(second, [ping(2), ping(3)])],
+    ]
+    for rows in attempts:
+        position_load.load_window(warehouse, frame(spark, schemas.LANDED_FILES, rows), RUN_TIME)
+    assert as_tuples(warehouse.log.read(), "timestamp") == [(1,), (2,), (3,)]
+    assert as_tuples(warehouse.bad_lines.read(), "bad_line") == [("bad",)]
+
+
+def test_a_widened_log_reopens_widened_and_no_field_changes_its_type(spark, warehouse):
+    warehouse.with_ping_fields(schemas.LATER_PING_FIELDS)
+    reopened = Warehouse(spark, warehouse.root)
+    file = landed_file("2026-05-13 10:00", [ping(1, odometer=5)])
+    files = frame(spark, schemas.LANDED_FILES, [file])
+    assert position_load.load_window(reopened, files, RUN_TIME).first().position.odometer == 5
+    with pytest.raises(ValueError, match="cannot become"):
+        reopened.with_ping_fields({"occupancyStatus": "double"})
+
+
+def test_a_late_file_joins_its_bundle_and_others_stay(spark, warehouse):
+    rows = [landed_file("2026-05-12 15:59", ["a\r", "", "b"]), landed_file("2026-05-12 16:00", [])]
+    late = landed_file("2026-05-12 16:01", [])
+    compaction.pack_files(warehouse, frame(spark, schemas.LANDED_FILES, rows))
+    packed = versions(warehouse.poll_bundles.path, "*12/part-*")
+    compaction.pack_files(warehouse, frame(spark, schemas.LANDED_FILES, [*rows, late]))
+
+    assert len(packed) == 1 and versions(warehouse.poll_bundles.path, "*12/part-*") == packed
+    restored = as_tuples(compaction.restore_files(warehouse), "poll_date", "content")
+    assert [(day.day, text) for day, text in restored] == [(12, "a\r\n\nb"), (13, ""), (13, "")]
+
+
 def test_failed_snapshots_are_quarantined_with_their_payload(spark, warehouse):
     polling.check_snapshots(warehouse, poll(spark, b"", b"<html>"))
     quarantined = as_tuples(warehouse.bad_snapshots.read(), "status", "payload")
@@ -132,9 +206,37 @@ def test_each_table_holds_the_latest_readable_download(spark, warehouse):
         ('b,\n"x"', 40, "007"),
     ]
     assert as_tuples(warehouse.bad_archives.read(), "archive_id") == [(30,)]
-    (copy,) = files_below(warehouse.timetable_copies, "download=2026-05-01_10/*trips.txt/part-*")
+    (copy,) = files_below(warehouse.timetable_copies, "download=2026-05-01_10/trips.txt")
     assert copy.read_text() == trips
-    assert len(files_below(warehouse.timetable_copies)) == 5
+    assert len(files_below(warehouse.timetable_copies, "*.txt")) == 5
+
+
+def test_a_second_night_opens_only_new_archives_and_spares_other_agencies(
+    spark, warehouse, tmp_path
+):
+    def publish(agency: int, epoch: int, time: str) -> None:
+        members = {"stops": STOPS, "stop_times": STOP_TIMES.format(time), "../_odd": "A,a,\n1,2,3"}
+        file = tmp_path / f"archives/agency_id={agency}/feed=main/{epoch}.zip"
+        save(file, zipped(**members), "2026-05-13 10:00")
+
+    def night() -> None:
+        archives = folders.read_archive_folder(spark, str(tmp_path / "archives"))
+        refresh.daily_refresh(warehouse, frame(spark, schemas.LANDED_FILES, []), archives, RUN_TIME)
+
+    publish(1, 100, "8:01:00")
+    publish(2, 100, "8:02:00")
+    night()
+    before = versions(warehouse.timetable, "1-*") | versions(warehouse.timetable_copies)
+    publish(1, 100, "never read")
+    publish(2, 200, "8:03:00")
+    night()
+
+    assert len(before) == 3 + 6 and before.items() <= versions(f"{warehouse.root}/raw").items()
+    stored = pq.read_table(f"{warehouse.timetable}/stop_times", filters=[("stop_sequence", "=", 2)])
+    assert as_tuples(stored, "_agency_id", "arrival_time") == [(1, "8:01:00"), (2, "8:03:00")]
+    planned = warehouse.schedule.read().where("stop_id = 'b'").select("arrival_time").distinct()
+    assert as_tuples(planned) == [("8:01:00",), ("8:03:00",)]
+    assert as_tuples(timetable_load.read_timetable(warehouse, "../_odd")) == [(1,), (1,)]
 
 
 @pytest.mark.parametrize(

@@ -4,14 +4,14 @@ import csv
 import io
 import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from kerbtime.functions.geo import STOP
 from tests import plain
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, read_table, stated
 from tests.plain import grouped
 
 SNAPSHOT = ("snapshot_id", "city_id", "feed", "polled_at")
@@ -65,6 +65,18 @@ def test_landed_pings_survive_the_trip_through_json(result, snapshots):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.query("stream_poll_landing")
+def test_every_poll_is_landed_and_logged_once(result, snapshots):
+    expected = []
+    for poll, feeds in grouped(snapshots, "city_id", "polled_at").items():
+        failed = any(feed["status"] != "ok" for feed in feeds)
+        pings = [MARKER] if failed else [ping for feed in feeds for ping in feed["pings"]]
+        epochs = {ping["epoch"] for ping in pings} - {None}
+        newest = max((epoch for epoch in epochs if epoch <= 4_000_000_000), default=None)
+        expected.append((*poll, len(feeds), failed, len(pings), len(pings), newest))
+    assert_rows(result, expected)
+
+
 @pytest.mark.query("vehicles_per_snapshot")
 def test_vehicles_per_snapshot(result, snapshots):
     def counts(row):
@@ -118,6 +130,49 @@ def test_loaded_tables(result, members):
     assert_rows(result, expected)
 
 
+@pytest.mark.query("nightly_timetable_sync")
+def test_tables_after_each_night(result, members, rough_data):
+    expected, readable = [], {row["archive_id"] for row in members}
+    archives = read_table(rough_data, "timetable_archives").drop_columns("payload").to_pylist()
+    for (night,), fetched in grouped(archives, "fetched_at").items():
+        so_far = [row for row in members if row["fetched_at"] <= night]
+        unreadable = sum(row["archive_id"] not in readable for row in fetched)
+        tables = plain.loaded_timetable(rough_data, so_far)
+        schedule = stated("build_schedule", rough_data, **tables)
+        for (feed, member), copies in grouped(so_far, "feed", "member").items():
+            table = member.removesuffix(".txt") + ("" if feed == "main" else f"_{feed}")
+            latest = [own[-1] for own in grouped(copies, "agency_id").values()]
+            replaced = sum(row["fetched_at"] == night for row in latest)
+            counts = len(latest), replaced, sum(len(row["records"]) for row in latest), len(copies)
+            expected.append((night, table, *counts, unreadable, len(schedule)))
+    assert_rows(result, expected)
+
+
+@pytest.mark.query("route_directory")
+def test_route_directory(result, members):
+    def described(route: dict) -> tuple:
+        kind = re.fullmatch("[0-9]{1,9}", route.get("route_type") or "")
+        return route.get("route_short_name"), route.get("route_long_name"), kind and int(kind[0])
+
+    def seconds(visit: dict) -> int | None:
+        time = re.fullmatch(r"([0-9][0-9]?):([0-5][0-9]):([0-5][0-9])", visit["arrival_time"] or "")
+        return time and 3600 * int(time[1]) + 60 * int(time[2]) + int(time[3])
+
+    expected = []
+    for publisher, downloads in grouped(members, "agency_id", "feed").items():
+        latest = defaultdict(list, {row["member"]: row["records"] for row in downloads})
+        agency = min({row["agency_name"] for row in latest["agency.txt"]} - {None}, default=None)
+        for (route,), records in grouped(latest["routes.txt"], "route_id").items():
+            first = min(map(described, records), key=lambda row: [(v is None, v) for v in row])
+            trips = {r["trip_id"] for r in latest["trips.txt"] if r["route_id"] == route} - {None}
+            visits = [row for row in latest["stop_times.txt"] if row["trip_id"] in trips]
+            stops, times = {row["stop_id"] for row in visits}, set(map(seconds, visits)) - {None}
+            hours = min(times, default=None), max(times, default=None)
+            counts = len(trips), len(stops - {None})
+            expected += [(*publisher, route, *first, agency, *counts, *hours)] if route else []
+    assert_rows(result, expected)
+
+
 @pytest.mark.query("read_timetable")
 def test_trips_read_back_with_their_ids_as_text(result, members):
     expected = [

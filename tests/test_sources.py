@@ -21,6 +21,9 @@ BAD_LINES = [
     "{} and more",
     "{},{}",
     "{}]",
+    '{"timestamp":1}],"x":[1',
+    '{"timestamp":2}],"whole":true} junk',
+    '{"timestamp":3},{}]} junk',
     "[{}]",
     "null",
     "{'timestamp': 1}",

@@ -1,34 +1,40 @@
 """Streams fed load by load, restarted each time, and made to repeat a batch."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from kerbtime.functions.clock import DAY
 from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
+from kerbtime.jobs import refresh
 from kerbtime.jobs.timetable_load import store_schedule
 from kerbtime.plans.staging.timetable import trip_visits
 from kerbtime.sources import schemas
-from kerbtime.streaming import alerts, forecasts, ingest, vehicles
+from kerbtime.sources.warehouse import Warehouse
+from kerbtime.streaming import alerts, forecasts, ingest, monitors, vehicles
 from kerbtime.streaming.sinks import await_all
 from tests import build
-from tests.build import local_epoch, ping
+from tests.build import entity, frame, local_epoch, message, ping, utc
 from tests.compare import as_tuples
 
 EIGHT = local_epoch("2026-05-04 08:00")
 STOPS = [("a", 3.0, 101.0), ("b", 3.01, 101.0), ("c", 3.02, 101.0)]
-TRIPS = {"T": "1 a 8:00:00; 2 b 8:10:00; 3 c 8:20:00"}
+TRIPS = {
+    "T": "1 a 8:00:00; 2 b 8:10:00; 3 c 8:20:00",
+    "U": "1 a 8:00:00; 2 unplaced 8:01:00; 3 b 8:02:00; 4 c 8:03:00",
+}
 
 
 class Feed:
-    """Delivers loads of pings to a job, which drains each one and stops."""
+    """Delivers loads of pings or snapshots to a job, which drains each one and stops."""
 
-    def __init__(self, warehouse, job, *arguments):
+    def __init__(self, warehouse, job, *arguments, schema: str = schemas.POSITION_LOG):
         self.warehouse, self.job, self.arguments = warehouse, job, arguments
-        self.inbox = warehouse.table("inbox", schemas.POSITION_LOG)
+        self.inbox = warehouse.table("inbox", schema)
 
-    def deliver(self, *pings: dict) -> None:
-        build.log(self.warehouse.spark, pings).coalesce(1).write.parquet(self.inbox.path, "append")
+    def deliver(self, *rows: dict | tuple) -> None:
+        self.inbox.append(frame(self.warehouse.spark, self.inbox.schema, rows).coalesce(1))
         self.drain()
 
     def drain(self) -> None:
@@ -79,6 +85,58 @@ def test_a_late_ping_corrects_the_mart_and_can_empty_a_day(spark, warehouse):
     assert set(Path(warehouse.mart.path).glob("*2026-05-06/*")) == untouched
 
 
+def test_one_more_ping_in_a_filled_day_rescores_one_run(spark, warehouse, monkeypatch):
+    def watched_punctuality(positions, schedule, **options):
+        scored.extend(as_tuples(positions, "trip_id"))
+        return punctuality(positions, schedule, **options)
+
+    store_schedule(warehouse, build.stops(spark, STOPS), build.stop_times(spark, TRIPS))
+    feed, scored, punctuality = Feed(warehouse, ingest.refresh_mart), [], refresh.punctuality
+    feed.deliver(ping(EIGHT, "T"), ping(EIGHT, "U"), ping(EIGHT + DAY, "T"))
+    stored = set(Path(warehouse.positions.path).rglob("part-*"))
+    monkeypatch.setattr(refresh, "punctuality", watched_punctuality)
+    feed.deliver(ping(EIGHT + 600, "T", lat=3.01))
+
+    assert scored == [("T",), ("T",)]
+    assert stored < set(Path(warehouse.positions.path).rglob("part-*"))
+    feed.repeat_last_batch()
+    mart = since_eight(warehouse.mart, "trip_id", "position_timestamp")
+    assert mart == [("T", 600), ("T", DAY), ("U", 0)]
+
+
+def test_a_snapshot_hours_late_still_counts_once(warehouse):
+    def snapshot(number: int, time: str) -> tuple:
+        return number, 1, "main", utc(f"2026-05-04 {time}"), message(entity(1, "bus"))
+
+    feed = Feed(warehouse, monitors.watch_feed_health, schema=schemas.FEED_SNAPSHOTS)
+    feed.deliver(snapshot(1, "08:00"), snapshot(2, "11:00"))
+    feed.deliver(snapshot(1, "08:00"), snapshot(3, "08:04:59"))
+    health = monitors.feed_health_table(warehouse).read()
+    assert as_tuples(health, "snapshots", "entities", "vehicles") == [(1, 1, 1), (2, 2, 1)]
+
+
+def test_a_poll_delivered_again_is_landed_and_logged_once(warehouse, tmp_path):
+    polls = [
+        (1, 7, "main", utc("2026-05-04 08:00"), message(entity(5, "a"), entity(6, "b"))),
+        (2, 7, "main", utc("2026-05-04 07:00"), b""),
+        (3, 7, "main", utc("2026-05-04 09:00"), message(entity(7, "a", lat=float("nan")))),
+    ]
+    landing = str(tmp_path / "landing")
+    feed = Feed(warehouse, ingest.land_and_load_polls, landing, schema=schemas.FEED_SNAPSHOTS)
+    feed.deliver(polls[0], polls[0])
+    (file,) = Path(landing).rglob("*.json")
+    written = file.stat().st_mtime_ns
+    feed.deliver(*polls)
+    feed.repeat_last_batch()
+
+    assert file.stat().st_mtime_ns == written
+    assert [row[2:] for row in as_tuples(ingest.landing_report(warehouse, landing))] == [
+        (1, False, 0, 0, None),
+        (1, False, 2, 2, 6),
+        (1, False, 1, 1, 7),
+    ]
+
+
 def test_a_late_ping_does_not_set_a_bus_back(warehouse):
     feed = Feed(warehouse, vehicles.track_latest_positions)
     feed.deliver(ping(EIGHT + 60, trip=None), ping(EIGHT + 99, loaded=EIGHT))
@@ -90,21 +148,47 @@ def test_a_late_ping_does_not_set_a_bus_back(warehouse):
 def test_sessions_join_late_close_once_and_are_forgotten(warehouse):
     def sessions() -> list[tuple]:
         table = vehicles.SESSIONS.table(warehouse)
-        return since_eight(table, "started_at", "ended_at", "reports", "trips", "part")
+        return since_eight(table, "started_at", "ended_at", "reports", "trips")
 
     feed, now = Feed(warehouse, vehicles.SESSIONS.start), EIGHT + LOAD_WINDOW_SECONDS
     feed.deliver(ping(EIGHT, loaded=EIGHT), ping(EIGHT + 1200, loaded=now))
-    assert sessions() == [(0, 0, 1, 1, "open"), (1200, 1200, 1, 1, "open")]
+    assert sessions() == [(0, 0, 1, 1), (1200, 1200, 1, 1)]
 
     later = EIGHT + 3 * DAY
     feed.deliver(ping(EIGHT + 600, "U", loaded=now), ping(later, None, loaded=later))
     feed.repeat_last_batch()
-    assert sessions() == [(0, 1200, 3, 2, "closed-1"), (3 * DAY, 3 * DAY, 1, 0, "open")]
-    assert vehicles.SESSIONS.carried(warehouse).before(2).where("not closed").count() == 1
+    assert sessions() == [(0, 1200, 3, 2), (3 * DAY, 3 * DAY, 1, 0)]
 
     unchanged = sessions()
     feed.deliver(ping(EIGHT, loaded=EIGHT))
     assert sessions() == unchanged
+    assert as_tuples(vehicles.SESSIONS.pending(warehouse).read(), "first_s") == [(later,)]
+    assert len(list(Path(vehicles.SESSIONS.table(warehouse).path).glob("*=*"))) == 2
+
+
+def test_a_session_goes_on_after_its_first_day_is_forgotten(warehouse):
+    feed, now = Feed(warehouse, vehicles.SESSIONS.start), EIGHT + LOAD_WINDOW_SECONDS
+    feed.deliver(ping(EIGHT - 900, loaded=EIGHT), ping(EIGHT - 300, "U", loaded=EIGHT))
+    for epoch, vehicle in [(now, "other"), (now, "other"), (EIGHT + 300, "V")]:
+        feed.deliver(ping(epoch, vehicle=vehicle, loaded=now))
+    table = vehicles.SESSIONS.table(warehouse)
+    assert since_eight(table, "started_at", "ended_at", "reports", "trips")[0] == (-900, 300, 3, 2)
+
+
+def test_only_the_reopened_session_of_a_bus_with_new_pings_is_merged_again(warehouse):
+    merged = []
+
+    def watched_merge(spans):
+        merged.extend(as_tuples(spans, "vehicle_id", "first_s"))
+        return vehicles.SESSIONS.merge(spans)
+
+    tracker, now = replace(vehicles.SESSIONS, merge=watched_merge), EIGHT + 9_000
+    feed = Feed(warehouse, tracker.start)
+    feed.deliver(*(ping(EIGHT + s, vehicle=bus, loaded=now) for s in (0, 5_000) for bus in "AB"))
+    merged.clear()
+    feed.deliver(ping(EIGHT + 5_030, vehicle="A", loaded=now))
+    assert merged == [("A", EIGHT + 5_000), ("A", EIGHT + 5_030)]
+    assert since_eight(vehicles.SESSIONS.table(warehouse), "reports") == [(1,), (1,), (1,), (2,)]
 
 
 def test_a_late_fix_elsewhere_takes_a_standstill_back(warehouse):
@@ -130,8 +214,10 @@ def test_forecasts_learn_from_passings_in_different_batches(warehouse, points):
     feed = Feed(warehouse, forecasts.publish_forecasts, points)
     for epoch, lat in [(EIGHT, 3.0), (EIGHT + 800, 3.01), (EIGHT + DAY + 10, 3.0)]:
         feed.deliver(ping(epoch, lat=lat, loaded=epoch))
+    feed.repeat_last_batch()
 
-    learnt = 200 // (1 + forecasts.PRIOR_PASSES)
+    # Half of the one gain of 200 s is expected, and a surprise of 100 s weighs 0.6 passes.
+    learnt = round(200 * 0.6 / (0.6 + forecasts.PRIOR_PASSES))
     table = forecasts.forecasts_table(warehouse)
     assert since_eight(table, "issued_at", "stop_id", "predicted_delay") == [
         (0, "b", 0),
@@ -140,3 +226,36 @@ def test_forecasts_learn_from_passings_in_different_batches(warehouse, points):
         (DAY + 10, "b", 10 + learnt),
         (DAY + 10, "c", 10 + learnt),
     ]
+
+
+def test_every_passing_forecasts_every_later_visit_whatever_the_batches(spark, tmp_path, points):
+    track = enumerate([3.0, 3.0, 3.01])
+    pings = [ping(EIGHT + 30 * n, "U", lat, loaded=EIGHT + 99) for n, lat in track]
+    for name, batches in {"one": [pings], "many": [[each] for each in pings]}.items():
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        feed = Feed(warehouse, forecasts.publish_forecasts, points)
+        for batch in batches:
+            feed.deliver(*batch)
+        issued = since_eight(forecasts.forecasts_table(warehouse), "issued_at", "stop_id")
+        assert issued == [(0, "b"), (0, "c"), (0, "unplaced"), (60, "c")]
+
+
+def test_a_steady_loss_is_learnt_a_breakdown_hardly_and_the_past_fades(spark):
+    def learnt(model: list[tuple], gains: list[int]) -> tuple:
+        passings = [
+            (str(run), stop, sequence, delay, EIGHT, True)
+            for run, gain in enumerate(gains)
+            for stop, sequence, delay in [("a", 1, 0), ("b", 2, gain)]
+        ]
+        known = "previous_stop_id string, stop_id string, gain double, passes double, epoch bigint"
+        seen = (
+            "trip_id string, stop_id string, stop_sequence bigint, delay_seconds bigint,"
+            " epoch bigint, new boolean, service_date date"
+        )
+        updated = forecasts.learn(frame(spark, known, model), frame(spark, seen, passings))
+        return as_tuples(updated, "gain", "passes")[0]
+
+    assert learnt([], [360] * 30) == (360, 30)
+    assert learnt([("a", "b", 0.0, 30.0, EIGHT)], [3_000])[0] == pytest.approx(2, abs=0.1)
+    long_ago = EIGHT - forecasts.HALF_LIFE_SECONDS
+    assert learnt([("a", "b", 0.0, 2.0, long_ago)], [40]) == (20, 2)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from kerbtime import scratch
+from kerbtime.sources import tables
 from kerbtime.sources.tables import Table
 from tests.build import frame
 from tests.compare import as_tuples
@@ -32,11 +33,25 @@ def test_merging_twice_is_merging_once_and_spares_other_days(spark, table):
     untouched = set(Path(table.path).glob(f"day={TUESDAY}/*"))
     updates = [("a", None, MONDAY), ("d", 2, MONDAY), (None, 2, None)]
     for _ in range(2):
-        table.merge(frame(spark, SCHEMA, updates), ["key"], partitions=[MONDAY, None])
+        table.merge(frame(spark, SCHEMA, updates), ["key"])
         assert as_tuples(table.read()) == [updates[0], *STORED[1:3], *updates[1:]]
     assert set(Path(table.path).glob(f"day={TUESDAY}/*")) == untouched
 
 
+def test_new_keys_are_appended_and_small_files_are_gathered_later(spark, table, monkeypatch):
+    def files() -> set[Path]:
+        return set(Path(table.path).glob(f"day={MONDAY}/part-*"))
+
+    before = files()
+    table.merge(frame(spark, SCHEMA, [STORED[0], ("d", 2, MONDAY)]), ["key"])
+    assert before < files()
+
+    monkeypatch.setattr(tables, "SMALL_FILES", 2)
+    table.merge(frame(spark, SCHEMA, [("e", 2, MONDAY)]), ["key"])
+    assert len(files()) == 1
+    assert as_tuples(table.read([MONDAY]), "key") == list(zip("abde"))
+
+
 def test_a_preferred_stored_row_beats_its_update(spark, table):
     table.merge(frame(spark, SCHEMA, [("a", 0, MONDAY), ("b", 2, MONDAY)]), ["key"], ["value"])
     assert as_tuples(table.read([MONDAY]), "key", "value") == [("a", 0), ("b", 1)]
