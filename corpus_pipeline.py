@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.llm import mixing, recipe
-from kerbtime.llm.pieces import encode_pieces
+from kerbtime.llm.pieces import decode_pieces, encode_pieces
 from kerbtime.llm.sanitise import sanitise
 from kerbtime.llm.simhash import drop_near_duplicates
+from kerbtime.llm.texts import whole_text
 from kerbtime.scratch import materialize
 
 
@@ -50,9 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece `ids` of every row and their number. A null text has none."""
-    encoded = docs.select("doc_id", "source", encode_pieces("text").alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Every row's SentencePiece `ids`, and whether they decode to its text. Null is empty."""
+    return docs.select("doc_id", "source", "text", encode_pieces("text").alias("ids")).select(
+        "doc_id",
+        "source",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (decode_pieces("ids") == whole_text()).alias("round_trips"),
+    )
 
 
 STAGES = [
