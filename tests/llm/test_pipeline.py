@@ -32,6 +32,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert mixed.equals(masked.loc[mixed.index]) and mixed.index.value_counts().max() == 2
     assert (mixed[CLASHING] == "mine").all(axis=None)
     assert list(map(list, encoded.ids)) == LIBRARY.encode(list(mixed.text))
+    assert encoded.round_trips.all()
 
 
 def test_each_stage_takes_odd_rows_as_its_own_input(spark, odd_corpus):
