@@ -138,9 +138,9 @@ def store_schedule(warehouse: Warehouse, stops: DataFrame, stop_times: DataFrame
     """Rebuild the pooled stops and stop times, the schedule and each trip's last stop."""
 
     def store_located() -> None:
-        warehouse.last_stops.overwrite(schedule.last_stop_sequence(stops, stop_times))
-        located = schedule.build_schedule(stops, stop_times, warehouse.last_stops.read())
-        warehouse.schedule.overwrite(located)
+        warehouse.schedule.overwrite(schedule.build_schedule(stops, stop_times))
+        trips = warehouse.schedule.read().select(*warehouse.last_stops.columns)
+        warehouse.last_stops.overwrite(trips.dropna(subset="trip_id").distinct())
 
     concurrently(
         warehouse.spark,
