@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "one",
     "  Two  Words ",
     "▁marked▁ and <s> or </s>\r\n\n<0x41>",
-    "no break   ÉCOLE École İstanbul ΟΔΟΣ",
-    "﻿😀 𝒜stral\x00zero 日本語のテキスト �",
+    "no\u00a0break \u2028 ÉCOLE École İstanbul ΟΔΟΣ",
+    "\ufeff😀 𝒜stral\x00zero 日本語のテキスト \ufffd",
     " " * 70 + "a" * 70,
 ]
 ODD_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]

@@ -56,8 +56,8 @@ def test_endless_runs_neither_overflow_nor_stall(spark):
 
 def test_entities_are_masked_and_everything_else_stays(spark):
     masked = {
-        f"﻿😀 ann@example.org paid {CARD} from 10.0.0.1.": (
-            "﻿😀 <EMAIL> paid <CARD> from <IP>."
+        f"\ufeff😀 ann@example.org paid {CARD} from 10.0.0.1.": (
+            "\ufeff😀 <EMAIL> paid <CARD> from <IP>."
         ),
         "overlap +1 192.168.10.10 here": "overlap <PHONE> here",
         "4111 1111 1111 1112 or 256.1.1.1": "4111 1111 1111 1112 or 256.1.1.1",
