@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .mapInArrow(_roots_within_batches, "node bigint, root bigint"),
             "roots",
         )
-        labels = roots.groupBy("node").agg(F.min("root").alias("component"))
+        # Stored, so that Spark can split the join on a hub, which has a row in every batch.
+        labels = materialize(roots.groupBy("node").agg(F.min("root").alias("component")), "labels")
         levels.append(labels)
         edges, remaining = materialize_measured(
             roots.join(labels, "node")
