@@ -9,8 +9,9 @@ merges, and some whole texts from end to end. A difference fails the job.
 import itertools
 import os
 import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from kerbtime.llm.arrays import as_lists
-from kerbtime.llm.texts import map_texts
+from kerbtime.llm.texts import map_texts, trim_cache
 
 MODEL_NAME = "piece_bpe_32k.model"
 CACHED_PRE_TOKENS = 600_000
 SPACE_MARK = "▁"
 
-_PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
+_LETTER, _SIGNS = "[A-Za-zÀ-ɏ]", re.escape(string.punctuation)
+_PRE_TOKEN = re.compile(rf" *+(?:{_LETTER}++(?![^ \n{_SIGNS}])|[^ \n]+)| +|\n")
+# The two characters around any place where that pattern can cut.
+_CUT = re.compile(rf"[^ ] |.\n|\n.|{_LETTER}[{_SIGNS}]", re.DOTALL)
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -37,7 +41,7 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def pre_tokens(text: str) -> list[str]:
-    """Words with the spaces before them, and line breaks. A space is put before the text."""
+    """Words with the spaces before them, signs after them, and line breaks; a space goes first."""
     return _PRE_TOKEN.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
 
 
@@ -60,8 +64,8 @@ class Vocabulary:
             raise ValueError("The model must have a dummy prefix and byte fallback.")
         if any(entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in proto.pieces):
             raise ValueError("User-defined and unused pieces are not supported.")
-        if not all(map(_PRE_TOKEN.fullmatch, self.ids)):
-            raise ValueError("Pieces that span words or lines are not supported.")
+        if any(map(_CUT.search, self.ids)):
+            raise ValueError("Pieces that span pre-tokens are not supported.")
 
 
 def merge_by_agenda(text: str, costs: dict[str, float]) -> list[str]:
@@ -122,8 +126,7 @@ class Encoder:
         return ids
 
     def _learn(self, needed: set[str]) -> None:
-        if len(self.packed_ids) > CACHED_PRE_TOKENS:
-            self.packed_ids.clear()
+        trim_cache(self.packed_ids, CACHED_PRE_TOKENS)
         if new := list(needed.difference(self.packed_ids)):
             encoded = list(map(self._encode_pre_token, new))
             _require_agreement("merges", encoded, self.unprefixed.encode(new, num_threads=1))
@@ -208,3 +211,19 @@ def decode_pieces(
         yield from map(Decoder(model, check_every), batches)
 
     return F.arrow_udf(decode, "string")(ids)
+
+
+def round_trip(text: Column | str, model_path: str | None = None, check_every: int = 16) -> Column:
+    """A struct of the `ids` of `encode_pieces` and the text `decoded` from them, in one step."""
+    model = read_model(model_path)
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encode, decode = Encoder(model, check_every), Decoder(model, check_every)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return both
+
+    return map_texts(text, prepare, "ids array<int>, decoded string")

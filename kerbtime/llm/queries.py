@@ -9,7 +9,7 @@ from kerbtime.llm.labels import held_out
 from kerbtime.llm.language_model import fit_language_model
 from kerbtime.llm.neighbours import nearest_neighbours
 from kerbtime.llm.personal_spans import PATTERNS
-from kerbtime.llm.pieces import decode_pieces, encode_pieces
+from kerbtime.llm.pieces import round_trip
 from kerbtime.llm.recipe import read_table
 from kerbtime.llm.sanitise import sanitise
 from kerbtime.llm.simhash import near_duplicate_groups
@@ -20,12 +20,12 @@ from kerbtime.operators.joins import join_salted
 
 def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
-    docs = read_table(spark, sf_dir, "documents")
-    return docs.select("doc_id", encode_pieces("text").alias("ids")).select(
+    coded = round_trip("text")
+    return read_table(spark, sf_dir, "documents").select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids"), 256).alias("decoded_sha256"),
+        F.size(coded["ids"]).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", coded["ids"].cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(coded["decoded"], 256).alias("decoded_sha256"),
     )
 
 

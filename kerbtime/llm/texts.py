@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.llm.arrays import bounded_runs
@@ -28,10 +28,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def map_texts(
     text: Column | str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
 ) -> Column:
-    """One value per text. Each task calls `prepare` for the function that maps its slices."""
+    """One value per text, from the function that `prepare` returns for mapping slices of texts.
+
+    That function is kept in a broadcast value, which a Python worker holds from one task to the
+    next. So it is prepared once per worker, and what it caches serves the whole stage.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
+        if not shelf.value:
+            shelf.value.append(prepare())
+        (compute,) = shelf.value
         for texts in batches:
             for part in text_slices(texts):
                 yield compute(texts[part])
@@ -39,6 +46,13 @@ def map_texts(
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
+def trim_cache(cache: dict, limit: int) -> None:
+    """Halve a cache that is over its limit. The oldest entries stay: common words come early."""
+    if len(cache) > limit:
+        for _ in range(len(cache) - limit // 2):
+            cache.popitem()
+
+
 class Words(NamedTuple):
     """The words of some texts in order: word `i` is `distinct[index[i]]` in text `owner[i]`."""
 

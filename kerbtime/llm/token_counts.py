@@ -1,6 +1,6 @@
 """Token counts under a unigram model, by dynamic programming shared through a trie.
 
-The best segmentation of a prefix does not depend on what follows it. So each task inserts its
+The best segmentation of a prefix does not depend on what follows it. So each worker inserts its
 distinct pre-tokens in a trie, computes the forward score and token count once per node, and stores
 the result at the node where a pre-token ends. A text's count is a sum over such terminals.
 """
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbtime.llm.pieces import Vocabulary, pre_tokens, read_model
-from kerbtime.llm.texts import map_texts
+from kerbtime.llm.texts import map_texts, trim_cache
 
 TRIE_NODES = 1_000_000
 # How much less likely than the rarest piece an unknown character is, in nats.
@@ -44,9 +44,6 @@ class ForwardTrie:
         # Knowing all endings of pieces lets the backward search stop at the first miss.
         endings = {piece[cut:]: -math.inf for piece in scores for cut in range(1, len(piece))}
         self.endings = endings | scores
-        self._clear()
-
-    def _clear(self) -> None:
         self.children: dict[int, int] = {}
         self.score, self.count = array("d", [0]), array("q", [0])
 
@@ -76,8 +73,9 @@ class ForwardTrie:
         return node
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if len(self.score) > self.max_nodes:
-            self._clear()
+        # A node is younger than its parent, so the oldest nodes are a trie by themselves.
+        trim_cache(self.children, self.max_nodes)
+        del self.score[len(self.children) + 1 :], self.count[len(self.children) + 1 :]
         cut = pa.array(map(pre_tokens, texts.to_pylist()), pa.list_(pa.string()))
         encoded = cut.flatten().dictionary_encode()
         distinct = np.fromiter(map(self.insert, encoded.dictionary.to_pylist()), np.int64)
