@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.llm import mixing, recipe
-from kerbtime.llm.pieces import decode_pieces, encode_pieces
+from kerbtime.llm.pieces import round_trip
 from kerbtime.llm.sanitise import sanitise
 from kerbtime.llm.simhash import drop_near_duplicates
 from kerbtime.llm.texts import whole_text
@@ -52,12 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's SentencePiece `ids`, and whether they decode to its text. Null is empty."""
-    return docs.select("doc_id", "source", "text", encode_pieces("text").alias("ids")).select(
+    coded = round_trip("text")
+    return docs.select(
         "doc_id",
         "source",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (decode_pieces("ids") == whole_text()).alias("round_trips"),
+        coded["ids"].alias("ids"),
+        F.size(coded["ids"]).cast("bigint").alias("n_tokens"),
+        (coded["decoded"] == whole_text()).alias("round_trips"),
     )
 
 
