@@ -2,9 +2,9 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words. A few
 hundred landmark words approximate it (Nyström), which makes the machine linear: a sentence's
-margin is a sum over its words, and each distinct word is evaluated once per task. Characters other
-than letters are dropped from words and spaced-out letters are joined; the kernel absorbs inserted
-letters. A text is as toxic as its worst sentence.
+margin is a sum over its words, and each distinct word is evaluated once per worker. Characters
+other than letters are dropped from words and spaced-out letters are joined; the kernel absorbs
+inserted letters. A text is as toxic as its worst sentence.
 """
 
 import itertools
@@ -18,13 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.llm.arrays import as_lists, run_starts
 from kerbtime.llm.frames import bounded_sample
 from kerbtime.llm.string_kernel import LandmarkKernel
-from kerbtime.llm.texts import map_texts, split_words
+from kerbtime.llm.texts import map_texts, split_words, trim_cache
 from kerbtime.scratch import materialize, materialize_measured
 
 # Longer sentences go on as a new one.
@@ -33,6 +33,7 @@ CACHED_WORDS = 600_000
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 # The share of a telling stem's documents that are toxic, were both classes equally frequent.
 STEM_PRECISION = 0.82
+NOMINATIONS = 12
 SENTENCES_AT_ONCE = 500
 
 
@@ -118,8 +119,7 @@ class ToxicityModel:
     def _margins(self, texts: pa.Array, known: dict[str, float]) -> pa.Array:
         sentences = _split_sentences(texts)
         words = sentences.distinct.to_numpy(zero_copy_only=False)
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        trim_cache(known, CACHED_WORDS)
         new = [word for word in words if word not in known]
         known.update(zip(new, self.word_margins(new).tolist()))
         margins = sentences.sums(np.fromiter(map(known.__getitem__, words), np.float64))
@@ -244,9 +244,9 @@ def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> T
 def label_sentences(examples: DataFrame) -> DataFrame:
     """Sentences with labels, from a bounded table of documents with a `text` and a `label`.
 
-    All sentences of a clean document are clean. Each toxic document nominates the word stem that
-    best tells toxic documents from clean ones; its sentences with a nominated stem are toxic, and
-    the others are left out.
+    All sentences of a clean document are clean. Each toxic document nominates its few word stems
+    that best tell toxic documents from clean ones. Sentences of toxic documents are toxic if they
+    have a nominated stem, and else are left out.
     """
     split, toxic_share = materialize_measured(
         examples.select(
@@ -268,14 +268,17 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     strengths = stems.groupBy("stem").agg(
         (toxic * F.pow(precision, 8)).alias("strength"), precision.alias("precision")
     )
+    telling = strengths.where(F.col("precision") >= STEM_PRECISION)
+    ranked = Window.partitionBy("document").orderBy(F.desc("strength"), "stem")
+    near_best = 3 * F.col("strength") >= F.first("strength").over(ranked)
     nominated = (
         stems.where("label = 1")
-        .join(strengths.where(F.col("precision") >= STEM_PRECISION), "stem")
-        .groupBy("document")
-        .agg(F.max(F.struct("strength", "stem"))["stem"].alias("stem"))
+        .join(telling, "stem")
+        .withColumn("nominated", near_best & (F.row_number().over(ranked) <= NOMINATIONS))
+        .where("nominated")
         .select("stem")
     )
-    # One stem per example at most.
+    # The broadcast has `NOMINATIONS` stems per example at most.
     cued = with_stems(sentences.where("label = 1"), F.col("words")).join(
         F.broadcast(materialize(nominated.distinct(), "stems")), "stem", "left_semi"
     )
@@ -290,7 +293,7 @@ def fit_toxicity(
     The machine is trained on the labelled sentences of a bounded sample, and a logistic curve is
     fitted to the margins of its documents. A null text counts as empty, and a repeated id once,
     with its least text. If a class has no example, every text gets the smoothed share of label 1;
-    0.5 without any example.
+    0.5 without any example. If no stem tells the classes apart, every text is clean.
     """
     labels = materialize(labels.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
     classes = [labels.where(F.col("label") == label) for label in (0, 1)]
