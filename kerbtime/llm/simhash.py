@@ -175,12 +175,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, that of the smallest id, of each group of `near_duplicate_groups`."""
     classes = _classes(_prints(docs, shingle_words), max_distance, PART_SIZE)
-    keepers = classes.where("first = smallest").select(F.col("first").alias("identity"))
+    keepers = classes.where("first = smallest").selectExpr("string(first) AS identity")
     repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
+    # With a plain key and an inner join, the window's shuffle of the texts serves the join as well.
     return (
-        docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+        docs.select(_identity().cast("string").alias("identity"), F.struct("*").alias("row"))
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(keepers, "identity", "left_semi")
+        .join(keepers, "identity")
         .select("row.*")
     )

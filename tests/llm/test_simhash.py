@@ -74,3 +74,10 @@ def test_one_row_stays_of_each_group_whatever_the_ids(spark):
         *[(7, 7), (8, 7), (9, 4), (None, 4)],
         *[(None, None)] * 2,
     ]
+
+
+def test_texts_are_shuffled_once_after_their_repeats_are_combined(spark, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    simhash.drop_near_duplicates(documents(spark, ["a", "b"])).explain()
+    above_texts = re.split("LocalTableScan|Scan ExistingRDD", capsys.readouterr().out)[0]
+    assert above_texts.count("Exchange") == 1 and "Partial" in above_texts.split("Exchange")[1]
