@@ -23,7 +23,7 @@ from kerbtime.operators.joins import join_salted
 from kerbtime.scratch import materialize, materialize_measured
 
 BROADCAST_ROWS = 1_000_000
-CUT_BINS = 16_384
+CUT_BINS = 128
 # A prime above any quota. Multiplying by it therefore permutes a source's block numbers.
 _STRIDE = 2_654_435_761
 
@@ -93,8 +93,8 @@ def stream_of_source() -> Column:
 def _streams(measured: DataFrame, targets: DataFrame, block_words: float, seed: int) -> DataFrame:
     """Per source: its whole `epochs`, the `cut` of the next, `blocks` an epoch, and its `quota`.
 
-    The cut is the last draw that brings the words nearer to the target. A histogram of the draws
-    finds the bin that it lies in, and only that bin is ordered.
+    The cut is the last draw that brings the words nearer to the target. Ever finer histograms of
+    the draws find the bin that it lies in, until that holds few enough documents to be ordered.
     """
     epochs = F.floor(F.col("target") / F.col("source_size"))
     streams = materialize(
@@ -106,10 +106,8 @@ def _streams(measured: DataFrame, targets: DataFrame, block_words: float, seed:
         ),
         "streams",
     )
-    draws = (
-        look_up(measured.select(stream_of_source(), "key", "size"), streams, ["stream"])
-        .withColumn("draw", uniform("key", "epochs", F.lit(seed)))
-        .withColumn("bin", F.floor(F.col("draw") * CUT_BINS))
+    draws = look_up(measured.select(stream_of_source(), "key", "size"), streams, ["stream"]).select(
+        "stream", "wanted", "size", uniform("key", "epochs", F.lit(seed)).alias("draw")
     )
 
     def still_wanted(rows: DataFrame, step: str) -> DataFrame:
@@ -117,10 +115,13 @@ def _streams(measured: DataFrame, targets: DataFrame, block_words: float, seed:
         totals = rows.groupBy("stream", "wanted", step).agg(F.sum("size").alias("size"))
         return totals.withColumn("wanted", F.col("wanted") - before)
 
-    last_bins = still_wanted(draws, "bin").where("wanted > 0 AND wanted <= size").drop("size")
-    last_bins = materialize(last_bins, "bins")
+    for level in range(1, math.ceil(math.log(measured.count() + 1, CUT_BINS))):
+        binned = draws.withColumn("bin", F.floor(F.col("draw") * CUT_BINS**level))
+        last = still_wanted(binned, "bin").where("wanted > 0 AND wanted <= size").drop("size")
+        inside = look_up(binned.drop("wanted"), materialize(last, "bins"), ["stream", "bin"])
+        draws = materialize(inside, "draws")
     cuts = (
-        still_wanted(look_up(draws.drop("wanted"), last_bins, ["stream", "bin"]), "draw")
+        still_wanted(draws, "draw")
         .groupBy("stream")
         .agg(
             F.coalesce(
