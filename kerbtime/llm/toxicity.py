@@ -152,8 +152,9 @@ def _squared_hinge(points: np.ndarray, signs: np.ndarray, penalty: float) -> np.
     weights, ridge = np.zeros(points.shape[1]), np.eye(points.shape[1]) / penalty
     for _ in range(50):
         inside = signs * (points @ weights) < 1
-        support = points[inside]
-        step = np.linalg.solve(support.T @ support + ridge, support.T @ signs[inside]) - weights
+        support = (points[rows] for rows in np.array_split(np.flatnonzero(inside), 16))
+        curvature = sum((part.T @ part for part in support), ridge)
+        step = np.linalg.solve(curvature, (signs * inside) @ points) - weights
         weights = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if np.abs(step).max() < 1e-4:
             break
@@ -231,11 +232,12 @@ def fit_on_sentences(sentences: DataFrame, training: Training = Training()) -> T
         for rows, size in zip((clean, toxic), sizes)
     )
     first = _train(some_toxic, some_clean, training)
+    # Filtering before the limit would compute the margin twice, in two Python workers per task.
     hardest = listed(
         clean.withColumn("margin", first.margin(F.array_join("words", " ")))
-        .where("margin > -0.9")
         .orderBy(F.desc("margin"), "words")
         .limit(training.sentences)
+        .where("margin > -0.9")
     )
     lookalikes = _lookalikes(first, hardest, training.landmarks // 2)
     return _train(some_toxic, some_clean + hardest, training, lookalikes)
@@ -249,20 +251,19 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     have a nominated stem, and else are left out.
     """
     split, toxic_share = materialize_measured(
-        examples.select(
-            "label", F.xxhash64("text").alias("document"), sentences_of("text").alias("sentences")
-        ),
+        examples.withColumn("document", F.xxhash64("text"))
+        .dropDuplicates(["document", "label"])
+        .select("label", "document", sentences_of("text").alias("sentences")),
         "split",
         F.avg("label"),
     )
     sentences = split.select("label", "document", F.explode("sentences").alias("words"))
 
     def with_stems(rows: DataFrame, words: Column) -> DataFrame:
-        stems = F.array(*(F.rpad("word", length, " ") for length in STEM_LENGTHS))
-        return rows.withColumn("word", F.explode(words)).withColumn("stem", F.explode(stems))
+        stems = F.transform(words, lambda one: F.array([F.rpad(one, n, " ") for n in STEM_LENGTHS]))
+        return rows.withColumn("stem", F.explode(F.array_distinct(F.flatten(stems))))
 
     stems = with_stems(split, F.array_distinct(F.flatten("sentences")))
-    stems = stems.select("label", "document", "stem").distinct()
     toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
     precision = toxic / (toxic + clean * toxic_share / max(1 - toxic_share, 1e-9) + 0.5)
     strengths = stems.groupBy("stem").agg(
