@@ -7,6 +7,7 @@ baseline. The filter is broadcast while it fits a limit. Beyond it, the probes t
 instead, and give the same scores.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 
 from kerbtime.llm.arrays import as_lists, run_starts
 from kerbtime.llm.bloom import build_filter, expected_counts, mix, probe_levels
-from kerbtime.llm.texts import split_words, text_slices, whole_text
+from kerbtime.llm.texts import SLICE_BYTES, split_words, text_slices, whole_text
 from kerbtime.scratch import materialize, materialize_measured
 
 SHARD_TEXT_BYTES = 32 << 20
 BROADCAST_BYTES = 192 << 20
+# Shards are broadcast in bundles so large that a worker's allocator gives their memory back.
+BUNDLE_BYTES = 33 << 20
 
 # Keys are hashes with the lowest bit set for single tokens, and clear for longer n-grams.
 _BEGIN, _END = (xxhash.xxh64_intdigest(mark) | 1 for mark in (b" begin", b" end"))
@@ -80,7 +83,8 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     keys = keys[order[starts]]
     counts = np.add.reduceat(pc.list_flatten(rows["counts"]).to_numpy()[order], starts, dtype=int)
     single = keys & 1 == 1
-    parts = build_filter(keys, counts), keys[single], counts[single]
+    narrow = np.min_scalar_type(counts.max())
+    parts = build_filter(keys, counts), keys[single], counts[single].astype(narrow)
     real = single & (keys != _BEGIN)
     return pa.table(
         {
@@ -97,8 +101,9 @@ def _ask(shard: Shard | None, keys: np.ndarray) -> Answers:
     exact = np.zeros(len(keys), np.int64)
     if shard is None:
         return np.zeros(len(keys), np.int8), exact
-    words, tokens, counts = (np.frombuffer(part, np.uint64) for part in shard)
+    words, tokens = (np.frombuffer(part, np.uint64) for part in shard[:2])
     if len(tokens):
+        counts = np.frombuffer(shard[2], f"u{len(shard[2]) // len(tokens)}")
         single = np.flatnonzero(keys & 1)
         at = np.searchsorted(tokens, keys[single]).clip(0, len(tokens) - 1)
         exact[single] = np.where(tokens[at] == keys[single], counts[at], 0)
@@ -155,8 +160,8 @@ class _Scorer:
         )
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def _slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
 
 
 def _answer_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,22 +207,45 @@ class LanguageModel:
         route = self._score_by_broadcast if self.size <= broadcast_bytes else self._score_by_shuffle
         return route(rows, schema)
 
+    def _broadcast(self) -> Callable[[int], Shard | None]:
+        """Send all shards to the workers, and return the function that finds one there."""
+        context = self.table.sparkSession.sparkContext
+        bundles, places, bundle = [], {}, bytearray()
+        for row in self.table.toLocalIterator():
+            borders = [len(bundle)]
+            for part in _SHARD_PARTS:
+                bundle += row[part]
+                borders.append(len(bundle))
+            places[row["shard"]] = len(bundles), borders
+            bundle += bytes(-len(bundle) % 8)
+            if len(bundle) >= BUNDLE_BYTES:
+                bundles.append(context.broadcast(bundle))
+                bundle = bytearray()
+        bundles.append(context.broadcast(bundle))
+
+        def find(shard: int) -> Shard | None:
+            if shard not in places:
+                return None
+            number, borders = places[shard]
+            content = memoryview(bundles[number].value)
+            return tuple(content[start:end] for start, end in itertools.pairwise(borders))
+
+        return find
+
     def _score_by_broadcast(self, rows: DataFrame, schema: str) -> DataFrame:
-        scorer, context = self.scorer, rows.sparkSession.sparkContext
-        shared = {
-            row["shard"]: context.broadcast(tuple(bytes(row[part]) for part in _SHARD_PARTS))
-            for row in self.table.toLocalIterator()
-        }
+        scorer, find = self.scorer, self._broadcast()
 
         def answer(grams: _Ngrams) -> Answers:
             shards, sizes = grams.by_shard(scorer.shards)
-            held = (shared[shard].value if shard in shared else None for shard in shards)
-            answers = map(_ask, held, np.split(grams.keys, np.cumsum(sizes)))
+            answers = map(_ask, map(find, shards), np.split(grams.keys, np.cumsum(sizes)))
             return tuple(map(np.concatenate, zip(*answers)))
 
-        return rows.mapInArrow(
-            lambda batches: (scorer.score(docs, answer) for docs in _slices(batches)), schema
-        )
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The filter needs the room that larger slices and Arrow's spare buffers would take.
+            pa.default_memory_pool().release_unused()
+            return (scorer.score(docs, answer) for docs in _slices(batches, SLICE_BYTES // 4))
+
+        return rows.mapInArrow(score, schema)
 
     def _score_by_shuffle(self, rows: DataFrame, schema: str) -> DataFrame:
         """Send each chunk of texts' distinct n-grams to their shards, and the answers back."""
