@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heappop, heappush
 
 import numpy as np
@@ -61,14 +62,19 @@ class KMeansTree:
                 leaves[rows] = node
         return leaves
 
+    @cached_property
+    def _branches(self) -> list[np.ndarray]:
+        """For each node, its children's centres and spreads, negated so that the best is least."""
+        rows = -np.column_stack([self.centres, self.spreads])
+        return [rows[below] for below in self.children]
+
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, as a priority queue of the branches not yet taken gives them up."""
-        bonus, queue = OPTIMISM * np.linalg.norm(query), [(0.0, 0)]
+        hopeful, queue = np.append(query, OPTIMISM * np.linalg.norm(query)), [(0.0, 0)]
         while queue:
             node = heappop(queue)[1]
             if below := self.children[node]:
-                promise = self.centres[below] @ query + bonus * self.spreads[below]
-                for entry in zip((-promise).tolist(), below):
+                for entry in zip(self._branches[node].dot(hopeful).tolist(), below):
                     heappush(queue, entry)
             else:
                 yield node

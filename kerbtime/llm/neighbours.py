@@ -155,9 +155,14 @@ class TreeIndex:
                 for start in range(0, len(batch), step):
                     yield router.route(batch.slice(start, step), visits, 2 * k)
 
-        routed = queries.mapInArrow(
-            route, f"{queries.schema.toDDL()}, block bigint, leaves array<int>"
-        ).withColumn("wave", F.pmod(F.hash("query_id"), F.lit(waves)))
+        # A traversal costs far more than its query's bytes suggest, so every core gets a share.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        routed = (
+            queries.repartition(max(waves, min(cores, count // QUERIES_AT_ONCE)), "query_id")
+            .mapInArrow(route, f"{queries.schema.toDDL()}, block bigint, leaves array<int>")
+            .withColumn("wave", F.pmod(F.xxhash64("query_id"), F.lit(waves)).cast("int"))
+        )
+        # The keys of both sides must have the same types, or equal keys are dealt apart.
         members = self.members.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(waves - 1))))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
