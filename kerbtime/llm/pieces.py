@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from kerbtime.llm.arrays import as_lists
-from kerbtime.llm.texts import map_texts, trim_cache
+from kerbtime.llm.texts import WordCache, map_texts
 
 MODEL_NAME = "piece_bpe_32k.model"
-CACHED_PRE_TOKENS = 600_000
 SPACE_MARK = "▁"
 
 _LETTER, _SIGNS = "[A-Za-zÀ-ɏ]", re.escape(string.punctuation)
@@ -101,7 +100,7 @@ def _require_agreement(what: str, ours: list, library: list) -> None:
 
 
 class Encoder:
-    """Encodes slices of texts, and remembers a bounded number of pre-tokens between them."""
+    """Encodes slices of texts, and keeps a bounded cache of pre-tokens between them."""
 
     def __init__(self, model: bytes, check_every: int):
         vocabulary = Vocabulary(model)
@@ -114,7 +113,7 @@ class Encoder:
         self.byte_ids = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         vocabulary.proto.normalizer_spec.add_dummy_prefix = False
         self.unprefixed = SentencePieceProcessor(model_proto=vocabulary.proto.SerializeToString())
-        self.packed_ids: dict[str, bytes] = {}
+        self.cache = WordCache()
 
     def _encode_pre_token(self, pre_token: str) -> list[int]:
         ids = []
@@ -125,21 +124,16 @@ class Encoder:
                 ids.extend(self.byte_ids[byte] for byte in symbol.encode())
         return ids
 
-    def _learn(self, needed: set[str]) -> None:
-        trim_cache(self.packed_ids, CACHED_PRE_TOKENS)
-        if new := list(needed.difference(self.packed_ids)):
-            encoded = list(map(self._encode_pre_token, new))
-            _require_agreement("merges", encoded, self.unprefixed.encode(new, num_threads=1))
-            self.packed_ids.update(zip(new, (array("i", ids).tobytes() for ids in encoded)))
+    def _packed_ids(self, new: list[str]) -> list[bytes]:
+        encoded = list(map(self._encode_pre_token, new))
+        _require_agreement("merges", encoded, self.unprefixed.encode(new, num_threads=1))
+        return [array("i", ids).tobytes() for ids in encoded]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
         cut = list(map(pre_tokens, strings))
-        self._learn(set(itertools.chain.from_iterable(cut)))
-        rows = [
-            np.frombuffer(b"".join(map(self.packed_ids.__getitem__, parts)), np.int32)
-            for parts in cut
-        ]
+        packed = self.cache.covering(set(itertools.chain.from_iterable(cut)), self._packed_ids)
+        rows = [np.frombuffer(b"".join(map(packed.__getitem__, parts)), np.int32) for parts in cut]
         _require_agreement(
             "ids",
             [ids.tolist() for ids in rows[:: self.check_every]],

@@ -1,6 +1,6 @@
 """Words of texts, and the application of Python code to a column of texts in bounded slices."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,9 @@ from kerbtime.llm.arrays import bounded_runs
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
+CACHE_BYTES = 120 << 20
+# Roughly what a cached word and its value take, per entry and per character.
+_ENTRY_BYTES, _CHARACTER_BYTES = 150, 6
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -46,11 +49,30 @@ def map_texts(
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
-def trim_cache(cache: dict, limit: int) -> None:
-    """Halve a cache that is over its limit. The oldest entries stay: common words come early."""
-    if len(cache) > limit:
-        for _ in range(len(cache) - limit // 2):
-            cache.popitem()
+class WordCache:
+    """Remembers a value for each word, in about `limit` bytes.
+
+    Counting entries would bound nothing: in scripts without spaces a word is a whole paragraph.
+    A full cache is halved. The oldest entries stay, as common words come early.
+    """
+
+    def __init__(self, limit: int = CACHE_BYTES):
+        self.limit, self.values, self.characters = limit, {}, 0
+
+    @property
+    def size(self) -> int:
+        """The estimated bytes of all entries."""
+        return len(self.values) * _ENTRY_BYTES + self.characters * _CHARACTER_BYTES
+
+    def covering(self, words: Iterable[str], compute: Callable[[list[str]], list]) -> dict:
+        """A mapping with all the distinct `words` until the next call; `compute` gets the new."""
+        if self.size > self.limit:
+            while self.size > self.limit // 2:
+                self.characters -= len(self.values.popitem()[0])
+        if new := [word for word in words if word not in self.values]:
+            self.values.update(zip(new, compute(new)))
+            self.characters += sum(map(len, new))
+        return self.values
 
 
 class Words(NamedTuple):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbtime.llm.pieces import Vocabulary, pre_tokens, read_model
-from kerbtime.llm.texts import map_texts, trim_cache
+from kerbtime.llm.texts import map_texts
 
 TRIE_NODES = 1_000_000
 # How much less likely than the rarest piece an unknown character is, in nats.
@@ -72,10 +72,15 @@ class ForwardTrie:
             path.append(node)
         return node
 
+    def _prune(self, nodes: int) -> None:
+        """Keep the oldest nodes. A node is younger than its parent, so they are still a trie."""
+        for _ in range(len(self.children) - nodes):
+            self.children.popitem()
+        del self.score[nodes + 1 :], self.count[nodes + 1 :]
+
     def __call__(self, texts: pa.Array) -> pa.Array:
-        # A node is younger than its parent, so the oldest nodes are a trie by themselves.
-        trim_cache(self.children, self.max_nodes)
-        del self.score[len(self.children) + 1 :], self.count[len(self.children) + 1 :]
+        if len(self.children) > self.max_nodes:
+            self._prune(self.max_nodes // 2)
         cut = pa.array(map(pre_tokens, texts.to_pylist()), pa.list_(pa.string()))
         encoded = cut.flatten().dictionary_encode()
         distinct = np.fromiter(map(self.insert, encoded.dictionary.to_pylist()), np.int64)

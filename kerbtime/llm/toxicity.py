@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from kerbtime.llm.arrays import as_lists, run_starts
 from kerbtime.llm.frames import bounded_sample
 from kerbtime.llm.string_kernel import LandmarkKernel
-from kerbtime.llm.texts import map_texts, split_words, trim_cache
+from kerbtime.llm.texts import WordCache, map_texts, split_words
 from kerbtime.scratch import materialize, materialize_measured
 
 # Longer sentences go on as a new one.
 SENTENCE_WORDS = 16
-CACHED_WORDS = 600_000
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 # The share of a telling stem's documents that are toxic, were both classes equally frequent.
 STEM_PRECISION = 0.82
@@ -116,12 +115,10 @@ class ToxicityModel:
         """What each word adds to the margin of a sentence."""
         return np.concatenate([[], *(block @ self.weights for block in self.kernel.blocks(words))])
 
-    def _margins(self, texts: pa.Array, known: dict[str, float]) -> pa.Array:
+    def _margins(self, texts: pa.Array, cache: WordCache) -> pa.Array:
         sentences = _split_sentences(texts)
         words = sentences.distinct.to_numpy(zero_copy_only=False)
-        trim_cache(known, CACHED_WORDS)
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self.word_margins(new).tolist()))
+        known = cache.covering(words, lambda new: self.word_margins(new).tolist())
         margins = sentences.sums(np.fromiter(map(known.__getitem__, words), np.float64))
         worst, starts = np.zeros(len(texts)), run_starts(sentences.owner)
         worst[sentences.owner[starts]] = np.maximum.reduceat(margins, starts)
@@ -129,7 +126,7 @@ class ToxicityModel:
 
     def margin(self, text: Column | str = "text") -> Column:
         """The highest margin of any sentence of a whole text; the bias if it has no letters."""
-        return map_texts(text, lambda: partial(self._margins, known={}), "double")
+        return map_texts(text, lambda: partial(self._margins, cache=WordCache()), "double")
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. Null is scored as the empty text."""

@@ -44,7 +44,7 @@ def test_odd_long_and_repeated_texts_survive_the_round_trip(spark):
 
 
 def test_a_full_memory_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(pieces, "CACHED_PRE_TOKENS", 3)
+    monkeypatch.setattr(ENCODER.cache, "limit", 500)
     for seed in range(3):
         assert ENCODER(pa.array([prose(seed)])).to_pylist() == [LIBRARY.encode(prose(seed))]
 
