@@ -9,7 +9,7 @@ instead, and give the same scores.
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ SHARD_TEXT_BYTES = 32 << 20
 BROADCAST_BYTES = 192 << 20
 # Shards are broadcast in bundles so large that a worker's allocator gives their memory back.
 BUNDLE_BYTES = 33 << 20
+COUNTS_AT_ONCE = 1 << 20
 
 # Keys are hashes with the lowest bit set for single tokens, and clear for longer n-grams.
 _BEGIN, _END = (xxhash.xxh64_intdigest(mark) | 1 for mark in (b" begin", b" end"))
@@ -35,6 +36,7 @@ _SHARD_PARTS = ("filter", "tokens", "counts")
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 Shard = tuple[bytes, bytes, bytes]
+Counts = tuple[np.ndarray, np.ndarray]
 Answers = tuple[np.ndarray, np.ndarray]
 
 
@@ -76,19 +78,43 @@ class _Ngrams:
         return shard[starts], np.diff(starts, append=len(shard))
 
 
-def _build_shard(rows: pa.Table) -> pa.Table:
-    keys = pc.list_flatten(rows["keys"]).to_numpy().view(np.uint64)
+def _summed(parts: list[Counts]) -> Counts:
+    keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    keys = keys[order[starts]]
-    counts = np.add.reduceat(pc.list_flatten(rows["counts"]).to_numpy()[order], starts, dtype=int)
+    keys, counts = keys[order], counts[order]
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(counts, starts, dtype=np.int64)
+
+
+def add_up(parts: Iterable[Counts], at_once: int = COUNTS_AT_ONCE) -> Counts:
+    """The distinct keys of some partial counts in order, and their totals.
+
+    A common n-gram comes from every slice of the corpus. So parts are folded in as they arrive,
+    and memory follows the distinct keys alone.
+    """
+    held, waiting = [(np.empty(0, np.uint64), np.empty(0, np.int32))], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting >= max(at_once, len(held[0][0])):
+            held, waiting = [_summed(held)], 0
+    return _summed(held) if waiting else held[0]
+
+
+def _build_shard(
+    shard: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    keys, counts = add_up(
+        (batch["keys"].flatten().to_numpy().view(np.uint64), batch["counts"].flatten().to_numpy())
+        for batch in batches
+    )
     single = keys & 1 == 1
     narrow = np.min_scalar_type(counts.max())
     parts = build_filter(keys, counts), keys[single], counts[single].astype(narrow)
     real = single & (keys != _BEGIN)
-    return pa.table(
+    yield pa.record_batch(
         {
-            "shard": rows["shard"][:1],
+            "shard": [shard[0].as_py()],
             **{name: [part.tobytes()] for name, part in zip(_SHARD_PARTS, parts)},
             "distinct": [int(real.sum())],
             "total": [int(counts[real].sum())],

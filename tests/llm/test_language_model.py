@@ -1,11 +1,12 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from kerbtime.llm.bloom import build_filter, expected_counts, probe_levels
-from kerbtime.llm.language_model import fit_language_model
+from kerbtime.llm.language_model import add_up, fit_language_model
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, with_clashing_columns
 
@@ -26,6 +27,20 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     assert list(expected_counts(np.arange(4))) == [0, 1, 2.5, 5.5]
 
 
+def test_ngrams_that_come_from_every_slice_are_added_up_in_bounded_memory():
+    def part(number: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.r_[:1_000, 1_000 + number].astype(np.uint64), np.full(1_001, 2**30, np.int32)
+
+    tracemalloc.start()
+    keys, counts = add_up(map(part, range(3_000)), at_once=10_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keys.tolist() == list(range(4_000))
+    assert counts.tolist() == [3_000 * 2**30] * 1_000 + [2**30] * 3_000
+    # All parts together take 36 MB.
+    assert peak < 2_000_000
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_the_baseline_is_exact_and_probing_by_shuffle_changes_nothing(spark, order):
     model = fit_language_model(documents(spark, TRAINING), order, shard_bytes=30_000)
