@@ -1,7 +1,11 @@
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from kerbtime.llm.pieces import Encoder, read_model
+from kerbtime.llm.string_kernel import LandmarkKernel
 from kerbtime.llm.texts import WordCache
+from kerbtime.llm.toxicity import ToxicityModel
 from tests.llm.corpus import prose
 from tests.llm.test_pieces import LIBRARY
 
@@ -26,3 +30,15 @@ def test_paragraphs_without_spaces_cannot_swell_the_cache():
         assert encoder(pa.array([text])).to_pylist() == LIBRARY.encode([text])
         assert sum(map(len, encoder.cache.values)) < 20_000
         assert f" {prose(1).split()[0].strip('.,')}" in encoder.cache.values
+
+
+def test_a_full_cache_changes_no_toxicity_margin():
+    model = ToxicityModel(LandmarkKernel(["bake", "minopu"]), np.array([1.0, -0.5]), -0.25)
+    small, margins = WordCache(limit=2_000), set()
+    for seed in range(5):
+        texts = pa.array([prose(seed), "", prose(seed + 1, 7)])
+        found = model._margins(texts, small).to_pylist()
+        assert found == pytest.approx(model._margins(texts, WordCache()).to_pylist())
+        assert found[1] == -0.25 and len(small.values) < 140
+        margins.add(found[0])
+    assert len(margins) == 5
