@@ -5,7 +5,6 @@ added up over all labelled documents, and only those reach the application. The
 two log densities, whose Mahalanobis terms use Cholesky factors that are computed once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbtime.llm.arrays import as_lists, run_starts
 from kerbtime.llm.texts import map_texts, split_words
 from kerbtime.operators.joins import join_salted
+from kerbtime.scratch import materialize_measured
 
 # Kinds of words whose share of a text is a statistic.
 WORD_KINDS = {
@@ -32,6 +32,7 @@ STATISTICS = ("words", "lines", "distinct", "stuttered", *WORD_KINDS, "words_per
 PRIOR_WORDS = 10
 # Words count as distinct within passages of this length, which makes long and short texts alike.
 PASSAGE_WORDS = 64
+BROADCAST_LABELS = 1_000_000
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
@@ -109,16 +110,14 @@ def _statistics_lists(texts: pa.Array) -> pa.Array:
     return as_lists(document_statistics(texts).ravel(), [len(STATISTICS)] * len(texts))
 
 
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per label, the products of (1, statistics) with itself, summed over one task's rows."""
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for batch in batches:
-        points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        points = np.insert(points, 0, 1, axis=1)
-        for label in (0, 1):
-            own = points[batch["label"].to_numpy() == label]
-            moments[label] += own.T @ own
-    yield pa.record_batch({"cell": np.arange(moments.size), "total": moments.ravel()})
+def _examples(docs: DataFrame, labels: DataFrame, broadcast_labels: int) -> DataFrame:
+    """The `label` and `statistics` of each labelled document. No text is shuffled."""
+    statistics = map_texts("text", lambda: _statistics_lists, "array<double>").alias("statistics")
+    labels, count = materialize_measured(labels.select("doc_id", "label"), "labels", F.count("*"))
+    if count > broadcast_labels:
+        return join_salted(docs.select("doc_id", statistics), labels, ["doc_id"], counted_in=docs)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    return labelled.select("label", statistics)
 
 
 def discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
@@ -139,23 +138,26 @@ def discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> Quali
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+    docs: DataFrame,
+    labels: DataFrame,
+    pooling: float = 0.1,
+    shrinkage: float = 0.1,
+    broadcast_labels: int = BROADCAST_LABELS,
 ) -> QualityModel:
     """Learn from all `docs` that have a row in `labels`, as `binary_labels` gives them.
 
     A class covariance takes the share `pooling` from the pooled covariance, and then `shrinkage`
     from the overall variances. A repeated document counts each time, and a null text as empty. If
     a class has no example, every text gets the smoothed share of label 1; 0.5 without any example.
+
+    Up to `broadcast_labels` labels go to the texts, so that only labelled ones are measured. With
+    more, the statistics of all texts go to the labels. The model is the same.
     """
-    statistics = map_texts("text", lambda: _statistics_lists, "array<double>").alias("statistics")
-    cells = (
-        join_salted(docs.select("doc_id", statistics), labels, ["doc_id"], counted_in=docs)
-        .select("statistics", "label")
-        .mapInArrow(_partial_moments, "cell bigint, total double")
-        .groupBy("cell")
-        .agg(F.sum("total"))
-    )
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for cell, total in cells.collect():
-        moments.flat[cell] = total
+    point = [F.lit(1.0), *(F.col("statistics")[at] for at in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(point))
+    products = F.array([F.sum(point[row] * point[column]) for row, column in zip(rows, columns)])
+    classes = _examples(docs, labels, broadcast_labels).groupBy("label").agg(products)
+    moments = np.zeros((2, len(point), len(point)))
+    for label, sums in classes.collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = sums
     return discriminant(moments, pooling, shrinkage)

@@ -17,9 +17,10 @@ TEXTS = [JUNK[n % 3](prose(n)) if n % 4 == 0 else prose(n, 30 + 5 * n) for n in
 TRUTH = [int(n % 4 != 0) for n in range(120)]
 
 
-def scores(spark, labelled, texts) -> list[float]:
+def scores(spark, labelled, texts, **options) -> list[float]:
     labels = binary_labels(frame(spark, LABELS, labelled), "quality")
-    model = fit_quality(with_clashing_columns(documents(spark, TEXTS)).repartition(3), labels)
+    docs = with_clashing_columns(documents(spark, TEXTS)).repartition(3)
+    model = fit_quality(docs, labels, **options)
     return column(documents(spark, texts).withColumn("score", model.score()), "score")
 
 
@@ -41,7 +42,8 @@ def test_statistics_of_a_text_worked_by_hand():
     }
 
 
-def test_scores_are_the_posterior_of_the_shrunk_gaussians(spark):
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_scores_are_the_posterior_of_the_shrunk_gaussians(spark, limit):
     points, labels = document_statistics(pa.array(TEXTS)), np.array(TRUTH)
     own = [np.cov(points[labels == label].T, bias=True) for label in (0, 1)]
     pooled = np.average(own, axis=0, weights=np.bincount(labels))
@@ -54,7 +56,8 @@ def test_scores_are_the_posterior_of_the_shrunk_gaussians(spark):
         prior = np.sum(labels == label) + 1
         densities.append(np.log(prior) - (np.linalg.slogdet(covariance)[1] + distance) / 2)
     expected = 1 / (1 + np.exp(densities[0] - densities[1]))
-    assert scores(spark, enumerate(TRUTH), blends) == pytest.approx(expected, rel=1e-6)
+    found = scores(spark, enumerate(TRUTH), blends, broadcast_labels=limit)
+    assert found == pytest.approx(expected, rel=1e-6)
 
 
 def test_unseen_texts_are_judged_right_and_odd_ones_get_a_score(spark):
