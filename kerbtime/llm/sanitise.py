@@ -25,15 +25,14 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 class Policy:
     """What counts as a disclosure, and what is done about it.
 
-    A term co-occurs with an entity if it stands within `context_chars` of it. The pair must do so
-    in `min_contexts` different passages, as one passage and its copies prove nothing. From a
+    A term co-occurs with an entity if it stands anywhere in its document. The pair must do so
+    in `min_contexts` different texts, as one text and its copies prove nothing. From a
     disclosure of `generalise_at` the term is replaced by its class, and from `remove_at` removed.
     Documents that mention no entity are left alone, unless terms are to go `everywhere`.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    context_chars: int = 200
     min_contexts: int = 3
     everywhere: bool = False
 
@@ -42,47 +41,44 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
-def _mentions(exposed: DataFrame, reach: int) -> DataFrame:
-    """A row per mention: the document's `row`, the `entity` and the whole terms around it."""
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """A row for each document's `row` and each distinct `entity` in it."""
 
-    def mention(points: Column, span: Column) -> Column:
-        value = spans.excerpt(points, span.start + reach + 1, span.end + reach + 1)
+    def entity(points: Column, span: Column) -> Column:
+        value = spans.excerpt(points, span.start, span.end)
         plain = F.when(span.kind.isin("card", "phone"), spans.digits(value)).otherwise(value)
-        around = spans.excerpt(points, span.start, span.end + 2 * (reach + 1))
-        cut_terms = rf"\A{TERM}|(?<!{TERM[:-1]}){TERM}+\z"
-        return F.struct(
-            F.concat_ws(":", span.kind, F.lower(plain)).alias("entity"),
-            F.regexp_replace(around, cut_terms, "").alias("context"),
-        )
+        return F.concat_ws(":", span.kind, F.lower(plain))
 
-    margin = F.lit(" " * (reach + 1))
-    mentions = let(
-        spans.code_points(F.concat(margin, whole_text("doc.text"), margin)),
-        lambda points: F.transform("entities", lambda span: mention(points, span)),
+    entities = let(
+        spans.code_points(whole_text("doc.text")),
+        lambda points: F.transform("entities", lambda span: entity(points, span)),
     )
-    return exposed.select("row", F.inline(mentions))
+    passage = F.xxhash64("doc.text").alias("passage")
+    return exposed.select("row", passage, F.explode(F.array_distinct(entities)).alias("entity"))
 
 
 def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     """Each `term` that co-occurs often enough with some entity, and its highest `disclosure`."""
-
-    def supported(rows: DataFrame, keys: list[str], documents: str) -> DataFrame:
-        return (
-            rows.groupBy(*keys)
-            .agg(F.count_distinct("row").alias(documents), F.count_distinct("passage").alias("n"))
-            .where(F.col("n") >= policy.min_contexts)
-            .drop("n")
-        )
-
-    mentions = materialize(
-        _mentions(exposed, policy.context_chars).withColumn("passage", F.xxhash64("context")),
-        "mentions",
+    mentions = materialize(_mentions(exposed), "mentions")
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("cohort")
+    )
+    # Entities of the very same documents have the same counts, and are scored as one cohort. So a
+    # list of addresses is not paired with its own terms once per address.
+    cohorts = (
+        join_salted(mentions, materialize(entities, "entities"), ["entity"], salt=F.xxhash64("row"))
+        .drop("entity")
+        .distinct()
     )
-    entities = materialize(supported(mentions, ["entity"], "with_entity"), "entities")
-    nearby = join_salted(mentions, entities, ["entity"], salt=F.xxhash64("row")).withColumn(
-        "term", F.explode(_terms(F.col("context")))
+    pairs = materialize(
+        exposed.select("row", _terms(whole_text("doc.text")).alias("terms"))
+        .join(cohorts, "row")
+        .withColumn("term", F.explode("terms"))
+        .groupBy("cohort", "with_entity", "term")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("passage").alias("passages"))
+        .where(F.col("passages") >= policy.min_contexts),
+        "pairs",
     )
-    pairs = materialize(supported(nearby, ["entity", "with_entity", "term"], "with_both"), "pairs")
     frequencies = (
         docs.select(F.explode(_terms(whole_text())).alias("term"))
         .groupBy("term")
@@ -91,7 +87,7 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     content = F.log(docs.count() / F.col("with_entity"))
     mutual = content + F.log(F.col("with_both") / F.col("with_term"))
     return (
-        join_salted(pairs, materialize(frequencies, "terms"), ["term"], salt=F.xxhash64("entity"))
+        join_salted(pairs, materialize(frequencies, "terms"), ["term"], salt=F.xxhash64("cohort"))
         .groupBy("term")
         .agg(F.max(F.try_divide(mutual, content)).alias("disclosure"))
     )

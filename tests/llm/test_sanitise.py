@@ -91,6 +91,12 @@ def test_the_thresholds_apply_to_the_share_of_information_disclosed(spark):
         assert column(result, "sanitised")[10] == expected
 
 
+def test_a_name_far_from_the_address_reveals_it(spark):
+    letters = [f"Zorblat {'and so on ' * (50 + n)}zq@example.org" for n in range(4)]
+    result = column(sanitise(documents(spark, letters + ["and so on"] * 40)), "sanitised")
+    assert result[:4] == [f" {'and so on ' * (50 + n)}<EMAIL>" for n in range(4)]
+
+
 def test_copies_of_one_passage_are_no_evidence(spark):
     texts = ["Zorblat zq@example.org"] * 30 + [prose(n) for n in range(60)]
     assert column(sanitise(documents(spark, texts)), "sanitised")[:30] == ["Zorblat <EMAIL>"] * 30
