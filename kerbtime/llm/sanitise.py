@@ -5,6 +5,10 @@ address or number `c` is a protected entity, with the information content IC(c)
 `t` gives away PMI(c; t) = log p(c | t) / p(c) of it. The ratio of the two is the term's
 *disclosure*: 0 for a term independent of the entity, 1 for one that never occurs without it. All
 probabilities are shares of the whole corpus's documents.
+
+Every entity is scored, however rare. A pair that met only once may have met by accident, so its
+p(c | t) is smoothed: the term gets one more document, which holds the entity at the rate p(c). A
+word found only in the one document of an entity then discloses about 1 - log 2 / IC(c).
 """
 
 from dataclasses import dataclass
@@ -25,15 +29,13 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 class Policy:
     """What counts as a disclosure, and what is done about it.
 
-    A term co-occurs with an entity if it stands anywhere in its document. The pair must do so
-    in `min_contexts` different texts, as one text and its copies prove nothing. From a
-    disclosure of `generalise_at` the term is replaced by its class, and from `remove_at` removed.
+    A term co-occurs with an entity if it stands anywhere in its document. From a disclosure of
+    `generalise_at` the term is replaced by its class, and from `remove_at` removed.
     Documents that mention no entity are left alone, unless terms are to go `everywhere`.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    min_contexts: int = 3
     everywhere: bool = False
 
 
@@ -53,12 +55,11 @@ def _mentions(exposed: DataFrame) -> DataFrame:
         spans.code_points(whole_text("doc.text")),
         lambda points: F.transform("entities", lambda span: entity(points, span)),
     )
-    passage = F.xxhash64("doc.text").alias("passage")
-    return exposed.select("row", passage, F.explode(F.array_distinct(entities)).alias("entity"))
+    return exposed.select("row", F.explode(F.array_distinct(entities)).alias("entity"))
 
 
-def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Each `term` that co-occurs often enough with some entity, and its highest `disclosure`."""
+def _disclosures(docs: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Each `term` that co-occurs with some entity, and its highest `disclosure`."""
     mentions = materialize(_mentions(exposed), "mentions")
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("cohort")
@@ -75,8 +76,7 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
         .join(cohorts, "row")
         .withColumn("term", F.explode("terms"))
         .groupBy("cohort", "with_entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("passage").alias("passages"))
-        .where(F.col("passages") >= policy.min_contexts),
+        .agg(F.count("*").alias("with_both")),
         "pairs",
     )
     frequencies = (
@@ -84,8 +84,10 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    content = F.log(docs.count() / F.col("with_entity"))
-    mutual = content + F.log(F.col("with_both") / F.col("with_term"))
+    share = F.col("with_entity") / max(docs.count(), 1)
+    added = (F.col("with_both") == 1).cast("int")
+    content = -F.log(share)
+    mutual = content + F.log((F.col("with_both") + added * share) / (F.col("with_term") + added))
     return (
         join_salted(pairs, materialize(frequencies, "terms"), ["term"], salt=F.xxhash64("cohort"))
         .groupBy("term")
@@ -133,7 +135,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     threshold = min(policy.generalise_at, policy.remove_at)
     revealing = materialize(
-        _disclosures(docs, exposed, policy).where(F.col("disclosure") >= threshold), "revealing"
+        _disclosures(docs, exposed).where(F.col("disclosure") >= threshold), "revealing"
     )
 
     text = whole_text("doc.text")

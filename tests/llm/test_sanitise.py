@@ -97,6 +97,15 @@ def test_a_name_far_from_the_address_reveals_it(spark):
     assert result[:4] == [f" {'and so on ' * (50 + n)}<EMAIL>" for n in range(4)]
 
 
-def test_copies_of_one_passage_are_no_evidence(spark):
-    texts = ["Zorblat zq@example.org"] * 30 + [prose(n) for n in range(60)]
-    assert column(sanitise(documents(spark, texts)), "sanitised")[:30] == ["Zorblat <EMAIL>"] * 30
+def test_a_name_in_two_documents_or_in_copies_reveals_the_address(spark):
+    twice = ["Quillby or qb@example.org", "qb@example.org and Quillby"]
+    texts = ["Zorblat zq@example.org"] * 30 + twice + [prose(n) for n in range(60)]
+    result = column(sanitise(documents(spark, texts)), "sanitised")
+    assert result == [" <EMAIL>"] * 30 + [" or <EMAIL>", "<EMAIL> and ", *texts[32:]]
+
+
+def test_an_entity_of_a_single_document_is_scored(spark):
+    # Of 2,000 documents, 'Zorblat' discloses 1 + ln(1.0005 / 2) / ln(2000) = 0.909.
+    texts = ["Zorblat is at zq@example.org"] + ["it is at home"] * 1_999
+    result = column(sanitise(documents(spark, texts)), "sanitised")
+    assert result == ["<NAME> is at <EMAIL>", *texts[1:]]
