@@ -20,9 +20,11 @@ from kerbtime.llm import personal_spans as spans
 from kerbtime.llm.expressions import let
 from kerbtime.llm.texts import whole_text
 from kerbtime.operators.joins import join_salted
-from kerbtime.scratch import materialize
+from kerbtime.scratch import materialize, materialize_measured
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+# More revealing terms than this are looked up through a shuffle, with the same result.
+BROADCAST_TERMS = 500_000
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,11 @@ class Policy:
 
     A term co-occurs with an entity if it stands anywhere in its document. From a disclosure of
     `generalise_at` the term is replaced by its class, and from `remove_at` removed.
-    Documents that mention no entity are left alone, unless terms are to go `everywhere`.
+    That holds in every document, also in one that mentions no entity.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    everywhere: bool = False
 
 
 def _terms(text: Column) -> Column:
@@ -124,36 +125,41 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A null or empty text has no spans and stays as it is. Every row stays, and a repeated one counts
     as a document each time; ids are not used. An entity that is in every document carries no
-    information, so no term discloses it. Only texts that mention an entity are shuffled.
+    information, so no term discloses it. A text without entities or revealing terms is unchanged.
     """
-    found = docs.select(
-        F.struct("*").alias("doc"), spans.entity_spans(whole_text()).alias("entities")
-    )
-    is_exposed = F.lit(policy.everywhere) | (F.size("entities") > 0)
+    text = whole_text("doc.text")
+    rows = docs.select(F.struct("*").alias("doc"))
+    found = rows.withColumn("entities", spans.entity_spans(text))
     exposed = materialize(
-        found.where(is_exposed).withColumn("row", F.monotonically_increasing_id()), "exposed"
+        found.where(F.size("entities") > 0).withColumn("row", F.monotonically_increasing_id()),
+        "exposed",
     )
     threshold = min(policy.generalise_at, policy.remove_at)
-    revealing = materialize(
-        _disclosures(docs, exposed).where(F.col("disclosure") >= threshold), "revealing"
+    revealing, count = materialize_measured(
+        _disclosures(docs, exposed).where(F.col("disclosure") >= threshold),
+        "revealing",
+        F.count("*"),
     )
 
-    text = whole_text("doc.text")
-    terms = exposed.select("row", F.explode(_terms(text)).alias("term"))
-    hits = (
-        join_salted(terms, revealing, ["term"], salt=F.xxhash64("row"))
-        .groupBy("row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("revealing"))
-    )
+    # Texts that share a key by accident do no harm, as each looks up only its own words.
+    keyed = rows.withColumn("key", F.xxhash64(text))
+    terms = keyed.select("key", F.explode(_terms(text)).alias("term"))
+    if count <= BROADCAST_TERMS:
+        matches = terms.join(F.broadcast(revealing), "term")
+    else:
+        matches = join_salted(terms, revealing, ["term"])
+    by_term = F.map_from_entries(F.collect_set(F.struct("term", "disclosure")))
+    hits = materialize(matches.groupBy("key").agg(by_term.alias("revealing")), "hits")
+
+    def outcome(ordered: Column) -> Column:
+        masked = F.when(F.size(ordered) > 0, spans.mask_spans(text, ordered))
+        sanitised = masked.otherwise(F.col("doc.text"))
+        return F.col("doc").withField("spans", ordered).withField("sanitised", sanitised)
+
     all_spans = _all_spans(text, F.col("entities"), F.col("revealing"), policy)
-    outcome = let(
-        all_spans,
-        lambda ordered: F.col("doc")
-        .withField("spans", ordered)
-        .withField("sanitised", F.nvl2("doc.text", spans.mask_spans(text, ordered), F.lit(None))),
-    )
-    changed = exposed.join(hits, "row", "left").select(F.inline(F.array(outcome)))
-    untouched = found.where(~is_exposed).select("doc.*")
-    return changed.unionByName(
-        untouched.withColumns({"spans": F.array().cast(spans.SPANS), "sanitised": F.col("text")})
+    return (
+        join_salted(keyed, hits, ["key"], "left")
+        .withColumn("entities", spans.entity_spans(text))
+        .select(let(all_spans, outcome).alias("doc"))
+        .select("doc.*")
     )

@@ -11,7 +11,7 @@ import pytest
 from kerbtime.llm import queries
 from tests.compare import read_table
 from tests.llm.test_pieces import LIBRARY
-from tests.llm.test_sanitise import plain_spans
+from tests.llm.test_sanitise import plain_spans, plain_term_spans
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 
 VERDICT = "doc_id bigint, held_out boolean, score double, predicted int"
@@ -90,7 +90,9 @@ def test_personal_data_is_that_of_the_plain_patterns(results, docs):
     listed = spans.map(lambda some: ",".join("{kind}:{start}:{end}".format(**s) for s in some))
     assert list(rows.base_sha256) == list(map(digest, listed))
     assert list(rows.n_card) == list(listed.str.count("card"))
-    assert list(rows.spans != "") == list(listed != "")
+    for found, entities, terms in zip(rows.spans, spans, plain_term_spans(list(docs.text))):
+        places = [tuple(map(int, span.split(":")[1:])) for span in found.split(",") if span]
+        assert sorted(places) == sorted([(s["start"], s["end"]) for s in entities] + terms)
 
 
 def test_the_mix_comes_near_its_targets(results, docs):

@@ -1,12 +1,17 @@
 """All names, addresses and numbers here are made up."""
 
+import itertools
+import math
 import random
 import re
+import unicodedata
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbtime.llm.personal_spans import entity_spans
-from kerbtime.llm.sanitise import Policy, sanitise
+from kerbtime.llm.sanitise import BROADCAST_TERMS, Policy, sanitise
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
@@ -39,6 +44,41 @@ def plain_spans(text: str) -> list[dict]:
     return sorted(found, key=lambda span: span["start"])
 
 
+def plain_term_spans(texts: list[str]) -> list[list[tuple[int, int]]]:
+    """Where each text has a term of disclosure 0.9 or more that no entity covers."""
+
+    def words_of(text: str) -> list[tuple[str, int, int]]:
+        classes = "".join(unicodedata.category(character)[0] for character in text)
+        places = (match.span() for match in re.finditer("[LMN]+", classes))
+        return [(text[start:end].lower(), start, end) for start, end in places]
+
+    def entity(text: str, span: dict) -> tuple[str, str]:
+        kind, value = span["kind"], text[span["start"] : span["end"]].lower()
+        return kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
+
+    words, found = list(map(words_of, texts)), list(map(plain_spans, texts))
+    with_term, with_entity, with_both = Counter(), Counter(), Counter()
+    for text, some, spans in zip(texts, words, found):
+        terms, entities = {word[0] for word in some}, {entity(text, span) for span in spans}
+        with_term.update(terms)
+        with_entity.update(entities)
+        with_both.update(itertools.product(entities, terms))
+    revealing = set()
+    for (one, term), both in with_both.items():
+        share = with_entity[one] / len(texts)
+        given = (1 + share) / (with_term[term] + 1) if both == 1 else both / with_term[term]
+        if share < 1 and math.log(given / share) / -math.log(share) >= 0.9:
+            revealing.add(term)
+    return [
+        [
+            (start, end)
+            for term, start, end in some
+            if term in revealing and not any(s["start"] <= start and end <= s["end"] for s in spans)
+        ]
+        for some, spans in zip(words, found)
+    ]
+
+
 def test_entity_spans_match_plain_regular_expressions(spark):
     draw = random.Random(4)
     jumbles = ["".join(draw.choices(FRAGMENTS, k=size)) for size in [12] * 600 + [20_000]]
@@ -80,14 +120,14 @@ def test_terms_that_reveal_an_entity_are_removed_or_generalised(spark):
     texts = revealing_corpus()
     result = column(sanitise(documents(spark, texts)), "sanitised")
     assert result[0] == f"{prose(0, 8)}  of <NAME>, <EMAIL>, writes often"
-    assert result[10:] == texts[10:]
+    assert result[10:] == ["<NAME> is a village.", *texts[11:]]
 
 
 def test_the_thresholds_apply_to_the_share_of_information_disclosed(spark):
     # Of 201 documents, 'Quillby' discloses 1 + ln(10 / 11) / ln(201 / 10) = 0.968.
     docs = documents(spark, revealing_corpus())
     for threshold, expected in [(0.96, "<NAME> is a village."), (0.97, "Quillby is a village.")]:
-        result = sanitise(docs, Policy(generalise_at=threshold, everywhere=True))
+        result = sanitise(docs, Policy(generalise_at=threshold))
         assert column(result, "sanitised")[10] == expected
 
 
@@ -109,3 +149,12 @@ def test_an_entity_of_a_single_document_is_scored(spark):
     texts = ["Zorblat is at zq@example.org"] + ["it is at home"] * 1_999
     result = column(sanitise(documents(spark, texts)), "sanitised")
     assert result == ["<NAME> is at <EMAIL>", *texts[1:]]
+
+
+@pytest.mark.parametrize("limit", [BROADCAST_TERMS, 0])
+def test_a_revealing_name_is_masked_in_texts_without_an_entity(spark, monkeypatch, limit):
+    monkeypatch.setattr("kerbtime.llm.sanitise.BROADCAST_TERMS", limit)
+    clean = ["ask them"] * 200 + ODD_TEXTS
+    texts = ["Quillby qb@example.org"] * 10 + ["ask Quillby"] * 2 + clean
+    result = column(sanitise(documents(spark, texts)), "sanitised")
+    assert result == ["<NAME> <EMAIL>"] * 10 + ["ask <NAME>"] * 2 + clean
