@@ -4,7 +4,8 @@ The kernel of two sentences is the sum of the subsequence kernels of their disti
 hundred landmark words approximate it (Nyström), which makes the machine linear: a sentence's
 margin is a sum over its words, and each distinct word is evaluated once per worker. Characters
 other than letters are dropped from words and spaced-out letters are joined; the kernel absorbs
-inserted letters. A text is as toxic as its worst sentence.
+inserted letters. A text is as toxic as its worst sentence, and a long sentence as its worst run of
+`SENTENCE_WORDS` words, wherever that begins.
 """
 
 import itertools
@@ -21,13 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.llm.arrays import as_lists, run_starts
+from kerbtime.llm.arrays import as_lists, ranges, run_starts
 from kerbtime.llm.frames import bounded_sample
 from kerbtime.llm.string_kernel import LandmarkKernel
-from kerbtime.llm.texts import WordCache, map_texts, split_words
+from kerbtime.llm.texts import WordCache, Words, map_texts, split_words
 from kerbtime.scratch import materialize, materialize_measured
 
-# Longer sentences go on as a new one.
+# Longer sentences are cut into examples of this size, and scored in a sliding window of it.
 SENTENCE_WORDS = 16
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 # The share of a telling stem's documents that are toxic, were both classes equally frequent.
@@ -58,13 +59,9 @@ class _Sentences(NamedTuple):
     sizes: np.ndarray
     owner: np.ndarray
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Add up one value, or row of values, per distinct word over each sentence."""
-        return np.add.reduceat(values[self.index], np.cumsum(self.sizes) - self.sizes)
 
-
-def _split_sentences(texts: pa.Array) -> _Sentences:
-    """The distinct words, in lower-case letters only, of every sentence that has any."""
+def _plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words in lower-case letters only, and the number of the sentence that each is in."""
     tokens, index, owner = split_words(pc.replace_substring(texts, "\n", " . "))
     letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"\PL+", "")
     closing = np.asarray(pc.match_substring_regex(tokens, r"[.!?]$"))[index]
@@ -79,14 +76,37 @@ def _split_sentences(texts: pa.Array) -> _Sentences:
     index, owner, clause = index[starts], owner[starts], clause[starts]
     index[runs > 1] = len(letters) + np.arange(len(joined))
     words = pa.concat_arrays([letters, joined]).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy()[index], owner), clause
 
+
+def _split_sentences(texts: pa.Array) -> _Sentences:
+    """The distinct plain words of every sentence that has any."""
+    words, clause = _plain_words(texts)
     starts = run_starts(clause)
     place = np.arange(len(clause)) - np.repeat(starts, np.diff(starts, append=len(clause)))
     opening = place % SENTENCE_WORDS == 0
-    placed = np.sort((np.cumsum(opening) - 1) << 32 | words.indices.to_numpy()[index])
+    placed = np.sort((np.cumsum(opening) - 1) << 32 | words.index)
     placed = placed[run_starts(placed)]
     sizes = np.bincount(placed >> 32)
-    return _Sentences(words.dictionary, placed & 0xFFFFFFFF, sizes, owner[opening])
+    return _Sentences(words.distinct, placed & 0xFFFFFFFF, sizes, words.owner[opening])
+
+
+def _window_sums(
+    words: Words, clause: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each window along each sentence, and the sum of its distinct words' `values`."""
+    starts = run_starts(clause)
+    lengths = np.diff(starts, append=len(clause))
+    windows = (lengths - SENTENCE_WORDS).clip(0) + 1
+    first, lengths = ranges(starts, windows), np.repeat(lengths, windows)
+
+    order, previous = np.argsort(words.index, kind="stable"), np.full(len(clause), -1)
+    previous[order[1:]] = np.where(np.diff(words.index[order]) == 0, order[:-1], -1)
+    values, sums = values[words.index], np.zeros(len(first))
+    for offset in range(SENTENCE_WORDS):
+        at = np.minimum(first + offset, len(clause) - 1)
+        sums += np.where((offset < lengths) & (previous[at] < first), values[at], 0)
+    return words.owner[first], sums
 
 
 def _sentence_lists(texts: pa.Array) -> pa.Array:
@@ -116,12 +136,13 @@ class ToxicityModel:
         return np.concatenate([[], *(block @ self.weights for block in self.kernel.blocks(words))])
 
     def _margins(self, texts: pa.Array, cache: WordCache) -> pa.Array:
-        sentences = _split_sentences(texts)
-        words = sentences.distinct.to_numpy(zero_copy_only=False)
+        plain, clause = _plain_words(texts)
+        words = plain.distinct.to_numpy(zero_copy_only=False)
         known = cache.covering(words, lambda new: self.word_margins(new).tolist())
-        margins = sentences.sums(np.fromiter(map(known.__getitem__, words), np.float64))
-        worst, starts = np.zeros(len(texts)), run_starts(sentences.owner)
-        worst[sentences.owner[starts]] = np.maximum.reduceat(margins, starts)
+        values = np.fromiter(map(known.__getitem__, words), np.float64)
+        owner, margins = _window_sums(plain, clause, values)
+        worst, starts = np.zeros(len(texts)), run_starts(owner)
+        worst[owner[starts]] = np.maximum.reduceat(margins, starts)
         return pa.array(worst + self.bias)
 
     def margin(self, text: Column | str = "text") -> Column:

@@ -62,6 +62,14 @@ def test_sentences_hold_distinct_plain_words(spark):
     ]
 
 
+def test_words_add_up_wherever_they_stand_in_a_long_sentence(spark):
+    pair = toxicity.ToxicityModel(string_kernel.LandmarkKernel(["utter", "dolt"]), np.ones(2), -1.5)
+    together = [f"{'ba ' * before}utter dolt{' ba' * 20}" for before in range(34)]
+    apart = [f"utter {'ba ' * 15}dolt", "utter. dolt", "dolt dolt"]
+    margins = column(documents(spark, together + apart).withColumn("m", pair.margin()), "m")
+    assert margins == pytest.approx([0.5] * 34 + [-0.5] * 3)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     toxic = [insulting(n, INSULTS[n % 4]) for n in range(500, 540)]
     assert scores(spark, model, toxic).min() > 0.5
