@@ -122,8 +122,9 @@ def infer_missing_trips(
     reported is returned for comparison, and plays no part in the match. The inferred trip is null
     unless the bus passed several of its stops in their order, over much of the stretch.
 
-    Trips within the `usual_delays` are tried first. A stretch that none of them explains is tried
-    against those of all hours, where being off the timetable is only a growing penalty.
+    Every stretch is tried against the trips of all hours, where being off the timetable is only a
+    growing penalty. Each trip is also scored by its passes within the `usual_delays` alone, so that
+    a stray pass at another hour does not count against it. The best fit of either kind wins.
     """
     fixes = materialize(fixes.select("vehicle_id", "epoch", "trip_id", *BUS), "fixes")
     long_enough = F.col("reports") >= min_fixes
@@ -148,21 +149,16 @@ def infer_missing_trips(
     passes = materialize(_passes(unseen_fixes, visits, zone), "passes")
     habits = materialize(_trip_habits(visits, stretches.where(F.col("ended") < cut)), "habits")
     explained = F.try_divide("matched_seconds", F.col("ended") - F.col("began"))
-
-    def best_trips(passes: DataFrame, delays: tuple[int, int]) -> DataFrame:
-        plausible = (
-            _candidate_trips(passes, visits, delays)
-            .where(F.col("in_order") > 0)
-            .join(unseen.drop("reported_trip_id"), list(_STRETCH))
-            .join(habits, "trip_id")
-            .withColumn("explained", explained)
-            .where("matched >= least(placed, 3) AND explained >= 1 / 3")
-        )
-        best = first_row(plausible, _STRETCH, [_fit().desc(), "trip_id"])
-        return best.select(*_STRETCH, "trip_id")
-
-    usual = materialize(best_trips(passes, usual_delays), "trips")
-    best = usual.union(best_trips(passes.join(usual, list(_STRETCH), "left_anti"), _ANY_DELAY))
+    plausible = (
+        _candidate_trips(passes, visits, usual_delays)
+        .union(_candidate_trips(passes, visits, _ANY_DELAY))
+        .where(F.col("in_order") > 0)
+        .join(unseen.drop("reported_trip_id"), list(_STRETCH))
+        .join(habits, "trip_id")
+        .withColumn("explained", explained)
+        .where("matched >= least(placed, 3) AND explained >= 1 / 3")
+    )
+    best = first_row(plausible, _STRETCH, [_fit().desc(), "trip_id"]).select(*_STRETCH, "trip_id")
     return unseen.join(best, list(_STRETCH), "left").select(
         "vehicle_id",
         F.timestamp_seconds("first_s").alias("started_at"),

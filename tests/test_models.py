@@ -203,6 +203,26 @@ def test_trips_are_told_by_direction_and_time_and_not_by_what_is_reported(spark,
     ]
 
 
+@pytest.mark.parametrize(
+    "branch",
+    [
+        "; 4 x 9:14:00; 5 y 9:17:00",
+        pytest.param(
+            "", marks=pytest.mark.xfail(strict=True, reason="a short trip, all passed, fits better")
+        ),
+    ],
+)
+def test_a_very_late_bus_is_not_given_a_punctual_trip_that_shares_part_of_its_path(spark, branch):
+    stops = [*STOPS, ("x", 3.01, 101.01), ("y", 3.01, 101.02)]
+    trips = {"own": TRIPS["north"], "other": f"1 a 9:05:00; 2 b 9:08:00; 3 c 9:11:00{branch}"}
+    visits = trip_visits(build.stops(spark, stops), build.stop_times(spark, trips))
+    epoch, track = build.local_epoch("2026-05-10 09:00"), enumerate(np.linspace(3.0, 3.02, 25))
+    pings = [build.ping(epoch + 30 * n, None, lat, vehicle="late") for n, lat in track]
+    fixes = vehicle_fixes(build.log(spark, pings))
+    inferred = trip_matching.infer_missing_trips(fixes, visits, FIRST_UNSEEN)
+    assert as_tuples(inferred, "vehicle_id", "inferred_trip_id") == [("late", "own")]
+
+
 def test_shapes_recover_a_regular_detour_and_ignore_a_rare_one(spark, visits):
     def lon_on(path: float, lat: float) -> float:
         """Paths bulge out by `path` degrees between the second and the fourth stop."""
