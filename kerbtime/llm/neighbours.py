@@ -6,6 +6,7 @@ best bin first and goes only to their blocks. How many leaves it visits is widen
 the queries finds enough of what an exhaustive search finds.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -200,8 +201,9 @@ def nearest_neighbours(
 
     Both tables have `vec_id` and `embedding`. A query never finds rows of its own id. Ties go to
     the smaller id; a repeated candidate can take several ranks, and a repeated query id is asked
-    once, with its least vector. Rows without an id or a usable vector of the commonest length take
-    no part. Without queries or candidates the result is empty.
+    once, with its least vector. Rows without an id or a usable vector take no part. Each length of
+    vector has its own index and calibration, and a query finds only candidates of its length.
+    Without queries or candidates the result is empty.
     """
 
     def usable(rows: DataFrame, name: str) -> DataFrame:
@@ -209,19 +211,22 @@ def nearest_neighbours(
             F.col("vec_id").cast("bigint").alias(name), F.col("embedding").alias("vector")
         )
 
-    vectors = usable(embeddings, "vec_id")
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return embeddings.sparkSession.createDataFrame([], NEIGHBOURS)
-    fits = F.size("vector") == commonest["length"]
-
-    index = TreeIndex.build(vectors.where(fits), commonest["count"], settings)
-    asked = usable(queries, "query_id").where(fits).groupBy("query_id")
-    asked, count = materialize_measured(
-        asked.agg(F.min("vector").alias("vector")), "queries", F.count("*")
-    )
-    visits, recall = index.calibrate(asked, count, k)
-    return index.search(asked, count, k, visits).select(
-        "query_id", "rank", "vec_id", "score", F.lit(recall).alias("calibrated_recall")
+    vectors, length = usable(embeddings, "vec_id"), F.size("vector")
+    candidates = dict(vectors.groupBy(length).count().collect())
+    answerable = usable(queries, "query_id").where(length.isin(list(candidates)))
+    asked = materialize(
+        answerable.groupBy("query_id").agg(F.min("vector").alias("vector")), "queries"
     )
+
+    def search(size: int, count: int) -> DataFrame:
+        index = TreeIndex.build(vectors.where(length == size), candidates[size], settings)
+        some = asked.where(length == size)
+        visits, recall = index.calibrate(some, count, k)
+        return index.search(some, count, k, visits).select(
+            "query_id", "rank", "vec_id", "score", F.lit(recall).alias("calibrated_recall")
+        )
+
+    found = [search(*family) for family in sorted(asked.groupBy(length).count().collect())]
+    if not found:
+        return embeddings.sparkSession.createDataFrame([], NEIGHBOURS)
+    return functools.reduce(DataFrame.union, found)

@@ -69,3 +69,14 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
     assert nearest_neighbours(table, table.limit(0), 20).isEmpty()
     assert nearest_neighbours(table.where("vec_id = 0"), table.where("vec_id = 0"), 20).isEmpty()
+
+
+def test_each_length_of_vector_is_searched_on_its_own(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [1.0, 1.0, 1.0], [1.0, 2.0, 3.0]]
+    table = frame(spark, EMBEDDINGS, enumerate(vectors))
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"), 20)
+    assert as_tuples(found, "query_id", "rank", "vec_id", "score") == [
+        (0, 1, 2, 3.0),
+        (0, 2, 1, 2.0),
+        (3, 1, 4, 6.0),
+    ]
