@@ -1,8 +1,9 @@
 """Recognising the trip that a bus is running from its path and its clock alone."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions import clock, geo
@@ -17,7 +18,8 @@ from kerbtime.scratch import materialize
 
 _STRETCH = ("vehicle_id", "first_s")
 _ANY_DELAY = (-DAY // 2, DAY // 2)
-_SLOT = 30 * MINUTE
+# A stop with more visits than this has them in several rows of about this size.
+CALLS_PER_ROW = 256
 
 
 def _off_timetable(wall_second: Column, planned_second: Column) -> Column:
@@ -57,36 +59,55 @@ def _passes(fixes: DataFrame, visits: DataFrame, zone: str) -> DataFrame:
     stops = visits.where(is_placed()).select("stop_id", *STOP).distinct()
     nearest = F.min(F.struct(geo.haversine(BUS, STOP), "epoch"))["epoch"]
     return (
-        join_nearby(fixes, BUS, stops, STOP, NEAR_M)
+        join_nearby(fixes, BUS, stops.hint("merge"), STOP, NEAR_M)
         .groupBy(*_STRETCH, "stop_id")
         .agg(clock.local_seconds(nearest, zone).alias("passed"))
     )
 
 
-def _candidate_trips(passes: DataFrame, visits: DataFrame, delays: tuple[int, int]) -> DataFrame:
-    """For each stretch, the trips whose stops it passed within a range of `delays`, and how well.
+def _calls(visits: DataFrame) -> DataFrame:
+    """The placed visits of each stop, packed into arrays of `calls`."""
+    parts = F.ceil(F.count("*").over(Window.partitionBy("stop_id")) / CALLS_PER_ROW)
+    return (
+        visits.where(is_placed())
+        .withColumn("part", F.pmod(F.xxhash64("trip_id", "arrival_s"), parts))
+        .groupBy("stop_id", "part")
+        .agg(F.collect_list(F.struct("trip_id", "arrival_s")).alias("calls"))
+        .drop("part")
+    )
+
+
+def _candidate_trips(
+    passes: DataFrame, visits: DataFrame, ranges: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """For each stretch and each of the `ranges` of delay, the trips that it passed, and how well.
 
-    Passes find visits by stop and time of day, so a stretch never meets a trip from elsewhere.
+    Passes find visits by stop, so a stretch never meets a trip from elsewhere. The visits stay
+    packed until they are in the task of their stretch, so the pairs are never shuffled.
     """
-    planned, slots_per_day = F.col("arrival_s"), DAY // _SLOT
-    slots = F.sequence(*(clock.period(planned + delay, _SLOT) for delay in delays))
-    daily_slots = F.array_distinct(F.transform(slots, lambda slot: F.pmod(slot, slots_per_day)))
-    calls = visits.where(is_placed()).withColumn("slot", F.explode(daily_slots))
+    planned = F.col("arrival_s").cast("bigint")
     delay = _off_timetable(F.col("passed"), planned)
+    in_ranges = (F.when(delay.between(*bounds), number) for number, bounds in enumerate(ranges))
     correlation = F.try_divide(
         F.covar_pop("passed", planned), F.stddev_pop("passed") * F.stddev_pop(planned)
     )
+    # One number that orders by planned time and then by delay; a struct would need a sort.
+    earliest = F.min(planned * DAY + delay + DAY // 2)
+    # Spark sizes an array as one element, and might take the calls for small enough to broadcast.
     return (
-        passes.withColumn("slot", F.pmod(clock.period("passed", _SLOT), slots_per_day))
-        .join(calls, ["stop_id", "slot"])
-        .where(delay.between(*delays))
-        .groupBy(*_STRETCH, "trip_id")
+        passes.join(_calls(visits).hint("merge"), "stop_id")
+        .repartition(*_STRETCH)
+        .select(*_STRETCH, "passed", F.inline("calls"))
+        .withColumn("range_no", F.explode(F.array(*in_ranges)))
+        .dropna(subset="range_no")
+        .groupBy(*_STRETCH, "trip_id", "range_no")
         .agg(
             F.count("*").alias("matched"),
             (F.max("passed") - F.min("passed")).alias("matched_seconds"),
-            F.min(F.struct(planned, delay.alias("delay")))["delay"].alias("first_delay"),
+            (F.pmod(earliest, DAY) - DAY // 2).alias("first_delay"),
             F.round(correlation, 6).alias("in_order"),
         )
+        .drop("range_no")
     )
 
 
@@ -141,7 +162,7 @@ def infer_missing_trips(
     unseen = stretches.where(F.col("began") >= cut).withColumnRenamed("trip_id", "reported_trip_id")
     unseen_fixes = join_spans(
         fixes.drop("trip_id").where(clock.local_seconds("epoch", zone) >= cut),
-        unseen.select(*_STRETCH, "last_s"),
+        unseen.select(*_STRETCH, "last_s").hint("merge"),
         "vehicle_id",
         "epoch",
     )
@@ -150,10 +171,9 @@ def infer_missing_trips(
     habits = materialize(_trip_habits(visits, stretches.where(F.col("ended") < cut)), "habits")
     explained = F.try_divide("matched_seconds", F.col("ended") - F.col("began"))
     plausible = (
-        _candidate_trips(passes, visits, usual_delays)
-        .union(_candidate_trips(passes, visits, _ANY_DELAY))
+        _candidate_trips(passes, visits, [usual_delays, _ANY_DELAY])
         .where(F.col("in_order") > 0)
-        .join(unseen.drop("reported_trip_id"), list(_STRETCH))
+        .join(unseen.drop("reported_trip_id").hint("shuffle_hash"), list(_STRETCH))
         .join(habits, "trip_id")
         .withColumn("explained", explained)
         .where("matched >= least(placed, 3) AND explained >= 1 / 3")
