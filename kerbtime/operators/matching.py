@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 # The days of a trip are dealt out over this many lanes, each of which gets a copy of its stops.
 LANES = 8
+LANE = "_lane"
 # A long track is compared with a few stops at a time, which keeps memory to some megabytes.
 PAIRS_AT_ONCE = 2**16
 
@@ -25,6 +26,11 @@ PAIRS_AT_ONCE = 2**16
 Matcher = Callable[[pa.ListArray, pa.ListArray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
+def with_lane(points: DataFrame, day: str, lanes: int = LANES) -> DataFrame:
+    """Add the `LANE` of each point's `day`."""
+    return points.withColumn(LANE, F.pmod(F.unix_date(day), lanes))
+
+
 def gather_runs(
     points: DataFrame,
     track: Column,
@@ -37,18 +43,17 @@ def gather_runs(
 
     `track` is the aggregate that makes the points' array. The day salts the join, so a busy trip
     is shared among tasks, and one shuffle of the points serves both the grouping and the join. If
-    a trip is known to have few `days`, its stops are copied no more often than that.
+    a trip is known to have few `days`, its stops are copied no more often than that. Points that
+    come `with_lane` keep it, and are not shuffled at all if they are partitioned by trip and lane.
     """
-    keys, lanes = [*trip, "_lane"], min(days or LANES, LANES)
-    tracks = (
-        points.withColumn("_lane", F.pmod(F.unix_date(day), lanes))
-        .repartition(*keys)
-        .groupBy(*keys, day)
-        .agg(track.alias("track"))
-    )
-    copies = stops.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    keys, lanes = [*trip, LANE], LANES
+    if LANE not in points.columns:
+        lanes = min(days or LANES, LANES)
+        points = with_lane(points, day, lanes)
+    tracks = points.repartition(*keys).groupBy(*keys, day).agg(track.alias("track"))
+    copies = stops.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     # Spark sizes an array as one element, and might take the tracks for small enough to broadcast.
-    return tracks.join(copies.hint("merge"), keys).drop("_lane")
+    return tracks.join(copies.hint("merge"), keys).drop(LANE)
 
 
 def _matched_rows(runs: DataFrame, matcher: Matcher) -> DataFrame:

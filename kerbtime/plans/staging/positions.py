@@ -7,7 +7,8 @@ from kerbtime.functions import clock
 from kerbtime.functions.clock import LOCAL_ZONE
 from kerbtime.functions.geo import BUS, usable
 from kerbtime.functions.pings import as_measure, to_nine_places
-from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.dedupe import first_row, first_row_grouped
+from kerbtime.operators.matching import LANE, with_lane
 from kerbtime.sources.schemas import PING_FIELDS, POSITION_FIELDS
 
 FLAT_NAMES = {
@@ -52,12 +53,19 @@ def rounded_pings(pings: DataFrame) -> DataFrame:
     )
 
 
+def _with_date(pings: DataFrame, zone: str) -> DataFrame:
+    day = clock.local_date(F.unix_seconds("position_timestamp"), zone)
+    return pings.withColumn("position_date", day)
+
+
+def _with_clock(pings: DataFrame, zone: str) -> DataFrame:
+    second = clock.local_seconds(F.unix_seconds("position_timestamp"), zone)
+    return pings.withColumn("actual_arrival_time", clock.wall_clock(second))
+
+
 def localise(pings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the local date and wall-clock time to rounded pings."""
-    second = clock.local_seconds(F.unix_seconds("position_timestamp"), zone)
-    return pings.withColumns(
-        {"position_date": clock.wall_date(second), "actual_arrival_time": clock.wall_clock(second)}
-    )
+    return _with_clock(_with_date(pings, zone), zone)
 
 
 def as_stored(positions: DataFrame) -> DataFrame:
@@ -81,10 +89,14 @@ def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     Bearing, speed and plate come last in the preference, so they need not even be read. The date,
     which follows from the instant, is in the key so that filters on it come before the shuffle.
+    That shuffle is by trip and lane, and serves the matching too. Pings without a trip are at no
+    stop, and are left out.
     """
     needed = POSITION_PREFERENCE[: POSITION_PREFERENCE.index("bearing")]
-    pings = rounded_pings(dated_pings(log)).select(*POSITION_KEY, *needed)
-    return first_row(localise(pings, zone), [*POSITION_KEY, "position_date"], needed)
+    pings = rounded_pings(dated_pings(log)).select(*POSITION_KEY, *needed).dropna(subset="trip_id")
+    laned = with_lane(_with_date(pings, zone), "position_date")
+    times, claims = ["position_date", "position_timestamp"], pings.select("trip_id")
+    return _with_clock(first_row_grouped(laned, ["trip_id", LANE], times, needed, claims), zone)
 
 
 def located_positions(positions: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from datetime import date
 
 import pytest
 
+from kerbtime.catalog import named_queries
+from kerbtime.operators.dedupe import first_row_grouped
+from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.plans.models import trip_matching
 from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
@@ -24,3 +27,26 @@ def test_trip_matching_broadcasts_no_copies_of_visits(spark, monkeypatch, calls_
     found = trip_matching.infer_missing_trips(tracks.vehicle_fixes(log), visits, date(2026, 5, 10))
     assert not any("Generate" in sent for sent in subtrees(plan_of(found), "BroadcastExchange"))
     assert as_tuples(found, "fixes", "inferred_trip_id") == [(21, "T9")]
+
+
+def before_first_shuffle(plan: str) -> str:
+    return plan.split("Scan")[0].rsplit("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 2, 100])
+def test_hot_and_usual_groups_keep_the_same_first_rows(spark, settings, rows_per_task):
+    settings(ROWS_PER_TASK_SETTING, rows_per_task)
+    firsts = [("a", 1, 1), ("a", None, 2), ("b", 1, None), (None, 1, 3)]
+    beaten = [("a", 1, None), ("a", 1, 1), ("a", None, 5), (None, 1, 4)]
+    rows = build.frame(spark, "owner string, key int, value int", beaten + firsts)
+    assert as_tuples(first_row_grouped(rows, ["owner"], ["key"], ["value"])) == firsts
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "average_delay",
+    ],
+)
+def test_the_log_is_not_sorted_before_its_shuffle(spark, small_data, name):
+    assert "Sort" not in before_first_shuffle(plan_of(named_queries()[name](spark, small_data)))

@@ -14,6 +14,7 @@ from kerbtime.plans.views import Views
 from kerbtime.scratch import materialize
 from tests import build
 from tests.compare import as_tuples, assert_same_rows
+from tests.plans import subtrees
 
 STOPS = [
     *((f"m{n + 1}", lat, 101.6) for n, lat in enumerate([3.10, 3.11, 3.12, 3.13])),
@@ -176,11 +177,19 @@ def test_pings_are_combined_early_and_never_broadcast(spark, settings, small_dat
     settings("spark.sql.maxMetadataStringLength", 1_000)
     Views(spark, small_data).mart().explain()
     plan = capsys.readouterr().out
-    above_scan, scan = plan.split("position_log.parquet")
-    assert re.search(r"WindowGroupLimit \[position_timestamp.*Partial", above_scan)
-    assert above_scan.count("Exchange") == 2 and "Broadcast" not in above_scan
+    parts = plan.split("position_log.parquet")
+    above_scan, above_counts, above_hot_scan, above_hot_counts, _ = parts
+    assert re.search(r"WindowGroupLimit \[.*position_timestamp.*Final", above_scan)
+    assert above_scan.count("Exchange") == 1 and "BroadcastExchange" not in above_scan
+    assert "Sort" not in above_scan.split("Exchange")[1]
+    _, before_hot_shuffle = above_hot_scan.split("Exchange")
+    assert re.search(r"WindowGroupLimit \[.*position_timestamp.*Partial", before_hot_shuffle)
+    assert above_counts.count("Exchange") == above_hot_counts.count("Exchange") == 2
+    sent = [tree for tree in subtrees(plan, "BroadcastExchange") if "position_log" in tree]
+    assert len(sent) == 2
+    assert all("TakeOrderedAndProject(limit=10000" in tree.splitlines()[0] for tree in sent)
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop", plan)
-    assert not re.search("startDate|licensePlate|bearing", scan)
+    assert not re.search("startDate|licensePlate|bearing", plan)
 
 
 def test_a_date_filter_on_the_mart_is_applied_before_pings_are_shuffled(spark, small_data, capsys):
