@@ -46,6 +46,7 @@ def test_hot_and_usual_groups_keep_the_same_first_rows(spark, settings, rows_per
     "name",
     [
         "average_delay",
+        "delay_by_hour",
     ],
 )
 def test_the_log_is_not_sorted_before_its_shuffle(spark, small_data, name):
