@@ -46,6 +46,7 @@ def test_hot_and_usual_groups_keep_the_same_first_rows(spark, settings, rows_per
     "name",
     [
         "average_delay",
+        "stop_arrivals",
         "match_quality_by_route",
         "delay_by_hour",
     ],
