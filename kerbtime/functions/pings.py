@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbtime.functions import ColumnOrName, as_column
-from kerbtime.functions.clock import HOUR, MINUTE
+from kerbtime.functions.clock import HOUR, MINUTE, period
 
 # The id carried by the marker that stands in for the pings of a failed poll.
 MARKER_ID = "TEST"
 # Each daily load looks back a day and ten minutes, so that successive loads overlap.
 LOAD_WINDOW_SECONDS = 24 * HOUR + 10 * MINUTE
 MEASURE_TYPE = "decimal(38,9)"
+BLOCKS_PER_HOUR = 8
 
 
 def is_marker(trip_id: ColumnOrName = "trip_id") -> Column:
@@ -36,6 +37,19 @@ def untimely_reason() -> Column:
     )
 
 
+def ping_block(epoch: ColumnOrName, owner: str) -> Column:
+    """Which of its hour's blocks a ping is in. The pings of an `owner`, such as a trip, share one.
+
+    Successive pings are much alike, so shuffles and files that keep them together are small.
+    """
+    return period(epoch, HOUR) * BLOCKS_PER_HOUR + F.pmod(F.xxhash64(owner), BLOCKS_PER_HOUR)
+
+
+def position_block() -> Column:
+    """The `ping_block` of a position, which follows from its key."""
+    return ping_block(F.unix_seconds("position_timestamp"), "trip_id")
+
+
 def as_measure(value: ColumnOrName) -> Column:
     """A decimal with nine places, halves away from zero; null unless finite and small enough."""
     return as_column(value).try_cast(MEASURE_TYPE)

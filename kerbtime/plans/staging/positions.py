@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from kerbtime.functions import clock
 from kerbtime.functions.clock import LOCAL_ZONE
 from kerbtime.functions.geo import BUS, usable
-from kerbtime.functions.pings import as_measure, to_nine_places
-from kerbtime.operators.dedupe import first_row, first_row_grouped
+from kerbtime.functions.pings import as_measure, position_block, to_nine_places
+from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.matching import LANE, with_lane
 from kerbtime.sources.schemas import PING_FIELDS, POSITION_FIELDS
 
@@ -78,10 +78,11 @@ def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The positions of a raw log, as they are stored.
 
     Polls repeat stale fixes and loads overlap, so one row is kept per instant and trip. Null
-    counts as a value of either, and markers stay.
+    counts as a value of either, and markers stay. The rows come in blocks, ready to be written.
     """
-    pings = rounded_pings(dated_pings(log))
-    return as_stored(localise(first_row(pings, POSITION_KEY, POSITION_PREFERENCE), zone))
+    pings = _with_date(rounded_pings(dated_pings(log)), zone).withColumn("block", position_block())
+    block, key = ["position_date", "block"], ["trip_id", "position_timestamp"]
+    return as_stored(_with_clock(first_row_grouped(pings, block, key, POSITION_PREFERENCE), zone))
 
 
 def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

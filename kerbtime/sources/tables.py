@@ -4,7 +4,7 @@ A table allows one writer at a time. Any Parquet reader can read it.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
@@ -25,6 +25,7 @@ APPLIED = "_APPLIED"
 # A partition that has gathered this many files below this size is rewritten by the next merge.
 SMALL_FILES = 64
 SMALL_FILE_BYTES = 4 << 20
+COMPRESSION = "zstd"
 # How Spark spells null, and the characters that it escapes, in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -43,6 +44,9 @@ class Table:
     It is read under its declared `schema`, so fields can be added, also inside structs: files
     from before then read them as null. Rows are kept in `cluster_by` order within a partition,
     which lets filters on those columns skip whole files.
+
+    A `block` is a bounded group of similar rows, fixed by their key. The writers of a table that
+    names one bring their rows block by block, so these are only shuffled again to cluster them.
     """
 
     spark: SparkSession
@@ -50,6 +54,7 @@ class Table:
     schema: str
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    block: Callable[[], Column] | None = None
 
     @property
     def _folder(self) -> Folder:
@@ -116,7 +121,7 @@ class Table:
     def write_partition(self, rows: DataFrame, value: str | date) -> None:
         """Make `rows` the whole content of one partition, without a shuffle."""
         folder = f"{self.path}/{self._partition_name(value)}"
-        rows.drop(self.partition_by).write.mode("overwrite").parquet(folder)
+        rows.drop(self.partition_by).write.parquet(folder, "overwrite", compression=COMPRESSION)
 
     def clear(self, partition: str | date) -> None:
         """Leave one partition without rows."""
@@ -191,7 +196,7 @@ class Table:
         If the job dies while it swaps partitions, `recover` completes the swap from the journal,
         so no stored row is lost.
         """
-        rows.write.mode("overwrite").parquet(self._journal.path)
+        rows.write.parquet(self._journal.path, "overwrite", compression=COMPRESSION)
         self._journal.touch(PENDING)
         self.recover()
 
@@ -220,12 +225,12 @@ class Table:
         if self.cluster_by:
             order = [self.partition_by, *self.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif self.partition_by:
+        elif self.partition_by and not self.block:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.mode("append")
         if mode != "append":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self.path, partitionBy=self.partition_by)
+        writer.parquet(self.path, partitionBy=self.partition_by, compression=COMPRESSION)
 
 
 def _changes(

@@ -1,14 +1,15 @@
 """The tables that the jobs maintain, all below one root folder."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbtime.filesystem import Folder
 from kerbtime.functions.clock import LOCAL_ZONE
+from kerbtime.functions.pings import position_block
 from kerbtime.scratch import new_folder
 from kerbtime.sources import schemas
 from kerbtime.sources.files import safe_name
@@ -95,7 +96,10 @@ class Warehouse:
             "staging/last_stops", "trip_id string, max_stop_sequence bigint"
         )
         self.positions = self.table(
-            "staging/positions", ddl(schemas.POSITION_FIELDS), partition_by="position_date"
+            "staging/positions",
+            ddl(schemas.POSITION_FIELDS),
+            partition_by="position_date",
+            block=position_block,
         )
         # Viewers filter by day and route. The trip lets a large route spread over several files.
         self.mart = self.table(
@@ -138,9 +142,10 @@ class Warehouse:
         schema: str,
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
+        block: Callable[[], Column] | None = None,
     ) -> Table:
         """A table of this warehouse."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, cluster_by)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, cluster_by, block)
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream keeps its progress."""

@@ -1,10 +1,13 @@
 """What the large steps sort, shuffle and broadcast."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbtime.catalog import named_queries
+from kerbtime.jobs import refresh
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.plans.models import trip_matching
@@ -53,3 +56,12 @@ def test_hot_and_usual_groups_keep_the_same_first_rows(spark, settings, rows_per
 )
 def test_the_log_is_not_sorted_before_its_shuffle(spark, small_data, name):
     assert "Sort" not in before_first_shuffle(plan_of(named_queries()[name](spark, small_data)))
+
+
+def test_positions_are_stored_trip_by_trip_and_compressed(spark, warehouse):
+    start = build.local_epoch("2026-05-04 09:00:00")
+    pings = [build.ping(start + 30 * n, trip) for n in range(5) for trip in "ABA"]
+    refresh.merge_positions(warehouse, build.log(spark, pings))
+    (file,) = map(pq.ParquetFile, Path(warehouse.positions.path).glob("*/part-*"))
+    assert "".join(file.read()["trip_id"].to_pylist()) in ("AAAAABBBBB", "BBBBBAAAAA")
+    assert file.metadata.row_group(0).column(0).compression == "ZSTD"
