@@ -26,6 +26,8 @@ APPLIED = "_APPLIED"
 SMALL_FILES = 64
 SMALL_FILE_BYTES = 4 << 20
 COMPRESSION = "zstd"
+# Up to this many replaced keys are broadcast, which spares the rows that stay a shuffle.
+BROADCAST_KEYS = 250_000
 # How Spark spells null, and the characters that it escapes, in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -146,13 +148,20 @@ class Table:
         keys are appended to them. One is rewritten only if a stored row really changes.
         """
         self.recover()
+        updates = updates.select(*self.columns)
         if not self.exists():
-            self._write(updates.select(*self.columns), "append")
+            self._write(updates, "append")
             return
-        with temporarily_materialized(updates.select(*self.columns), "updates") as batch:
-            stored = self.read(self.partitions_of(batch) if self.partition_by else None)
-            with temporarily_materialized(_changes(stored, batch, keys, prefer), "new") as changes:
-                self._apply_changes(changes, keys)
+        with temporarily_materialized(updates, "updates", COMPRESSION) as batch:
+            touched, folder = self.partitions_of(batch) if self.partition_by else [], self._folder
+            # Blocks for a partition that does not exist yet are written as they come.
+            in_blocks = touched if self.block else []
+            unseen = [one for one in in_blocks if not folder.exists(self._partition_name(one))]
+            changes = self._changes(batch.where(~self._is_in(unseen)), touched, keys, prefer)
+            with temporarily_materialized(changes, "new", COMPRESSION) as found:
+                self._apply_changes(found, keys)
+            if unseen:
+                self._publish(batch.where(self._is_in(unseen)), "append")
 
     def replace_rows(
         self, updates: DataFrame, outdated: DataFrame, on: list | Column, partitions: Collection
@@ -175,17 +184,51 @@ class Table:
         sizes = self._folder.sizes(self._partition_name(partition) if self.partition_by else "")
         return sum(size < SMALL_FILE_BYTES for size in sizes) >= SMALL_FILES
 
-    def _apply_changes(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
+    @property
+    def _partition(self) -> Column:
+        return F.col(self.partition_by) if self.partition_by else F.lit(None)
+
+    def _is_in(self, partitions: list) -> Column:
+        named = [one for one in partitions if one is not None]
+        is_null = self._partition.isNull()
+        return (~is_null & self._partition.isin(named)) | (is_null & (None in partitions))
+
+    def _changes(
+        self,
+        updates: DataFrame,
+        partitions: list,
+        keys: Sequence[str],
+        prefer: Sequence[ColumnOrName],
+    ) -> DataFrame:
+        """The updates that alter some partitions, and whether each `_replaces` a stored row.
+
+        Updates and stored rows meet in a single shuffle, by block if the table has any. If the
+        first key is a time, its lower bound lets the scan skip all files with earlier rows.
+        """
+        leading, row = F.col(keys[0]), F.struct(*self.columns)
+        is_recent = leading.isNull() | (leading >= updates.agg(F.min(leading)).scalar())
+        stored = self.read(partitions).where(is_recent).withColumn("_stored", F.lit(True))
+        ranked = Window.partitionBy("_block", *keys).orderBy(*sort_order([*prefer, "_stored"]))
+        outcome = {"_rank": F.row_number().over(ranked), "_beaten": F.lead(row).over(ranked)}
+        return (
+            stored.unionByName(updates.withColumn("_stored", F.lit(False)))
+            .withColumn("_block", self.block() if self.block else F.hash(*keys))
+            .repartition("_block")
+            .withColumns(outcome)
+            .where((F.col("_rank") == 1) & ~F.col("_stored") & ~row.eqNullSafe(F.col("_beaten")))
+            .select(*self.columns, F.col("_beaten").isNotNull().alias("_replaces"))
+        )
 
-        def changes_in(values: list) -> DataFrame:
-            chosen = partition.isin(values) | (partition.isNull() & (None in values))
-            return changes.where(chosen).select(*self.columns)
+    def _apply_changes(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        def changes_in(partitions: list) -> DataFrame:
+            return changes.where(self._is_in(partitions)).select(*self.columns)
 
-        changed = dict(changes.groupBy(partition).agg(F.bool_or("_replaces")).collect())
+        changed = dict(changes.groupBy(self._partition).agg(F.count_if("_replaces")).collect())
         rewritten = [one for one, replaces in changed.items() if replaces or self._is_crowded(one)]
         if rewritten:
-            kept = join_null_safe(self.read(rewritten), changes.select(*keys), keys, "left_anti")
+            strategy = "broadcast" if sum(changed.values()) <= BROADCAST_KEYS else "merge"
+            replaced = changes.where("_replaces").select(*keys).hint(strategy)
+            kept = join_null_safe(self.read(rewritten), replaced, keys, "left_anti")
             self._rewrite(kept.unionByName(changes_in(rewritten)))
         if extended := list(changed.keys() - rewritten):
             self._publish(changes_in(extended), "append")
@@ -215,8 +258,8 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Ranges are found by sampling, which would otherwise compute the rows a second time.
-        source = temporarily_materialized(rows, "rows") if self.cluster_by else nullcontext(rows)
-        with source as computed:
+        stored = temporarily_materialized(rows, "rows", COMPRESSION)
+        with stored if self.cluster_by else nullcontext(rows) as computed:
             self._publish(computed, mode)
 
     def _publish(self, rows: DataFrame, mode: str) -> None:
@@ -231,25 +274,3 @@ class Table:
         if mode != "append":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.parquet(self.path, partitionBy=self.partition_by, compression=COMPRESSION)
-
-
-def _changes(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrName]
-) -> DataFrame:
-    """The updates that alter the table, and whether each `_replaces` a stored row.
-
-    Only the stored rows with an update's key are ranked against the updates. If the first key is a
-    time, its lower bound lets the scan skip all files with earlier rows.
-    """
-    leading = F.col(keys[0])
-    recent = stored.where(leading.isNull() | (leading >= updates.agg(F.min(leading)).scalar()))
-    rivals = join_null_safe(recent, updates.select(*keys), keys, "left_semi")
-    ranked = Window.partitionBy(*keys).orderBy(*sort_order([*prefer, "_stored"]))
-    row = F.struct(*stored.columns)
-    return (
-        rivals.withColumn("_stored", F.lit(True))
-        .unionByName(updates.withColumn("_stored", F.lit(False)))
-        .withColumns({"_rank": F.row_number().over(ranked), "_beaten": F.lead(row).over(ranked)})
-        .where((F.col("_rank") == 1) & ~F.col("_stored") & ~row.eqNullSafe(F.col("_beaten")))
-        .select(*stored.columns, F.col("_beaten").isNotNull().alias("_replaces"))
-    )

@@ -13,6 +13,7 @@ from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.plans.models import trip_matching
 from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
+from kerbtime.sources import tables
 from tests import build
 from tests.compare import as_tuples
 from tests.plans import plan_of, subtrees
@@ -65,3 +66,29 @@ def test_positions_are_stored_trip_by_trip_and_compressed(spark, warehouse):
     (file,) = map(pq.ParquetFile, Path(warehouse.positions.path).glob("*/part-*"))
     assert "".join(file.read()["trip_id"].to_pylist()) in ("AAAAABBBBB", "BBBBBAAAAA")
     assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def plans_given_to(monkeypatch, method: str) -> list[str]:
+    plans, write = [], getattr(tables.Table, method)
+
+    def record(table, rows):
+        plans.append(plan_of(rows))
+        write(table, rows)
+
+    monkeypatch.setattr(tables.Table, method, record)
+    return plans
+
+
+@pytest.mark.parametrize("limit", [0, 1])
+def test_replacing_few_keys_does_not_shuffle_the_rest(
+    spark, warehouse, settings, monkeypatch, limit
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", limit)
+    table = warehouse.table("t", "key int, value int, part string", "part")
+    table.overwrite(build.frame(spark, table.schema, [(1, 0, "a"), (2, 0, "a")]))
+    plans = plans_given_to(monkeypatch, "_rewrite")
+    updates = [(2, 1, "a"), (3, 1, "a"), (4, 1, "b"), (5, 1, None)]
+    table.merge(build.frame(spark, table.schema, updates), ["key"])
+    assert ["hashpartitioning" in plan for plan in plans] == [limit == 0]
+    assert as_tuples(table.read()) == [(1, 0, "a"), *updates]
