@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbtime.catalog import named_queries
 from kerbtime.jobs import refresh
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.plans.models import trip_matching
+from kerbtime.plans.punctuality.mart import MART_KEY
 from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
@@ -92,3 +94,12 @@ def test_replacing_few_keys_does_not_shuffle_the_rest(
     table.merge(build.frame(spark, table.schema, updates), ["key"])
     assert ["hashpartitioning" in plan for plan in plans] == [limit == 0]
     assert as_tuples(table.read()) == [(1, 0, "a"), *updates]
+
+
+def test_a_merge_into_the_mart_keeps_an_hour_of_a_trip_together(spark, warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    times = [build.utc(f"2026-05-04 09:{minute}:00") for minute in range(10, 30)]
+    arrivals = [{"position_timestamp": at, "trip_id": "T", "stop_id": "s"} for at in times]
+    updates = build.frame(spark, warehouse.mart.schema, arrivals)
+    changes = warehouse.mart._changes(updates, [], MART_KEY, ())
+    assert as_tuples(changes.groupBy(F.spark_partition_id()).count(), "count") == [(20,)]
