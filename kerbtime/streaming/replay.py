@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbtime.filesystem import Folder
-from kerbtime.functions import array_literal
 from kerbtime.functions.clock import DAY, period
 from kerbtime.scratch import new_folder
 from kerbtime.streaming.sinks import await_all
@@ -25,6 +24,18 @@ def _own_session(spark: SparkSession) -> SparkSession:
     return own
 
 
+def _deliveries(rows: DataFrame, arrival: str, cuts: Sequence[float]) -> list[DataFrame]:
+    """The rows up to each of the seconds `cuts`, and those after. Undated rows come first.
+
+    Each part is a filter that the scan can use. One partitioned write would sort all rows.
+    """
+    at = F.col(arrival)
+    borders = [F.timestamp_seconds(F.lit(int(cut) + 1)) for cut in sorted(set(cuts))]
+    starts = [F.lit(True), *(at >= border for border in borders)]
+    ends = [*(at.isNull() | (at < border) for border in borders), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]
+
+
 def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int | None = 3) -> None:
     """Feed all `rows` to a draining job, in the order of their timestamp column `arrival`.
 
@@ -39,16 +50,13 @@ def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int | None = 3)
     else:
         shares = [part / deliveries for part in range(1, deliveries)]
         cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-    delivery = F.size(F.filter(array_literal(cuts, "double"), lambda cut: second > cut))
 
     folder = Folder(spark, new_folder(spark, "replay"))
-    waiting = rows.withColumn("delivery", delivery)
-    waiting.write.parquet(f"{folder.path}/waiting", partitionBy="delivery")
     folder.create("arrived")
     stream = spark.readStream.schema(rows.schema).parquet(
         f"{folder.path}/arrived", recursiveFileLookup=True
     )
-    for part in range(len(cuts) + 1):
-        if folder.exists(f"waiting/delivery={part}"):
-            folder.rename(f"waiting/delivery={part}", f"arrived/{part}")
+    for number, delivery in enumerate(_deliveries(rows, arrival, cuts)):
+        if not delivery.isEmpty():
+            delivery.write.parquet(f"{folder.path}/arrived/{number}")
             await_all(job(stream))

@@ -16,6 +16,7 @@ from kerbtime.plans.punctuality.mart import MART_KEY
 from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
+from kerbtime.streaming import replay
 from tests import build
 from tests.compare import as_tuples
 from tests.plans import plan_of, subtrees
@@ -103,3 +104,12 @@ def test_a_merge_into_the_mart_keeps_an_hour_of_a_trip_together(spark, warehouse
     updates = build.frame(spark, warehouse.mart.schema, arrivals)
     changes = warehouse.mart._changes(updates, [], MART_KEY, ())
     assert as_tuples(changes.groupBy(F.spark_partition_id()).count(), "count") == [(20,)]
+
+
+def test_a_replay_is_cut_into_deliveries_by_filters_alone(spark):
+    seconds = ["00", "00.5", "01", "02", "03"]
+    times = [None, *(build.utc(f"1970-01-01 00:00:{second}") for second in seconds)]
+    rows = build.frame(spark, "id int, at timestamp", enumerate(times))
+    parts = replay._deliveries(rows, "at", [0.0, 0.0, 2.0])
+    assert [sorted(row.id for row in part.collect()) for part in parts] == [[0, 1, 2], [3, 4], [5]]
+    assert not any("Sort" in plan_of(part) for part in parts)
