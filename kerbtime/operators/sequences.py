@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import DAY, MINUTE, period
+from kerbtime.operators.dedupe import first_row_grouped
 
 
 def series_number(continues: Column, window: WindowSpec) -> Column:
@@ -91,6 +92,7 @@ def merge_spans(
     max_gap: int,
     same: Sequence[str] = (),
     wanted: Column | None = None,
+    prefer: Sequence[str] = (),
 ) -> DataFrame:
     """Merge successive time spans of a key into the longest possible series.
 
@@ -100,6 +102,8 @@ def merge_spans(
 
     `is_latest` marks each key's final series, which later reports could still extend. That one is
     always returned, the others only if they are `wanted`.
+
+    With `prefer`, spans of a key may start in the same second, and the first in that order counts.
     """
     wanted = F.lit(True) if wanted is None else wanted
 
@@ -123,7 +127,10 @@ def merge_spans(
             )
         )
 
-    daily = merge_within(spans.withColumn("_block", period("first_s", DAY)), "_block", False)
+    blocked = spans.withColumn("_block", period("first_s", DAY))
+    if prefer:
+        blocked = first_row_grouped(blocked, [key, "_block"], ["first_s"], prefer)
+    daily = merge_within(blocked, "_block", False)
     # Only the first and last series of a day can grow. They meet in the key's null lane.
     on_border = (F.col("_series") == 1) | F.col("_ends_lane")
     laned = daily.where(on_border | wanted).withColumn("_lane", F.when(~on_border, F.col("_block")))

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbtime.functions import ColumnOrName
 from kerbtime.functions.clock import DAY, MINUTE, period, wall_date
 from kerbtime.functions.geo import BUS
-from kerbtime.functions.pings import LOAD_WINDOW_SECONDS
+from kerbtime.functions.pings import LOAD_WINDOW_SECONDS, ping_block
 from kerbtime.operators.dedupe import first_row
 from kerbtime.operators.sequences import instant_span, join_spans, merge_spans
 from kerbtime.plans.staging.positions import dated_pings
 from kerbtime.plans.staging.tracks import FIX_VALUES, trustworthy_pings
 from kerbtime.scratch import temporarily_materialized
 from kerbtime.session import concurrently
-from kerbtime.sources.tables import Table
+from kerbtime.sources.tables import COMPRESSION, Table
 from kerbtime.sources.warehouse import Warehouse
 from kerbtime.streaming.ingest import timely_pings
 from kerbtime.streaming.sinks import CarriedRows, for_each_batch
@@ -65,6 +65,16 @@ def _days_between(table: Table, first_s: int, end_s: float = float("inf")) -> li
     return [day for day, start in starts.items() if first_s - DAY < start < end_s]
 
 
+def _span_block() -> Column:
+    return ping_block("first_s", "vehicle_id")
+
+
+def _distinct_in_blocks(spans: DataFrame) -> DataFrame:
+    """Each span once, and those of a bus in order. A timely ping repeats for a day at most."""
+    blocked = spans.select(_span_block().alias("block"), "*").repartition("block")
+    return first_row(blocked, blocked.columns, ["first_s"]).drop("block")
+
+
 @dataclass(frozen=True)
 class SeriesTracker:
     """Cuts each bus's timely pings into series, from a log that arrives in load order.
@@ -92,7 +102,8 @@ class SeriesTracker:
 
     def pending(self, warehouse: Warehouse) -> Table:
         """The spans that are not yet forgotten, by their UTC `day`."""
-        return warehouse.table(f"state/{self.name}/pending", f"{self.span_schema}, day date", "day")
+        schema = f"{self.span_schema}, day date"
+        return warehouse.table(f"state/{self.name}/pending", schema, "day", block=_span_block)
 
     def _reopened(self, table: Table, arrived: DataFrame, days: list[date]) -> DataFrame:
         """For each bus with new spans, the second `from_s` before which its series stand."""
@@ -155,7 +166,8 @@ class SeriesTracker:
                     pending.clear(day)
 
             timely = self.to_spans(timely_pings(batch).where(F.col("epoch") >= passed))
-            with temporarily_materialized(timely.distinct(), "spans") as arrived:
+            distinct = _distinct_in_blocks(timely)
+            with temporarily_materialized(distinct, "spans", COMPRESSION) as arrived:
                 key = ["first_s", *arrived.drop("first_s").columns]
                 pending.merge(arrived.withColumn("day", wall_date("first_s")), key)
                 concurrently(warehouse.spark, settle, lambda: self._publish(table, arrived, spans))
@@ -199,8 +211,8 @@ def _is_standstill() -> Column:
 
 
 def _merge_halts(spans: DataFrame) -> DataFrame:
-    fixes = first_row(spans, ["first_s", "vehicle_id"], ["trip_id", "route_id", *BUS])
-    return merge_spans(fixes, "vehicle_id", STANDSTILL_GAP, ["trip_id", *BUS], _is_standstill())
+    same, prefer = ["trip_id", *BUS], ["trip_id", "route_id", *BUS]
+    return merge_spans(spans, "vehicle_id", STANDSTILL_GAP, same, _is_standstill(), prefer)
 
 
 def _describe_standstills(halts: DataFrame) -> DataFrame:

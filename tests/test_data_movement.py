@@ -11,6 +11,7 @@ from kerbtime.catalog import named_queries
 from kerbtime.jobs import refresh
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
+from kerbtime.operators.sequences import merge_spans
 from kerbtime.plans.models import trip_matching
 from kerbtime.plans.punctuality.mart import MART_KEY
 from kerbtime.plans.staging import timetable, tracks
@@ -113,3 +114,12 @@ def test_a_replay_is_cut_into_deliveries_by_filters_alone(spark):
     parts = replay._deliveries(rows, "at", [0.0, 0.0, 2.0])
     assert [sorted(row.id for row in part.collect()) for part in parts] == [[0, 1, 2], [3, 4], [5]]
     assert not any("Sort" in plan_of(part) for part in parts)
+
+
+def test_choosing_among_spans_shares_the_shuffle_that_merges_them(spark):
+    reports = [(0, "b"), (0, "a"), (30, "a"), (30, "a"), (60, "b")]
+    schema = "bus string, first_s bigint, last_s bigint, reports bigint, trip string"
+    spans = build.frame(spark, schema, [("V", at, at, 1, trip) for at, trip in reports])
+    series = merge_spans(spans, "bus", 60, ["trip"], prefer=["trip"])
+    assert plan_of(series).split("Scan")[0].count("Exchange") == 2
+    assert as_tuples(series, "trip", "last_s", "reports") == [("a", 30, 2), ("b", 60, 1)]
