@@ -186,14 +186,15 @@ def _report_spans(pings: DataFrame) -> DataFrame:
 
 def _merge_sessions(spans: DataFrame) -> DataFrame:
     """Sessions, like the spans that they are made of, have one row for each of their trips."""
-    sessions = merge_spans(spans.select(*_SPAN).distinct(), "vehicle_id", SESSION_GAP)
+    sessions = merge_spans(spans.select(*_SPAN), "vehicle_id", SESSION_GAP, prefer=["last_s"])
     # No session can end within a slot as long as the gap, so one sighting per slot is enough.
     sightings = (
         spans.groupBy("vehicle_id", "trip_id", period("first_s", SESSION_GAP))
         .agg(F.min("first_s").alias("seen_s"))
         .select("vehicle_id", "trip_id", "seen_s")
     )
-    return join_spans(sightings, sessions, "vehicle_id", "seen_s").drop("seen_s").distinct()
+    sighted = join_spans(sightings, sessions.hint("merge"), "vehicle_id", "seen_s")
+    return sighted.drop("seen_s").distinct()
 
 
 def _describe_sessions(sessions: DataFrame) -> DataFrame:

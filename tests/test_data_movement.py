@@ -17,7 +17,7 @@ from kerbtime.plans.punctuality.mart import MART_KEY
 from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
-from kerbtime.streaming import replay
+from kerbtime.streaming import replay, vehicles
 from tests import build
 from tests.compare import as_tuples
 from tests.plans import plan_of, subtrees
@@ -123,3 +123,12 @@ def test_choosing_among_spans_shares_the_shuffle_that_merges_them(spark):
     series = merge_spans(spans, "bus", 60, ["trip"], prefer=["trip"])
     assert plan_of(series).split("Scan")[0].count("Exchange") == 2
     assert as_tuples(series, "trip", "last_s", "reports") == [("a", 30, 2), ("b", 60, 1)]
+
+
+def test_repeated_reports_of_a_session_need_no_pass_of_their_own(spark):
+    spans = [("V", at, at, 1, trip) for at, trip in [(0, "a"), (0, "b"), (600, "b")]]
+    tracker = vehicles.SESSIONS
+    sessions = tracker.describe(tracker.merge(build.frame(spark, tracker.span_schema, spans)))
+    shuffles = [line for line in plan_of(sessions).splitlines() if "hashpartitioning" in line]
+    assert not any("last_s" in line and "trip_id" not in line for line in shuffles)
+    assert as_tuples(sessions, "reports", "trips") == [(2, 2)]
