@@ -61,7 +61,7 @@ def _spines(fixes: DataFrame, visits: DataFrame) -> DataFrame:
     is_near, salt = geo.within(BUS, STOP, SERVED_M), F.xxhash64("vehicle_id", "epoch")
     length, along = F.col("length_m"), Window.partitionBy(*_SPINE).orderBy("stop_sequence")
     return (
-        join_salted(fixes, stops, ["like_trip_id"], "inner", is_near, salt=salt)
+        join_salted(fixes, stops.hint("shuffle_hash"), ["like_trip_id"], "inner", is_near, salt=salt)
         .select(*_SPINE, "stop_sequence", *STOP)
         .distinct()
         .withColumns({after: F.lead(name).over(along) for after, name in zip(NEXT_STOP, STOP)})
@@ -97,7 +97,8 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
         & F.coalesce(geo.turn_degrees("bearing", "heading") <= 100, F.lit(True))
     )
     fixes, salt = fixes.withColumn("cos", geo.cos_latitude(BUS)), F.xxhash64("vehicle_id", "epoch")
-    options = join_salted(fixes, spines, _SPINE, "left", beside, salt=salt).select(
+    segments = spines.hint("shuffle_hash")
+    options = join_salted(fixes, segments, _SPINE, "left", beside, salt=salt).select(
         *_LINE,
         *DUTY,
         "epoch",
@@ -109,7 +110,7 @@ def _place_along_spines(fixes: DataFrame, spines: DataFrame) -> DataFrame:
     anchor = F.when(F.col("along_m").isNotNull(), F.struct("along_m", "epoch", "fix_no", *BUS))
     duty = Window.partitionBy(*DUTY)
     anchored = (
-        first_row(options, ["epoch", "vehicle_id"], ["offset_m", "along_m"])
+        first_row(options.repartition(*DUTY), [*DUTY, "epoch"], ["offset_m", "along_m"])
         .withColumn("fix_no", F.row_number().over(duty.orderBy("epoch")))
         .withColumn("left", F.last(anchor, True).over(duty.orderBy("epoch")))
         .withColumn("back", F.last(anchor, True).over(duty.orderBy(F.desc("epoch"))))
@@ -211,7 +212,7 @@ def learn_route_shapes(fixes: DataFrame, visits: DataFrame) -> DataFrame:
     along_variant = Window.partitionBy(*_LINE, "variant").orderBy("point")
     often = F.col("fixes") >= F.greatest(F.lit(MIN_RUNS), MIN_SHARE * F.col("runs"))
     points = (
-        placed.join(avoided, run)
+        placed.join(avoided.hint("shuffle_hash"), run)
         .groupBy(*_LINE, "sections", "point", "overhang")
         .agg(*medians, F.count("*").alias("fixes"))
         .join(variants, [*_LINE, "sections"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions.clock import LOCAL_ZONE, local_date
 from kerbtime.functions.geo import BUS, distance_m, usable
 from kerbtime.functions.pings import age_at_load, is_marker
-from kerbtime.operators.dedupe import first_row
+from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import join_salted
 from kerbtime.operators.sequences import with_neighbours
 from kerbtime.plans.staging.positions import dated_pings
@@ -43,9 +43,10 @@ def vehicle_fixes(log: DataFrame, zone: str = LOCAL_ZONE, motion: bool = True) -
     Without `motion`, bearing and speed are not read, which changes no other column.
     """
     values = FIX_VALUES if motion else FIX_VALUES[: FIX_VALUES.index("bearing")]
-    pings = trustworthy_pings(dated_pings(log)).select("vehicle_id", "epoch", *values)
-    fixes = first_row(pings, ["epoch", "vehicle_id"], values)
-    return fixes.withColumn("position_date", local_date("epoch", zone))
+    pings, day = dated_pings(log), local_date("epoch", zone).alias("position_date")
+    trusted = trustworthy_pings(pings).select("vehicle_id", "epoch", *values, day)
+    bus_day, claims = ["vehicle_id", "position_date"], pings.select("vehicle_id").dropna()
+    return first_row_grouped(trusted, bus_day, ["epoch"], values, claims)
 
 
 def with_steps(fixes: DataFrame) -> DataFrame:

@@ -132,3 +132,11 @@ def test_repeated_reports_of_a_session_need_no_pass_of_their_own(spark):
     shuffles = [line for line in plan_of(sessions).splitlines() if "hashpartitioning" in line]
     assert not any("last_s" in line and "trip_id" not in line for line in shuffles)
     assert as_tuples(sessions, "reports", "trips") == [(2, 2)]
+
+
+def test_fixes_are_shuffled_unsorted_and_come_out_as_tracks(spark):
+    pings = [build.ping(epoch, vehicle=bus) for epoch in (60, 30, 30) for bus in "BA"]
+    fixes = tracks.vehicle_fixes(build.log(spark, pings))
+    assert "Sort" not in before_first_shuffle(plan_of(fixes))
+    in_order = [(fix.vehicle_id, fix.epoch) for fix in fixes.collect()]
+    assert in_order == [("A", 30), ("A", 60), ("B", 30), ("B", 60)]
