@@ -46,13 +46,17 @@ def join_nearby(
     metres: float,
     also: Sequence[Column] = (),
     how: str = "inner",
+    cube_factor: float = 4.0,
 ) -> DataFrame:
     """Pair the rows whose points are at most `metres` apart and that meet the conditions `also`.
 
     Each pair appears once. Rows of `right` are copied to about three cubes, so it should be the
     smaller side. The two sides must not share column names.
+
+    A cube's side is `cube_factor` times `metres`. Larger cubes mean fewer copies and more pairs to
+    test, which pays if equalities in `also` keep most rows of a cube apart.
     """
-    side = 4.0 * metres
+    side = cube_factor * metres
     matches = [F.col("_home") == F.col("_reached"), *also, within(left_point, right_point, metres)]
     return (
         left.withColumn("_home", _home_cube(left_point, side))

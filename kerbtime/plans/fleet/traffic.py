@@ -89,9 +89,11 @@ def bunched_bus_pairs(
         turn_degrees("bearing", "other_bearing") <= max_turn,
     ]
     other_bus = ("other_latitude", "other_longitude")
+    contacts = join_nearby(
+        moving, BUS, others.hint("merge"), other_bus, max_metres, in_contact, cube_factor=24.0
+    )
     return (
-        join_nearby(moving, BUS, others.hint("merge"), other_bus, max_metres, in_contact)
-        .groupBy(
+        contacts.groupBy(
             "route_id",
             "position_date",
             F.col("vehicle_id").alias("vehicle_a"),

@@ -11,6 +11,7 @@ from kerbtime.catalog import named_queries
 from kerbtime.jobs import refresh
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
+from kerbtime.operators.proximity import join_nearby
 from kerbtime.operators.sequences import merge_spans
 from kerbtime.plans.models import trip_matching
 from kerbtime.plans.punctuality.mart import MART_KEY
@@ -140,3 +141,11 @@ def test_fixes_are_shuffled_unsorted_and_come_out_as_tracks(spark):
     assert "Sort" not in before_first_shuffle(plan_of(fixes))
     in_order = [(fix.vehicle_id, fix.epoch) for fix in fixes.collect()]
     assert in_order == [("A", 30), ("A", 60), ("B", 30), ("B", 60)]
+
+
+def test_larger_cubes_lose_no_pair_at_their_borders(spark):
+    places = [(n, 3 + n / 1000, 101 + n / 1000) for n in range(200)]
+    left = build.frame(spark, "a int, lat double, lon double", places)
+    right = left.toDF("b", "other_lat", "other_lon")
+    pairs = join_nearby(left, left.columns[1:], right, right.columns[1:], 200, cube_factor=24.0)
+    assert as_tuples(pairs.where("a < b"), "a", "b") == [(n, n + 1) for n in range(199)]
