@@ -1,10 +1,8 @@
 """The landing folder: one file of JSON lines per city and poll."""
 
 import uuid
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +45,14 @@ def write_polls(polls: DataFrame, landing: str) -> DataFrame:
     """
     store, files = FileStore(polls.sparkSession, landing), polls.select("*", poll_file_name())
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["object_name"], batch["content"]):
-                store.put(name.as_py(), content.as_buffer().to_pybytes())
-            yield batch.drop_columns("content")
+    def write(name: str, content: bytes) -> bool:
+        store.put(name, content)
+        return True
 
-    return files.mapInArrow(write, files.drop("content").schema)
+    # Without Arrow a worker holds a hundred files at a time, and not ten thousand. As a filter,
+    # the call stays in the plan whichever columns are used.
+    is_written = F.udf(write, "boolean", useArrow=False).asNondeterministic()
+    return files.where(is_written("object_name", F.col("content").cast("binary"))).drop("content")
 
 
 def read_polls(files: DataFrame) -> DataFrame:

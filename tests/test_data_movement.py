@@ -18,6 +18,7 @@ from kerbtime.plans.punctuality.mart import MART_KEY
 from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
+from kerbtime.sources.landing import write_polls
 from kerbtime.streaming import replay, vehicles
 from tests import build
 from tests.compare import as_tuples
@@ -149,3 +150,13 @@ def test_larger_cubes_lose_no_pair_at_their_borders(spark):
     right = left.toDF("b", "other_lat", "other_lon")
     pairs = join_nearby(left, left.columns[1:], right, right.columns[1:], 200, cube_factor=24.0)
     assert as_tuples(pairs.where("a < b"), "a", "b") == [(n, n + 1) for n in range(199)]
+
+
+def test_polls_are_written_without_whole_arrow_batches(spark, tmp_path):
+    polls = [(city, build.utc("2026-05-04 09:00:00"), f"é{city}\n") for city in range(3)]
+    rows = build.frame(spark, "city_id bigint, polled_at timestamp, content string", polls)
+    landed = write_polls(rows, str(tmp_path))
+    assert "Arrow" not in plan_of(landed)
+    assert landed.count() == 3
+    written = sorted(file.read_bytes().decode() for file in tmp_path.rglob("*.json"))
+    assert written == [content for *_, content in polls]
