@@ -5,6 +5,8 @@ stop is expected at every later one with its present delay plus the gains on the
 forecast with what earlier batches taught, and only then learnt from.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,7 @@ def forecasts_table(warehouse: Warehouse) -> Table:
         " predicted_arrival_time timestamp_ntz, current_delay bigint, predicted_delay bigint,"
         " batch bigint",
         partition_by="service_date",
+        block=lambda: F.xxhash64(*SERVICE_RUN),
     )
 
 
@@ -72,8 +75,9 @@ def forecast(passings: DataFrame, points: DataFrame, model: DataFrame) -> DataFr
     )
     gain_ahead = F.rint(F.col("gained") - F.col("gained_so_far")).cast("bigint")
     predicted = F.greatest("now_s", F.col("arrival_s") + F.col("current_delay") + gain_ahead)
+    # Joined by trip, a run's forecasts come together and can be written as they are.
     return (
-        origins.join(expected, "trip_id")
+        origins.join(expected.hint("merge"), "trip_id")
         .where(F.col("stop_sequence") > F.col("from_sequence"))
         .select(
             *SERVICE_RUN,
@@ -138,7 +142,8 @@ def publish_forecasts(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         first_seen = first_row(pings_at_stops(batch, points, warehouse.zone), _PASSING, ["epoch"])
-        with temporarily_materialized(first_seen, "passings") as seen:
+        with ExitStack() as stored:
+            seen = stored.enter_context(temporarily_materialized(first_seen, "passings"))
             model, days = models.before(batch_id), passed.partitions_of(seen)
             earlier = (
                 passed.read(days)
@@ -146,7 +151,8 @@ def publish_forecasts(
                 .drop("batch")
                 .join(seen.select(*SERVICE_RUN), list(SERVICE_RUN), "left_semi")
             )
-            new = seen.join(earlier.select(*_PASSING), _PASSING, "left_anti")
+            unknown = seen.join(earlier.select(*_PASSING), _PASSING, "left_anti")
+            new = stored.enter_context(temporarily_materialized(unknown, "new_passings"))
             issued, issue_key = forecast(new, points, model), [*_PASSING, "from_sequence"]
             passings = new.withColumn("new", F.lit(True)).unionByName(
                 earlier.withColumn("new", F.lit(False))

@@ -52,7 +52,8 @@ def append_once(
 ) -> None:
     """Append rows to some partitions with their `batch`, but none that it has written before."""
     written = table.read(partitions).where(F.col("batch") == batch_id).select(*keys)
-    missing = rows.join(written, keys, "left_anti")
+    # Only a repeated batch has any, and the join would shuffle all rows before it found none.
+    missing = rows if written.isEmpty() else rows.join(written.hint("merge"), keys, "left_anti")
     table.append(missing.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
 

@@ -19,7 +19,7 @@ from kerbtime.plans.staging import timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
 from kerbtime.sources.landing import write_polls
-from kerbtime.streaming import replay, vehicles
+from kerbtime.streaming import replay, sinks, vehicles
 from tests import build
 from tests.compare import as_tuples
 from tests.plans import plan_of, subtrees
@@ -160,3 +160,13 @@ def test_polls_are_written_without_whole_arrow_batches(spark, tmp_path):
     assert landed.count() == 3
     written = sorted(file.read_bytes().decode() for file in tmp_path.rglob("*.json"))
     assert written == [content for *_, content in polls]
+
+
+def test_only_a_repeated_batch_is_joined_to_what_it_wrote(spark, warehouse, monkeypatch):
+    table = warehouse.table("t", "key int, batch bigint, part string", "part")
+    plans = plans_given_to(monkeypatch, "append")
+    for batch_id, keys in [(0, [1]), (1, [2]), (1, [2, 3])]:
+        rows = build.frame(spark, "key int, part string", [(key, "a") for key in keys])
+        sinks.append_once(table, rows, ["key"], batch_id, ["a"])
+    assert ["Join" in plan for plan in plans] == [False, False, True]
+    assert as_tuples(table.read(), "key", "batch") == [(1, 0), (2, 1), (3, 1)]
