@@ -32,7 +32,8 @@ def merge_positions(warehouse: Warehouse, log: DataFrame) -> None:
     whatever order and batches the pings arrive. Other dates are neither read nor written.
     """
     staged = positions.stage_positions(log, warehouse.zone)
-    warehouse.positions.merge(staged, positions.POSITION_KEY, positions.POSITION_PREFERENCE)
+    key, prefer = positions.POSITION_KEY, positions.POSITION_PREFERENCE
+    warehouse.positions.merge(staged, key, prefer, mostly_new=True)
 
 
 def score(

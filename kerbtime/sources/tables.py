@@ -28,6 +28,8 @@ SMALL_FILE_BYTES = 4 << 20
 COMPRESSION = "zstd"
 # Up to this many replaced keys are broadcast, which spares the rows that stay a shuffle.
 BROADCAST_KEYS = 250_000
+# The same for the hashes of the keys that are both stored and updated, which are far smaller.
+BROADCAST_HASHES = 1_000_000
 # How Spark spells null, and the characters that it escapes, in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -139,13 +141,19 @@ class Table:
             self._write(rows, "dynamic")
 
     def merge(
-        self, updates: DataFrame, keys: Sequence[str], prefer: Sequence[ColumnOrName] = ()
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        prefer: Sequence[ColumnOrName] = (),
+        mostly_new: bool = False,
     ) -> None:
         """Replace the rows whose key matches, null matching null, insert the rest, delete none.
 
         `updates` has one row per key. It wins, unless the stored row comes before it in the order
         `prefer`. The key must fix a row's partition. Only the updates' partitions are read, and new
         keys are appended to them. One is rewritten only if a stored row really changes.
+
+        If the keys are `mostly_new`, they are compared alone first. That only saves work.
         """
         self.recover()
         updates = updates.select(*self.columns)
@@ -157,9 +165,8 @@ class Table:
             # Blocks for a partition that does not exist yet are written as they come.
             in_blocks = touched if self.block else []
             unseen = [one for one in in_blocks if not folder.exists(self._partition_name(one))]
-            changes = self._changes(batch.where(~self._is_in(unseen)), touched, keys, prefer)
-            with temporarily_materialized(changes, "new", COMPRESSION) as found:
-                self._apply_changes(found, keys)
+            merge_stored = self._merge_by_keys if mostly_new else self._merge_by_rows
+            merge_stored(batch.where(~self._is_in(unseen)), touched, keys, prefer)
             if unseen:
                 self._publish(batch.where(self._is_in(unseen)), "append")
 
@@ -193,27 +200,69 @@ class Table:
         is_null = self._partition.isNull()
         return (~is_null & self._partition.isin(named)) | (is_null & (None in partitions))
 
+    def _merge_by_rows(
+        self, updates: DataFrame, partitions: list, keys: Sequence[str], prefer: Sequence
+    ) -> None:
+        changes = self._changes(updates, partitions, keys, prefer)
+        with temporarily_materialized(changes, "new", COMPRESSION) as found:
+            self._apply_changes(found, keys)
+
+    def _merge_by_keys(
+        self, updates: DataFrame, partitions: list, keys: Sequence[str], prefer: Sequence
+    ) -> None:
+        """Shuffle keys alone to find those on both sides, and compare only their rows.
+
+        Another key with the same hash merely has its row compared too.
+        """
+        both = self._rivals(updates, partitions, keys).select(*keys).union(updates.select(*keys))
+        counts = self._in_blocks(both, keys).groupBy("_block", *keys).agg(F.count("*").alias("_n"))
+        repeated = counts.where("_n > 1").select(F.xxhash64(*keys).alias("_hash"))
+        with temporarily_materialized(repeated, "shared") as hashes:
+            if hashes.count() > BROADCAST_HASHES:
+                self._merge_by_rows(updates, partitions, keys, prefer)
+                return
+
+            def shared(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+                return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), how)
+
+            new = shared(updates, "left_anti").withColumn("_replaces", F.lit(False))
+            changes = self._changes(updates, partitions, keys, prefer, shared)
+            with temporarily_materialized(changes, "new", COMPRESSION) as found:
+                self._apply_changes(found.unionByName(new), keys)
+
+    def _rivals(self, updates: DataFrame, partitions: list, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that may share a key with an update.
+
+        If the first key is a time, its lower bound lets the scan skip all files with earlier rows.
+        """
+        leading = F.col(keys[0])
+        is_recent = leading.isNull() | (leading >= updates.agg(F.min(leading)).scalar())
+        return self.read(partitions).where(is_recent)
+
+    def _in_blocks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        block = self.block() if self.block else F.hash(*keys)
+        return rows.withColumn("_block", block).repartition("_block")
+
     def _changes(
         self,
         updates: DataFrame,
         partitions: list,
         keys: Sequence[str],
         prefer: Sequence[ColumnOrName],
+        compared: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The updates that alter some partitions, and whether each `_replaces` a stored row.
 
-        Updates and stored rows meet in a single shuffle, by block if the table has any. If the
-        first key is a time, its lower bound lets the scan skip all files with earlier rows.
+        Updates and stored rows meet in a single shuffle, by block if the table has any. Only the
+        rows that `compared` keeps take part.
         """
-        leading, row = F.col(keys[0]), F.struct(*self.columns)
-        is_recent = leading.isNull() | (leading >= updates.agg(F.min(leading)).scalar())
-        stored = self.read(partitions).where(is_recent).withColumn("_stored", F.lit(True))
+        row = F.struct(*self.columns)
+        stored = self._rivals(updates, partitions, keys).withColumn("_stored", F.lit(True))
+        both = stored.unionByName(updates.withColumn("_stored", F.lit(False)))
         ranked = Window.partitionBy("_block", *keys).orderBy(*sort_order([*prefer, "_stored"]))
         outcome = {"_rank": F.row_number().over(ranked), "_beaten": F.lead(row).over(ranked)}
         return (
-            stored.unionByName(updates.withColumn("_stored", F.lit(False)))
-            .withColumn("_block", self.block() if self.block else F.hash(*keys))
-            .repartition("_block")
+            self._in_blocks(compared(both), keys)
             .withColumns(outcome)
             .where((F.col("_rank") == 1) & ~F.col("_stored") & ~row.eqNullSafe(F.col("_beaten")))
             .select(*self.columns, F.col("_beaten").isNotNull().alias("_replaces"))

@@ -170,3 +170,23 @@ def test_only_a_repeated_batch_is_joined_to_what_it_wrote(spark, warehouse, monk
         sinks.append_once(table, rows, ["key"], batch_id, ["a"])
     assert ["Join" in plan for plan in plans] == [False, False, True]
     assert as_tuples(table.read(), "key", "batch") == [(1, 0), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize("limit, compared", [(2, 1), (1, 2)])
+def test_only_pings_with_a_stored_key_are_compared(spark, warehouse, monkeypatch, limit, compared):
+    stored = [build.ping(30), build.ping(60, None), build.ping(90)]
+    refresh.merge_positions(warehouse, build.log(spark, stored))
+    sizes, changes = [], tables.Table._changes
+
+    def counted(*arguments):
+        found = changes(*arguments)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(tables.Table, "_changes", counted)
+    monkeypatch.setattr(tables, "BROADCAST_HASHES", limit)
+    later = [build.ping(30, vehicle="Z"), build.ping(60, None, vehicle="A"), build.ping(120)]
+    refresh.merge_positions(warehouse, build.log(spark, later))
+    merged = warehouse.positions.read().select(F.unix_seconds("position_timestamp"), "vehicle_id")
+    assert sorted(map(tuple, merged.collect())) == [(30, "V"), (60, "A"), (90, "V"), (120, "V")]
+    assert sizes == [compared]
