@@ -55,11 +55,16 @@ def as_measure(value: ColumnOrName) -> Column:
     return as_column(value).try_cast(MEASURE_TYPE)
 
 
+def billionths(value: ColumnOrName) -> Column:
+    """The nearest whole number of billionths in a double. It is exact below a million."""
+    return F.rint(as_column(value) * 1e9)
+
+
 def to_nine_places(value: ColumnOrName) -> Column:
     """`as_measure` as a double, which is far cheaper to sort, shuffle and compute with.
 
     Trackers rarely send more than six places, so most values skip the decimal arithmetic.
     """
     value = as_column(value)
-    unchanged = (F.abs(value) < 1e6) & (F.rint(value * 1e9) / 1e9 == value)
+    unchanged = (F.abs(value) < 1e6) & (billionths(value) / 1e9 == value)
     return F.when(unchanged, value).otherwise(as_measure(value).cast("double"))

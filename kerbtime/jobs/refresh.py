@@ -2,8 +2,10 @@
 
 from collections.abc import Collection
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import LOCAL_ZONE, local_date, valid_epoch
 from kerbtime.jobs.position_load import load_window, record_run
@@ -17,6 +19,8 @@ from kerbtime.sources.dataset import Dataset
 from kerbtime.sources.warehouse import Warehouse
 
 INITIAL_LOAD = "initial"
+# Up to this many touched runs are broadcast, so that the other pings of their days stay put.
+BROADCAST_RUNS = 250_000
 
 
 def touched_dates(log: DataFrame, zone: str = LOCAL_ZONE) -> list[date | None]:
@@ -36,16 +40,28 @@ def merge_positions(warehouse: Warehouse, log: DataFrame) -> None:
     warehouse.positions.merge(staged, key, prefer, mostly_new=True)
 
 
+def _positions_around(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    """The positions of `runs`, without a shuffle. Days with too many to broadcast come whole."""
+    counts = sorted(runs.groupBy("position_date").count().collect(), key=lambda day: day["count"])
+    quiet = sum(total <= BROADCAST_RUNS for total in accumulate(count for _, count in counts))
+    days = [day for day, _ in counts]
+    few = F.broadcast(runs.where(F.col("position_date").isin(days[:quiet])))
+    picked = warehouse.positions.read(days[:quiet]).join(few, list(RUN), "left_semi")
+    return picked.unionByName(warehouse.positions.read(days[quiet:]))
+
+
 def score(
     warehouse: Warehouse, days: Collection[date | None] | None = None, runs: DataFrame | None = None
 ) -> DataFrame:
-    """The mart that the stored timetable and positions give, for all or some days and runs."""
+    """The mart that the stored timetable and positions give, for all or some days or runs."""
     schedule = locate_stop_times(warehouse.stops.read(), warehouse.stop_times.read())
-    pings = warehouse.positions.read(days)
-    if runs is not None:
-        pings = pings.join(runs, list(RUN), "left_semi")
+    if runs is None:
+        pings = warehouse.positions.read(days)
+    else:
+        pings = _positions_around(warehouse, runs)
         schedule = schedule.join(runs.select("trip_id"), "trip_id", "left_semi")
-    return punctuality(pings, schedule, days=len(days) if days else None)
+    day_count = len(warehouse.positions.days() if days is None else days)
+    return punctuality(pings, schedule, days=day_count, only=runs)
 
 
 def refresh_touched_dates(warehouse: Warehouse, log: DataFrame) -> list[date | None]:

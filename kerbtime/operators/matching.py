@@ -8,6 +8,7 @@ Elements of both arrays are structs that begin with a latitude and a longitude.
 """
 
 import functools
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from kerbtime.functions.clock import DAY
+from kerbtime.operators.joins import ROWS_PER_TASK
+
 # The days of a trip are dealt out over this many lanes, each of which gets a copy of its stops.
 LANES = 8
 LANE = "_lane"
@@ -43,12 +47,14 @@ def gather_runs(
 
     `track` is the aggregate that makes the points' array. The day salts the join, so a busy trip
     is shared among tasks, and one shuffle of the points serves both the grouping and the join. If
-    a trip is known to have few `days`, its stops are copied no more often than that. Points that
-    come `with_lane` keep it, and are not shuffled at all if they are partitioned by trip and lane.
+    a trip is known to have few `days`, its stops are copied only to as many lanes as a point for
+    every second of them would fill tasks.
+
+    Points that come `with_lane` keep it, and are not shuffled if partitioned by trip and lane.
     """
     keys, lanes = [*trip, LANE], LANES
     if LANE not in points.columns:
-        lanes = min(days or LANES, LANES)
+        lanes = min(math.ceil(days * DAY / ROWS_PER_TASK), LANES) if days else LANES
         points = with_lane(points, day, lanes)
     tracks = points.repartition(*keys).groupBy(*keys, day).agg(track.alias("track"))
     copies = stops.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions import clock, collect_sorted, geo
 from kerbtime.functions.geo import BUS, STOP
-from kerbtime.functions.pings import as_measure
+from kerbtime.functions.pings import MEASURE_TYPE, as_measure, billionths
 from kerbtime.operators.dedupe import first_row
 from kerbtime.operators.matching import gather_runs, match_nearest
 from kerbtime.sources.schemas import MART_FIELDS
@@ -60,12 +60,14 @@ def nearest_pings(
     carry: Sequence[str],
     scope: Sequence[str] = (),
     days: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """For each run and each of its `stops`, the nearest pings with their `min_distance`.
 
     Ties stay and no distance is too far. A run reported under several routes has a least distance
     for each, and keeps every ping at any of them. A ping that is equally near to two places of a
     stop gets the western one. Pings bring their route, their place and the columns `carry`.
+    If `only` some runs are wanted, their dates travel with the stops, and no ping is joined.
     """
     trip, place = [*scope, "trip_id"], [*STOP, "stop_id"]
     pings = (
@@ -80,8 +82,18 @@ def nearest_pings(
         .groupBy(*trip, "part")
         .agg(collect_sorted(listed, "stop_lon", "stop_lat").alias("stops"))
     )
-    track = F.collect_list(F.struct(*BUS, "route_id", *carry))
+    if only is not None:
+        wanted = only.groupBy("trip_id").agg(F.collect_set("position_date").alias("dates"))
+        places = places.join(wanted.hint("merge"), "trip_id")
+    bus = BUS
+    if all(kind == MEASURE_TYPE for _, kind in positions.select(*BUS).dtypes):
+        # Stored places are whole billionths, which compress far better in a shuffle than doubles.
+        pings = pings.withColumns({name: billionths(name).cast("long") for name in BUS})
+        bus = [(F.col(name) / 1e9).alias(name) for name in BUS]
+    track = F.collect_list(F.struct(*bus, "route_id", *carry))
     runs = gather_runs(pings, track, places, trip, "position_date", days).drop(*scope, "part")
+    if only is not None:
+        runs = runs.where(F.array_contains("dates", F.col("position_date"))).drop("dates")
     return match_nearest(runs).withColumn("min_distance", geo.distance_m(BUS, STOP))
 
 
@@ -91,17 +103,23 @@ def punctuality(
     hours: range = SERVICE_HOURS,
     scope: Sequence[str] = (),
     days: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The mart: planned against actual times for every run and intermediate stop.
 
     A waiting bus gives a row for each of its equally near pings. `scope` names columns of both
     inputs that say which of several schedules applies to a position's date. The usual number of
-    `days` per schedule, if known, only saves work.
+    `days` per schedule, if known, only saves work. With `only`, just those runs are scored.
     """
-    times = ["position_timestamp", "actual_arrival_time"]
-    matches = nearest_pings(positions, scored_stops(schedule, hours, scope), times, scope, days)
+    # A second and a clock's offset, which hardly ever changes, are cheaper to move than two times.
+    epoch = F.unix_seconds("position_timestamp")
+    times = {"epoch": epoch, "offset_s": clock.wall_seconds("actual_arrival_time") - epoch}
+    stops = scored_stops(schedule, hours, scope)
+    matches = nearest_pings(positions.withColumns(times), stops, list(times), scope, days, only)
     return matches.withColumns(
         {
+            "position_timestamp": F.timestamp_seconds("epoch"),
+            "actual_arrival_time": clock.wall_clock(F.col("epoch") + F.col("offset_s")),
             "planned_arrival_time": clock.planned_datetime("position_date", "arrival_s"),
             "planned_departure_time": clock.planned_datetime("position_date", "departure_s"),
             **{name: as_measure(name) for name in BUS},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.catalog import named_queries
 from kerbtime.jobs import refresh
+from kerbtime.jobs.timetable_load import store_schedule
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.operators.proximity import join_nearby
@@ -190,3 +191,24 @@ def test_only_pings_with_a_stored_key_are_compared(spark, warehouse, monkeypatch
     merged = warehouse.positions.read().select(F.unix_seconds("position_timestamp"), "vehicle_id")
     assert sorted(map(tuple, merged.collect())) == [(30, "V"), (60, "A"), (90, "V"), (120, "V")]
     assert sizes == [compared]
+
+
+@pytest.mark.parametrize("limit", [0, 1, 2])
+def test_rescoring_some_runs_shuffles_pings_once(spark, warehouse, settings, monkeypatch, limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(refresh, "BROADCAST_RUNS", limit)
+    stops = build.stops(spark, [("a", 3.0, 101.0), ("b", 3.01, 101.0), ("c", 3.02, 101.0)])
+    trips = dict.fromkeys("AB", "1 a 09:00:00; 2 b 09:05:00; 3 c 09:10:00")
+    store_schedule(warehouse, stops, build.stop_times(spark, trips))
+    times = [build.local_epoch(f"2026-05-0{day} 09:06:00") for day in (4, 5)]
+    pings = [build.ping(at, trip, 3.010000001) for at in times for trip in trips]
+    refresh.merge_positions(warehouse, build.log(spark, pings))
+
+    wanted = [("A", date(2026, 5, 4)), ("B", date(2026, 5, 5))]
+    runs = build.frame(spark, "trip_id string, position_date date", wanted)
+    scored = refresh.score(warehouse, [day for _, day in wanted], runs)
+    shuffled = subtrees(plan_of(scored), "Exchange hashpartitioning")
+    assert sum("position_timestamp" in rows for rows in shuffled) == 1
+    assert as_tuples(scored, "trip_id", "position_date") == wanted
+    arrivals = {(f"{row.actual_arrival_time:%T}", str(row.latitude)) for row in scored.collect()}
+    assert arrivals == {("09:06:00", "3.010000001")}
