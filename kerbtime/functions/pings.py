@@ -68,3 +68,18 @@ def to_nine_places(value: ColumnOrName) -> Column:
     value = as_column(value)
     unchanged = (F.abs(value) < 1e6) & (billionths(value) / 1e9 == value)
     return F.when(unchanged, value).otherwise(as_measure(value).cast("double"))
+
+
+def pack_measure(rounded: ColumnOrName) -> Column:
+    """A double with nine places as a whole one that sorts alike, and whose last bytes are zero.
+
+    From a million on, billionths would be inexact. A power of two keeps such values above the rest.
+    """
+    rounded = as_column(rounded)
+    return F.when(F.abs(rounded) < 1e6, billionths(rounded)).otherwise(rounded * 2.0**30)
+
+
+def unpack_measure(packed: ColumnOrName) -> Column:
+    """Exactly the value that `pack_measure` was given."""
+    packed = as_column(packed)
+    return packed / F.when(F.abs(packed) < 1e15, 1e9).otherwise(2.0**30)

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from kerbtime.functions import clock
 from kerbtime.functions.clock import LOCAL_ZONE
 from kerbtime.functions.geo import BUS, usable
-from kerbtime.functions.pings import as_measure, position_block, to_nine_places
+from kerbtime.functions.pings import (
+    as_measure,
+    pack_measure,
+    position_block,
+    to_nine_places,
+    unpack_measure,
+)
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.matching import LANE, with_lane
 from kerbtime.sources.schemas import PING_FIELDS, POSITION_FIELDS
@@ -74,6 +80,17 @@ def as_stored(positions: DataFrame) -> DataFrame:
     return positions.withColumns(measures).select(*POSITION_FIELDS)
 
 
+def _packed(pings: DataFrame) -> DataFrame:
+    """Rounded pings with their time and place as whole numbers, which shuffles compress well."""
+    second = {"position_timestamp": F.unix_seconds("position_timestamp")}
+    return pings.withColumns(second | {name: pack_measure(name) for name in BUS})
+
+
+def _unpacked(pings: DataFrame) -> DataFrame:
+    instant = {"position_timestamp": F.timestamp_seconds("position_timestamp")}
+    return pings.withColumns(instant | {name: unpack_measure(name) for name in BUS})
+
+
 def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The positions of a raw log, as they are stored.
 
@@ -82,7 +99,8 @@ def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """
     pings = _with_date(rounded_pings(dated_pings(log)), zone).withColumn("block", position_block())
     block, key = ["position_date", "block"], ["trip_id", "position_timestamp"]
-    return as_stored(_with_clock(first_row_grouped(pings, block, key, POSITION_PREFERENCE), zone))
+    unique = first_row_grouped(_packed(pings), block, key, POSITION_PREFERENCE)
+    return as_stored(_with_clock(_unpacked(unique), zone))
 
 
 def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

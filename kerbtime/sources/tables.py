@@ -4,9 +4,9 @@ A table allows one writer at a time. Any Parquet reader can read it.
 """
 
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +26,9 @@ APPLIED = "_APPLIED"
 SMALL_FILES = 64
 SMALL_FILE_BYTES = 4 << 20
 COMPRESSION = "zstd"
+# A partitioned write sorts what each task reads. Spark deals out short files a few dozen at a time,
+# so this length for the copies that a merge makes on its way keeps that sort in memory.
+INTERIM_FILE_ROWS = 100_000
 # Up to this many replaced keys are broadcast, which spares the rows that stay a shuffle.
 BROADCAST_KEYS = 250_000
 # The same for the hashes of the keys that are both stored and updated, which are far smaller.
@@ -51,6 +54,7 @@ class Table:
 
     A `block` is a bounded group of similar rows, fixed by their key. The writers of a table that
     names one bring their rows block by block, so these are only shuffled again to cluster them.
+    `encoding` holds Parquet options that suit the columns.
     """
 
     spark: SparkSession
@@ -59,6 +63,11 @@ class Table:
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     block: Callable[[], Column] | None = None
+    encoding: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    @property
+    def _interim(self) -> dict[str, str]:
+        return {**self.encoding, "maxRecordsPerFile": str(INTERIM_FILE_ROWS)}
 
     @property
     def _folder(self) -> Folder:
@@ -160,7 +169,7 @@ class Table:
         if not self.exists():
             self._write(updates, "append")
             return
-        with temporarily_materialized(updates, "updates", COMPRESSION) as batch:
+        with temporarily_materialized(updates, "updates", COMPRESSION, self._interim) as batch:
             touched, folder = self.partitions_of(batch) if self.partition_by else [], self._folder
             # Blocks for a partition that does not exist yet are written as they come.
             in_blocks = touched if self.block else []
@@ -288,7 +297,8 @@ class Table:
         If the job dies while it swaps partitions, `recover` completes the swap from the journal,
         so no stored row is lost.
         """
-        rows.write.parquet(self._journal.path, "overwrite", compression=COMPRESSION)
+        writer = rows.write.options(**self._interim)
+        writer.parquet(self._journal.path, "overwrite", compression=COMPRESSION)
         self._journal.touch(PENDING)
         self.recover()
 
@@ -319,7 +329,7 @@ class Table:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.partition_by and not self.block:
             rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.mode("append")
+        writer = rows.write.options(**self.encoding).mode("append")
         if mode != "append":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.parquet(self.path, partitionBy=self.partition_by, compression=COMPRESSION)

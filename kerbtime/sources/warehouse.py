@@ -1,6 +1,7 @@
 """The tables that the jobs maintain, all below one root folder."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from urllib.parse import unquote
 
@@ -17,6 +18,12 @@ from kerbtime.sources.schemas import PING_FIELDS, Fields, ddl
 from kerbtime.sources.tables import Table
 
 _DOWNLOAD = "archive_id bigint, agency_id bigint, feed string, fetched_at timestamp, member string"
+# A bus's time and place change little from ping to ping, so they are stored as differences. That
+# takes version 2 of Parquet, as does a dictionary for decimals such as bearings and speeds.
+_TRACK_ENCODING = {"parquet.writer.version": "v2"} | {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("actual_arrival_time", "latitude", "longitude")
+}
 
 
 def _declarations(fields: Fields, parents: tuple[str, ...] = ()) -> Iterator[str]:
@@ -95,12 +102,13 @@ class Warehouse:
         self.last_stops = self.table(
             "staging/last_stops", "trip_id string, max_stop_sequence bigint"
         )
-        self.positions = self.table(
+        positions = self.table(
             "staging/positions",
             ddl(schemas.POSITION_FIELDS),
             partition_by="position_date",
             block=position_block,
         )
+        self.positions = replace(positions, encoding=_TRACK_ENCODING)
         # Viewers filter by day and route. The trip lets a large route spread over several files.
         self.mart = self.table(
             "marts/punctuality",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbtime.catalog import named_queries
+from kerbtime.functions.pings import as_measure
 from kerbtime.jobs import refresh
 from kerbtime.jobs.timetable_load import store_schedule
 from kerbtime.operators.dedupe import first_row_grouped
@@ -16,7 +17,7 @@ from kerbtime.operators.proximity import join_nearby
 from kerbtime.operators.sequences import merge_spans
 from kerbtime.plans.models import trip_matching
 from kerbtime.plans.punctuality.mart import MART_KEY
-from kerbtime.plans.staging import timetable, tracks
+from kerbtime.plans.staging import positions, timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
 from kerbtime.sources.landing import write_polls
@@ -212,3 +213,23 @@ def test_rescoring_some_runs_shuffles_pings_once(spark, warehouse, settings, mon
     assert as_tuples(scored, "trip_id", "position_date") == wanted
     arrivals = {(f"{row.actual_arrival_time:%T}", str(row.latitude)) for row in scored.collect()}
     assert arrivals == {("09:06:00", "3.010000001")}
+
+
+def test_tracks_are_stored_as_differences_and_dictionaries(spark, warehouse):
+    pings = [build.ping(30 * n, lat=3 + n / 1000, speed=n % 3 + 0.1) for n in range(100)]
+    refresh.merge_positions(warehouse, build.log(spark, pings))
+    (file,) = map(pq.ParquetFile, Path(warehouse.positions.path).glob("*/part-*"))
+    group = file.metadata.row_group(0)
+    chunks = {name: group.column(n) for n, name in enumerate(file.schema.names)}
+    assert chunks["speed"].has_dictionary_page
+    assert "DELTA_BYTE_ARRAY" in chunks["latitude"].encodings
+    assert set(map(float, file.read()["speed"].to_pylist())) == {0.1, 1.1, 2.1}
+
+
+def test_staging_keeps_the_value_and_the_order_of_any_coordinate(spark):
+    values = [-1e20, -1e6, -999999.999999999, 1e-9, 3.12345678945, 999999.9999999996, 1e28, None]
+    pairs = list(enumerate(zip(values, values[1:])))
+    log = build.log(spark, [build.ping(n, lat=lat) for n, pair in pairs for lat in reversed(pair)])
+    staged = positions.stage_positions(log)
+    wanted = build.frame(spark, "value double", zip(values[:-1])).select(as_measure("value"))
+    assert staged.orderBy("position_timestamp").select("latitude").collect() == wanted.collect()
