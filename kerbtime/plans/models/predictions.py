@@ -44,12 +44,18 @@ def _damped(value: Column, scale: float) -> Column:
 def _with_histories(examples: DataFrame, known: Column, histories: Histories) -> DataFrame:
     """Add each history: the mean of `known` over the key's other days, shrunk towards 0.
 
-    Leaving a row's own day out gives training rows the same kind of evidence as unseen ones.
+    Leaving a row's own day out gives training rows the same kind of evidence as unseen ones. A trip
+    has few rows a day, so its histories are taken along its own rows, without a join.
     """
-    described = examples
+    described = examples.repartition("trip_id")
     for name, (keys, prior_rows) in histories.items():
         all_days = Window.partitionBy(*keys)
-        total, count = F.coalesce(F.sum(known), F.lit(0.0)), F.count(known)
+        total, count = F.sum(F.coalesce(known, F.lit(0.0))), F.count(known)
+        if "trip_id" in keys:
+            own_day = Window.partitionBy(*keys, "position_date")
+            others, rows = (each.over(all_days) - each.over(own_day) for each in (total, count))
+            described = described.withColumn(name, others / (rows + prior_rows))
+            continue
         mean = (F.sum(total).over(all_days) - total) / (
             F.sum(count).over(all_days) - count + prior_rows
         )

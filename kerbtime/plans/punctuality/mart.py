@@ -141,10 +141,11 @@ def stop_arrivals(positions: DataFrame, schedule: DataFrame, near_m: float = NEA
     """One trustworthy arrival per run and visit: the earliest mart row within `near_m` of it."""
     carry = ["position_timestamp", "actual_arrival_time", "vehicle_id"]
     matches = nearest_pings(positions, scored_stops(schedule), carry)
-    near = matches.where(F.col("min_distance") <= near_m)
+    # Keeping runs whole makes the shuffle smaller, and serves later steps along a run too.
+    near = matches.where(F.col("min_distance") <= near_m).repartition(*RUN)
     earliest = ["position_timestamp", "stop_id", "stop_lon", "stop_lat"]
     planned = clock.planned_datetime("position_date", "arrival_s")
-    return first_row(near, ["stop_sequence", *RUN], earliest).select(
+    return first_row(near, [*RUN, "stop_sequence"], earliest).select(
         *RUN,
         "stop_sequence",
         "stop_id",

@@ -115,7 +115,8 @@ def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     pings = rounded_pings(dated_pings(log)).select(*POSITION_KEY, *needed).dropna(subset="trip_id")
     laned = with_lane(_with_date(pings, zone), "position_date")
     times, claims = ["position_date", "position_timestamp"], pings.select("trip_id")
-    return _with_clock(first_row_grouped(laned, ["trip_id", LANE], times, needed, claims), zone)
+    unique = first_row_grouped(_packed(laned), ["trip_id", LANE], times, needed, claims)
+    return _with_clock(_unpacked(unique), zone)
 
 
 def located_positions(positions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.operators.proximity import join_nearby
 from kerbtime.operators.sequences import merge_spans
-from kerbtime.plans.models import trip_matching
+from kerbtime.plans.models import predictions, trip_matching
 from kerbtime.plans.punctuality.mart import MART_KEY
 from kerbtime.plans.staging import positions, timetable, tracks
 from kerbtime.scratch import materialize
@@ -233,3 +233,18 @@ def test_staging_keeps_the_value_and_the_order_of_any_coordinate(spark):
     staged = positions.stage_positions(log)
     wanted = build.frame(spark, "value double", zip(values[:-1])).select(as_measure("value"))
     assert staged.orderBy("position_timestamp").select("latitude").collect() == wanted.collect()
+
+
+def test_steps_along_a_run_share_the_shuffle_of_its_arrivals(spark, small_data):
+    arrivals = named_queries()["stop_arrivals"](spark, small_data)
+    plan = plan_of(arrivals.groupBy("trip_id", "position_date").agg(F.max("delay_seconds")))
+    assert plan.split("ArrowEvalPython")[0].count("Exchange") == 1
+
+
+def test_the_history_of_a_trip_needs_no_join(spark, monkeypatch):
+    monkeypatch.setattr(predictions, "materialize", lambda rows, _: rows)
+    gains = [("T", date(2026, 5, day), gain) for day, gain in [(4, 2.0), (5, 7.0), (6, None)]]
+    examples = build.frame(spark, "trip_id string, position_date date, gain double", gains)
+    described = predictions._with_histories(examples, F.col("gain"), {"usual": (["trip_id"], 1)})
+    assert "Join" not in plan_of(described)
+    assert as_tuples(described, "gain", "usual") == [(2.0, 3.5), (7.0, 1.0), (None, 3.0)]
