@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbtime.filesystem import Folder
 from kerbtime.functions.clock import DAY, period
 from kerbtime.scratch import new_folder
+from kerbtime.sources.tables import COMPRESSION
 from kerbtime.streaming.sinks import await_all
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
@@ -58,5 +59,5 @@ def replay(rows: DataFrame, arrival: str, job: Job, deliveries: int | None = 3)
     )
     for number, delivery in enumerate(_deliveries(rows, arrival, cuts)):
         if not delivery.isEmpty():
-            delivery.write.parquet(f"{folder.path}/arrived/{number}")
+            delivery.write.parquet(f"{folder.path}/arrived/{number}", compression=COMPRESSION)
             await_all(job(stream))

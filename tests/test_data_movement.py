@@ -248,3 +248,12 @@ def test_the_history_of_a_trip_needs_no_join(spark, monkeypatch):
     described = predictions._with_histories(examples, F.col("gain"), {"usual": (["trip_id"], 1)})
     assert "Join" not in plan_of(described)
     assert as_tuples(described, "gain", "usual") == [(2.0, 3.5), (7.0, 1.0), (None, 3.0)]
+
+
+def test_the_deliveries_of_a_replay_are_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "new_folder", lambda *_: str(tmp_path))
+    log = build.log(spark, [build.ping(n, loaded=n) for n in range(6)])
+    replay.replay(log, "loaded_at", lambda stream: [])
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*")]
+    assert sum(file.num_rows for file in files) == 6
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
