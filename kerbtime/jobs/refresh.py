@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbtime.functions.clock import LOCAL_ZONE, local_date, valid_epoch
 from kerbtime.jobs.position_load import load_window, record_run
 from kerbtime.jobs.timetable_load import store_schedule, sync_timetables
+from kerbtime.operators.joins import tasks_for
 from kerbtime.plans.punctuality.mart import MART_KEY, RUN, punctuality
 from kerbtime.plans.staging import positions
 from kerbtime.plans.staging.schedule import locate_stop_times
@@ -61,7 +62,7 @@ def score(
         pings = _positions_around(warehouse, runs)
         schedule = schedule.join(runs.select("trip_id"), "trip_id", "left_semi")
     day_count = len(warehouse.positions.days() if days is None else days)
-    return punctuality(pings, schedule, days=day_count, only=runs)
+    return punctuality(pings, schedule, days=day_count, only=runs, tasks=tasks_for(pings))
 
 
 def refresh_touched_dates(warehouse: Warehouse, log: DataFrame) -> list[date | None]:

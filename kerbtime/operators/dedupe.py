@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions import ColumnOrName
-from kerbtime.operators.joins import hot_keys, join_null_safe
+from kerbtime.operators.joins import hot_keys, join_null_safe, shuffle_by
 
 
 def sort_order(order: Sequence[ColumnOrName]) -> list[Column]:
@@ -37,12 +37,13 @@ def first_row_grouped(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     counted_in: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`first_row` per `group` and `keys`, for large tables in which few keys repeat.
 
     Combining such rows before the shuffle would sort whole input splits and save nothing. They are
     shuffled by `group` as they come instead. The result is sorted by group and keys, so it
-    compresses well, and later steps on the same groups need no shuffle.
+    compresses well, and later steps on the same groups need no shuffle. It is shared among `tasks`.
 
     Only the rows of hot groups are combined first, so their repeats never gather in one task. A
     counting pass finds them in `rows`, or in a cheaper table `counted_in` of some group columns.
@@ -51,4 +52,4 @@ def first_row_grouped(
     hot, whole_key = hot_keys(counted, counted.columns), [*group, *keys]
     usual = join_null_safe(rows, hot, counted.columns, "left_anti")
     combined = first_row(join_null_safe(rows, hot, counted.columns, "left_semi"), whole_key, order)
-    return first_row(usual.unionByName(combined).repartition(*group), whole_key, order)
+    return first_row(shuffle_by(usual.unionByName(combined), group, tasks), whole_key, order)

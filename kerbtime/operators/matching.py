@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from kerbtime.functions.clock import DAY
-from kerbtime.operators.joins import ROWS_PER_TASK
+from kerbtime.operators.joins import ROWS_PER_TASK, shuffle_by
 
 # The days of a trip are dealt out over this many lanes, each of which gets a copy of its stops.
 LANES = 8
@@ -42,6 +42,7 @@ def gather_runs(
     trip: Sequence[str],
     day: str,
     days: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per `trip` and `day` of the points and per row that `stops` has for the trip.
 
@@ -51,12 +52,13 @@ def gather_runs(
     every second of them would fill tasks.
 
     Points that come `with_lane` keep it, and are not shuffled if partitioned by trip and lane.
+    Others are shared among `tasks`.
     """
     keys, lanes = [*trip, LANE], LANES
     if LANE not in points.columns:
         lanes = min(math.ceil(days * DAY / ROWS_PER_TASK), LANES) if days else LANES
-        points = with_lane(points, day, lanes)
-    tracks = points.repartition(*keys).groupBy(*keys, day).agg(track.alias("track"))
+        points = shuffle_by(with_lane(points, day, lanes), keys, tasks)
+    tracks = points.groupBy(*keys, day).agg(track.alias("track"))
     copies = stops.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     # Spark sizes an array as one element, and might take the tracks for small enough to broadcast.
     return tracks.join(copies.hint("merge"), keys).drop(LANE)

@@ -61,6 +61,7 @@ def nearest_pings(
     scope: Sequence[str] = (),
     days: int | None = None,
     only: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """For each run and each of its `stops`, the nearest pings with their `min_distance`.
 
@@ -91,7 +92,8 @@ def nearest_pings(
         pings = pings.withColumns({name: billionths(name).cast("long") for name in BUS})
         bus = [(F.col(name) / 1e9).alias(name) for name in BUS]
     track = F.collect_list(F.struct(*bus, "route_id", *carry))
-    runs = gather_runs(pings, track, places, trip, "position_date", days).drop(*scope, "part")
+    runs = gather_runs(pings, track, places, trip, "position_date", days, tasks)
+    runs = runs.drop(*scope, "part")
     if only is not None:
         runs = runs.where(F.array_contains("dates", F.col("position_date"))).drop("dates")
     return match_nearest(runs).withColumn("min_distance", geo.distance_m(BUS, STOP))
@@ -104,18 +106,20 @@ def punctuality(
     scope: Sequence[str] = (),
     days: int | None = None,
     only: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The mart: planned against actual times for every run and intermediate stop.
 
     A waiting bus gives a row for each of its equally near pings. `scope` names columns of both
     inputs that say which of several schedules applies to a position's date. The usual number of
     `days` per schedule, if known, only saves work. With `only`, just those runs are scored.
+    Positions that do not come in lanes are shared among `tasks`.
     """
     # A second and a clock's offset, which hardly ever changes, are cheaper to move than two times.
     epoch = F.unix_seconds("position_timestamp")
     times = {"epoch": epoch, "offset_s": clock.wall_seconds("actual_arrival_time") - epoch}
-    stops = scored_stops(schedule, hours, scope)
-    matches = nearest_pings(positions.withColumns(times), stops, list(times), scope, days, only)
+    pings, stops = positions.withColumns(times), scored_stops(schedule, hours, scope)
+    matches = nearest_pings(pings, stops, list(times), scope, days, only, tasks)
     return matches.withColumns(
         {
             "position_timestamp": F.timestamp_seconds("epoch"),

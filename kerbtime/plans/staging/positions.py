@@ -14,6 +14,7 @@ from kerbtime.functions.pings import (
     unpack_measure,
 )
 from kerbtime.operators.dedupe import first_row_grouped
+from kerbtime.operators.joins import tasks_for
 from kerbtime.operators.matching import LANE, with_lane
 from kerbtime.sources.schemas import PING_FIELDS, POSITION_FIELDS
 
@@ -99,7 +100,8 @@ def stage_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """
     pings = _with_date(rounded_pings(dated_pings(log)), zone).withColumn("block", position_block())
     block, key = ["position_date", "block"], ["trip_id", "position_timestamp"]
-    unique = first_row_grouped(_packed(pings), block, key, POSITION_PREFERENCE)
+    packed, tasks = _packed(pings), tasks_for(log)
+    unique = first_row_grouped(packed, block, key, POSITION_PREFERENCE, tasks=tasks)
     return as_stored(_with_clock(_unpacked(unique), zone))
 
 
@@ -109,13 +111,14 @@ def dedupe_positions(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     Bearing, speed and plate come last in the preference, so they need not even be read. The date,
     which follows from the instant, is in the key so that filters on it come before the shuffle.
     That shuffle is by trip and lane, and serves the matching too. Pings without a trip are at no
-    stop, and are left out.
+    stop, and are left out. The log is counted, so that a larger one gets more tasks.
     """
     needed = POSITION_PREFERENCE[: POSITION_PREFERENCE.index("bearing")]
     pings = rounded_pings(dated_pings(log)).select(*POSITION_KEY, *needed).dropna(subset="trip_id")
     laned = with_lane(_with_date(pings, zone), "position_date")
     times, claims = ["position_date", "position_timestamp"], pings.select("trip_id")
-    unique = first_row_grouped(_packed(laned), ["trip_id", LANE], times, needed, claims)
+    packed, tasks = _packed(laned), tasks_for(log)
+    unique = first_row_grouped(packed, ["trip_id", LANE], times, needed, claims, tasks)
     return _with_clock(_unpacked(unique), zone)
 
 

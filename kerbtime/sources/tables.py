@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from kerbtime.filesystem import Folder
 from kerbtime.functions import ColumnOrName
 from kerbtime.operators.dedupe import sort_order
-from kerbtime.operators.joins import join_null_safe
+from kerbtime.operators.joins import join_null_safe, shuffle_by, tasks_for
 from kerbtime.scratch import temporarily_materialized
 
 # The name of the marker file in a complete journal, before and after it has reached the table.
@@ -224,7 +224,8 @@ class Table:
         Another key with the same hash merely has its row compared too.
         """
         both = self._rivals(updates, partitions, keys).select(*keys).union(updates.select(*keys))
-        counts = self._in_blocks(both, keys).groupBy("_block", *keys).agg(F.count("*").alias("_n"))
+        blocks = self._in_blocks(both, keys, tasks_for(both))
+        counts = blocks.groupBy("_block", *keys).agg(F.count("*").alias("_n"))
         repeated = counts.where("_n > 1").select(F.xxhash64(*keys).alias("_hash"))
         with temporarily_materialized(repeated, "shared") as hashes:
             if hashes.count() > BROADCAST_HASHES:
@@ -248,9 +249,11 @@ class Table:
         is_recent = leading.isNull() | (leading >= updates.agg(F.min(leading)).scalar())
         return self.read(partitions).where(is_recent)
 
-    def _in_blocks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _in_blocks(
+        self, rows: DataFrame, keys: Sequence[str], tasks: int | None = None
+    ) -> DataFrame:
         block = self.block() if self.block else F.hash(*keys)
-        return rows.withColumn("_block", block).repartition("_block")
+        return shuffle_by(rows.withColumn("_block", block), ["_block"], tasks)
 
     def _changes(
         self,

@@ -1,5 +1,6 @@
 """What the large steps sort, shuffle and broadcast."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from kerbtime.catalog import named_queries
 from kerbtime.functions.pings import as_measure
 from kerbtime.jobs import refresh
 from kerbtime.jobs.timetable_load import store_schedule
+from kerbtime.operators import joins
 from kerbtime.operators.dedupe import first_row_grouped
 from kerbtime.operators.joins import ROWS_PER_TASK_SETTING
 from kerbtime.operators.proximity import join_nearby
@@ -257,3 +259,29 @@ def test_the_deliveries_of_a_replay_are_compressed(spark, tmp_path, monkeypatch)
     files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*")]
     assert sum(file.num_rows for file in files) == 6
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+@pytest.fixture
+def log_for_seven_tasks(spark, small_data, monkeypatch) -> str:
+    pings = spark.read.parquet(f"{small_data}/position_log.parquet").count()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", pings // 7 + 1)
+    return small_data
+
+
+def tasks_of_ping_shuffles(plan: str) -> list[int]:
+    pings = plan.split("ArrowEvalPython")[1].split("Scan")[0]
+    return [int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", pings)]
+
+
+@pytest.mark.parametrize("rows, tasks", [(0, None), (10, None), (71, 8), (3000, 200), (9000, 450)])
+def test_the_rows_of_a_task_are_bounded(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    assert joins.tasks_for(spark.range(rows)) == tasks
+
+
+def test_a_larger_log_is_matched_in_more_tasks(spark, log_for_seven_tasks, monkeypatch):
+    spread = named_queries()["average_delay"](spark, log_for_seven_tasks)
+    monkeypatch.undo()
+    usual = named_queries()["average_delay"](spark, log_for_seven_tasks)
+    assert [tasks_of_ping_shuffles(plan_of(rows)) for rows in (spread, usual)] == [[7], [3]]
+    assert as_tuples(spread) == as_tuples(usual)
