@@ -285,3 +285,8 @@ def test_a_larger_log_is_matched_in_more_tasks(spark, log_for_seven_tasks, monke
     usual = named_queries()["average_delay"](spark, log_for_seven_tasks)
     assert [tasks_of_ping_shuffles(plan_of(rows)) for rows in (spread, usual)] == [[7], [3]]
     assert as_tuples(spread) == as_tuples(usual)
+
+
+def test_hourly_delays_get_tasks_by_the_size_of_the_log(spark, log_for_seven_tasks):
+    hours = named_queries()["delay_by_hour"](spark, log_for_seven_tasks)
+    assert tasks_of_ping_shuffles(plan_of(hours)) == [7]
