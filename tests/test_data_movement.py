@@ -290,3 +290,9 @@ def test_a_larger_log_is_matched_in_more_tasks(spark, log_for_seven_tasks, monke
 def test_hourly_delays_get_tasks_by_the_size_of_the_log(spark, log_for_seven_tasks):
     hours = named_queries()["delay_by_hour"](spark, log_for_seven_tasks)
     assert tasks_of_ping_shuffles(plan_of(hours)) == [7]
+
+
+def test_a_dashboard_gets_tasks_by_the_size_of_the_log(spark, log_for_seven_tasks, monkeypatch):
+    plans = plans_given_to(monkeypatch, "overwrite")
+    named_queries()["filtered_dashboard"](spark, log_for_seven_tasks)
+    assert list(map(tasks_of_ping_shuffles, plans)) == [[7]]
