@@ -19,6 +19,7 @@ from kerbtime.operators.proximity import join_nearby
 from kerbtime.operators.sequences import merge_spans
 from kerbtime.plans.models import predictions, trip_matching
 from kerbtime.plans.punctuality.mart import MART_KEY
+from kerbtime.plans.quality import matches
 from kerbtime.plans.staging import positions, timetable, tracks
 from kerbtime.scratch import materialize
 from kerbtime.sources import tables
@@ -296,3 +297,9 @@ def test_a_dashboard_gets_tasks_by_the_size_of_the_log(spark, log_for_seven_task
     plans = plans_given_to(monkeypatch, "overwrite")
     named_queries()["filtered_dashboard"](spark, log_for_seven_tasks)
     assert list(map(tasks_of_ping_shuffles, plans)) == [[7]]
+
+
+def test_match_quality_gets_tasks_by_the_size_of_the_log(spark, log_for_seven_tasks, monkeypatch):
+    monkeypatch.setattr(matches, "materialize", lambda rows, _: rows)
+    quality = named_queries()["match_quality_by_route"](spark, log_for_seven_tasks)
+    assert tasks_of_ping_shuffles(plan_of(quality)) == [7]
