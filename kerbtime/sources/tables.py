@@ -261,20 +261,21 @@ class Table:
         partitions: list,
         keys: Sequence[str],
         prefer: Sequence[ColumnOrName],
-        compared: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compared: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The updates that alter some partitions, and whether each `_replaces` a stored row.
 
-        Updates and stored rows meet in a single shuffle, by block if the table has any. Only the
-        rows that `compared` keeps take part.
+        Updates and stored rows meet in a single shuffle, by block if the table has any. Either the
+        few rows that `compared` keeps take part, or all of them, in as many tasks as they need.
         """
         row = F.struct(*self.columns)
         stored = self._rivals(updates, partitions, keys).withColumn("_stored", F.lit(True))
         both = stored.unionByName(updates.withColumn("_stored", F.lit(False)))
+        rivals, tasks = (compared(both), None) if compared else (both, tasks_for(both))
         ranked = Window.partitionBy("_block", *keys).orderBy(*sort_order([*prefer, "_stored"]))
         outcome = {"_rank": F.row_number().over(ranked), "_beaten": F.lead(row).over(ranked)}
         return (
-            self._in_blocks(compared(both), keys)
+            self._in_blocks(rivals, keys, tasks)
             .withColumns(outcome)
             .where((F.col("_rank") == 1) & ~F.col("_stored") & ~row.eqNullSafe(F.col("_beaten")))
             .select(*self.columns, F.col("_beaten").isNotNull().alias("_replaces"))

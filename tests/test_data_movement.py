@@ -303,3 +303,13 @@ def test_match_quality_gets_tasks_by_the_size_of_the_log(spark, log_for_seven_ta
     monkeypatch.setattr(matches, "materialize", lambda rows, _: rows)
     quality = named_queries()["match_quality_by_route"](spark, log_for_seven_tasks)
     assert tasks_of_ping_shuffles(plan_of(quality)) == [7]
+
+
+def test_a_larger_merge_is_compared_in_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    table = warehouse.table("t", "id bigint, value int")
+    table.overwrite(spark.range(40).withColumn("value", F.lit(0)))
+    updates = spark.range(11, 41).withColumn("value", (F.col("id") == 11).cast("int"))
+    changes = table._changes(updates, [], ["id"], ())
+    assert changes.rdd.getNumPartitions() == 6
+    assert as_tuples(changes) == [(11, 1, True), (40, 0, False)]
