@@ -30,15 +30,17 @@ def touched_dates(log: DataFrame, zone: str = LOCAL_ZONE) -> list[date | None]:
     return [day for (day,) in days.collect()]
 
 
-def merge_positions(warehouse: Warehouse, log: DataFrame) -> None:
-    """Merge raw pings into the stored positions.
+def merge_positions(warehouse: Warehouse, log: DataFrame) -> list[date | None]:
+    """Merge raw pings into the stored positions, and return their `touched_dates`.
 
     A stored position only gives way to a ping that staging prefers, so the table is the same in
     whatever order and batches the pings arrive. Other dates are neither read nor written.
     """
     staged = positions.stage_positions(log, warehouse.zone)
     key, prefer = positions.POSITION_KEY, positions.POSITION_PREFERENCE
-    warehouse.positions.merge(staged, key, prefer, mostly_new=True)
+    days = touched_dates(log, warehouse.zone)
+    warehouse.positions.merge(staged, key, prefer, mostly_new=True, partitions=days)
+    return days
 
 
 def _positions_around(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
@@ -70,8 +72,7 @@ def refresh_touched_dates(warehouse: Warehouse, log: DataFrame) -> list[date | N
 
     A date is scored from all its positions, so arrivals that a nearer ping has beaten vanish.
     """
-    merge_positions(warehouse, log)
-    days = touched_dates(log, warehouse.zone)
+    days = merge_positions(warehouse, log)
     if any(days):
         warehouse.mart.replace_partitions(score(warehouse, days), days)
     return days

@@ -155,6 +155,7 @@ class Table:
         keys: Sequence[str],
         prefer: Sequence[ColumnOrName] = (),
         mostly_new: bool = False,
+        partitions: list | None = None,
     ) -> None:
         """Replace the rows whose key matches, null matching null, insert the rest, delete none.
 
@@ -162,18 +163,20 @@ class Table:
         `prefer`. The key must fix a row's partition. Only the updates' partitions are read, and new
         keys are appended to them. One is rewritten only if a stored row really changes.
 
-        If the keys are `mostly_new`, they are compared alone first. That only saves work.
+        If the keys are `mostly_new`, they are compared alone first. If the updates' `partitions`
+        are known, the rows of new ones are written only once. Both only save work.
         """
         self.recover()
         updates = updates.select(*self.columns)
         if not self.exists():
             self._write(updates, "append")
             return
+        if direct := self._unseen(partitions or []):
+            self._write(updates.where(self._is_in(direct)), "append")
+            updates = updates.where(~self._is_in(direct))
         with temporarily_materialized(updates, "updates", COMPRESSION, self._interim) as batch:
-            touched, folder = self.partitions_of(batch) if self.partition_by else [], self._folder
-            # Blocks for a partition that does not exist yet are written as they come.
-            in_blocks = touched if self.block else []
-            unseen = [one for one in in_blocks if not folder.exists(self._partition_name(one))]
+            touched = self.partitions_of(batch) if self.partition_by else []
+            unseen = self._unseen(touched)
             merge_stored = self._merge_by_keys if mostly_new else self._merge_by_rows
             merge_stored(batch.where(~self._is_in(unseen)), touched, keys, prefer)
             if unseen:
@@ -196,6 +199,11 @@ class Table:
             self._publish(self.spark.read.schema(self.schema).parquet(journal.path), "dynamic")
             journal.rename(PENDING, APPLIED)
 
+    def _unseen(self, partitions: list) -> list:
+        """Those that do not exist yet, so that blocks for them can be written as they come."""
+        in_blocks, folder = partitions if self.block else [], self._folder
+        return [one for one in in_blocks if not folder.exists(self._partition_name(one))]
+
     def _is_crowded(self, partition: str | date | None) -> bool:
         sizes = self._folder.sizes(self._partition_name(partition) if self.partition_by else "")
         return sum(size < SMALL_FILE_BYTES for size in sizes) >= SMALL_FILES

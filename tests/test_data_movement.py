@@ -313,3 +313,20 @@ def test_a_larger_merge_is_compared_in_more_tasks(spark, warehouse, monkeypatch)
     changes = table._changes(updates, [], ["id"], ())
     assert changes.rdd.getNumPartitions() == 6
     assert as_tuples(changes) == [(11, 1, True), (40, 0, False)]
+
+
+def test_the_pings_of_a_new_day_are_written_once(spark, warehouse, monkeypatch):
+    refresh.merge_positions(warehouse, build.log(spark, [build.ping(30)]))
+    copied, copy = {}, tables.temporarily_materialized
+
+    def counted(rows, label, *arguments):
+        copied[label] = rows.count()
+        return copy(rows, label, *arguments)
+
+    monkeypatch.setattr(tables, "temporarily_materialized", counted)
+    later = build.log(spark, [build.ping(epoch) for epoch in (60, 200_000, 200_030, -1)])
+    for copies in (1, 4):
+        refresh.merge_positions(warehouse, later)
+        epochs = warehouse.positions.read().select(F.unix_seconds("position_timestamp").alias("at"))
+        assert [row.at for row in epochs.sort("at").collect()] == [None, 30, 60, 200_000, 200_030]
+        assert copied["updates"] == copies
