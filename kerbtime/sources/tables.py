@@ -338,7 +338,8 @@ class Table:
         # Both kinds of shuffle cut a large partition into several tasks and files.
         if self.cluster_by:
             order = [self.partition_by, *self.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            ranges = [tasks, *order] if (tasks := tasks_for(rows)) else order
+            rows = rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
         elif self.partition_by and not self.block:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.options(**self.encoding).mode("append")

@@ -330,3 +330,12 @@ def test_the_pings_of_a_new_day_are_written_once(spark, warehouse, monkeypatch):
         epochs = warehouse.positions.read().select(F.unix_seconds("position_timestamp").alias("at"))
         assert [row.at for row in epochs.sort("at").collect()] == [None, 30, 60, 200_000, 200_030]
         assert copied["updates"] == copies
+
+
+def test_a_larger_table_is_clustered_in_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    table = warehouse.table("t", "id bigint, part string", "part", cluster_by=["id"])
+    table.overwrite(spark.range(70).withColumn("part", F.lit("a")))
+    files = sorted(Path(table.path).glob("*/part-*"))
+    ids = [pq.ParquetFile(file).read()["id"].to_pylist() for file in files]
+    assert ids == [list(range(start, start + 10)) for start in range(0, 70, 10)]
