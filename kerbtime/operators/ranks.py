@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbtime.operators.joins import join_null_safe
+from kerbtime.operators.joins import shuffle_by
 
 MEDIAN = Fraction(1, 2)
 
@@ -17,6 +17,7 @@ def ranked_histogram(
     value: str,
     *totals: Column,
     bucket: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per group and distinct non-null `value`, with its place in ascending order.
 
@@ -26,27 +27,36 @@ def ranked_histogram(
     Equal values are combined before the shuffle, which is enough where few values are possible,
     such as the seconds of a day. For any other value give a `bucket`, an expression that never
     falls as the value rises: each bucket is then ranked by a task of its own.
+
+    Where few values repeat, combining them would hold whole input splits in memory. Give `tasks`
+    for such rows: they are then shuffled as they come, and every step is shared among that many.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("n"), *totals)
+
+    def shared(frame: DataFrame, *by: str) -> DataFrame:
+        return shuffle_by(frame, [*keys, *by], tasks) if tasks else frame
+
+    histogram = shared(rows, value).groupBy(*keys, value).agg(F.count("*").alias("n"), *totals)
     group = Window.partitionBy(*keys)
     if bucket is None:
-        return histogram.withColumns(
+        return shared(histogram).withColumns(
             {"n_upto": F.sum("n").over(group.orderBy(value)), "n_group": F.sum("n").over(group)}
         )
 
     histogram = histogram.withColumn("_bucket", bucket)
-    buckets = histogram.groupBy(*keys, "_bucket").agg(F.sum("n").alias("n"))
-    offsets = buckets.select(
+    buckets = shared(histogram, "_bucket").groupBy(*keys, "_bucket").agg(F.sum("n").alias("n"))
+    offsets = shared(buckets).select(
         *keys,
         "_bucket",
-        (F.sum("n").over(group.orderBy("_bucket")) - F.col("n")).alias("_below"),
-        F.sum("n").over(group).alias("n_group"),
+        (F.sum("n").over(group.orderBy("_bucket")) - F.col("n")).alias("n"),
+        F.sum("n").over(group).alias("_total"),
     )
-    in_bucket = F.sum("n").over(Window.partitionBy(*keys, "_bucket").orderBy(value))
+    # An offset has no value, so it comes first in its bucket and starts the running count there.
+    upto = Window.partitionBy(*keys, "_bucket").orderBy(value)
     return (
-        join_null_safe(histogram, offsets, [*keys, "_bucket"], "left")
-        .withColumn("n_upto", F.col("_below") + in_bucket)
-        .drop("_bucket", "_below")
+        shared(histogram.unionByName(offsets, allowMissingColumns=True), "_bucket")
+        .withColumns({"n_group": F.max("_total").over(upto), "n_upto": F.sum("n").over(upto)})
+        .where(F.col("_total").isNull())
+        .drop("_bucket", "_total")
     )
 
 

@@ -1,10 +1,13 @@
 """Checks on the mart: how well the pings that stand for arrivals match their stops."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import delay_minutes
-from kerbtime.operators.joins import join_null_safe
+from kerbtime.operators.joins import join_null_safe, shuffle_by, tasks_for
 from kerbtime.operators.ranks import MEDIAN, quantile, ranked_histogram
 from kerbtime.plans.punctuality.mart import NEAR_M, RUN
 from kerbtime.scratch import materialize
@@ -16,10 +19,15 @@ def match_quality_by_route(mart: DataFrame, near_m: float = NEAR_M) -> DataFrame
         mart.select("route_id", *RUN, "stop_id", "min_distance", delay_minutes().alias("delay")),
         "matches",
     )
+    visit, tasks = [*RUN, "stop_id"], tasks_for(matches)
+    # Few visits repeat, so a distinct count would hold nearly all rows of a split in memory.
+    is_first = F.row_number().over(Window.partitionBy(*visit, "route_id").orderBy("delay")) == 1
+    is_known = reduce(and_, map(F.isnotnull, visit))
+    marked = shuffle_by(matches, visit, tasks).withColumn("is_extra", ~(is_first & is_known))
     is_near = F.col("min_distance") <= near_m
-    totals = matches.groupBy("route_id").agg(
+    totals = marked.groupBy("route_id").agg(
         F.count("*").alias("mart_rows"),
-        (F.count("*") - F.count_distinct(*RUN, "stop_id")).alias("extra_rows"),
+        F.count_if("is_extra").alias("extra_rows"),
         F.count_if(is_near).alias("near_rows"),
         F.max("min_distance").alias("max_distance"),
         F.avg("delay").alias("avg_delay"),
@@ -28,7 +36,7 @@ def match_quality_by_route(mart: DataFrame, near_m: float = NEAR_M) -> DataFrame
     # Buckets are narrow at a few metres, where most matches are, and wide at many kilometres.
     bucket = F.floor(F.sqrt("min_distance") * 8)
     medians = (
-        ranked_histogram(matches, ["route_id"], "min_distance", bucket=bucket)
+        ranked_histogram(matches, ["route_id"], "min_distance", bucket=bucket, tasks=tasks)
         .groupBy("route_id")
         .agg(quantile("min_distance", MEDIAN).alias("median_distance"))
     )

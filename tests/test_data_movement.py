@@ -1,7 +1,7 @@
 """What the large steps sort, shuffle and broadcast."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -305,6 +305,36 @@ def test_match_quality_gets_tasks_by_the_size_of_the_log(spark, log_for_seven_ta
     assert tasks_of_ping_shuffles(plan_of(quality)) == [7]
 
 
+def test_a_larger_mart_is_graded_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    day, planned = date(2026, 5, 4), datetime(2026, 5, 4, 9)
+    found = [
+        ("R", "a", 0.0, 1),
+        ("R", "a", 0.0, 2),
+        ("R", "b", 40.0, 3),
+        ("R", "c", 200.0, 4),
+        ("R", "d", 900.0, 5),
+        (None, "a", 300.0, 6),
+        (None, None, 400.0, 7),
+    ]
+    mart = build.frame(
+        spark,
+        "route_id string, stop_id string, min_distance double, actual_arrival_time timestamp_ntz,"
+        " planned_arrival_time timestamp_ntz, trip_id string, position_date date",
+        [(*match, planned.replace(minute=late), planned, "T", day) for *match, late in found],
+    )
+    quality = matches.match_quality_by_route(mart)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\),", plan_of(quality))
+    finer_than_routes = [int(tasks) for keys, tasks in shuffles if keys.count("#") > 1]
+    assert set(finer_than_routes) == {7}
+    for above_scan in plan_of(quality).split("FileScan")[:-1]:
+        assert not re.search("Aggregate|Sort", before_first_shuffle(above_scan))
+    assert as_tuples(quality) == [
+        ("R", 5, 1, 3, 40.0, 900.0, 3.0, 2.0),
+        (None, 2, 1, 0, 300.0, 400.0, 6.5, None),
+    ]
+
+
 def test_a_larger_merge_is_compared_in_more_tasks(spark, warehouse, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     table = warehouse.table("t", "id bigint, value int")

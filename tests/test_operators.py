@@ -71,6 +71,24 @@ def test_quantiles_are_exact(spark, bucketed):
     }
 
 
+@pytest.mark.parametrize("tasks", [None, 5])
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_ranks_do_not_depend_on_buckets_or_tasks(spark, bucketed, tasks):
+    values = {"a": [None, -0.0, 0.0, 1.5, 9.0, 9.0, 30.0], None: [9.0, 17.0]}
+    rows = frame(spark, "key string, x double", [(k, x) for k, xs in values.items() for x in xs])
+    bucket, total = F.floor(F.col("x") / 8) if bucketed else None, F.sum("x").alias("total")
+    ranked = ranks.ranked_histogram(rows, ["key"], "x", total, bucket=bucket, tasks=tasks)
+    assert as_tuples(ranked, "key", "x", "n", "total", "n_upto", "n_group") == [
+        ("a", 0.0, 2, 0.0, 3, 7),
+        ("a", 1.5, 1, 1.5, 4, 7),
+        ("a", 9.0, 2, 18.0, 6, 7),
+        ("a", 30.0, 1, 30.0, 7, 7),
+        ("a", None, 1, None, 1, 7),
+        (None, 9.0, 1, 9.0, 1, 2),
+        (None, 17.0, 1, 17.0, 2, 2),
+    ]
+
+
 def test_neighbours_reach_over_empty_blocks(spark):
     times = {"a": [1, 2, 15, 71, 72, 73, 80], "b": [15]}
     rows = [(key, t // 10, t) for key, ts in times.items() for t in ts]
